@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from pantrylens.runtime import cached
+from pantrylens.sources.exports import export_parquet
 from pantrylens.sources.schemas import Table
 from pantrylens.sources.store import Store
 from pantrylens.streaming.results import apply_totals, read_result
@@ -32,16 +32,17 @@ def keep_current(
     Each job has a store of its own, so that several can run at once. A batch is handed over again
     after a failure, so ``apply_batch`` must be idempotent.
     """
-    root = f"{folder}/{table.name}"
+    spark, root = stream.sparkSession, f"{folder}/{table.name}"
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        # Caching keeps the stateful step from running once per use. The shuffle before it sheds
-        # the sort order that a batch declares, which Spark fails to carry into its cache.
-        with cached(batch.hint("rebalance")) as changes:
-            apply_batch(changes, Store(batch.sparkSession, root), table)
+        # Writing the changes down runs the stateful step once however often they are read. It also
+        # moves the rest to the caller's session: a stream's own has adaptive execution turned off.
+        export_parquet(batch, root, "last_batch")
+        changes = spark.read.schema(batch.schema).parquet(f"{root}/last_batch")
+        apply_batch(changes, Store(spark, root), table)
 
     _run(stream.writeStream.outputMode("update").foreachBatch(apply), folder, table.name, interval)
-    return read_result(Store(stream.sparkSession, root), table)
+    return read_result(Store(spark, root), table)
 
 
 def _run(writer: DataStreamWriter, folder: str, name: str, interval: str | None) -> None:
