@@ -16,7 +16,7 @@ def county_ranking(insecurity: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     need = in_year(insecurity, year).select(
         "county_name", "insecurity_rate", "insecurity_count", "meal_gap_millions"
     )
-    return with_rank(need, "insecurity_rank", [Descending("insecurity_rate")], sort=True)
+    return with_rank(need, "insecurity_rank", [Descending("insecurity_rate")])
 
 
 def county_snapshot(
@@ -89,7 +89,7 @@ def child_adult_gap(insecurity: DataFrame, year: int = REPORT_YEAR) -> DataFrame
         round_difference("child_insecurity_rate", "insecurity_rate", 2).alias("child_adult_gap"),
         (F.col("child_insecurity_rate") - F.col("insecurity_rate")).alias("unrounded"),
     )
-    return with_rank(gaps, "gap_rank", [Descending("unrounded")], sort=True).drop("unrounded")
+    return with_rank(gaps, "gap_rank", [Descending("unrounded")]).drop("unrounded")
 
 
 def unemployment_insecurity_ratio(
@@ -125,7 +125,7 @@ def county_risk_index(
         "insecurity_rate",
         scores.unrounded_risk(weights, "unemployment_rate_annual").alias("unrounded"),
     )
-    return with_rank(indexed, "risk_rank", [Descending("unrounded")], sort=True).drop("unrounded")
+    return with_rank(indexed, "risk_rank", [Descending("unrounded")]).drop("unrounded")
 
 
 def grocery_access_tiers(

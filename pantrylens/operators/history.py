@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pantrylens.operators.keyed import latest_per_key
 from pantrylens.operators.measures import efficiency_score, efficiency_tier
-from pantrylens.operators.ranking import range_number
+from pantrylens.operators.ranking import with_range
 from pantrylens.operators.revisions import is_open
 
 
@@ -25,7 +25,7 @@ def partner_tier_history(reports: DataFrame) -> DataFrame:
     standing = F.when(is_open(), F.col("efficiency_tier")).otherwise("Closed")
     rated = efficiency_tier(efficiency_score(reports)).withColumn("standing", standing)
     moments = latest_per_key(rated, ["partner_id", "reported_at"], ["report_id"])
-    ranged = moments.withColumn("range", range_number(reports, ["partner_id", "reported_at"]))
+    ranged = with_range(moments, "range", ["partner_id", "reported_at"], keys_from=reports)
     return _join_across_ranges(_runs_within_ranges(ranged))
 
 

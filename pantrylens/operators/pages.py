@@ -55,7 +55,7 @@ def partner_analytics_page(partners: DataFrame) -> DataFrame:
     rows = partners.select(*LEADERBOARD_COLUMNS, tier_order().alias("tier_order"))
     charted = with_rank(rows, "chart_position", ["tier_order", "partner_id"])
     best_first = [Descending("composite_efficiency_score"), "partner_id"]
-    return with_rank(charted, "leaderboard_position", best_first, sort=True).select(
+    return with_rank(charted, "leaderboard_position", best_first, keys_from=rows).select(
         *LEADERBOARD_COLUMNS, "leaderboard_position", "chart_position"
     )
 

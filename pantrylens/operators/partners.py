@@ -45,7 +45,7 @@ def county_partner_ranking(partners: DataFrame, county: str | None = None) -> Da
         *_SPENDING_COLUMNS, "population_served", "composite_efficiency_score", "efficiency_tier"
     )
     best_first = [Descending("composite_efficiency_score")]
-    return with_rank(rows, "efficiency_rank", best_first, within=["county"], sort=True)
+    return with_rank(rows, "efficiency_rank", best_first, within=["county"])
 
 
 def meals_per_dollar_ranking(partners: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def meals_per_dollar_ranking(partners: DataFrame) -> DataFrame:
         "efficiency_tier",
         F.try_divide("annual_meals_delivered", "annual_budget_usd").alias("unrounded"),
     )
-    ranked = with_rank(rows, "mpd_rank", [Descending("unrounded")], sort=True)
+    ranked = with_rank(rows, "mpd_rank", [Descending("unrounded")])
     return ranked.select(*_SPENDING_COLUMNS, "mpd_rank", "efficiency_tier")
 
 

@@ -6,7 +6,8 @@ One aggregation over the narrow keys counts each range; the rows are then ranked
 range, and the count of the ranges before is added. Pivots and counts enter the plan as literals,
 so a task that is run again gives the same answer. The sample affects balance, never results.
 
-These functions read the sort keys of their input when they are called.
+These functions read the sort keys of their input when they are called. Keys may be numbers, text,
+booleans or timestamps.
 """
 
 from __future__ import annotations
@@ -15,25 +16,28 @@ import json
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate
+from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegralType, TimestampType
+from pyspark.sql.types import TimestampType
 
 from pantrylens.runtime import cached, shuffle_partitions
 
 # Random pivots give ranges of uneven size; many ranges to a partition even that out.
 _RANGES_PER_PARTITION = 16
-_ROWS_PER_RANGE = 1_000_000
-_MAX_RANGES = 100_000
+_MAX_PIVOTS = 200_000
+# Within these limits the session's number of shuffle partitions applies.
+_MIN_ROWS_PER_PARTITION = 10_000
+_MAX_ROWS_PER_PARTITION = 20_000_000
 
 
 @dataclass(frozen=True)
 class Descending:
-    """Sort by a numeric or timestamp column from high to low, nulls last.
-
-    A plain column name sorts from low to high, nulls first.
-    """
+    """Sort by a column from high to low, nulls last. A plain name sorts upwards, nulls first."""
 
     column: str
 
@@ -42,39 +46,50 @@ Order = Sequence[str | Descending]
 
 
 def with_rank(
-    rows: DataFrame, name: str, order: Order, within: Sequence[str] = (), sort: bool = False
+    rows: DataFrame,
+    name: str,
+    order: Order,
+    within: Sequence[str] = (),
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add each row's rank in ``order``, over all rows or ``within`` each group.
 
     Ties share a rank and leave gaps (1, 1, 3), so an order without ties numbers the rows from 1.
-    With ``sort``, the same shuffle also leaves the result sorted by group and rank.
+    The one shuffle this takes also leaves the result sorted by group and rank. ``keys_from`` may
+    be a cheaper source of exactly the same sort keys.
     """
-    with cached(rows.select(*within, *_names(order))) as keys:
-        ranges = _Ranges(keys, order, within)
-        before, pivot_ranks = ranges.positions()
-
-    index, key = F.col("_range"), ranges.key
-    at_pivot = key == F.get(ranges.pivots, index)
-    # A key that many rows share is all but sure to be a pivot. Their rank is known without
-    # sorting them, so they can be scattered over all tasks.
-    scatter = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows)))
-    placed = rows.withColumn("_range", ranges.index).withColumn("_salt", F.when(at_pivot, scatter))
-
-    slices = ["_range", *within, "_salt"]
-    if sort:
-        placed = placed.repartitionByRange(*slices)
-    earlier = _lookup(before, index)
-    if within:
-        group_began_earlier = key["group"] == F.get(ranges.pivots, index - 1)["group"]
-        earlier = F.when(group_began_earlier, earlier).otherwise(0)
-    inside = F.rank().over(Window.partitionBy(*slices).orderBy(*_sort_columns(order)))
-    ranked = placed.withColumn(
-        name,
-        F.when(F.col("_salt").isNull(), earlier + inside).otherwise(_lookup(pivot_ranks, index)),
+    key = _SortKey(rows, [*within, *order])
+    with cached((rows if keys_from is None else keys_from).select(key.names)) as keys:
+        ranges = _Ranges(keys, key)
+        sizes = ranges.measure(len(within))
+    starts = list(accumulate((size.rows for size in sizes), initial=0))
+    carried = _carried_into_ranges(sizes, [pivot[: len(within)] for pivot in ranges.pivots])
+
+    # A key that many rows share is all but sure to be a pivot. Their rank is known without sorting
+    # them, so they can be scattered over as many partitions as they fill.
+    index, at_pivot = F.col("_range"), F.col("_at_pivot")
+    tied = _lookup([max(size.at_pivot, 1) for size in sizes], index)
+    scattered = _lookup(starts[1:], index) - 1 - F.pmod(F.xxhash64(*rows.columns), tied)
+    position = F.when(at_pivot, scattered).otherwise(_lookup(starts, index))
+    partition = (position / (ranges.row_count // ranges.partitions + 1)).cast("int")
+
+    slices = ["_partition", "_range", *within]
+    inside = F.rank().over(Window.partitionBy(*slices).orderBy(key.sort_columns[len(within) :]))
+    continues_group = ranges.matches_pivot(index - 1, len(within))
+    rank = (
+        F.when(at_pivot, _lookup(carried[1:], index) - tied + 1)
+        .when(continues_group, _lookup(carried, index) + F.col("_inside"))
+        .otherwise(F.col("_inside"))
+    )
+    return (
+        ranges.locate(rows)
+        .withColumn("_at_pivot", ranges.matches_pivot(index))
+        .withColumn("_partition", partition)
+        .repartitionById(ranges.partitions, "_partition")
+        .withColumn("_inside", inside)
+        .sortWithinPartitions("_partition", "_range", *key.sort_columns)
+        .select(*rows.columns, rank.alias(name))
     )
-    if sort:
-        ranked = ranked.orderBy(*slices, *_sort_columns(order))
-    return ranked.drop("_range", "_salt")
 
 
 def part_number(rows: DataFrame, order: Order, part_ends: Callable[[int], Sequence[int]]) -> Column:
@@ -84,16 +99,13 @@ def part_number(rows: DataFrame, order: Order, part_ends: Callable[[int], Sequen
     the last row of every part but the final one. Only the keys at these positions are looked up;
     the result compares a row with them, so the table itself is neither sorted nor shuffled.
     """
-    with cached(rows.select(*_names(order))) as keys:
-        ranges = _Ranges(keys, order)
+    key = _SortKey(rows, order)
+    with cached(rows.select(key.names)) as keys:
+        ranges = _Ranges(keys, key)
         ends = part_ends(ranges.row_count)
         last_keys = ranges.keys_at([end for end in ends if end > 0])
-
-    empty_parts = sum(end == 0 for end in ends)
-    part = F.lit(1 + empty_parts).cast("long")
-    for place in range(len(ends) - empty_parts):
-        part += (ranges.key > last_keys[place]).cast("long")
-    return part
+    passed = [key.follows(last_keys[end]) if end else F.lit(True) for end in ends]
+    return sum((flag.cast("long") for flag in passed), F.lit(1).cast("long"))
 
 
 def tile_ends(row_count: int, tiles: int) -> list[int]:
@@ -107,105 +119,133 @@ def tile_number(rows: DataFrame, order: Order, tiles: int) -> Column:
     return part_number(rows, order, lambda row_count: tile_ends(row_count, tiles)[:-1])
 
 
-def range_number(rows: DataFrame, order: Order) -> Column:
-    """An expression that cuts ``order`` into many consecutive ranges, none of them large."""
-    return _Ranges(rows.select(*_names(order)), order).index
+def with_range(rows: DataFrame, name: str, order: Order, keys_from: DataFrame) -> DataFrame:
+    """Add a number that cuts ``order`` into many consecutive ranges, none of them large.
+
+    The pivots are drawn from ``keys_from``: the rows themselves or a cheaper source of their keys.
+    """
+    key = _SortKey(rows, order)
+    return _Ranges(keys_from.select(key.names), key).locate(rows).withColumnRenamed("_range", name)
+
+
+class _SortKey:
+    """The columns of an order, and comparisons of a row with given values of them."""
+
+    def __init__(self, rows: DataFrame, order: Order) -> None:
+        self._descending = [isinstance(item, Descending) for item in order]
+        self.names = [item.column if isinstance(item, Descending) else item for item in order]
+        self.sort_columns = [
+            F.desc(name) if descending else F.asc(name)
+            for name, descending in zip(self.names, self._descending, strict=True)
+        ]
+        # As microseconds, an instant passes through Python and JSON unchanged in any time zone.
+        instants = {field.name for field in rows.schema if isinstance(field.dataType, TimestampType)}
+        self.values = [
+            F.unix_micros(name) if name in instants else F.col(name) for name in self.names
+        ]
+
+    def follows(self, other: Sequence) -> Column:
+        """Whether the row sorts after the key ``other``, given as columns or as constants."""
+        later = F.lit(False)
+        parts = zip(self.values, map(F.lit, other), self._descending, strict=True)
+        for own, theirs, descending in reversed(list(parts)):
+            low, high = (own, theirs) if descending else (theirs, own)
+            later = F.coalesce(low < high, high.isNotNull()) | (own.eqNullSafe(theirs) & later)
+        return later
+
+
+class _RangeSize(NamedTuple):
+    rows: int = 0
+    in_pivot_group: int = 0
+    at_pivot: int = 0
 
 
 class _Ranges:
     """Sampled pivots of an order. Range ``i`` holds the keys after pivot ``i - 1`` up to ``i``."""
 
-    def __init__(self, keys: DataFrame, order: Order, within: Sequence[str] = ()) -> None:
-        self.key = F.struct(
-            _ascending_struct(keys, within).alias("group"),
-            _ascending_struct(keys, order).alias("place"),
-        )
-        self._keys = keys.select(self.key.alias("key"))
+    def __init__(self, keys: DataFrame, key: _SortKey) -> None:
+        self._keys, self._key = keys, key
         self.row_count = keys.count()
-
-        wanted = max(
-            _RANGES_PER_PARTITION * shuffle_partitions(keys), self.row_count // _ROWS_PER_RANGE
+        self.partitions = max(
+            min(shuffle_partitions(keys), 2 + self.row_count // _MIN_ROWS_PER_PARTITION),
+            self.row_count // _MAX_ROWS_PER_PARTITION,
         )
-        fraction = min(0.25, min(wanted, _MAX_RANGES) / max(self.row_count, 1))
-        sampled = F.to_json(F.sort_array(F.collect_set("key")))
-        text = self._keys.sample(fraction, seed=0).agg(sampled).first()[0]
-        self._pivot_groups = [pivot["group"] for pivot in json.loads(text)]
-        self.pivots = self._key_array(text)
-        self.index = self._search(self.key)
-
-    def positions(self) -> tuple[list[int], list[int]]:
-        """For each range the rows before it, and for each pivot its rank.
-
-        With groups, both count within the group of the pivot: no other group can span two ranges.
-        """
-        key, pivot = F.col("key"), F.get(self.pivots, F.col("range"))
-        counted = (
-            self._keys.withColumn("range", self._search(key))
-            .groupBy("range")
-            .agg(F.count_if(key["group"] == pivot["group"]), F.count_if(key == pivot))
+        wanted = min(_RANGES_PER_PARTITION * self.partitions, _MAX_PIVOTS // 2)
+        sample = (
+            keys.sample(min(0.25, wanted / max(self.row_count, 1)), seed=0)
+            .orderBy(key.sort_columns)
+            .limit(_MAX_PIVOTS)
+            .select(key.values)
         )
-        counts = {index: (in_group, at_pivot) for index, in_group, at_pivot in counted.collect()}
-        before, pivot_ranks, open_group = [0], [], None
-        for index, group in enumerate(self._pivot_groups):
-            in_group, at_pivot = counts.get(index, (0, 0))
-            before.append(in_group + (before[-1] if group == open_group else 0))
-            pivot_ranks.append(before[-1] - at_pivot + 1)
-            open_group = group
-        return before, pivot_ranks
-
-    def keys_at(self, positions: Sequence[int]) -> Column:
-        """A literal array of the keys at these positions. Only their ranges get sorted."""
-        before, _ = self.positions()
-        holding = [bisect_left(before, position) - 1 for position in positions]
-        inside = F.row_number().over(Window.partitionBy("range").orderBy("key"))
-        found = (
-            self._keys.withColumn("range", self._search(F.col("key")))
-            .where(F.col("range").isin(holding))
-            .withColumn("position", _lookup(before, F.col("range")) + inside)
-            .where(F.col("position").isin(list(positions)))
-            .select("position", F.to_json("key"))
+        self.pivots = list(dict.fromkeys(map(tuple, sample.collect())))
+        self._pivot_arrays = [
+            _literal_array([pivot[place] for pivot in self.pivots], kind)
+            for place, (_, kind) in enumerate(sample.dtypes)
+        ]
+
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``_range``, by a binary search that is unrolled into generated code."""
+        probe = F.col("_range")
+        pivot = [F.get(values, probe) for values in self._pivot_arrays]
+        goes_up = (probe < len(self.pivots)) & self._key.follows(pivot)
+        step = 2 ** max(len(self.pivots).bit_length() - 1, 0)
+        located = rows.withColumn("_range", F.lit(step - 1))
+        while step := step // 2:
+            located = located.withColumn("_range", probe + F.when(goes_up, step).otherwise(-step))
+        return located.withColumn("_range", probe + goes_up.cast("int"))
+
+    def matches_pivot(self, index: Column, leading: int | None = None) -> Column:
+        """Whether that pivot exists and the row equals it, in all or in the ``leading`` columns."""
+        pairs = list(zip(self._key.values, self._pivot_arrays, strict=True))[:leading]
+        equal = (own.eqNullSafe(F.get(values, index)) for own, values in pairs)
+        return reduce(and_, equal, index.between(0, len(self.pivots) - 1))
+
+    def measure(self, group_columns: int = 0) -> list[_RangeSize]:
+        """Count every range: all its rows, those in its pivot's group and those at its pivot."""
+        index = F.col("_range")
+        counted = self.locate(self._keys).groupBy(index).agg(
+            F.count("*"),
+            F.count_if(self.matches_pivot(index, group_columns)),
+            F.count_if(self.matches_pivot(index)),
         )
-        texts = dict(found.collect())
-        return self._key_array(f"[{','.join(texts[position] for position in positions)}]")
-
-    def _key_array(self, text: str) -> Column:
-        return F.from_json(F.lit(text), ArrayType(self._keys.schema["key"].dataType))
-
-    def _search(self, key: Column) -> Column:
-        """Binary search for the number of pivots below ``key``."""
-        halvings = max(len(self._pivot_groups).bit_length(), 1)
-        steps = F.lit([2**power for power in reversed(range(halvings))])
-        return F.aggregate(
-            steps,
-            F.lit(0),
-            lambda below, step: F.when(
-                F.get(self.pivots, below + step - 1) < key, below + step
-            ).otherwise(below),
+        sizes = {number: _RangeSize(*counts) for number, *counts in counted.collect()}
+        return [sizes.get(number, _RangeSize()) for number in range(len(self.pivots) + 1)]
+
+    def keys_at(self, positions: Sequence[int]) -> dict[int, list]:
+        """The key at each of these positions, from 1. Only the ranges holding them get sorted."""
+        starts = list(accumulate((size.rows for size in self.measure()), initial=0))
+        start = F.lit(None).cast("long")
+        for index in {bisect_left(starts, position) - 1 for position in positions}:
+            begun = self._key.follows(self.pivots[index - 1]) if index else F.lit(True)
+            ended = self._key.follows(self.pivots[index]) if index < len(self.pivots) else F.lit(False)
+            start = F.when(begun & ~ended, starts[index]).otherwise(start)
+        inside = F.row_number().over(Window.partitionBy("_start").orderBy(self._key.sort_columns))
+        found = (
+            self._keys.withColumn("_start", start)
+            .where(F.col("_start").isNotNull())
+            .withColumn("_position", F.col("_start") + inside)
+            .where(F.col("_position").isin(list(positions)))
+            .select("_position", *self._key.values)
         )
+        return {position: key for position, *key in found.collect()}
 
 
-def _names(order: Order) -> list[str]:
-    return [item.column if isinstance(item, Descending) else item for item in order]
-
+def _carried_into_ranges(sizes: Sequence[_RangeSize], pivot_groups: Sequence[tuple]) -> list[int]:
+    """For each range, the rows that the group of the pivot before it has in earlier ranges.
 
-def _sort_columns(order: Order) -> list[Column]:
-    return [F.desc(item.column) if isinstance(item, Descending) else F.asc(item) for item in order]
+    No other group can have rows both in a range and before it.
+    """
+    carried, open_group = [0], None
+    for size, group in zip(sizes[:-1], pivot_groups, strict=True):
+        carried.append(size.in_pivot_group + (carried[-1] if group == open_group else 0))
+        open_group = group
+    return carried
 
 
-def _ascending_struct(rows: DataFrame, order: Order) -> Column:
-    """A struct that compares from low to high as ``order`` sorts, and survives JSON exactly."""
-    fields = []
-    for item, name in zip(order, _names(order), strict=True):
-        kind = rows.schema[name].dataType
-        value = F.unix_micros(name) if isinstance(kind, TimestampType) else F.col(name)
-        if isinstance(item, Descending):
-            is_whole = isinstance(kind, IntegralType | TimestampType)
-            fields += [value.isNull(), F.bitwise_not(value) if is_whole else 0.0 - value]
-        else:
-            fields.append(value)
-    return F.struct(*(field.alias(f"f{number}") for number, field in enumerate(fields)))
+def _literal_array(values: Sequence, kind: str) -> Column:
+    # One JSON text instead of one call into the JVM per element; Spark folds it into an array.
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
 
 
-def _lookup(values: list[int], index: Column) -> Column:
-    # One JSON text instead of one call into the JVM per element; Spark folds it into an array.
-    return F.get(F.from_json(F.lit(json.dumps(values)), "array<bigint>"), index)
+def _lookup(counts: Sequence[int], index: Column) -> Column:
+    return F.get(_literal_array(counts, "bigint"), index)
