@@ -8,9 +8,11 @@ result falls next to a half.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
@@ -97,19 +99,17 @@ def units(value: Column | str, places: int) -> Column:
     return F.rint(as_column(value) * 10.0**places)
 
 
-def round_mean(value: Column | str, places: int, window: WindowSpec | None = None) -> Column:
+def round_mean(value: Column | str, places: int) -> Column:
     """Aggregate: the mean of the non-null values, rounded."""
-    total, count = decimal_sum(value, window), over(F.count(value), window)
+    total, count = decimal_sum(value), F.count(value)
     return round_exact(lambda n: F.try_divide(n.real(total), n.whole(count)), places)
 
 
-def round_excess_over_mean(
-    value: Column | str, total: Column | str, count: Column | str, places: int
-) -> Column:
-    """``value - total / count``, rounded once."""
-    return round_exact(
-        lambda n: n.real(value) - F.try_divide(n.real(total), n.whole(count)), places
-    )
+def mean_of(values: Sequence[str], n: Arithmetic) -> Column:
+    """For a formula: the mean of those of a row's columns that are not null."""
+    total = reduce(add, (n.real(F.zeroifnull(value)) for value in values))
+    count = reduce(add, (F.isnotnull(value).cast("int") for value in values))
+    return F.try_divide(total, n.whole(count))
 
 
 def zero_if_noise(value: Column) -> Column:

@@ -34,8 +34,7 @@ def cartesian_km() -> dict[str, Column]:
     }
 
 
-def great_circle_km(dx: Column, dy: Column, dz: Column) -> Column:
-    """The distance over the surface between points whose ``cartesian_km`` differ by this much."""
+def great_circle_km(chord_km: Column) -> Column:
+    """The distance over the surface between two points this far apart in a straight line."""
     diameter = 2 * EARTH_RADIUS_KM
-    chord = F.sqrt(dx * dx + dy * dy + dz * dz)
-    return F.asin(F.least(chord / diameter, F.lit(1.0))) * diameter
+    return F.asin(F.least(chord_km / diameter, F.lit(1.0))) * diameter

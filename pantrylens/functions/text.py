@@ -31,12 +31,13 @@ class NumberFormat:
 
 
 ONE_DECIMAL = NumberFormat(1)
+TWO_DECIMALS = NumberFormat(2)
 PERCENT = NumberFormat(1, "%")
 WHOLE_WITH_COMMAS = NumberFormat(0, thousands=True)
 
 
 def sign_text(change: Column | str) -> Column:
-    """"+" for a rise, "-" for a fall and nothing for no change."""
+    """A plus for a rise, a minus for a fall and nothing for no change."""
     change = as_column(change)
     return F.when(change > NOISE, "+").when(change < -NOISE, "-").when(change.isNotNull(), "")
 

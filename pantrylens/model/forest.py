@@ -98,6 +98,12 @@ def feature_importances(spark: SparkSession, forest: Forest) -> DataFrame:
     return summary_frame(spark, shares, "feature string, importance double")
 
 
+def tree_sizes(spark: SparkSession, forest: Forest) -> DataFrame:
+    """The depth and number of nodes of each tree."""
+    sizes = [(number, tree.depth, tree.numNodes) for number, tree in enumerate(forest.trees, 1)]
+    return summary_frame(spark, sizes, "tree bigint, depth bigint, nodes bigint")
+
+
 class ModelStore:
     """Keeps one forest, in Spark ML's own format, in the subfolder ``risk_forest``."""
 
@@ -108,9 +114,13 @@ class ModelStore:
         """Save the forest in place of any earlier one."""
         forest.write().overwrite().save(self._folder.path)
 
+    def has_model(self) -> bool:
+        """Whether a forest was saved to its end."""
+        return self._folder.has("data/_SUCCESS")
+
     def load(self) -> Forest | None:
-        """The saved forest, or None if none was saved to its end."""
-        return Forest.load(self._folder.path) if self._folder.has("data/_SUCCESS") else None
+        """The saved forest, or None if there is none."""
+        return Forest.load(self._folder.path) if self.has_model() else None
 
 
 def _with_feature_vector(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pantrylens.functions import labels
 from pantrylens.functions.accuracy import mean_absolute_error, r_squared
 from pantrylens.functions.exact import DECIMAL, Arithmetic, decimal_sum, over, round_exact
-from pantrylens.operators.views import yearly_series
+from pantrylens.operators.series import yearly_series
 
 MIN_USABLE_YEARS = 3
 

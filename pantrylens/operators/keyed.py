@@ -11,6 +11,8 @@ from pyspark.sql.types import StringType
 from pantrylens.runtime import shuffle_partitions
 
 _HOT_KEYS = 100
+# Hot keys are estimated from the rows whose 32-bit hash lies above this: one row in sixteen.
+_PROBED_HASHES = 2**31 - 2**28
 
 
 def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -50,8 +52,7 @@ def join_lookup(
     the rows, which adaptive execution splits if it needs to. Whether the lookup is small enough to
     broadcast is left to Spark's own size check.
     """
-    frequent = rows.groupBy(key).count().orderBy(F.desc("count")).limit(_HOT_KEYS).collect()
-    is_hot = F.col(key).isNull() | F.col(key).isin([row[0] for row in frequent])
+    is_hot = F.col(key).isNull() | F.col(key).isin(_hot_keys(rows, key, spread_by))
     salts = F.when(is_hot, shuffle_partitions(rows)).otherwise(1)
     spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -80,3 +81,12 @@ def upsert(
             for name in target.columns
         )
     )
+
+
+def _hot_keys(rows: DataFrame, key: str, row_id: str) -> list:
+    """An estimate of the most frequent keys. It only decides which get salted, never a result.
+
+    Unlike ``sample``, a filter on the hash of the id moves ahead of the shuffle that drops copies.
+    """
+    counts = rows.where(F.hash(row_id) >= _PROBED_HASHES).groupBy(key).count()
+    return [row[0] for row in counts.orderBy(F.desc("count")).limit(_HOT_KEYS).collect()]

@@ -7,16 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pantrylens.functions.exact import (
-    decimal_sum,
-    round_difference,
-    round_excess_over_mean,
-    zero_if_noise,
-)
+from pantrylens.functions.exact import mean_of, round_difference, round_exact, zero_if_noise
 from pantrylens.functions.months import month_number, month_of, year_of
 from pantrylens.operators.selection import Counties, in_counties
-from pantrylens.operators.trends import by_county_range
-from pantrylens.operators.views import monthly_series
+from pantrylens.operators.series import by_county_range, monthly_series, trailing
 
 PANDEMIC_YEARS = (2019, 2020, 2021)
 # Percentage points above a county's usual level from which unemployment counts as a spike.
@@ -83,17 +77,16 @@ def labor_series_gaps(labor: DataFrame) -> DataFrame:
 
 def unemployment_spike_episodes(labor: DataFrame, threshold: float = SPIKE_THRESHOLD) -> DataFrame:
     """Runs of consecutive months whose rate is more than ``threshold`` above its 12-row mean."""
-    rate, trailing = F.col("unemployment_rate"), monthly_series().rowsBetween(-11, 0)
-    spikes = (
-        _measured_months(labor)
-        .withColumns({"total": decimal_sum(rate, trailing), "count": F.count(rate).over(trailing)})
-        .withColumn("deviation", round_excess_over_mean(rate, "total", "count", 6))
-        .where(F.col("deviation") > threshold)
-    )
-    # Within a run the month and the row number rise together, so their difference names the run.
-    run = month_number() - F.row_number().over(monthly_series())
+    rate, span = F.col("unemployment_rate"), trailing("unemployment_rate", monthly_series(), 12)
+    is_spike = F.col("deviation") > threshold
+    # Within a run the month and the spikes so far rise together, so their difference names the run.
+    run = month_number() - F.count_if(is_spike).over(monthly_series())
     return (
-        spikes.withColumn("run", run)
+        _measured_months(labor)
+        .withColumns(span)
+        .withColumn("deviation", round_exact(lambda n: n.real(rate) - mean_of(list(span), n), 6))
+        .withColumn("run", run)
+        .where(is_spike)
         .groupBy("county_name", "run")
         .agg(
             F.min("year").alias("start_year"),

@@ -78,12 +78,12 @@ def nearest_served_zip(zips: DataFrame, partners: DataFrame, reach_km: float = R
     placed = zips.where(is_placed()).select("zip_code", "county", "latitude", "longitude")
     marked = checkpoint(join_lookup(placed, served_counties, "county", spread_by="zip_code"))
     unserved = marked.where(F.col("served").isNull())
-    place = [F.struct("zip_code", "county").alias("id"), "latitude", "longitude"]
-    nearest = nearest_within(unserved.select(*place), marked.where("served").select(*place), reach_km)
-    return nearest.select(
-        "id.zip_code",
-        "id.county",
-        F.col("nearest.zip_code").alias("nearest_zip"),
-        F.col("nearest.county").alias("nearest_county"),
+    origins = unserved.withColumnRenamed("zip_code", "origin")
+    targets = marked.where("served").withColumn("target", F.struct("zip_code", "county"))
+    nearest = nearest_within(origins, targets, reach_km).select(
+        F.col("origin").alias("zip_code"),
+        F.col("target.zip_code").alias("nearest_zip"),
+        F.col("target.county").alias("nearest_county"),
         "distance_km",
     )
+    return unserved.select("zip_code", "county").join(nearest, "zip_code", "left")

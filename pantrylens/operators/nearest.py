@@ -1,14 +1,15 @@
-"""Exact nearest-neighbour search on the globe, whose cost per point does not grow with density.
+"""Exact nearest-neighbour search on the globe that stays linear where points crowd.
 
-Joining every point to all others in nearby grid cells is quadratic wherever points crowd. Here
-the targets are summed up per cube of space: their number, their bounding box and the one with the
-smallest id. That one gives each origin a distance to beat, and a cube whose box cannot beat it is
-dropped unseen. Of the few cubes left, sparse ones are compared point by point and crowded ones are
-split into smaller cubes, for as many steps as the densest spot needs.
+Joining every point to all others in nearby grid cells is quadratic in a dense spot. Here the
+targets are first summed up per cube of space: their number, their bounding box and one of them.
+That one gives each origin a distance to beat, and a cube whose box cannot beat it is dropped
+unseen. Of the few cubes left, sparse ones are compared point by point. Crowded ones are split into
+smaller cubes, for as many steps as the densest spot needs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,102 +18,106 @@ from pyspark.sql import functions as F
 from pantrylens.functions.geo import cartesian_km, great_circle_km
 from pantrylens.runtime import checkpoint
 
-SPARSE_CUBE_POINTS = 128
+SPARSE_CUBE_POINTS = 256
 
 _AXES = ("x", "y", "z")
 _CUBE = [f"cube_{axis}" for axis in _AXES]
 # A cube splits into 2**_SPLIT_BITS parts along each axis.
 _SPLIT_BITS = 2
-# Below a micrometre, splitting a cube no longer tells its points apart.
+# Distances are rounded to the metre, so a target this much farther away can still tie.
+_METRE_KM = 0.001
+# Points within a micrometre of each other count as one place.
 _SMALLEST_SIDE_KM = 1e-9
 
 
 def nearest_within(
     origins: DataFrame, targets: DataFrame, reach_km: float, sparse_points: int = SPARSE_CUBE_POINTS
 ) -> DataFrame:
-    """Each origin's ``id`` with the id of its ``nearest`` target and the ``distance_km`` to it.
+    """``origin``, ``target`` and ``distance_km`` for each origin with a target within reach.
 
-    Both inputs have a unique ``id`` of any sortable type, a ``latitude`` and a ``longitude``.
-    Distances are great-circle distances rounded to the metre, and ties go to the smallest id.
-    An origin with no target within ``reach_km`` gets nulls.
+    The inputs have a ``latitude``, a ``longitude`` and a sortable id named ``origin`` or
+    ``target``. Great-circle distances are rounded to the metre, and ties go to the smallest id.
     """
-    origins = origins.withColumns(cartesian_km()).select("id", *_AXES)
-    points = targets.withColumns(cartesian_km()).select(F.struct("id", *_AXES).alias("target"))
-
+    points = targets.withColumns(cartesian_km()).select("target", F.struct(*_AXES).alias("at"))
     # With cubes as wide as the whole search ball, a ball overlaps at most two along each axis.
-    radius = reach_km + 0.001
+    radius = reach_km + _METRE_KM
     side = 2 * radius
-    searches = origins
+    searches = origins.withColumns(cartesian_km()).select("origin", *_AXES, F.lit(radius).alias("limit"))
     for axis, cube in zip(_AXES, _CUBE, strict=True):
         first, last = (F.floor((F.col(axis) + offset) / side) for offset in (-radius, radius))
         searches = searches.withColumn(cube, F.explode(F.sequence(first, last)))
 
-    matches = []
+    candidates = []
     while True:
         side /= 2**_SPLIT_BITS
-        points = points.withColumns(_cube_of("target", side))
-        promising = checkpoint(_promising_cubes(searches, points, reach_km))
-        can_improve = F.col("bound") < F.col("best")
-        crowded = (F.col("points") > sparse_points) & F.lit(side > _SMALLEST_SIDE_KM)
-        compared = promising.where(can_improve & ~crowded).join(points, _CUBE)
-        matches += [
-            promising.select("id", F.col("best").alias("match")),
-            compared.select("id", _match("target").alias("match")),
-        ]
-        searches = promising.where(can_improve & crowded).select("id", *_AXES, *_CUBE)
-        if searches.isEmpty():
+        points = points.withColumns({f"cube_{a}": F.floor(F.col(f"at.{a}") / side) for a in _AXES})
+        promising = checkpoint(_promising_parts(searches, points))
+        candidates.append(_compared(promising.where(F.col("points") <= sparse_points), points))
+        crowded = promising.where(F.col("points") > sparse_points)
+        if crowded.isEmpty():
             break
-        points = checkpoint(points.join(searches.select(*_CUBE).distinct(), _CUBE, "left_semi"))
-
-    in_reach = reduce(DataFrame.union, matches).where(F.col("match.km") <= reach_km)
+        points = checkpoint(points.join(crowded.select(*_CUBE).distinct(), _CUBE, "left_semi"))
+        # Where all points of a cube tie, its smallest id is its answer, however many they are.
+        all_tie = (_rounded_km("least") == _rounded_km("most")) | F.lit(side < _SMALLEST_SIDE_KM)
+        smallest = points.groupBy(*_CUBE).agg(F.min(F.struct("target", "at")).alias("point"))
+        candidates.append(_compared(crowded.where(all_tie), smallest.select(*_CUBE, "point.*")))
+        searches = crowded.where(~all_tie).select(searches.columns)
+
+    match = F.struct(_rounded_km("chord").alias("distance_km"), "target")
     return (
-        in_reach.unionByName(origins.select("id"), allowMissingColumns=True)
-        .groupBy("id")
-        .agg(F.min("match").alias("match"))
-        .select("id", F.col("match.id").alias("nearest"), F.col("match.km").alias("distance_km"))
+        reduce(DataFrame.union, candidates)
+        .groupBy("origin")
+        .agg(F.min(match).alias("match"))
+        .select("origin", "match.target", "match.distance_km")
+        .where(F.col("distance_km") <= reach_km)
     )
 
 
-def _promising_cubes(searches: DataFrame, points: DataFrame, reach_km: float) -> DataFrame:
+def _promising_parts(searches: DataFrame, points: DataFrame) -> DataFrame:
     """Replace each searched cube by those of its parts that may hold the origin's answer.
 
-    ``bound`` is the best match that a part could possibly hold, and ``best`` the best real match
-    known for the origin.
+    A part's points lie between ``least`` and ``most`` from the origin, and no answer lies beyond
+    ``limit``. All three are straight-line distances, which order like those over the surface.
     """
+    corners = {"low": F.min, "high": F.max, "any": F.first}
     parts = (
         points.groupBy(*_CUBE)
         .agg(
             F.count("*").alias("points"),
-            F.min("target").alias("first"),
-            F.struct(*(F.min(f"target.{axis}").alias(axis) for axis in _AXES)).alias("low"),
-            F.struct(*(F.max(f"target.{axis}").alias(axis) for axis in _AXES)).alias("high"),
+            *(pick(f"at.{a}").alias(f"{name}_{a}") for name, pick in corners.items() for a in _AXES),
         )
-        .withColumn("part", F.struct(*_CUBE))
+        .withColumns({f"part_{a}": F.col(f"cube_{a}") for a in _AXES})
         .withColumns({cube: F.shiftright(cube, _SPLIT_BITS) for cube in _CUBE})
     )
-    gaps = (
-        F.greatest(F.col(f"low.{axis}") - F.col(axis), F.col(axis) - F.col(f"high.{axis}"), F.lit(0.0))
-        for axis in _AXES
-    )
-    bound = F.struct(_rounded_km(*gaps).alias("km"), F.col("first.id").alias("id"))
+    outside = [(F.col(f"low_{a}") - F.col(a), F.col(a) - F.col(f"high_{a}")) for a in _AXES]
+    to_any = _length(F.col(f"any_{a}") - F.col(a) for a in _AXES)
     return (
         searches.join(parts, _CUBE)
-        .select("id", *_AXES, "part.*", "points", bound.alias("bound"), _match("first").alias("best"))
-        .where(F.col("bound.km") <= reach_km)
-        .withColumn("best", F.min("best").over(Window.partitionBy("id")))
-        .where(F.col("bound") <= F.col("best"))
+        .select(
+            "origin",
+            *_AXES,
+            *(F.col(f"part_{a}").alias(f"cube_{a}") for a in _AXES),
+            "points",
+            _length(F.greatest(*gaps, F.lit(0.0)) for gaps in outside).alias("least"),
+            _length(F.least(*gaps) for gaps in outside).alias("most"),
+            F.least("limit", to_any + _METRE_KM).alias("limit"),
+        )
+        .where(F.col("least") <= F.col("limit"))
+        .withColumn("limit", F.min("limit").over(Window.partitionBy("origin")))
+        .where(F.col("least") <= F.col("limit"))
     )
 
 
-def _cube_of(point: str, side: float) -> dict[str, Column]:
-    return {f"cube_{axis}": F.floor(F.col(f"{point}.{axis}") / side) for axis in _AXES}
+def _compared(searches: DataFrame, points: DataFrame) -> DataFrame:
+    """The points of the searched cubes that lie within the origin's limit."""
+    chord = _length(F.col(f"at.{axis}") - F.col(axis) for axis in _AXES)
+    pairs = searches.join(points, _CUBE).where(chord <= F.col("limit"))
+    return pairs.select("origin", "target", chord.alias("chord"))
 
 
-def _match(point: str) -> Column:
-    """The origin's distance to a point and that point's id: the lower pair is the better match."""
-    offsets = (F.col(f"{point}.{axis}") - F.col(axis) for axis in _AXES)
-    return F.struct(_rounded_km(*offsets).alias("km"), F.col(f"{point}.id").alias("id"))
+def _length(offsets: Iterable[Column]) -> Column:
+    return F.sqrt(sum(offset * offset for offset in offsets))
 
 
-def _rounded_km(dx: Column, dy: Column, dz: Column) -> Column:
-    return F.rint(great_circle_km(dx, dy, dz) * 1000) / 1000
+def _rounded_km(chord: str) -> Column:
+    return F.rint(great_circle_km(F.col(chord)) * 1000) / 1000

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pantrylens.functions.text import PERCENT
-from pantrylens.operators.counties import poverty_vs_insecurity, top_counties
+from pantrylens.functions.text import PERCENT, TWO_DECIMALS, WHOLE_WITH_COMMAS, NumberFormat
+from pantrylens.operators.counties import county_kpis, poverty_vs_insecurity, top_counties
 from pantrylens.operators.forecast import linear_forecast
 from pantrylens.operators.measures import format_measures, risk_band
-from pantrylens.operators.partners import LEADERBOARD_COLUMNS, county_leaders, tier_order
+from pantrylens.operators.partners import (
+    LEADERBOARD_COLUMNS,
+    county_leaders,
+    partner_kpis,
+    with_tier_order,
+)
 from pantrylens.operators.ranking import Descending, with_rank
 from pantrylens.operators.selection import REPORT_YEAR, Counties, in_counties
 from pantrylens.operators.zips import zip_vs_county
@@ -52,7 +59,7 @@ def county_dashboard_page(
 
 def partner_analytics_page(partners: DataFrame) -> DataFrame:
     """The efficiency leaderboard, with each partner's place in the chart grouped by tier."""
-    rows = partners.select(*LEADERBOARD_COLUMNS, tier_order().alias("tier_order"))
+    rows = with_tier_order(partners.select(*LEADERBOARD_COLUMNS))
     charted = with_rank(rows, "chart_position", ["tier_order", "partner_id"])
     best_first = [Descending("composite_efficiency_score"), "partner_id"]
     return with_rank(charted, "leaderboard_position", best_first, keys_from=rows).select(
@@ -66,3 +73,29 @@ def trends_forecast_page(insecurity: DataFrame, counties: Counties) -> DataFrame
     return format_measures(linear_forecast(in_counties(insecurity, counties)), formats).select(
         "county_name", "latest_year", *(f"{name}_text" for name in formats), "trajectory"
     )
+
+
+def dashboard_headlines(
+    census: DataFrame, insecurity: DataFrame, partners: DataFrame, year: int = REPORT_YEAR
+) -> DataFrame:
+    """The headline figures of the county page and the partner page, as the texts they show."""
+    county_formats = {
+        "counties_tracked": NumberFormat(0),
+        "avg_insecurity_rate": PERCENT,
+        "worst_insecurity_rate": PERCENT,
+        "total_meal_gap": NumberFormat(1, "M"),
+    }
+    partner_formats = {
+        "total_partners": NumberFormat(0),
+        "total_meals": WHOLE_WITH_COMMAS,
+        "avg_meals_per_dollar": TWO_DECIMALS,
+    }
+    counties = county_kpis(poverty_vs_insecurity(census, insecurity, year))
+    return _headlines("county", counties, county_formats).union(
+        _headlines("partner", partner_kpis(partners), partner_formats)
+    )
+
+
+def _headlines(page: str, kpis: DataFrame, formats: Mapping[str, NumberFormat]) -> DataFrame:
+    texts = kpis.withColumns({name: form.text(name) for name, form in formats.items()})
+    return texts.unpivot(F.lit(page).alias("page"), list(formats), "figure", "text")

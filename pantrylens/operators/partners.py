@@ -113,17 +113,18 @@ def partner_kpis(partners: DataFrame) -> DataFrame:
     )
 
 
-def tier_order() -> Column:
-    """A partner's tier as a number, 1 for Platinum to 4 for Bronze; 0 for any other text."""
-    return F.array_position(F.lit(labels.EFFICIENCY_TIERS.labels), F.col("efficiency_tier"))
+def with_tier_order(partners: DataFrame) -> DataFrame:
+    """Add ``tier_order``, 0 for Platinum to 3 for Bronze, and drop partners of any other tier."""
+    tiers = F.posexplode(F.lit(labels.EFFICIENCY_TIERS.labels)).alias("tier_order", "tier")
+    return partners.select("*", tiers).where(F.col("tier") == F.col("efficiency_tier")).drop("tier")
 
 
 def partners_by_tier(partners: DataFrame) -> DataFrame:
     """The bars of the tier chart: Platinum to Bronze, and by id within a tier."""
     return (
-        partners.where(tier_order() > 0)
+        with_tier_order(partners)
+        .orderBy("tier_order", "partner_id")
         .select("efficiency_tier", "partner_id", "partner_name", "composite_efficiency_score")
-        .orderBy(tier_order(), "partner_id")
     )
 
 

@@ -25,6 +25,15 @@ VALUE_LIMITS = {
 }
 
 
+def row_counts(named: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``name`` and ``row_count`` of each table, all counted in one query."""
+    counts = (
+        rows.agg(F.lit(name).alias("name"), F.count("*").alias("row_count"))
+        for name, rows in named.items()
+    )
+    return reduce(DataFrame.union, counts)
+
+
 def source_quality_report(delivered: Mapping[str, DataFrame]) -> DataFrame:
     """Repeated rows, nulls and out-of-range values for each column of these unprepared tables."""
     return reduce(DataFrame.union, (_profile(name, rows) for name, rows in delivered.items()))

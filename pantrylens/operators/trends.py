@@ -6,20 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pantrylens.functions import labels
-from pantrylens.functions.exact import round_difference, round_mean
+from pantrylens.functions.exact import mean_of, round_difference, round_exact
 from pantrylens.operators.ranking import Descending, with_rank
 from pantrylens.operators.selection import REPORT_YEAR, Counties, in_counties
-from pantrylens.operators.views import v_insecurity_trends, yearly_series
+from pantrylens.operators.series import by_county_range, trailing, yearly_series
+from pantrylens.operators.views import v_insecurity_trends
 
 # The last year before the pandemic, against which recovery is measured.
 BASE_YEAR = 2019
 
 
-def by_county_range(series: DataFrame) -> DataFrame:
-    """Partition by ranges of counties, so that one shuffle serves both the window and the sort."""
-    return series.repartitionByRange("county_name")
-
-
 def insecurity_yoy(insecurity: DataFrame) -> DataFrame:
     """Each county's year-over-year change, sorted by county and year."""
     return v_insecurity_trends(by_county_range(insecurity)).orderBy("county_name", "year")
@@ -32,15 +28,16 @@ def focus_trends(insecurity: DataFrame, counties: Counties) -> DataFrame:
 
 def insecurity_rolling(insecurity: DataFrame, years: int = 5) -> DataFrame:
     """A trailing mean of the rate, and the county's lowest and highest rate of all its years."""
-    trailing = yearly_series().rowsBetween(1 - years, 0)
+    span = trailing("insecurity_rate", yearly_series(), years)
     all_years = yearly_series().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         by_county_range(insecurity)
+        .withColumns(span)
         .select(
             "county_name",
             "year",
             "insecurity_rate",
-            round_mean("insecurity_rate", 3, trailing).alias(f"rolling_{years}yr_avg"),
+            round_exact(lambda n: mean_of(list(span), n), 3).alias(f"rolling_{years}yr_avg"),
             F.min("insecurity_rate").over(all_years).alias("historical_min"),
             F.max("insecurity_rate").over(all_years).alias("historical_max"),
         )

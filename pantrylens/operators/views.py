@@ -2,26 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pantrylens.functions.exact import round_difference
 from pantrylens.operators.ranking import Descending, tile_number, with_rank
 from pantrylens.operators.selection import REPORT_YEAR, in_year, join_in_year
+from pantrylens.operators.series import monthly_series, yearly_series
 
 RISKIEST_FIRST = (Descending("raw_risk_score"), "zip_code")
 
 
-def yearly_series() -> WindowSpec:
-    """A county's rows by year. Without copies, the calendar bounds the length of a series."""
-    return Window.partitionBy("county_name").orderBy("year")
-
-
-def monthly_series() -> WindowSpec:
-    """A county's rows by month, across year ends. Offsets count rows, not calendar months."""
-    return Window.partitionBy("county_name").orderBy("year", "month")
-
-
 def with_yearly_change(insecurity: DataFrame) -> DataFrame:
     """Add the rate of the county's nearest earlier row and the change since, to 2 decimals."""
     lagged = insecurity.withColumn("prev_year_rate", F.lag("insecurity_rate").over(yearly_series()))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from itertools import accumulate, pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +13,9 @@ from pantrylens.functions.exact import units, zero_if_noise
 from pantrylens.functions.text import ONE_DECIMAL, PERCENT, ZIP_DIGITS, NumberFormat, zip_text
 from pantrylens.operators.keyed import join_lookup
 from pantrylens.operators.partners import county_leaders
+from pantrylens.operators.ranking import tile_ends
 from pantrylens.operators.views import v_zip_risk
+from pantrylens.runtime import summary_frame
 
 
 def flatten_zip_directory(directory: DataFrame, digits: int = ZIP_DIGITS) -> DataFrame:
@@ -154,13 +159,28 @@ def zip_card_texts(zips: DataFrame) -> DataFrame:
 
 
 def risk_label_agreement(zips: DataFrame) -> DataFrame:
-    """How many ZIPs get each combination of quartile label, lookup band and model bin."""
-    return (
-        v_zip_risk(zips)
-        .groupBy(
-            labels.RISK_QUARTILES.label("risk_quartile").alias("quartile_label"),
-            labels.RISK_BANDS.label("raw_risk_score").alias("band_label"),
-            F.ifnull(labels.RISK_BINS.label("raw_risk_score"), F.lit("Unlabelled")).alias("bin_label"),
-        )
-        .agg(F.count("*").alias("zip_count"))
+    """How many ZIPs get each combination of quartile label, lookup band and model bin.
+
+    The ZIPs with the same band and bin form one unbroken stretch of the ranking, and there are at
+    most nine such stretches. Their lengths tell how each overlaps the quartiles, without a sort.
+    """
+    score = F.col("raw_risk_score")
+    bin_label = F.ifnull(labels.RISK_BINS.label(score), F.lit("Unlabelled"))
+    stretches = (
+        zips.groupBy(labels.RISK_BANDS.label(score).alias("band"), bin_label.alias("bin"))
+        .agg(F.count("*").alias("zips"), F.ifnull(F.max(score), F.lit(-math.inf)).alias("top"))
+        .collect()
+    )
+    stretches.sort(key=lambda stretch: -stretch.top)
+    edges = list(accumulate((stretch.zips for stretch in stretches), initial=0))
+    quartile_spans = pairwise([0, *tile_ends(edges[-1], 4)])
+    overlaps = [
+        (quartile, stretch.band, stretch.bin, min(end, last) - max(start, first))
+        for quartile, (first, last) in zip(labels.RISK_QUARTILES.labels, quartile_spans, strict=True)
+        for stretch, (start, end) in zip(stretches, pairwise(edges), strict=True)
+    ]
+    return summary_frame(
+        zips.sparkSession,
+        [overlap for overlap in overlaps if overlap[-1] > 0],
+        "quartile_label string, band_label string, bin_label string, zip_count bigint",
     )

@@ -8,14 +8,25 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pantrylens.operators.quality import row_counts
 from pantrylens.operators.selection import REPORT_YEAR, in_year
 from pantrylens.plans import views
 from pantrylens.plans.catalog import Catalog, Source
 from pantrylens.runtime import map_concurrently, output_folder
 from pantrylens.sources.exports import export_csv
-from pantrylens.sources.schemas import CORE_TABLES, STORED, Table
+from pantrylens.sources.schemas import CORE_TABLES, DELIVERED_TABLES, STORED, ZIPS, Table
 from pantrylens.sources.store import Store, Write
 
+# The views that are exported, with the names of their extracts. An extract that is named after a
+# year holds only the view's rows of that year.
+_EXTRACTED_VIEWS = {
+    "v_county_profile": "county_profile",
+    "v_partner_efficiency": "partner_efficiency",
+    "v_zip_risk": "zip_risk",
+    "v_insecurity_trends": "insecurity_trends",
+    "v_unemployment_trends": "unemployment_{year}",
+}
+
 
 def store_dir(output_dir: str) -> str:
     """Where an output folder keeps its store."""
@@ -27,7 +38,12 @@ def extracts_dir(output_dir: str) -> str:
     return f"{output_dir}/extracts"
 
 
-def save_tables(tables: Catalog, store: Store, chosen: Iterable[Table] = CORE_TABLES) -> Catalog:
+def store_of(tables: Catalog, output_dir: str | None) -> Store:
+    """The store that a job writes to: that of its catalog, or else that of its output folder."""
+    return tables.store or Store(tables.spark, store_dir(output_folder(tables.spark, output_dir)))
+
+
+def store_tables(tables: Catalog, store: Store, chosen: Iterable[Table] = CORE_TABLES) -> Catalog:
     """Replace stored core tables by the prepared deliveries, and return a catalog of the result."""
     delivered = tables.with_store(None)
 
@@ -43,26 +59,7 @@ def stored_catalog(
 ) -> Catalog:
     """``source`` if it already reads a store; else the ``needed`` tables are stored first."""
     tables = Catalog.of(spark, source)
-    if tables.store is not None:
-        return tables
-    return save_tables(tables, Store(spark, store_dir(output_folder(spark, output_dir))), needed)
-
-
-def export_extracts(
-    spark: SparkSession, defined: Mapping[str, DataFrame], output_dir: str, year: int = REPORT_YEAR
-) -> dict[str, DataFrame]:
-    """Write the five CSV extracts of the ``defined`` views and return each as it reads back."""
-    extracts = {
-        "county_profile": defined["v_county_profile"],
-        "partner_efficiency": defined["v_partner_efficiency"],
-        "zip_risk": defined["v_zip_risk"],
-        "insecurity_trends": defined["v_insecurity_trends"],
-        f"unemployment_{year}": in_year(defined["v_unemployment_trends"], year),
-    }
-    written = map_concurrently(
-        spark, lambda name: _export(extracts[name], output_dir, name), extracts
-    )
-    return dict(zip(extracts, written, strict=True))
+    return tables if tables.store else store_tables(tables, store_of(tables, output_dir), needed)
 
 
 def build_store(
@@ -73,58 +70,89 @@ def build_store(
     Returns the row count of each, taken from what was stored. The tables change in one commit, so
     a stopped build leaves the earlier ones intact and can simply be run again.
     """
-    output_dir = output_folder(spark, output_dir)
-    tables = Catalog.of(spark, source)
-    stored = save_tables(tables, tables.store or Store(spark, store_dir(output_dir)))
-    defined = views.register_views(spark, stored, year)
-    extracts = export_extracts(spark, defined, output_dir, year)
-    counts = [
-        _counted(rows, "view" if name in views.VIEWS else "table", name)
-        for name, rows in defined.items()
-    ]
-    counts += [_counted(rows, "extract", name) for name, rows in extracts.items()]
+    tables, output_dir = Catalog.of(spark, source), output_folder(spark, output_dir)
+    defined = views.define_views(store_tables(tables, store_of(tables, output_dir)), year)
+    built = {
+        "table": {table.name: defined[table.name] for table in CORE_TABLES},
+        "view": {name: defined[name] for name in views.VIEWS},
+        "extract": _export_all(spark, defined, output_dir, year),
+    }
+    counts = (row_counts(named).select(F.lit(kind).alias("kind"), "*") for kind, named in built.items())
     return reduce(DataFrame.union, counts)
 
 
+def load_table(spark: SparkSession, source: Source, name: str = ZIPS.name) -> DataFrame:
+    """A table as it was delivered, checked against its declared schema."""
+    by_name = {table.name: table for table in DELIVERED_TABLES}
+    return Catalog.of(spark, source).delivered(by_name[name])
+
+
+def save_tables(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+    """Only the first step of the build: store the six core tables; return their row counts."""
+    tables = Catalog.of(spark, source)
+    stored = store_tables(tables, store_of(tables, output_dir))
+    return row_counts({table.name: stored.prepared(table) for table in CORE_TABLES})
+
+
+def export_extracts(
+    spark: SparkSession, source: Source, output_dir: str | None = None, year: int = REPORT_YEAR
+) -> DataFrame:
+    """Only the last step of the build, as after a merge: export the five CSV extracts."""
+    defined = views.define_views(Catalog.of(spark, source), year, list(_EXTRACTED_VIEWS))
+    return row_counts(_export_all(spark, defined, output_folder(spark, output_dir), year))
+
+
 def export_county_profile(
     spark: SparkSession, source: Source, output_dir: str | None = None, year: int = REPORT_YEAR
 ) -> DataFrame:
     """Export one profile per county as CSV."""
-    return _export(views.v_county_profile(spark, source, year), output_dir, "county_profile")
+    return _export_one(spark, source, "v_county_profile", output_dir, year)
 
 
 def export_partner_efficiency(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Export every partner's meals per dollar, efficiency score and tier as CSV."""
-    return _export(views.v_partner_efficiency(spark, source), output_dir, "partner_efficiency")
+    return _export_one(spark, source, "v_partner_efficiency", output_dir)
 
 
 def export_zip_risk(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Export every ZIP's risk score and quartile as CSV."""
-    return _export(views.v_zip_risk(spark, source), output_dir, "zip_risk")
+    return _export_one(spark, source, "v_zip_risk", output_dir)
 
 
 def export_insecurity_trends(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Export each county's yearly change in food insecurity as CSV."""
-    return _export(views.v_insecurity_trends(spark, source), output_dir, "insecurity_trends")
+    return _export_one(spark, source, "v_insecurity_trends", output_dir)
 
 
 def export_unemployment_year(
     spark: SparkSession, source: Source, output_dir: str | None = None, year: int = REPORT_YEAR
 ) -> DataFrame:
     """Export a year of monthly unemployment as CSV. January compares with the December before."""
-    months = in_year(views.v_unemployment_trends(spark, source), year)
-    return _export(months, output_dir, f"unemployment_{year}")
+    return _export_one(spark, source, "v_unemployment_trends", output_dir, year)
+
+
+def _export_one(
+    spark: SparkSession, source: Source, view: str, output_dir: str | None, year: int = REPORT_YEAR
+) -> DataFrame:
+    rows = views.view_by_name(Catalog.of(spark, source), view, year)
+    return _export(rows, view, output_folder(spark, output_dir), year)
 
 
-def _export(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
-    return export_csv(rows, extracts_dir(output_folder(rows.sparkSession, output_dir)), name)
+def _export(rows: DataFrame, view: str, output_dir: str, year: int) -> DataFrame:
+    name = _EXTRACTED_VIEWS[view]
+    extract = in_year(rows, year) if "{year}" in name else rows
+    return export_csv(extract, extracts_dir(output_dir), name.format(year=year))
 
 
-def _counted(rows: DataFrame, kind: str, name: str) -> DataFrame:
-    return rows.agg(
-        F.lit(kind).alias("kind"), F.lit(name).alias("name"), F.count("*").alias("row_count")
+def _export_all(
+    spark: SparkSession, defined: Mapping[str, DataFrame], output_dir: str, year: int
+) -> dict[str, DataFrame]:
+    written = map_concurrently(
+        spark, lambda view: _export(defined[view], view, output_dir, year), _EXTRACTED_VIEWS
     )
+    names = (name.format(year=year) for name in _EXTRACTED_VIEWS.values())
+    return dict(zip(names, written, strict=True))

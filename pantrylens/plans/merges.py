@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from pantrylens.operators import revisions
 from pantrylens.operators.views import with_yearly_change
-from pantrylens.plans.build import save_tables, store_dir
+from pantrylens.plans.build import store_of, store_tables
 from pantrylens.plans.catalog import Catalog, Source
-from pantrylens.runtime import cached, output_folder
+from pantrylens.runtime import cached, checkpoint
 from pantrylens.sources import csv_lines, schemas
 from pantrylens.sources.schemas import FLAG, INSTANT, STORED, TEXT, WHOLE, Table
 from pantrylens.sources.store import Store, Write
@@ -46,10 +46,9 @@ def load_insecurity_csv(
     """Store the good CSV lines as a typed table and quarantine the bad; return every status."""
     tables = Catalog.of(spark, source)
     store = _open_store(tables, output_dir)
-    lines = csv_lines.parse_insecurity_lines(tables.delivered(schemas.INSECURITY_LINES))
-    with cached(lines):
-        good = lines.where(F.col("status") == csv_lines.OK)
-        store.commit(Write(INSECURITY_DELIVERY, good), _quarantine_lines(store, lines))
+    lines = checkpoint(csv_lines.parse_insecurity_lines(tables.delivered(schemas.INSECURITY_LINES)))
+    good = lines.where(F.col("status") == csv_lines.OK)
+    store.commit(Write(INSECURITY_DELIVERY, good), _quarantine_lines(store, lines))
     return lines.drop("file_name", "raw_line")
 
 
@@ -106,10 +105,9 @@ def merge_partner_reports(
 
 
 def _open_store(tables: Catalog, output_dir: str | None, holding: Table | None = None) -> Store:
-    spark = tables.spark
-    store = tables.store or Store(spark, store_dir(output_folder(spark, output_dir)))
+    store = store_of(tables, output_dir)
     if holding is not None and not store.has(holding):
-        save_tables(tables, store, [holding])
+        store_tables(tables, store, [holding])
     return store
 
 

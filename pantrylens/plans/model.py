@@ -41,6 +41,50 @@ def fit_forest(
     return evaluation.fit_without_holdout(split, settings), split
 
 
+def saved_forest(
+    spark: SparkSession, source: Source, output_dir: str, settings: ForestSettings = FOREST_SETTINGS
+) -> Forest:
+    """The forest that an output folder holds. If it has none, one is fitted and saved first."""
+    models = ModelStore(spark, model_dir(output_dir))
+    if not models.has_model():
+        models.save(fit_forest(spark, source, settings)[0])
+    return models.load()
+
+
+def train_risk_model(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    settings: ForestSettings = FOREST_SETTINGS,
+) -> DataFrame:
+    """Fit the forest and save it, without evaluating it; return the size of each tree."""
+    fitted, _ = fit_forest(spark, source, settings)
+    ModelStore(spark, model_dir(output_folder(spark, output_dir))).save(fitted)
+    return forest.tree_sizes(spark, fitted)
+
+
+def score_zips(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    settings: ForestSettings = FOREST_SETTINGS,
+) -> DataFrame:
+    """Score and label every ZIP with the output folder's forest, fitting one only if it has none."""
+    saved = saved_forest(spark, source, output_folder(spark, output_dir), settings)
+    return forest.score_zips(saved, Catalog.of(spark, source).zips)
+
+
+def export_predictions(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    settings: ForestSettings = FOREST_SETTINGS,
+) -> DataFrame:
+    """Export the scored ZIPs as CSV, both beside the model and among the extracts."""
+    output_dir = output_folder(spark, output_dir)
+    return _publish_predictions(score_zips(spark, source, output_dir, settings), output_dir)
+
+
 def regression_metrics(
     spark: SparkSession, source: Source, settings: ForestSettings = FOREST_SETTINGS
 ) -> DataFrame:
@@ -119,16 +163,17 @@ def train_and_score_zips(
     fitted = evaluation.fit_without_holdout(split, settings)
     _publish_metrics(fitted, split, settings, folder)
     ModelStore(spark, folder).save(fitted)
-    scored = export_parquet(forest.score_zips(fitted, zips), folder, "scored_zips")
-    export_predictions(scored, [folder, extracts_dir(output_dir)])
-    return scored
+    return _publish_predictions(forest.score_zips(fitted, zips), output_dir)
 
 
-def export_predictions(scored: DataFrame, folders: list[str]) -> None:
-    """Write scored ZIPs as the CSV extract ``zip_predictions`` in each of the folders."""
+def _publish_predictions(scored: DataFrame, output_dir: str) -> DataFrame:
+    """Score once, into Parquet, and copy that into the two CSV exports."""
+    stored = export_parquet(scored, model_dir(output_dir), "scored_zips")
+    folders = (model_dir(output_dir), extracts_dir(output_dir))
     map_concurrently(
-        scored.sparkSession, lambda folder: export_csv(scored, folder, "zip_predictions"), folders
+        scored.sparkSession, lambda folder: export_csv(stored, folder, "zip_predictions"), folders
     )
+    return stored
 
 
 def _publish_metrics(

@@ -61,3 +61,9 @@ def trends_forecast_page(
     if counties is None:
         counties = tables.focus if tables.store.has(INSECURITY) else []
     return pages.trends_forecast_page(tables.insecurity, counties)
+
+
+def dashboard_headlines(spark: SparkSession, source: Source, year: int = REPORT_YEAR) -> DataFrame:
+    """The headline figures of the county and partner pages, formatted for display."""
+    tables = Catalog.of(spark, source)
+    return pages.dashboard_headlines(tables.census, tables.insecurity, tables.partners, year)

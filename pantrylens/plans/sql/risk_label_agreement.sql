@@ -1,11 +1,5 @@
 SELECT ['Critical', 'High', 'Moderate', 'Low'][risk_quartile] AS quartile_label,
-       risk_band AS band_label,
-       CASE WHEN z.raw_risk_score <= 0 THEN 'Unlabelled'
-            WHEN z.raw_risk_score <= 30 THEN 'Low'
-            WHEN z.raw_risk_score <= 50 THEN 'Moderate'
-            WHEN z.raw_risk_score <= 70 THEN 'High'
-            WHEN z.raw_risk_score <= 100 THEN 'Critical'
-            ELSE 'Unlabelled' END AS bin_label,
+       risk_band AS band_label, coalesce(risk_label, 'Unlabelled') AS bin_label,
        count(*) AS zip_count
-FROM quartered_zips AS z JOIN banded_zips USING (zip_code)
+FROM quartered_zips JOIN banded_zips USING (zip_code) JOIN binned_zips USING (zip_code)
 GROUP BY ALL

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pantrylens.model.forest import FOREST_SETTINGS, ForestSettings, ModelStore
+from pantrylens.model.forest import FOREST_SETTINGS, ForestSettings
 from pantrylens.operators.labor import SPIKE_THRESHOLD
 from pantrylens.plans.catalog import Catalog, Source
-from pantrylens.plans.model import fit_forest, model_dir
+from pantrylens.plans.model import saved_forest
 from pantrylens.runtime import checkpoint, output_folder
 from pantrylens.sources.schemas import LABOR_RELEASES, PARTNER_REPORTS, ZIPS
 from pantrylens.streaming import results, runner, transforms
@@ -97,11 +97,7 @@ def stream_zip_predictions(
     If the output folder holds no forest yet, one is fitted and saved before the stream starts.
     """
     output_dir = output_folder(spark, output_dir)
-    models = ModelStore(spark, model_dir(output_dir))
-    forest = models.load()
-    if forest is None:
-        models.save(fit_forest(spark, source, settings)[0])
-        forest = models.load()
+    forest = saved_forest(spark, source, output_dir, settings)
     zips = Catalog.of(spark, source).stream(ZIPS, files_per_batch)
     predictions = transforms.zip_predictions(zips, forest)
     return runner.append_rows(predictions, streams_dir(output_dir), "zip_predictions", interval)

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pantrylens.operators import views
+from pantrylens.operators.quality import row_counts
 from pantrylens.operators.selection import REPORT_YEAR
 from pantrylens.plans.catalog import Catalog, Source
 from pantrylens.runtime import map_concurrently
 from pantrylens.sources.schemas import CORE_TABLES
-from pantrylens.sources.store import Store
 
 RISING_COUNTIES_SQL = """
 SELECT county_name, ranking.insecurity_rate, insecurity_rank, yoy_change, latest_unemployment
@@ -67,6 +67,7 @@ VIEWS = {
         v_insecurity_ranking,
     )
 }
+SQL_NAMES = (*(table.name for table in CORE_TABLES), *VIEWS)
 _VIEWS_OF_ONE_YEAR = (v_county_profile, v_insecurity_ranking)
 
 
@@ -79,28 +80,27 @@ def view_by_name(tables: Catalog, name: str, year: int = REPORT_YEAR) -> DataFra
     return VIEWS[name](tables.spark, tables, **options)
 
 
-def register_views(
-    spark: SparkSession, source: Source, year: int = REPORT_YEAR, named_in: str | None = None
+def define_views(
+    tables: Catalog, year: int = REPORT_YEAR, names: Sequence[str] = SQL_NAMES
 ) -> dict[str, DataFrame]:
-    """Make the core tables and views available to SQL, replacing earlier definitions.
-
-    Defining a ranked view reads its sort keys. With ``named_in``, only the names that this text
-    mentions are defined.
-    """
-    tables = Catalog.of(spark, source)
-    names = [table.name for table in CORE_TABLES] + list(VIEWS)
-    if named_in is not None:
-        names = [name for name in names if name in named_in.lower()]
-    defined = map_concurrently(spark, lambda name: view_by_name(tables, name, year), names)
+    """Make tables and views available to the session's SQL, replacing earlier definitions."""
+    defined = map_concurrently(tables.spark, lambda name: view_by_name(tables, name, year), names)
     for name, rows in zip(names, defined, strict=True):
         rows.createOrReplaceTempView(name)
     return dict(zip(names, defined, strict=True))
 
 
-def load_view(spark: SparkSession, store_dir: str, name: str, year: int = REPORT_YEAR) -> DataFrame:
-    """A view of a store, cached until the caller unpersists it; empty if there is no store."""
-    tables = Catalog(spark, store=Store(spark, store_dir), missing_ok=True)
-    return view_by_name(tables, name, year).persist()
+def register_views(spark: SparkSession, source: Source, year: int = REPORT_YEAR) -> DataFrame:
+    """Make the six core tables and six views available to SQL; return their names and sizes."""
+    names = define_views(Catalog.of(spark, source), year)
+    return row_counts({name: spark.table(name) for name in names})
+
+
+def load_view(
+    spark: SparkSession, source: Source, name: str = "v_county_profile", year: int = REPORT_YEAR
+) -> DataFrame:
+    """A view by name, cached for repeated use until the caller unpersists it."""
+    return view_by_name(Catalog.of(spark, source), name, year).persist()
 
 
 def sql_over_views(
@@ -111,5 +111,7 @@ def sql_over_views(
     year: int = REPORT_YEAR,
 ) -> DataFrame:
     """An analyst's SQL with named parameters; by default, the counties where insecurity rose."""
-    register_views(spark, source, year, named_in=sql)
+    # Defining a ranked view reads its sort keys, so names that the text lacks are left out.
+    mentioned = [name for name in SQL_NAMES if name in sql.lower()]
+    define_views(Catalog.of(spark, source), year, mentioned)
     return spark.sql(sql, args={"year": year, "min_change": 0.0, **(parameters or {})})

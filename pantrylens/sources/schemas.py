@@ -201,3 +201,12 @@ STORED = {
     ),
 }
 CORE_TABLES = tuple(STORED)
+DELIVERED_TABLES = (
+    *CORE_TABLES,
+    ZIP_DIRECTORY,
+    PARTNER_ROSTER,
+    FOCUS_COUNTIES,
+    LABOR_RELEASES,
+    PARTNER_REPORTS,
+    INSECURITY_LINES,
+)

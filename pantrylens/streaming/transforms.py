@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pantrylens.functions.exact import decimal_sum, round_excess_over_mean
+from pantrylens.functions.exact import FLOATING, Arithmetic, decimal_sum, round_exact
 from pantrylens.model.dataset import FEATURES
 from pantrylens.model.forest import Forest, score_zips
 from pantrylens.operators.labor import SPIKE_THRESHOLD
@@ -92,7 +92,11 @@ def unemployment_alerts(
 
     Repeats are removed last, so that only alerts take up state.
     """
-    excess = round_excess_over_mean("unemployment_rate", "baseline_total", "baseline_months", 6)
+
+    def baseline(n: Arithmetic) -> Column:
+        return F.try_divide(n.real("baseline_total"), n.whole("baseline_months"))
+
+    excess = round_exact(lambda n: n.real("unemployment_rate") - baseline(n), 6)
     alerts = (
         releases.where(is_valid_release())
         .join(baselines, ["county_name", "year"])
@@ -103,7 +107,7 @@ def unemployment_alerts(
             "month",
             "released_at",
             "unemployment_rate",
-            (F.col("baseline_total") / F.col("baseline_months")).alias("baseline_rate"),
+            baseline(FLOATING).alias("baseline_rate"),
             excess.alias("excess"),
         )
         .where(F.col("excess") > threshold)
