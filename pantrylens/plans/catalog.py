@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from pantrylens.operators import measures
 from pantrylens.operators.keyed import drop_copies
+from pantrylens.operators.selection import Counties
 from pantrylens.sources import readers, schemas
 from pantrylens.sources.schemas import STORED, Table
 from pantrylens.sources.store import Store
@@ -114,6 +115,10 @@ class Catalog:
         """The counties that regional reports cover, as delivered."""
         return self.delivered(schemas.FOCUS_COUNTIES)
 
+    def chosen_counties(self, names: Sequence[str] | None) -> Counties:
+        """The counties that a caller named, or else the focus counties."""
+        return self.focus if names is None else names
+
     def _folder_for(self, table: Table) -> str:
         if self.source_dir is None:
             raise readers.MissingTableError(f"Reading {table.name} takes a folder of deliveries.")

@@ -111,7 +111,7 @@ def regional_summary(
         tables.census,
         tables.food_access,
         tables.partners,
-        counties or tables.focus,
+        tables.chosen_counties(counties),
         year,
     )
 

@@ -38,7 +38,7 @@ def focus_trends(
 ) -> DataFrame:
     """The trend lines of the focus counties."""
     tables = Catalog.of(spark, source)
-    return trends.focus_trends(tables.insecurity, counties or tables.focus)
+    return trends.focus_trends(tables.insecurity, tables.chosen_counties(counties))
 
 
 def linear_forecast(
@@ -66,7 +66,7 @@ def unemployment_changes(
 ) -> DataFrame:
     """Monthly and yearly changes in unemployment for the focus counties."""
     tables = Catalog.of(spark, source)
-    return labor.unemployment_changes(tables.labor, counties or tables.focus)
+    return labor.unemployment_changes(tables.labor, tables.chosen_counties(counties))
 
 
 def unemployment_spike_episodes(

@@ -1,13 +1,15 @@
-"""Comparing a query's result with that of its equivalent SQL."""
+"""Inspecting results, and comparing them with each other or with SQL."""
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
@@ -34,6 +36,12 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row[name] for name in columns or rows.columns) for row in rows.collect()]
 
 
+def largest_partition_share(rows: DataFrame) -> float:
+    """The share of all rows that the busiest task of the last stage produces."""
+    sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
+    return max(sizes.values()) / sizes.total()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("[")[0]) for field in table.schema]
 
