@@ -17,14 +17,11 @@ from pantrylens.model.forest import (
     predict,
     train_risk_model,
 )
+from pantrylens.model.sizing import fit_budget
 from pantrylens.runtime import map_concurrently, summary_frame
 
 FOLDS = 5
 
-# Folds are fitted side by side only while each gives a core less than this to do. Beyond it one
-# fit fills the cluster, and several would only compete for memory.
-_ROWS_PER_BUSY_CORE = 50_000
-
 
 def fit_without_holdout(split: DataFrame, settings: ForestSettings = FOREST_SETTINGS) -> Forest:
     """Fit a forest to the rows of a ``holdout_split`` training set that are not held out."""
@@ -63,8 +60,8 @@ def cross_validate(
             r2 = tested.agg(r_squared(LABEL, "prediction")).first()[0]
         return fold, rows, total - rows, mean_label, r2
 
-    fills_cluster = total > _ROWS_PER_BUSY_CORE * spark.sparkContext.defaultParallelism
-    results = map_concurrently(spark, evaluate, range(1, folds + 1), 1 if fills_cluster else folds)
+    at_once = fit_budget(spark, total - total // folds, settings.trees).fits_at_once
+    results = map_concurrently(spark, evaluate, range(1, folds + 1), at_once)
     scores = [r2 for *_, r2 in results if r2 is not None]
     overall = (round(fmean(scores), 4), round(pstdev(scores), 4)) if scores else (None, None)
     return summary_frame(
@@ -75,6 +72,21 @@ def cross_validate(
     )
 
 
+def fit_and_evaluate(
+    split: DataFrame, settings: ForestSettings = FOREST_SETTINGS
+) -> tuple[Forest, DataFrame]:
+    """The forest fitted without the holdout, and its ``metrics_record``."""
+    spark = split.sparkSession
+    has_room = fit_budget(spark, split.count(), settings.trees).fits_at_once > FOLDS
+    forest, validation = map_concurrently(
+        spark,
+        lambda step: step(split, settings),
+        (fit_without_holdout, cross_validate),
+        at_once=2 if has_room else 1,
+    )
+    return forest, metrics_record(forest, split, validation)
+
+
 def metrics_record(forest: Forest, split: DataFrame, validation: DataFrame) -> DataFrame:
     """One row with a forest's holdout scores, ``cross_validate`` scores and importances."""
     holdout = regression_metrics(predict(forest, split.where("is_test"))).first()

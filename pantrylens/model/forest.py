@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
@@ -12,17 +11,13 @@ from pyspark.sql import functions as F
 
 from pantrylens.functions.exact import round_exact
 from pantrylens.model.dataset import FEATURES, LABEL, SEED, has_features
+from pantrylens.model.sizing import fit_budget, task_count
 from pantrylens.operators.measures import predicted_risk_label
 from pantrylens.runtime import cached, summary_frame
 from pantrylens.sources.files import Folder
 
 Forest = RandomForestRegressionModel
 
-# Every task ships a histogram for every open tree node, however few rows it has, and caches two
-# integers per row and tree. The first limit keeps tasks worthwhile; the second keeps them in memory.
-_MIN_ROWS_PER_TASK = 4_000
-_MAX_ROWS_PER_TASK = 200_000
-
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -50,10 +45,7 @@ def train_risk_model(
         count = rows.count()
         if count == 0:
             raise ValueError("There is no ZIP with all six features to train on.")
-        tasks = max(
-            min(min_tasks, math.ceil(count / _MIN_ROWS_PER_TASK)),
-            math.ceil(count / _MAX_ROWS_PER_TASK),
-        )
+        budget = fit_budget(rows.sparkSession, count, settings.trees)
         regressor = RandomForestRegressor(
             labelCol=LABEL,
             numTrees=settings.trees,
@@ -61,10 +53,11 @@ def train_risk_model(
             minInstancesPerNode=settings.min_leaf_rows,
             featureSubsetStrategy="all",
             seed=settings.seed,
-            cacheNodeIds=True,
+            cacheNodeIds=budget.cache_node_ids,
+            maxMemoryInMB=budget.histogram_mb,
         )
-        laid_out = rows.repartition(tasks, "zip_code").sortWithinPartitions("zip_code")
-        return regressor.fit(_with_feature_vector(laid_out))
+        laid_out = rows.repartition(task_count(count, min_tasks), "zip_code")
+        return regressor.fit(_with_feature_vector(laid_out.sortWithinPartitions("zip_code")))
 
 
 def predict(forest: Forest, zips: DataFrame) -> DataFrame:

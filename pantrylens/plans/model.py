@@ -37,7 +37,7 @@ def fit_forest(
     spark: SparkSession, source: Source, settings: ForestSettings = FOREST_SETTINGS
 ) -> tuple[Forest, DataFrame]:
     """A forest fitted without the holdout, and the split training set that it came from."""
-    split = dataset.holdout_split(checkpoint(training_set(spark, source)))
+    split = _stored_split(spark, source)
     return evaluation.fit_without_holdout(split, settings), split
 
 
@@ -125,8 +125,8 @@ def metrics_report(
     settings: ForestSettings = FOREST_SETTINGS,
 ) -> DataFrame:
     """Publish holdout scores, cross-validation scores and importances as one JSON record."""
-    folder = model_dir(output_folder(spark, output_dir))
-    return _publish_metrics(*fit_forest(spark, source, settings), settings, folder)
+    _, metrics = evaluation.fit_and_evaluate(_stored_split(spark, source), settings)
+    return export_json(metrics, model_dir(output_folder(spark, output_dir)), "metrics")
 
 
 def score_with_saved_model(
@@ -157,12 +157,11 @@ def train_and_score_zips(
     are written as Parquet, and as CSV both beside the model and among the extracts.
     """
     output_dir = output_folder(spark, output_dir)
-    folder = model_dir(output_dir)
     zips = dataset.holdout_split(stored_catalog(spark, source, output_dir, [ZIPS]).zips)
     split = dataset.training_set(zips, keep=["is_test"])
-    fitted = evaluation.fit_without_holdout(split, settings)
-    _publish_metrics(fitted, split, settings, folder)
-    ModelStore(spark, folder).save(fitted)
+    fitted, metrics = evaluation.fit_and_evaluate(split, settings)
+    ModelStore(spark, model_dir(output_dir)).save(fitted)
+    export_json(metrics, model_dir(output_dir), "metrics")
     return _publish_predictions(forest.score_zips(fitted, zips), output_dir)
 
 
@@ -176,8 +175,6 @@ def _publish_predictions(scored: DataFrame, output_dir: str) -> DataFrame:
     return stored
 
 
-def _publish_metrics(
-    fitted: Forest, split: DataFrame, settings: ForestSettings, folder: str
-) -> DataFrame:
-    record = evaluation.metrics_record(fitted, split, evaluation.cross_validate(split, settings))
-    return export_json(record, folder, "metrics")
+def _stored_split(spark: SparkSession, source: Source) -> DataFrame:
+    """The split training set, cut off from its lineage because fitting reads it many times."""
+    return dataset.holdout_split(checkpoint(training_set(spark, source)))

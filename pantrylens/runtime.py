@@ -28,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="pantrylens-")
     if context.getCheckpointDir() is None:
@@ -64,6 +64,16 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def heap_per_core_mb(spark: SparkSession) -> int:
+    """The JVM memory that each running task can count on."""
+    context = spark.sparkContext
+    if _is_local(spark):
+        heap_mb = context._jvm.Runtime.getRuntime().maxMemory() // 2**20
+        return heap_mb // context.defaultParallelism
+    heap_mb = context._jsc.getConf().getSizeAsMb("spark.executor.memory", "1g")
+    return heap_mb // int(context.getConf().get("spark.executor.cores", "1"))
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 6
 ) -> list[Result]:
@@ -86,3 +96,7 @@ def summary_frame(
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -30,6 +30,10 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._child(""))]
 
+    def remove(self, name: str) -> None:
+        """Remove a subfolder that the running job created itself."""
+        self._system.delete(self._child(name), True)
+
     def read_json(self, name: str) -> Any:
         """The value that a JSON file holds."""
         stream = self._system.open(self._child(name))

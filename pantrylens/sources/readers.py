@@ -59,7 +59,11 @@ def load_table(spark: SparkSession, folder: str, table: Table, fmt: str = "parqu
     if not Folder(spark, path).has(""):
         raise MissingTableError(f"Source table {table.name} was not found at {path}.")
     if fmt == "parquet":
-        check_schema(table, spark.read.parquet(path).schema)
+        found = spark.read.parquet(path)
+        check_schema(table, found.schema)
+        # Reading by the declared schema lists the files again, which only widening a type needs.
+        if all(found.schema[field.name].dataType == field.dataType for field in table.schema):
+            return _without_nan(found, table)
     return _without_nan(spark.read.load(path, fmt, table.schema, **_READ_OPTIONS[fmt]), table)
 
 

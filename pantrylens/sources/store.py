@@ -13,6 +13,7 @@ reader keeps seeing the state it opened. One job at a time may write to a store.
 from __future__ import annotations
 
 import uuid
+from collections import deque
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -35,12 +36,18 @@ class Write:
 
 
 class Store:
-    """The state of a store as of its opening, plus the commits made through this object."""
+    """The state of a store as of its opening, plus the commits made through this object.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    A job that commits again and again can pass ``keep_versions``. Folders that this very object
+    wrote are then removed once the last so many states no longer use them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keep_versions: int | None = None) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._manifests = Journal(spark, f"{self.root}/_manifests")
+        self._own_writes: set[tuple[str, str]] = set()
+        self._writes_in_use: deque[set[tuple[str, str]]] = deque(maxlen=keep_versions)
 
     @property
     def version(self) -> int:
@@ -79,9 +86,13 @@ class Store:
 
     def commit(self, *writes: Write) -> None:
         """Carry out the writes side by side, then make them all visible at once."""
-        written = map_concurrently(self.spark, self._write, writes)
+        folder = f"write=w{uuid.uuid4().hex}"
         names = [write.table.name for write in writes]
+        written = map_concurrently(self.spark, lambda write: self._write(write, folder), writes)
         self._manifests.append(self._folders | dict(zip(names, written, strict=True)))
+        if self._writes_in_use.maxlen:
+            self._own_writes.update((name, folder) for name in names)
+            self._remove_own_expired_writes()
 
     def superseded_folders(self) -> list[str]:
         """Data folders that this state does not use, for a retention policy to expire.
@@ -97,10 +108,17 @@ class Store:
                 unused += [f"{base}/{part}" for part in parts if part not in current]
         return sorted(unused)
 
-    def _write(self, write: Write) -> list[str]:
+    def _remove_own_expired_writes(self) -> None:
+        self._writes_in_use.append(
+            {(name, part.split("/")[0]) for name, parts in self._folders.items() for part in parts}
+        )
+        for name, folder in self._own_writes.difference(*self._writes_in_use):
+            Folder(self.spark, f"{self.root}/{name}").remove(folder)
+            self._own_writes.remove((name, folder))
+
+    def _write(self, write: Write, folder: str) -> list[str]:
         """Write one table's new files and return the folders that make up the table then."""
-        table = write.table
-        base, folder = f"{self.root}/{table.name}", f"write=w{uuid.uuid4().hex}"
+        table, base = write.table, f"{self.root}/{write.table.name}"
         split_by = [table.partition_by] if table.partition_by else []
         # Files in key order compress better and let a lookup by key skip most of their pages.
         order = split_by + [name for name in table.key if name not in split_by]

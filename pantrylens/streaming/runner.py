@@ -12,6 +12,9 @@ from pantrylens.sources.schemas import Table
 from pantrylens.sources.store import Store
 from pantrylens.streaming.results import apply_totals, read_result
 
+# A reader of a result table has this many further micro-batches before its files may be removed.
+KEPT_VERSIONS = 20
+
 
 def append_rows(stream: DataFrame, folder: str, name: str, interval: str | None = None) -> DataFrame:
     """Append the stream's rows, exactly once each, to the Parquet table ``name``; return it."""
@@ -33,16 +36,17 @@ def keep_current(
     after a failure, so ``apply_batch`` must be idempotent.
     """
     spark, root = stream.sparkSession, f"{folder}/{table.name}"
+    store = Store(spark, root, KEPT_VERSIONS)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         # Writing the changes down runs the stateful step once however often they are read. It also
         # moves the rest to the caller's session: a stream's own has adaptive execution turned off.
         export_parquet(batch, root, "last_batch")
         changes = spark.read.schema(batch.schema).parquet(f"{root}/last_batch")
-        apply_batch(changes, Store(spark, root), table)
+        apply_batch(changes, store, table)
 
     _run(stream.writeStream.outputMode("update").foreachBatch(apply), folder, table.name, interval)
-    return read_result(Store(spark, root), table)
+    return read_result(store, table)
 
 
 def _run(writer: DataStreamWriter, folder: str, name: str, interval: str | None) -> None:

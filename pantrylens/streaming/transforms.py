@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +26,14 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """Pass each ``key`` once, however often and however late it arrives again.
 
     Streaming deduplication has no map-side step, so a flood of copies of one record would land in
-    one task. A first pass, salted by the input partition, thins the copies out before they meet.
+    one task. Each Arrow batch therefore drops its own copies before the shuffle.
     """
-    thinned = stream.withColumn("_salt", F.spark_partition_id()).dropDuplicates([key, "_salt"])
-    return thinned.drop("_salt").dropDuplicates([key])
+
+    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return stream.mapInArrow(drop_copies, stream.schema).dropDuplicates([key])
 
 
 def county_risk_bands(zips: DataFrame) -> DataFrame:

@@ -141,6 +141,14 @@ def test_only_touched_partitions_are_rewritten(frame, store):
     assert [Path(folder).name for folder in store.superseded_folders()] == ["year=2023"]
 
 
+def test_a_long_running_writer_expires_only_its_own_old_folders(spark, frame, store):
+    writer = Store(spark, store.root, keep_versions=2)
+    for note in "abcd":
+        writer.commit(Write(NOTES, frame([(note,)], NOTES.schema)))
+    on_disk = spark.read.parquet(f"{store.root}/notes")
+    assert sorted(tuples(on_disk, "note")) == [("c",), ("d",), ("first",)]
+
+
 def test_a_partition_can_be_emptied_but_not_written_unannounced(frame, store):
     with pytest.raises(ValueError, match="outside the partitions"):
         store.commit(Write(RATES, frame([("b", 2022, 3.0)], RATES.schema), [2023]))
