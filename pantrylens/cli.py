@@ -60,13 +60,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("pantrylens", description="Food-insecurity analytics on Spark.")
+    parser = argparse.ArgumentParser(
+        "pantrylens", description="Food-insecurity analytics on Spark."
+    )
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe every query and job")
     run = commands.add_parser("run", help="run a query or job and show its first rows")
     run.add_argument("name")
     run.add_argument("--sources", metavar="DIR", help="folder of delivered tables")
-    run.add_argument("--format", choices=FORMATS, default="parquet", help="format of the deliveries")
+    run.add_argument("--format", choices=FORMATS, default="parquet", help="format of the sources")
     run.add_argument("--store", metavar="DIR", help="use the core tables of this store")
     run.add_argument("--output", metavar="DIR", help="folder for whatever the job writes")
     run.add_argument("--save", choices=list(_EXPORTERS), help="write the result to OUTPUT/results")

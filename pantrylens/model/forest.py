@@ -117,5 +117,7 @@ class ModelStore:
 
 
 def _with_feature_vector(rows: DataFrame) -> DataFrame:
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
+    assembler = VectorAssembler(
+        inputCols=list(FEATURES), outputCol="features", handleInvalid="keep"
+    )
     return assembler.transform(rows)

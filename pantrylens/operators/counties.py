@@ -41,7 +41,9 @@ def county_snapshot(
     )
 
 
-def snap_coverage_gap(census: DataFrame, insecurity: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
+def snap_coverage_gap(
+    census: DataFrame, insecurity: DataFrame, year: int = REPORT_YEAR
+) -> DataFrame:
     """How far SNAP participation lies below poverty. The status judges the unrounded gap."""
     gap = F.col("poverty_rate") - F.col("snap_participation_rate")
     return (

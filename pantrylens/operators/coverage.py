@@ -100,7 +100,7 @@ def focus_region_totals(
 
 
 def underserved_counties(zips: DataFrame, partners: DataFrame) -> DataFrame:
-    """Counties ranked by people in the riskiest quarter of ZIPs, flagged if no partner is strong."""
+    """Counties ranked by people in the riskiest quarter of ZIPs, with their strong partners."""
     need = (
         v_zip_risk(zips)
         .where((F.col("risk_quartile") == 1) & F.col("county").isNotNull())

@@ -32,8 +32,11 @@ def top_per_key(
 
     Spark applies the limit in every task before the shuffle, so a hot key moves few rows.
     """
-    numbered = rows.withColumn(position, F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
-    return numbered.where(F.col(position) <= count).withColumn(position, F.col(position).cast("long"))
+    return (
+        rows.withColumn(position, F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
+        .where(F.col(position) <= count)
+        .withColumn(position, F.col(position).cast("long"))
+    )
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -70,10 +73,10 @@ def upsert(
     stored row with a null version counts as the oldest.
     """
     changed = [name for name in updates.columns if name in target.columns and name not in key]
-    joined = target.join(updates.select(*key, F.struct(*changed).alias("_update")), list(key), "full")
+    packed = updates.select(*key, F.struct(*changed).alias("_update"))
     update = F.col("_update")
     is_newer = F.struct(*(update[name].alias(name) for name in version)) > F.struct(*version)
-    return joined.select(
+    return target.join(packed, list(key), "full").select(
         *(
             F.when(is_newer, update[name]).otherwise(F.col(name)).alias(name)
             if name in changed

@@ -72,7 +72,9 @@ def risk_hotspot_regions(
     )
 
 
-def nearest_served_zip(zips: DataFrame, partners: DataFrame, reach_km: float = REACH_KM) -> DataFrame:
+def nearest_served_zip(
+    zips: DataFrame, partners: DataFrame, reach_km: float = REACH_KM
+) -> DataFrame:
     """For each ZIP whose county has no partner, the nearest ZIP within reach whose county has."""
     served_counties = partners.select("county").distinct().withColumn("served", F.lit(True))
     placed = zips.where(is_placed()).select("zip_code", "county", "latitude", "longitude")

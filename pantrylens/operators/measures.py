@@ -44,7 +44,9 @@ def efficiency_score(
     return partners.withColumn("composite_efficiency_score", scores.efficiency(weights))
 
 
-def efficiency_tier(partners: DataFrame, tiers: labels.Scale = labels.EFFICIENCY_TIERS) -> DataFrame:
+def efficiency_tier(
+    partners: DataFrame, tiers: labels.Scale = labels.EFFICIENCY_TIERS
+) -> DataFrame:
     """Add ``efficiency_tier``, Platinum to Bronze, from the rounded score. No score is Bronze."""
     return partners.withColumn("efficiency_tier", tiers.label("composite_efficiency_score"))
 

@@ -42,7 +42,8 @@ def nearest_within(
     # With cubes as wide as the whole search ball, a ball overlaps at most two along each axis.
     radius = reach_km + _METRE_KM
     side = 2 * radius
-    searches = origins.withColumns(cartesian_km()).select("origin", *_AXES, F.lit(radius).alias("limit"))
+    searches = origins.withColumns(cartesian_km()).select("origin", *_AXES)
+    searches = searches.withColumn("limit", F.lit(radius))
     for axis, cube in zip(_AXES, _CUBE, strict=True):
         first, last = (F.floor((F.col(axis) + offset) / side) for offset in (-radius, radius))
         searches = searches.withColumn(cube, F.explode(F.sequence(first, last)))
@@ -79,13 +80,14 @@ def _promising_parts(searches: DataFrame, points: DataFrame) -> DataFrame:
     A part's points lie between ``least`` and ``most`` from the origin, and no answer lies beyond
     ``limit``. All three are straight-line distances, which order like those over the surface.
     """
-    corners = {"low": F.min, "high": F.max, "any": F.first}
+    corners = [
+        pick(f"at.{axis}").alias(f"{name}_{axis}")
+        for name, pick in {"low": F.min, "high": F.max, "any": F.first}.items()
+        for axis in _AXES
+    ]
     parts = (
         points.groupBy(*_CUBE)
-        .agg(
-            F.count("*").alias("points"),
-            *(pick(f"at.{a}").alias(f"{name}_{a}") for name, pick in corners.items() for a in _AXES),
-        )
+        .agg(F.count("*").alias("points"), *corners)
         .withColumns({f"part_{a}": F.col(f"cube_{a}") for a in _AXES})
         .withColumns({cube: F.shiftright(cube, _SPLIT_BITS) for cube in _CUBE})
     )

@@ -23,7 +23,6 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
 
 from pantrylens.runtime import cached, shuffle_partitions
 
@@ -139,7 +138,7 @@ class _SortKey:
             for name, descending in zip(self.names, self._descending, strict=True)
         ]
         # As microseconds, an instant passes through Python and JSON unchanged in any time zone.
-        instants = {field.name for field in rows.schema if isinstance(field.dataType, TimestampType)}
+        instants = {name for name, kind in rows.dtypes if kind == "timestamp"}
         self.values = [
             F.unix_micros(name) if name in instants else F.col(name) for name in self.names
         ]
@@ -216,9 +215,8 @@ class _Ranges:
         starts = list(accumulate((size.rows for size in self.measure()), initial=0))
         start = F.lit(None).cast("long")
         for index in {bisect_left(starts, position) - 1 for position in positions}:
-            begun = self._key.follows(self.pivots[index - 1]) if index else F.lit(True)
-            ended = self._key.follows(self.pivots[index]) if index < len(self.pivots) else F.lit(False)
-            start = F.when(begun & ~ended, starts[index]).otherwise(start)
+            is_inside = self._is_past_pivot(index - 1) & ~self._is_past_pivot(index)
+            start = F.when(is_inside, starts[index]).otherwise(start)
         inside = F.row_number().over(Window.partitionBy("_start").orderBy(self._key.sort_columns))
         found = (
             self._keys.withColumn("_start", start)
@@ -229,6 +227,10 @@ class _Ranges:
         )
         return {position: key for position, *key in found.collect()}
 
+    def _is_past_pivot(self, index: int) -> Column:
+        exists = 0 <= index < len(self.pivots)
+        return self._key.follows(self.pivots[index]) if exists else F.lit(index < 0)
+
 
 def _carried_into_ranges(sizes: Sequence[_RangeSize], pivot_groups: Sequence[tuple]) -> list[int]:
     """For each range, the rows that the group of the pivot before it has in earlier ranges.

@@ -173,10 +173,11 @@ def risk_label_agreement(zips: DataFrame) -> DataFrame:
     )
     stretches.sort(key=lambda stretch: -stretch.top)
     edges = list(accumulate((stretch.zips for stretch in stretches), initial=0))
-    quartile_spans = pairwise([0, *tile_ends(edges[-1], 4)])
+    quartile_edges = [0, *tile_ends(edges[-1], 4)]
+    quartiles = zip(labels.RISK_QUARTILES.labels, pairwise(quartile_edges), strict=True)
     overlaps = [
         (quartile, stretch.band, stretch.bin, min(end, last) - max(start, first))
-        for quartile, (first, last) in zip(labels.RISK_QUARTILES.labels, quartile_spans, strict=True)
+        for quartile, (first, last) in quartiles
         for stretch, (start, end) in zip(stretches, pairwise(edges), strict=True)
     ]
     return summary_frame(

@@ -14,6 +14,7 @@ from pantrylens.plans import views
 from pantrylens.plans.catalog import Catalog, Source
 from pantrylens.runtime import map_concurrently, output_folder
 from pantrylens.sources.exports import export_csv
+from pantrylens.sources.readers import MissingTableError
 from pantrylens.sources.schemas import CORE_TABLES, DELIVERED_TABLES, STORED, ZIPS, Table
 from pantrylens.sources.store import Store, Write
 
@@ -77,13 +78,17 @@ def build_store(
         "view": {name: defined[name] for name in views.VIEWS},
         "extract": _export_all(spark, defined, output_dir, year),
     }
-    counts = (row_counts(named).select(F.lit(kind).alias("kind"), "*") for kind, named in built.items())
+    counts = (
+        row_counts(named).select(F.lit(kind).alias("kind"), "*") for kind, named in built.items()
+    )
     return reduce(DataFrame.union, counts)
 
 
 def load_table(spark: SparkSession, source: Source, name: str = ZIPS.name) -> DataFrame:
     """A table as it was delivered, checked against its declared schema."""
     by_name = {table.name: table for table in DELIVERED_TABLES}
+    if name not in by_name:
+        raise MissingTableError(f"There is no table {name}. Choose from {', '.join(by_name)}.")
     return Catalog.of(spark, source).delivered(by_name[name])
 
 
@@ -116,7 +121,9 @@ def export_partner_efficiency(
     return _export_one(spark, source, "v_partner_efficiency", output_dir)
 
 
-def export_zip_risk(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def export_zip_risk(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
     """Export every ZIP's risk score and quartile as CSV."""
     return _export_one(spark, source, "v_zip_risk", output_dir)
 

@@ -80,7 +80,9 @@ def income_bracket_summary(
     return compare.income_bracket_summary(tables.census, tables.insecurity, year)
 
 
-def poverty_vs_insecurity(spark: SparkSession, source: Source, year: int = REPORT_YEAR) -> DataFrame:
+def poverty_vs_insecurity(
+    spark: SparkSession, source: Source, year: int = REPORT_YEAR
+) -> DataFrame:
     """The points of the dashboard's scatter plot: poverty, insecurity and meal gap."""
     tables = Catalog.of(spark, source)
     return compare.poverty_vs_insecurity(tables.census, tables.insecurity, year)

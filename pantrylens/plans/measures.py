@@ -25,18 +25,20 @@ def risk_band(
     """The band that each county's risk index falls in, year by year."""
     tables = Catalog.of(spark, source)
     index = scores.risk(weights, "unemployment_rate_annual").alias("county_index")
-    indexed = join_county_years(tables.census, tables.food_access).select("county_name", "year", index)
-    return measures.risk_band(indexed, "county_index")
+    county_years = join_county_years(tables.census, tables.food_access)
+    return measures.risk_band(county_years.select("county_name", "year", index), "county_index")
 
 
 def predicted_risk_label(spark: SparkSession, source: Source) -> DataFrame:
-    """The label that a flawless model would give each ZIP: its bins applied to the formula score."""
+    """The label a flawless model would give each ZIP: the model's bins on the formula score."""
     scored = Catalog.of(spark, source).prepared(ZIPS, "raw_risk_score")
     return measures.predicted_risk_label(scored, "raw_risk_score")
 
 
 def efficiency_score(
-    spark: SparkSession, source: Source, weights: scores.EfficiencyWeights = scores.EFFICIENCY_WEIGHTS
+    spark: SparkSession,
+    source: Source,
+    weights: scores.EfficiencyWeights = scores.EFFICIENCY_WEIGHTS,
 ) -> DataFrame:
     """Every partner with the figures behind its score, scored by these weights."""
     figures = Catalog.of(spark, source).partners.select(

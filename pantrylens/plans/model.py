@@ -69,7 +69,7 @@ def score_zips(
     output_dir: str | None = None,
     settings: ForestSettings = FOREST_SETTINGS,
 ) -> DataFrame:
-    """Score and label every ZIP with the output folder's forest, fitting one only if it has none."""
+    """Score and label every ZIP with the saved forest, fitting one only if there is none."""
     saved = saved_forest(spark, source, output_folder(spark, output_dir), settings)
     return forest.score_zips(saved, Catalog.of(spark, source).zips)
 
@@ -139,8 +139,9 @@ def score_with_saved_model(
     models = ModelStore(spark, model_dir(output_folder(spark, output_dir)))
     fitted, _ = fit_forest(spark, source, settings)
     models.save(fitted)
-    zips = forest.with_predicted_score(fitted, Catalog.of(spark, source).zips, "score_before_saving")
-    return forest.score_zips(models.load(), zips).select(
+    zips = Catalog.of(spark, source).zips
+    scored_once = forest.with_predicted_score(fitted, zips, "score_before_saving")
+    return forest.score_zips(models.load(), scored_once).select(
         "zip_code", "raw_risk_score", "score_before_saving", "predicted_risk_score", "risk_label"
     )
 

@@ -18,7 +18,9 @@ from pantrylens.sources.schemas import CENSUS, INSECURITY, PARTNERS, ZIPS
 from pantrylens.sources.store import Store
 
 
-def dashboard_catalog(spark: SparkSession, store_dir: str, source_dir: str | None = None) -> Catalog:
+def dashboard_catalog(
+    spark: SparkSession, store_dir: str, source_dir: str | None = None
+) -> Catalog:
     """A store for the pages to read. Until it has been built, they are empty rather than failing.
 
     ``source_dir`` is only needed for the list of focus counties.

@@ -59,7 +59,8 @@ def analyst_report_pack(
     tables = build.stored_catalog(spark, source, output_dir, CORE_TABLES)
 
     def write(report: Query) -> int:
-        return export_parquet(report(spark, tables), f"{output_dir}/reports", report.__name__).count()
+        rows = report(spark, tables)
+        return export_parquet(rows, f"{output_dir}/reports", report.__name__).count()
 
     counts = map_concurrently(spark, write, ANALYST_REPORTS)
     numbered = enumerate(zip(ANALYST_REPORTS, counts, strict=True), start=1)

@@ -3,4 +3,5 @@ SELECT county_name, year, insecurity_rate,
        min(insecurity_rate) OVER all_years AS historical_min,
        max(insecurity_rate) OVER all_years AS historical_max
 FROM insecurity
-WINDOW all_years AS (PARTITION BY county_name), last_five AS (all_years ORDER BY year ROWS 4 PRECEDING)
+WINDOW all_years AS (PARTITION BY county_name),
+       last_five AS (all_years ORDER BY year ROWS 4 PRECEDING)

@@ -6,7 +6,8 @@ WITH marked AS (
            round(2 * 6371 * asin(sqrt(least(1,
                pow(sin(radians(target.latitude - origin.latitude) / 2), 2)
                + cos(radians(origin.latitude)) * cos(radians(target.latitude))
-                 * pow(sin(radians(target.longitude - origin.longitude) / 2), 2)))), 3) AS distance_km
+                 * pow(sin(radians(target.longitude - origin.longitude) / 2), 2)))), 3)
+               AS distance_km
     FROM marked AS origin
     JOIN marked AS target ON target.latitude BETWEEN origin.latitude - 0.1 AND origin.latitude + 0.1
     WHERE NOT origin.served AND target.served AND distance_km <= 10

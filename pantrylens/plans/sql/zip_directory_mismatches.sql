@@ -1,5 +1,6 @@
 WITH listings AS (
-    SELECT zip_code, list_distinct(list(county)) AS counties FROM directory_entries GROUP BY zip_code
+    SELECT zip_code, list_distinct(list(county)) AS counties
+    FROM directory_entries GROUP BY zip_code
 )
 SELECT zip_code,
        CASE WHEN listings.zip_code IS NULL THEN 'not_in_directory'

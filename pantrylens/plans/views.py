@@ -12,6 +12,7 @@ from pantrylens.operators.quality import row_counts
 from pantrylens.operators.selection import REPORT_YEAR
 from pantrylens.plans.catalog import Catalog, Source
 from pantrylens.runtime import map_concurrently
+from pantrylens.sources.readers import MissingTableError
 from pantrylens.sources.schemas import CORE_TABLES
 
 RISING_COUNTIES_SQL = """
@@ -73,6 +74,8 @@ _VIEWS_OF_ONE_YEAR = (v_county_profile, v_insecurity_ranking)
 
 def view_by_name(tables: Catalog, name: str, year: int = REPORT_YEAR) -> DataFrame:
     """One of the six views, or one of the six core tables in prepared form."""
+    if name not in SQL_NAMES:
+        raise MissingTableError(f"There is no view {name}. Choose from {', '.join(SQL_NAMES)}.")
     core = {table.name: table for table in CORE_TABLES}
     if name in core:
         return tables.prepared(core[name])

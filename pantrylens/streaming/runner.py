@@ -16,7 +16,9 @@ from pantrylens.streaming.results import apply_totals, read_result
 KEPT_VERSIONS = 20
 
 
-def append_rows(stream: DataFrame, folder: str, name: str, interval: str | None = None) -> DataFrame:
+def append_rows(
+    stream: DataFrame, folder: str, name: str, interval: str | None = None
+) -> DataFrame:
     """Append the stream's rows, exactly once each, to the Parquet table ``name``; return it."""
     path = f"{folder}/{name}"
     _run(stream.writeStream.format("parquet").option("path", path), folder, name, interval)

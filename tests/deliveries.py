@@ -134,7 +134,9 @@ def awkward_tables(seed: int = 1) -> dict[Table, list[dict]]:
     def area(code):
         latitude, longitude = chance.choice(TOWNS)
         offsets = [round(chance.uniform(-0.2, 0.2), chance.choice([0, 1, 3])) for _ in range(2)]
-        place = {"latitude": maybe(latitude + offsets[0]), "longitude": maybe(longitude + offsets[1])}
+        place = {
+            "latitude": maybe(latitude + offsets[0]), "longitude": maybe(longitude + offsets[1])
+        }
         return row(schemas.ZIPS, zip_code=code, county=county(), **place)
 
     def entry():

@@ -11,7 +11,9 @@ class Stopped(Exception):
     """The made-up failure that interrupts a job."""
 
 
-def stopping(owner: object, name: str, on_call: int = 1, after: bool = False) -> AbstractContextManager:
+def stopping(
+    owner: object, name: str, on_call: int = 1, after: bool = False
+) -> AbstractContextManager:
     """Make a function fail on one of its calls, either before or ``after`` doing its work."""
     original, calls = getattr(owner, name), count(1)
 

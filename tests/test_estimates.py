@@ -29,7 +29,8 @@ def series(frame, first_year: int, rates: list):
     ],
 )
 def test_forecasts_of_worked_examples(frame, rates, expected):
-    assert tuples(forecast.linear_forecast(series(frame, 2019, rates)).drop("county_name")) == expected
+    result = forecast.linear_forecast(series(frame, 2019, rates))
+    assert tuples(result.drop("county_name")) == expected
 
 
 def test_a_forecast_can_use_the_first_year_and_look_further(frame):
@@ -119,7 +120,8 @@ def assert_percentiles_within_bound(percentiles, scored):
         assert (count, highest) == (len(ordered), ordered[-1]) and estimates == sorted(estimates)
         for share, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
             first, last = positions(ordered, estimate)
-            assert first <= last and first - count / 100 - 1 <= share * count <= last + count / 100 + 1
+            assert first <= last
+            assert first - count / 100 - 1 <= share * count <= last + count / 100 + 1
 
 
 def test_sketches_keep_their_error_bounds_on_many_rows(many_scores):

@@ -57,11 +57,13 @@ def test_efficiency_score_is_the_exactly_rounded_formula(frame):
     chance = random.Random(0)
     budgets = [1_000, 4_000, 80_000, 123_457, 3_000_000_019]
     rows = [
-        (13 * chance.randrange(10**6), chance.choice(budgets), chance.randrange(10**5), n % 101 / 100)
-        for n in range(20_000)
+        (13 * chance.randrange(10**6), chance.choice(budgets), people, chance.randrange(101) / 100)
+        for people in chance.choices(range(10**5), k=20_000)
     ]
     expected = [
-        by_hand(Fraction(4 * meals, 65 * budget) + Fraction(people, 50_000) + written(reach) * 3 / 10, 4)
+        by_hand(
+            Fraction(4 * meals, 65 * budget) + Fraction(people, 50_000) + written(reach) * 3 / 10, 4
+        )
         for meals, budget, people, reach in rows
     ]
     efficiency = scores.efficiency(scores.EFFICIENCY_WEIGHTS)
@@ -116,11 +118,20 @@ def test_people_are_truncated_and_their_meals_do_not_overflow(frame):
 @pytest.mark.parametrize(
     ("scale", "expected"),
     [
-        (labels.RISK_BANDS, {0: "Low", 30: "Moderate", 50: "High", 70: "Critical", 101: "Critical"}),
-        (labels.RISK_BINS, {0: None, 30: "Low", 50: "Moderate", 70: "High", 100: "Critical", 101: None}),
+        (
+            labels.RISK_BANDS,
+            {0: "Low", 30: "Moderate", 50: "High", 70: "Critical", 101: "Critical"},
+        ),
+        (
+            labels.RISK_BINS,
+            {0: None, 30: "Low", 50: "Moderate", 70: "High", 100: "Critical", 101: None},
+        ),
         (labels.EFFICIENCY_TIERS, {0.3: "Bronze", 0.5: "Silver", 0.7: "Gold", 0.7001: "Platinum"}),
         (labels.SNAP_COVERAGE, {10.5: "Critical Gap", 10: "Moderate Gap", 5: "Adequate Coverage"}),
-        (labels.RECOVERY, {0: "Full Recovery", 2: "Partial Recovery", 16.01 - 14.01: "Not Recovered"}),
+        (
+            labels.RECOVERY,
+            {0: "Full Recovery", 2: "Partial Recovery", 16.01 - 14.01: "Not Recovered"},
+        ),
         (labels.SEVERITY, {20.01: "high", 20: "elevated", 16: "normal"}),
         (
             labels.GROCERY_ACCESS,
@@ -140,8 +151,14 @@ def test_labels_at_their_edges_and_for_missing_values(frame, scale, expected):
 @pytest.mark.parametrize(
     ("form", "expected"),
     [
-        (text.PERCENT, {14: "14.0%", 0.25: "0.3%", 1.15: "1.2%", -0.04: "0.0%", 1e7: "10000000.0%"}),
-        (text.NumberFormat(1, signed=True), {0.04: "+0.0", -0.04: "-0.0", 1e-12: "0.0", -2.25: "-2.3"}),
+        (
+            text.PERCENT,
+            {14: "14.0%", 0.25: "0.3%", 1.15: "1.2%", -0.04: "0.0%", 1e7: "10000000.0%"},
+        ),
+        (
+            text.NumberFormat(1, signed=True),
+            {0.04: "+0.0", -0.04: "-0.0", 1e-12: "0.0", -2.25: "-2.3"},
+        ),
         (text.WHOLE_WITH_COMMAS, {1_234_566.5: "1,234,567", -1_000: "-1,000", 0: "0", None: None}),
     ],
 )

@@ -98,7 +98,9 @@ def assert_refreshed(spark, summary, source: str, output: str) -> None:
         rows = expected(page.__name__, source)
         assert_same_rows(spark.read.parquet(f"{output}/pages/{page.__name__}"), rows)
         counts[page.__name__] = rows.num_rows
-    assert tuples(summary) == [(name, n, count) for n, (name, count) in enumerate(counts.items(), 1)]
+    assert tuples(summary) == [
+        (name, n, count) for n, (name, count) in enumerate(counts.items(), 1)
+    ]
 
 
 def test_a_stopped_refresh_resumes_without_redoing_stages(spark, awkward_dir, tmp_path):

@@ -32,7 +32,10 @@ def test_an_upsert_applies_only_newer_versions(frame):
         [(1, None, "a", "own"), (2, 5, "b", "own"), (3, 5, "c", "own"), (4, None, "d", "own")],
         "id int, version int, value string, other string",
     )
-    updates = frame([(1, -3, None), (2, 4, "old"), (3, 6, "new"), (5, 0, "e")], "id int, version int, value string")
+    updates = frame(
+        [(1, -3, None), (2, 4, "old"), (3, 6, "new"), (5, 0, "e")],
+        "id int, version int, value string",
+    )
     assert tuples(upsert(target, updates, ["id"], ["version"]).orderBy("id")) == [
         (1, -3, None, "own"),
         (2, 5, "b", "own"),

@@ -79,7 +79,9 @@ def test_queries_on_the_store_see_merged_figures(spark, tmp_path):
 
 def test_a_closed_partner_stays_closed_until_a_newer_report_and_keeps_its_type(spark, tmp_path):
     def report(number: int, hour: int, is_closed: bool) -> list[tuple]:
-        row = {"report_id": number, "partner_id": 7, "reported_at": at(hour), "is_closed": is_closed}
+        row = {
+            "report_id": number, "partner_id": 7, "reported_at": at(hour), "is_closed": is_closed
+        }
         deliver(tmp_path / str(number), schemas.PARTNER_REPORTS, [row])
         merged = merges.merge_partner_reports(spark, f"{tmp_path}/{number}", str(tmp_path))
         return tuples(merged, "org_type", "report_id")

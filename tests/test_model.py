@@ -50,8 +50,9 @@ def test_the_holdout_follows_the_seed_alone_and_favours_nothing(spark):
     chosen = held_out(examples)
     assert held_out(examples.repartition(5, "total_pop")) == chosen
     assert len(held_out(examples, seed=7) & chosen) < 0.3 * len(chosen)
-    for quarters in (Counter(code % 4 for code in chosen), Counter(code // 5_000 for code in chosen)):
-        assert all(900 < count < 1_100 for count in quarters.values())
+    by_county = Counter(code % 4 for code in chosen)
+    by_code_range = Counter(code // 5_000 for code in chosen)
+    assert all(900 < count < 1_100 for count in [*by_county.values(), *by_code_range.values()])
 
 
 def test_the_split_query_keeps_the_training_set_whole(spark, awkward_dir):
@@ -62,8 +63,12 @@ def test_the_split_query_keeps_the_training_set_whole(spark, awkward_dir):
 
 def test_held_out_labels_and_row_order_do_not_reach_the_forest(spark):
     split = dataset.holdout_split(made_up_examples(spark, 9_000))
-    spoiled = split.selectExpr("* EXCEPT (risk_score)", "if(is_test, 1e6, risk_score) AS risk_score")
-    honest, other = (evaluation.fit_without_holdout(s, SMALL) for s in (split, spoiled.repartition(5)))
+    spoiled = split.selectExpr(
+        "* EXCEPT (risk_score)", "if(is_test, 1e6, risk_score) AS risk_score"
+    )
+    honest, other = (
+        evaluation.fit_without_holdout(s, SMALL) for s in (split, spoiled.repartition(5))
+    )
     assert_same_rows(forest.predict(honest, split), forest.predict(other, split))
 
 
@@ -86,7 +91,9 @@ def test_cross_validation_equals_fitting_each_contiguous_fold_by_hand(spark, fra
     ordered = sorted(tuples(examples), key=lambda row: (row[1] is not None, row[1], row[0]))
     expected = []
     for start, end in [(0, 9), (9, 18), (18, 26), (26, 34), (34, 42)]:
-        fitted = forest.train_risk_model(frame(ordered[:start] + ordered[end:], examples.schema), SMALL)
+        fitted = forest.train_risk_model(
+            frame(ordered[:start] + ordered[end:], examples.schema), SMALL
+        )
         fold = forest.predict(fitted, frame(ordered[start:end], examples.schema)).toPandas()
         score = r_squared(fold.risk_score, fold.prediction)
         expected.append((len(fold), 42 - len(fold), fold.risk_score.mean(), score))
@@ -103,7 +110,9 @@ def test_folds_with_constant_labels_have_no_score(spark, count, label):
     assert tuples(folds, "r2", "cv_r2_mean", "cv_r2_std") == [(None, None, None)] * 5
 
 
-def test_the_model_job_scores_every_zip_and_publishes_what_it_measured(spark, awkward_dir, tmp_path):
+def test_the_model_job_scores_every_zip_and_publishes_what_it_measured(
+    spark, awkward_dir, tmp_path
+):
     result = model.train_and_score_zips(spark, awkward_dir, str(tmp_path), SMALL)
     zips = Catalog(spark, awkward_dir).zips
     assert_same_rows(result.select(zips.columns), zips)
@@ -128,8 +137,10 @@ def test_the_model_job_scores_every_zip_and_publishes_what_it_measured(spark, aw
         "training_samples": complete.sum() - len(tested),
         "test_samples": len(tested),
     }
-    assert model.metrics_report(spark, awkward_dir, str(tmp_path), SMALL).first().asDict() == metrics
-    assert model.regression_metrics(spark, awkward_dir, SMALL).first().asDict().items() < metrics.items()
+    report = model.metrics_report(spark, awkward_dir, str(tmp_path), SMALL).first()
+    assert report.asDict() == metrics
+    holdout = model.regression_metrics(spark, awkward_dir, SMALL).first()
+    assert holdout.asDict().items() < metrics.items()
 
     exported = model.export_predictions(spark, awkward_dir, str(tmp_path)).toPandas()
     assert exported.predicted_risk_score.sum() == pytest.approx(scored.predicted_risk_score.sum())

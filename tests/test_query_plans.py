@@ -13,8 +13,8 @@ from pantrylens.plans.catalog import Catalog
 from pantrylens.plans.registry import all_queries
 from pantrylens.sources.store import Store
 
-READ_ONLY_MODULES = {module.__name__ for module in (counties, partners, quality, trends, views, zips)}
-QUERIES = {name: q for name, q in all_queries().items() if q.__module__ in READ_ONLY_MODULES}
+READ_ONLY = {module.__name__ for module in (counties, partners, quality, trends, views, zips)}
+QUERIES = {name: query for name, query in all_queries().items() if query.__module__ in READ_ONLY}
 
 
 @pytest.fixture(autouse=True)
@@ -68,11 +68,14 @@ def test_quartiles_do_not_shuffle_the_zips(spark, stored):
 
 
 @pytest.mark.parametrize(
-    "query", [trends.insecurity_rolling, trends.unemployment_spikes, partners.county_partner_ranking]
+    "query", [
+        trends.insecurity_rolling, trends.unemployment_spikes, partners.county_partner_ranking
+    ]
 )
 def test_one_shuffle_serves_both_window_and_order(spark, stored, query):
     assert shuffles(query(spark, stored)) == 1
 
 
 def test_county_leaders_are_limited_before_their_shuffle(spark, stored):
-    assert re.search(r"WindowGroupLimit .*, 3, Partial", plan_of(zips.nearby_partners(spark, stored)))
+    plan = plan_of(zips.nearby_partners(spark, stored))
+    assert re.search(r"WindowGroupLimit .*, 3, Partial", plan)

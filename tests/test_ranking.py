@@ -50,7 +50,8 @@ def test_ranks_equal_a_plain_window_and_come_sorted(frame, count, order, within)
     ranked = with_rank(rows, "rank", order, within)
     expected = rows.withColumn("rank", F.rank().over(plain(order, within)).cast("long"))
     assert_same_rows(ranked, expected)
-    assert tuples(ranked, *within, "rank") == tuples(expected.orderBy(*within, "rank"), *within, "rank")
+    sorted_by = [*within, "rank"]
+    assert tuples(ranked, *sorted_by) == tuples(expected.orderBy(sorted_by), *sorted_by)
 
 
 @pytest.mark.parametrize(("count", "tiles"), [(0, 4), (1, 4), (3, 4), (10, 4), (10, 1), (3_001, 7)])

@@ -39,9 +39,13 @@ def test_every_schema_fault_is_named(spark, frame, tmp_path):
 
 
 def test_columns_are_matched_by_name_widened_and_cleared_of_nan(spark, frame, tmp_path):
-    delivered = frame([(math.nan, "extra", 2023, "a")], "rate double, more string, year int, place string")
+    delivered = frame(
+        [(math.nan, "extra", 2023, "a")], "rate double, more string, year int, place string"
+    )
     delivered.write.parquet(f"{tmp_path}/rates.parquet")
-    assert_same_rows(load_table(spark, str(tmp_path), RATES), frame([("a", 2023, None)], RATES.schema))
+    assert_same_rows(
+        load_table(spark, str(tmp_path), RATES), frame([("a", 2023, None)], RATES.schema)
+    )
 
 
 def test_csv_deliveries_give_the_same_results_as_parquet(spark, sample_dir, tmp_path):
@@ -67,8 +71,10 @@ def test_the_delivery_stamp_follows_the_files(spark, tmp_path):
 
 
 def test_any_text_survives_a_csv_extract_for_spark_and_for_other_readers(frame, tmp_path):
-    pieces = ['"', ",", "\n", "\r", "\\", " ", "\t", "#", "a", "﻿"]
-    texts = ["".join(chosen) for length in (1, 2, 3, 4) for chosen in product(pieces, repeat=length)]
+    pieces = ['"', ",", "\n", "\r", "\\", " ", "\t", "#", "a", "\ufeff"]
+    texts = [
+        "".join(chosen) for length in (1, 2, 3, 4) for chosen in product(pieces, repeat=length)
+    ]
     texts += [*ODD_TEXTS, None, "00501", "x" * 100_000]
     rows = [(text, number, text) for number, text in enumerate(texts)]
     written = frame(rows, "first string, id bigint, last string").repartition(3)
