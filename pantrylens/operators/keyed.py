@@ -10,7 +10,9 @@ from pyspark.sql.types import StringType
 
 from pantrylens.runtime import shuffle_partitions
 
+# Any further key holds under 1% of the rows, and is left to adaptive execution.
 _HOT_KEYS = 100
+_SALTS_PER_PARTITION = 16
 # Hot keys are estimated from the rows whose 32-bit hash lies above this: one row in sixteen.
 _PROBED_HASHES = 2**31 - 2**28
 
@@ -46,21 +48,25 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str])
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join many ``rows`` per key to a ``lookup`` with few, by an inner or left join.
 
-    The most frequent keys, found when this is called, are salted: their rows are spread by the
-    ``spread_by`` column and only their lookup rows are repeated. Every other key holds under 1% of
-    the rows, which adaptive execution splits if it needs to. Whether the lookup is small enough to
-    broadcast is left to Spark's own size check.
+    Keys that would overfill a partition are found when this is called, and salted: their rows are
+    spread by the id ``spread_by`` over as many partitions as they fill, and only their lookup rows
+    are repeated. Whether the lookup is small enough to broadcast is left to Spark's size check.
+    A stream cannot be probed for such keys, so it needs a batch of like rows as ``keys_from``.
     """
-    is_hot = F.col(key).isNull() | F.col(key).isin(_hot_keys(rows, key, spread_by))
-    salts = F.when(is_hot, shuffle_partitions(rows)).otherwise(1)
+    salts = _salts_per_key(rows if keys_from is None else keys_from, key, spread_by)
     spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    looked_up = [name for name in lookup.columns if name != key]
-    return spread.join(repeated, [key, "_salt"], how).select(*rows.columns, *looked_up)
+    looked_up = [name for name in lookup.columns if name not in key]
+    return spread.join(repeated, [*key, "_salt"], how).select(*rows.columns, *looked_up)
 
 
 def upsert(
@@ -86,10 +92,16 @@ def upsert(
     )
 
 
-def _hot_keys(rows: DataFrame, key: str, row_id: str) -> list:
-    """An estimate of the most frequent keys. It only decides which get salted, never a result.
+def _salts_per_key(rows: DataFrame, key: Sequence[str], row_id: str) -> Column:
+    """How many ways to split each key. The estimate affects balance only, never a result.
 
     Unlike ``sample``, a filter on the hash of the id moves ahead of the shuffle that drops copies.
     """
-    counts = rows.where(F.hash(row_id) >= _PROBED_HASHES).groupBy(key).count()
-    return [row[0] for row in counts.orderBy(F.desc("count")).limit(_HOT_KEYS).collect()]
+    digest = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in key))
+    probed = rows.where(F.hash(row_id) >= _PROBED_HASHES).select(digest.alias("digest"))
+    counts = dict(probed.rollup("digest").count().orderBy(F.desc("count")).head(_HOT_KEYS + 1))
+    rows_per_salt = counts.pop(None, 1) / (_SALTS_PER_PARTITION * shuffle_partitions(rows))
+    hot = {hashed: int(count / rows_per_salt) for hashed, count in counts.items()}
+    hot = {hashed: salts for hashed, salts in hot.items() if salts > 1}
+    by_digest = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    return F.coalesce(by_digest.cast("map<bigint,int>")[digest], F.lit(1))

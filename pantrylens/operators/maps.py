@@ -78,7 +78,7 @@ def nearest_served_zip(
     """For each ZIP whose county has no partner, the nearest ZIP within reach whose county has."""
     served_counties = partners.select("county").distinct().withColumn("served", F.lit(True))
     placed = zips.where(is_placed()).select("zip_code", "county", "latitude", "longitude")
-    marked = checkpoint(join_lookup(placed, served_counties, "county", spread_by="zip_code"))
+    marked = checkpoint(join_lookup(placed, served_counties, ["county"], spread_by="zip_code"))
     unserved = marked.where(F.col("served").isNull())
     origins = unserved.withColumnRenamed("zip_code", "origin")
     targets = marked.where("served").withColumn("target", F.struct("zip_code", "county"))

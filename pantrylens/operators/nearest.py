@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pantrylens.functions.geo import cartesian_km, great_circle_km
+from pantrylens.operators.keyed import join_lookup
 from pantrylens.runtime import checkpoint
 
-SPARSE_CUBE_POINTS = 256
+SPARSE_CUBE_POINTS = 128
 
 _AXES = ("x", "y", "z")
 _CUBE = [f"cube_{axis}" for axis in _AXES]
@@ -94,7 +95,7 @@ def _promising_parts(searches: DataFrame, points: DataFrame) -> DataFrame:
     outside = [(F.col(f"low_{a}") - F.col(a), F.col(a) - F.col(f"high_{a}")) for a in _AXES]
     to_any = _length(F.col(f"any_{a}") - F.col(a) for a in _AXES)
     return (
-        searches.join(parts, _CUBE)
+        join_lookup(searches, parts, _CUBE, spread_by="origin", how="inner")
         .select(
             "origin",
             *_AXES,
@@ -113,8 +114,8 @@ def _promising_parts(searches: DataFrame, points: DataFrame) -> DataFrame:
 def _compared(searches: DataFrame, points: DataFrame) -> DataFrame:
     """The points of the searched cubes that lie within the origin's limit."""
     chord = _length(F.col(f"at.{axis}") - F.col(axis) for axis in _AXES)
-    pairs = searches.join(points, _CUBE).where(chord <= F.col("limit"))
-    return pairs.select("origin", "target", chord.alias("chord"))
+    pairs = join_lookup(searches, points, _CUBE, spread_by="origin", how="inner")
+    return pairs.where(chord <= F.col("limit")).select("origin", "target", chord.alias("chord"))
 
 
 def _length(offsets: Iterable[Column]) -> Column:

@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 
 from pantrylens.runtime import cached, shuffle_partitions
 
-# Random pivots give ranges of uneven size; many ranges to a partition even that out.
-_RANGES_PER_PARTITION = 16
-_MAX_PIVOTS = 200_000
+# Several ranges to a partition, and several sampled keys to a range, even out the luck of the draw.
+_RANGES_PER_PARTITION = 4
+_SAMPLES_PER_RANGE = 6
+_MAX_RANGES = 50_000
 # Within these limits the session's number of shuffle partitions applies.
 _MIN_ROWS_PER_PARTITION = 10_000
 _MAX_ROWS_PER_PARTITION = 20_000_000
@@ -72,22 +73,21 @@ def with_rank(
     position = F.when(at_pivot, scattered).otherwise(_lookup(starts, index))
     partition = (position / (ranges.row_count // ranges.partitions + 1)).cast("int")
 
-    slices = ["_partition", "_range", *within]
-    inside = F.rank().over(Window.partitionBy(*slices).orderBy(key.sort_columns[len(within) :]))
-    continues_group = ranges.matches_pivot(index - 1, len(within))
-    rank = (
-        F.when(at_pivot, _lookup(carried[1:], index) - tied + 1)
-        .when(continues_group, _lookup(carried, index) + F.col("_inside"))
-        .otherwise(F.col("_inside"))
+    rows_before = (
+        F.when(at_pivot, _lookup(carried[1:], index) - tied)
+        .when(ranges.matches_pivot(index - 1, len(within)), _lookup(carried, index))
+        .otherwise(0)
     )
+    in_range = Window.partitionBy("_partition", "_range", *within)
+    inside = F.rank().over(in_range.orderBy(key.sort_columns[len(within) :]))
     return (
         ranges.locate(rows)
         .withColumn("_at_pivot", ranges.matches_pivot(index))
-        .withColumn("_partition", partition)
+        .withColumns({"_partition": partition, "_before": rows_before})
         .repartitionById(ranges.partitions, "_partition")
-        .withColumn("_inside", inside)
+        .withColumn(name, F.col("_before") + F.when(at_pivot, 1).otherwise(inside))
         .sortWithinPartitions("_partition", "_range", *key.sort_columns)
-        .select(*rows.columns, rank.alias(name))
+        .select(*rows.columns, name)
     )
 
 
@@ -169,34 +169,36 @@ class _Ranges:
             min(shuffle_partitions(keys), 2 + self.row_count // _MIN_ROWS_PER_PARTITION),
             self.row_count // _MAX_ROWS_PER_PARTITION,
         )
-        wanted = min(_RANGES_PER_PARTITION * self.partitions, _MAX_PIVOTS // 2)
+        wanted = min(_RANGES_PER_PARTITION * self.partitions, _MAX_RANGES) * _SAMPLES_PER_RANGE
         sample = (
-            keys.sample(min(0.25, wanted / max(self.row_count, 1)), seed=0)
+            keys.sample(min(0.5, wanted / max(self.row_count, 1)), seed=0)
             .orderBy(key.sort_columns)
-            .limit(_MAX_PIVOTS)
+            .limit(2 * wanted)
             .select(key.values)
         )
-        self.pivots = list(dict.fromkeys(map(tuple, sample.collect())))
-        self._pivot_arrays = [
-            _literal_array([pivot[place] for pivot in self.pivots], kind)
-            for place, (_, kind) in enumerate(sample.dtypes)
-        ]
+        self.pivots = list(dict.fromkeys(map(tuple, sample.collect()[::_SAMPLES_PER_RANGE])))
+        self._types = [kind for _, kind in sample.dtypes]
 
     def locate(self, rows: DataFrame) -> DataFrame:
-        """Add each row's ``_range``, by a binary search that is unrolled into generated code."""
-        probe = F.col("_range")
-        pivot = [F.get(values, probe) for values in self._pivot_arrays]
-        goes_up = (probe < len(self.pivots)) & self._key.follows(pivot)
-        step = 2 ** max(len(self.pivots).bit_length() - 1, 0)
-        located = rows.withColumn("_range", F.lit(step - 1))
-        while step := step // 2:
-            located = located.withColumn("_range", probe + F.when(goes_up, step).otherwise(-step))
-        return located.withColumn("_range", probe + goes_up.cast("int"))
+        """Add each row's ``_range``, by a binary search that is unrolled into generated code.
+
+        Each step finds one more bit of the number and holds only the pivots that it can meet, so
+        the plan contains every pivot once.
+        """
+        probe = [f"_probe_{place}" for place in range(len(self._types))]
+        index, is_past = F.col("_range"), self._key.follows([F.col(name) for name in probe])
+        located = rows.withColumn("_range", F.lit(0))
+        for bit in reversed(range(len(self.pivots).bit_length())):
+            met = self.pivots[2**bit - 1 :: 2 ** (bit + 1)]
+            goes_up = ((index < len(met)) & is_past).cast("int")
+            located = located.withColumns(dict(zip(probe, self._pick(met, index), strict=True)))
+            located = located.withColumn("_range", index * 2 + goes_up)
+        return located.drop(*probe)
 
     def matches_pivot(self, index: Column, leading: int | None = None) -> Column:
         """Whether that pivot exists and the row equals it, in all or in the ``leading`` columns."""
-        pairs = list(zip(self._key.values, self._pivot_arrays, strict=True))[:leading]
-        equal = (own.eqNullSafe(F.get(values, index)) for own, values in pairs)
+        pairs = list(zip(self._key.values, self._pick(self.pivots, index), strict=True))
+        equal = (own.eqNullSafe(theirs) for own, theirs in pairs[:leading])
         return reduce(and_, equal, index.between(0, len(self.pivots) - 1))
 
     def measure(self, group_columns: int = 0) -> list[_RangeSize]:
@@ -227,6 +229,12 @@ class _Ranges:
         )
         return {position: key for position, *key in found.collect()}
 
+    def _pick(self, pivots: Sequence[tuple], index: Column) -> list[Column]:
+        return [
+            _lookup([pivot[place] for pivot in pivots], index, kind)
+            for place, kind in enumerate(self._types)
+        ]
+
     def _is_past_pivot(self, index: int) -> Column:
         exists = 0 <= index < len(self.pivots)
         return self._key.follows(self.pivots[index]) if exists else F.lit(index < 0)
@@ -244,10 +252,7 @@ def _carried_into_ranges(sizes: Sequence[_RangeSize], pivot_groups: Sequence[tup
     return carried
 
 
-def _literal_array(values: Sequence, kind: str) -> Column:
+def _lookup(values: Sequence, index: Column, kind: str = "bigint") -> Column:
+    """The value at ``index``, from 0; null outside the list."""
     # One JSON text instead of one call into the JVM per element; Spark folds it into an array.
-    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
-
-
-def _lookup(counts: Sequence[int], index: Column) -> Column:
-    return F.get(_literal_array(counts, "bigint"), index)
+    return F.get(F.from_json(F.lit(json.dumps(values)), f"array<{kind}>"), index)

@@ -126,14 +126,14 @@ def zip_vs_county(zips: DataFrame, county_facts: DataFrame | None = None) -> Dat
         "county_avg": F.try_divide(total, count * 100),
         "delta": zero_if_noise(F.try_divide(hundredths * count - total, count * 100)),
     }
-    joined = join_lookup(zips, counties, "county", spread_by="zip_code")
+    joined = join_lookup(zips, counties, ["county"], spread_by="zip_code")
     return joined.withColumns(comparison).drop("_total", "_count")
 
 
 def nearby_partners(zips: DataFrame, partners: DataFrame, count: int = 3) -> DataFrame:
     """For every ZIP, the ``count`` most efficient partners of its county."""
     leaders = county_leaders(partners, count)
-    return join_lookup(zips, leaders, "county", spread_by="zip_code", how="inner").select(
+    return join_lookup(zips, leaders, ["county"], spread_by="zip_code", how="inner").select(
         "zip_code",
         "partner_position",
         "partner_id",

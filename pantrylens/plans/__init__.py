@@ -1,8 +1,9 @@
 """The named queries and jobs.
 
-Each is a function of ``(spark, source, ...)`` that returns a DataFrame. ``source`` is the folder of
-delivered tables, or a ``Catalog`` for reading a built store or CSV deliveries. Jobs that write take
-an ``output_dir``, and use a new folder under ``spark.checkpoint.dir`` if they are given none.
+Each is a function of ``(spark, source, ...)`` that returns a DataFrame. ``source`` is a folder of
+Parquet deliveries, the folder of a built store, or a ``Catalog``, which can combine the two or read
+CSV. Jobs that write take an ``output_dir``, and use a new folder under ``spark.checkpoint.dir`` if
+they are given none.
 
 ``sql/`` restates every query that SQL can express, in DuckDB's dialect, for the tests to compare.
 """

@@ -10,6 +10,7 @@ from pantrylens.operators import measures
 from pantrylens.operators.keyed import drop_copies
 from pantrylens.operators.selection import Counties
 from pantrylens.sources import readers, schemas
+from pantrylens.sources.files import Folder
 from pantrylens.sources.schemas import STORED, Table
 from pantrylens.sources.store import Store
 
@@ -43,13 +44,22 @@ class Catalog:
 
     @classmethod
     def of(cls, spark: SparkSession, source: Source) -> Catalog:
-        """``source`` itself if it is a catalog, else that of the Parquet deliveries in a folder."""
-        return source if isinstance(source, Catalog) else cls(spark, str(source))
+        """``source`` itself if it is a catalog, else that of a store or of Parquet deliveries."""
+        if isinstance(source, Catalog):
+            return source
+        store = Store(spark, source)
+        return cls(spark, store=store) if store.version else cls(spark, str(source))
 
     def with_store(self, store: Store | None) -> Catalog:
         """The same deliveries with another store, or with none."""
         return Catalog(self.spark, self.source_dir, store, self.fmt)
 
+    def is_delivered(self, table: Table) -> bool:
+        """Whether there is a delivery of this table."""
+        if self.source_dir is None:
+            return False
+        return Folder(self.spark, readers.table_path(self.source_dir, table, self.fmt)).exists()
+
     def delivered(self, table: Table) -> DataFrame:
         """A table as it was delivered, copies included."""
         return readers.load_table(self.spark, self._folder_for(table), table, self.fmt)

@@ -1,7 +1,7 @@
 """The four dashboard pages, which read the tables as the build stores them.
 
-A dashboard passes ``dashboard_catalog(...)`` as the source. Given a folder of deliveries instead,
-a page first stores the tables that it needs.
+Given a folder of deliveries rather than a store, a page first stores the tables that it needs.
+Given a folder that is neither, it is empty: a dashboard may well start before the first build.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pantrylens.operators import pages
 from pantrylens.operators.selection import REPORT_YEAR
 from pantrylens.plans.build import stored_catalog
 from pantrylens.plans.catalog import Catalog, Source
-from pantrylens.sources.schemas import CENSUS, INSECURITY, PARTNERS, ZIPS
+from pantrylens.sources.schemas import CENSUS, INSECURITY, PARTNERS, ZIPS, Table
 from pantrylens.sources.store import Store
 
 
@@ -32,7 +32,7 @@ def zip_lookup_page(
     spark: SparkSession, source: Source, output_dir: str | None = None, zip_code: str | None = None
 ) -> DataFrame:
     """Risk, county comparison and best three partners for every ZIP, or for one."""
-    tables = stored_catalog(spark, source, output_dir, [ZIPS, PARTNERS])
+    tables = _page_tables(spark, source, output_dir, [ZIPS, PARTNERS])
     return pages.zip_lookup_page(tables.zips, tables.partners, zip_code)
 
 
@@ -40,7 +40,7 @@ def county_dashboard_page(
     spark: SparkSession, source: Source, output_dir: str | None = None, year: int = REPORT_YEAR
 ) -> DataFrame:
     """Poverty against insecurity for every county, with the 20 worst marked by severity."""
-    tables = stored_catalog(spark, source, output_dir, [CENSUS, INSECURITY])
+    tables = _page_tables(spark, source, output_dir, [CENSUS, INSECURITY])
     return pages.county_dashboard_page(tables.census, tables.insecurity, year)
 
 
@@ -48,7 +48,7 @@ def partner_analytics_page(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """The efficiency leaderboard, with each partner's place in the tier chart."""
-    tables = stored_catalog(spark, source, output_dir, [PARTNERS])
+    tables = _page_tables(spark, source, output_dir, [PARTNERS])
     return pages.partner_analytics_page(tables.partners)
 
 
@@ -59,7 +59,7 @@ def trends_forecast_page(
     counties: Sequence[str] | None = None,
 ) -> DataFrame:
     """The formatted two-year forecast and trajectory of each focus county."""
-    tables = stored_catalog(spark, source, output_dir, [INSECURITY])
+    tables = _page_tables(spark, source, output_dir, [INSECURITY])
     if counties is None:
         counties = tables.focus if tables.store.has(INSECURITY) else []
     return pages.trends_forecast_page(tables.insecurity, counties)
@@ -69,3 +69,12 @@ def dashboard_headlines(spark: SparkSession, source: Source, year: int = REPORT_
     """The headline figures of the county and partner pages, formatted for display."""
     tables = Catalog.of(spark, source)
     return pages.dashboard_headlines(tables.census, tables.insecurity, tables.partners, year)
+
+
+def _page_tables(
+    spark: SparkSession, source: Source, output_dir: str | None, needed: Sequence[Table]
+) -> Catalog:
+    tables = Catalog.of(spark, source)
+    if isinstance(source, Catalog) or any(map(tables.is_delivered, needed)):
+        return stored_catalog(spark, tables, output_dir, needed)
+    return dashboard_catalog(spark, source)

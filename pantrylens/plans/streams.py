@@ -79,7 +79,8 @@ def stream_unemployment_alerts(
     # Otherwise every micro-batch would aggregate the whole labor table again.
     baselines = checkpoint(transforms.unemployment_baselines(tables.labor))
     releases = tables.stream(LABOR_RELEASES, files_per_batch)
-    alerts = transforms.unemployment_alerts(releases, baselines, threshold)
+    so_far = tables.delivered(LABOR_RELEASES)
+    alerts = transforms.unemployment_alerts(releases, baselines, so_far, threshold)
     folder = streams_dir(output_folder(spark, output_dir))
     return runner.append_rows(alerts, folder, "unemployment_alerts", interval)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -20,15 +21,20 @@ class Folder:
     def _child(self, name: str) -> Any:
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def exists(self) -> bool:
+        """Whether anything exists at the folder's own path."""
+        return self.has("")
+
     def has(self, name: str) -> bool:
         """Whether a file or folder exists at this relative path."""
         return self._system.exists(self._child(name))
 
-    def names(self) -> list[str]:
-        """The names of the folder's direct children."""
-        if not self.has(""):
-            return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._child(""))]
+    def names(self) -> Iterator[str]:
+        """The names of the folder's direct children, listed only as far as they are asked for."""
+        if self.exists():
+            entries = self._system.listStatusIterator(self._child(""))
+            while entries.hasNext():
+                yield entries.next().getPath().getName()
 
     def remove(self, name: str) -> None:
         """Remove a subfolder that the running job created itself."""

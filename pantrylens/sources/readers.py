@@ -53,12 +53,13 @@ def load_table(spark: SparkSession, folder: str, table: Table, fmt: str = "parqu
     """All delivered rows of ``table``, copies included, with NaN turned into null.
 
     Parquet columns are checked here, and undeclared ones ignored. A CSV header and its values are
-    checked as they are read.
+    checked as they are read. A folder that awaits its first file is an empty table.
     """
     path = table_path(folder, table, fmt)
-    if not Folder(spark, path).has(""):
+    delivery = Folder(spark, path)
+    if not delivery.exists():
         raise MissingTableError(f"Source table {table.name} was not found at {path}.")
-    if fmt == "parquet":
+    if fmt == "parquet" and any(name[0] not in "._" for name in delivery.names()):
         found = spark.read.parquet(path)
         check_schema(table, found.schema)
         # Reading by the declared schema lists the files again, which only widening a type needs.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pantrylens.functions.exact import FLOATING, Arithmetic, decimal_sum, round_exact
 from pantrylens.model.dataset import FEATURES
 from pantrylens.model.forest import Forest, score_zips
+from pantrylens.operators.keyed import join_lookup
 from pantrylens.operators.labor import SPIKE_THRESHOLD
 from pantrylens.operators.measures import efficiency_score, risk_band, risk_score
 from pantrylens.operators.revisions import (
@@ -22,18 +23,23 @@ from pantrylens.operators.revisions import (
 )
 
 
-def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """Pass each ``key`` once, however often and however late it arrives again.
+def thin_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Drop the copies within each Arrow batch, without state or a shuffle.
 
-    Streaming deduplication has no map-side step, so a flood of copies of one record would land in
-    one task. Each Arrow batch therefore drops its own copies before the shuffle.
+    Streaming joins and deduplication have no map-side step of their own, so a flood of copies of
+    one record would otherwise land in one task.
     """
 
-    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
 
-    return stream.mapInArrow(drop_copies, stream.schema).dropDuplicates([key])
+    return stream.mapInArrow(first_of_each, stream.schema)
+
+
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Pass each ``key`` once, however often and however late it arrives again."""
+    return thin_copies(stream, key).dropDuplicates([key])
 
 
 def county_risk_bands(zips: DataFrame) -> DataFrame:
@@ -94,33 +100,30 @@ def unemployment_baselines(labor: DataFrame) -> DataFrame:
 
 
 def unemployment_alerts(
-    releases: DataFrame, baselines: DataFrame, threshold: float = SPIKE_THRESHOLD
+    releases: DataFrame,
+    baselines: DataFrame,
+    releases_so_far: DataFrame,
+    threshold: float = SPIKE_THRESHOLD,
 ) -> DataFrame:
     """Each valid release, once, whose rate is more than ``threshold`` above its baseline.
 
-    Repeats are removed last, so that only alerts take up state.
+    The batch ``releases_so_far`` shows which counties to salt. Repeats are finally removed after
+    the filter, so that only alerts take up state.
     """
 
     def baseline(n: Arithmetic) -> Column:
         return F.try_divide(n.real("baseline_total"), n.whole("baseline_months"))
 
+    own = ["release_id", "county_name", "year", "month", "released_at", "unemployment_rate"]
+    valid = thin_copies(releases.where(is_valid_release()).select(own), "release_id")
+    key = ["county_name", "year"]
     excess = round_exact(lambda n: n.real("unemployment_rate") - baseline(n), 6)
-    alerts = (
-        releases.where(is_valid_release())
-        .join(baselines, ["county_name", "year"])
-        .select(
-            "release_id",
-            "county_name",
-            "year",
-            "month",
-            "released_at",
-            "unemployment_rate",
-            baseline(FLOATING).alias("baseline_rate"),
-            excess.alias("excess"),
-        )
+    return (
+        join_lookup(valid, baselines, key, "release_id", "inner", keys_from=releases_so_far)
+        .select(*own, baseline(FLOATING).alias("baseline_rate"), excess.alias("excess"))
         .where(F.col("excess") > threshold)
+        .dropDuplicates(["release_id"])
     )
-    return first_arrivals(alerts, "release_id")
 
 
 def partner_standings(reports: DataFrame) -> DataFrame:

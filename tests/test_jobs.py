@@ -40,11 +40,16 @@ def test_a_build_replaces_an_older_store_and_extracts(spark, sample_dir, awkward
 
 @pytest.mark.parametrize("page", refresh.DASHBOARD_PAGES)
 def test_a_page_is_empty_until_the_store_is_built(spark, built, tmp_path, page):
-    empty = page(spark, pages.dashboard_catalog(spark, str(tmp_path / "not built")))
+    empty = page(spark, str(tmp_path / "not built"))
     assert empty.collect() == []
     assert empty.dtypes == page(spark, built).dtypes
 
 
+@pytest.mark.parametrize("query", [pages.partner_analytics_page, zips.risk_hotspot_regions])
+def test_the_folder_of_a_store_serves_as_a_source(spark, built, awkward_dir, query):
+    assert_same_rows(query(spark, built.store.root), expected(query.__name__, awkward_dir))
+
+
 def test_a_loaded_view_is_cached_and_empty_without_a_store(spark, tmp_path):
     view = views.load_view(spark, pages.dashboard_catalog(spark, str(tmp_path)), "v_zip_risk")
     assert view.is_cached and view.isEmpty()

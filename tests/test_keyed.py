@@ -22,7 +22,7 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_hot_and_null_keys(spark, c
         "id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 1001 END AS key"
     )
     lookup = spark.range(1_600).selectExpr("nullif(id div 2, 5) AS key", "id AS fact")
-    joined = join_lookup(rows, lookup, "key", spread_by="id", how=how)
+    joined = join_lookup(rows, lookup, ["key"], spread_by="id", how=how)
     assert_same_rows(joined, rows.join(lookup, "key", how).select("id", "key", "fact"))
     assert largest_partition_share(joined) < 0.25
 

@@ -28,7 +28,8 @@ def test_files_arriving_between_restarts_give_the_batch_answer(spark, awkward_di
     feed, rows, job = FEEDS[name], awkward_tables(), getattr(streams, name)
     source, output = str(tmp_path / "in"), str(tmp_path / "out")
     deliver(source, schemas.LABOR, rows[schemas.LABOR])
-    for pieces in ([2, 0], [], [1, 2]):
+    (tmp_path / "in" / f"{feed.name}.parquet").mkdir()
+    for pieces in ([], [2, 0], [], [1, 2]):
         for piece in pieces:
             deliver(source, feed, rows[feed][piece::3])
         result = job(spark, source, output, files_per_batch=1)
