@@ -97,5 +97,6 @@ def dashboard_headlines(
 
 
 def _headlines(page: str, kpis: DataFrame, formats: Mapping[str, NumberFormat]) -> DataFrame:
-    texts = kpis.withColumns({name: form.text(name) for name, form in formats.items()})
+    # A mean carries floating-point noise, which must not decide how a half is shown.
+    texts = kpis.withColumns({name: form.text(F.round(name, 9)) for name, form in formats.items()})
     return texts.unpivot(F.lit(page).alias("page"), list(formats), "figure", "text")

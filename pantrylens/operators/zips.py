@@ -62,7 +62,7 @@ def approx_zip_quartiles(zips: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """
     score = F.col("raw_risk_score")
     cuts = zips.agg(F.percentile_approx(score, [0.25, 0.5, 0.75], accuracy)).scalar()
-    quartile = 1 + sum((score < cuts[place]).cast("long") for place in range(3))
+    quartile = 1 + sum((score <= cuts[place]).cast("long") for place in range(3))
     return zips.select("zip_code", score, quartile.alias("risk_quartile"))
 
 

@@ -8,6 +8,7 @@ running instead. ``files_per_batch`` limits the size of a micro-batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pantrylens.model.forest import FOREST_SETTINGS, ForestSettings
 from pantrylens.operators.labor import SPIKE_THRESHOLD
@@ -61,9 +62,10 @@ def stream_partner_leaders(
     reports = Catalog.of(spark, source).stream(PARTNER_REPORTS, files_per_batch)
     standings = transforms.partner_standings(reports)
     folder = streams_dir(output_folder(spark, output_dir))
-    return runner.keep_current(
+    counties = runner.keep_current(
         standings, folder, results.PARTNER_LEADERS, interval, results.apply_standings
     )
+    return counties.select("county", F.inline("leaders"))
 
 
 def stream_unemployment_alerts(

@@ -11,7 +11,7 @@ from pantrylens.operators import views
 from pantrylens.operators.quality import row_counts
 from pantrylens.operators.selection import REPORT_YEAR
 from pantrylens.plans.catalog import Catalog, Source
-from pantrylens.runtime import map_concurrently
+from pantrylens.runtime import checkpoint, map_concurrently
 from pantrylens.sources.readers import MissingTableError
 from pantrylens.sources.schemas import CORE_TABLES
 
@@ -102,8 +102,8 @@ def register_views(spark: SparkSession, source: Source, year: int = REPORT_YEAR)
 def load_view(
     spark: SparkSession, source: Source, name: str = "v_county_profile", year: int = REPORT_YEAR
 ) -> DataFrame:
-    """A view by name, cached for repeated use until the caller unpersists it."""
-    return view_by_name(Catalog.of(spark, source), name, year).persist()
+    """A view by name, computed once so that it can be read again and again."""
+    return checkpoint(view_by_name(Catalog.of(spark, source), name, year))
 
 
 def sql_over_views(

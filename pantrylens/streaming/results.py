@@ -1,77 +1,65 @@
 """The stored tables that streaming jobs keep current.
 
-Spark hands every micro-batch the *new totals* of the keys it touched, and a batch is committed to
+Spark hands every micro-batch the *new values* of the keys it touched, and a batch is committed to
 the store as a whole. Applying a batch a second time after a failure therefore changes nothing.
-Tables are split into hash buckets, and a batch rewrites only the buckets it touches.
+
+Rewriting a large table for every small batch would cost far more than the batch. So changed rows
+gather in a second, small table that overlays the first, and are folded into it now and then.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType
 
 from pantrylens.operators.partners import county_leaders
-from pantrylens.runtime import cached
 from pantrylens.sources.schemas import REAL, TEXT, WHOLE, Table, columns
 from pantrylens.sources.store import Store, Write
 
-# Part of the stored layout: a job that has already run must keep its number of buckets.
-BUCKETS = 16
-
-
-def _bucketed(name: str, key: tuple[str, ...], **types: DataType) -> Table:
-    return Table(name, columns(**types, bucket=WHOLE), key=key, partition_by="bucket")
-
-
-COUNTY_RISK_BANDS = _bucketed(
+COUNTY_RISK_BANDS = Table(
     "county_risk_bands",
-    ("county", "risk_band"),
-    county=TEXT,
-    risk_band=TEXT,
-    zip_count=WHOLE,
-    unscored_zips=WHOLE,
-    population=WHOLE,
+    columns(county=TEXT, risk_band=TEXT, zip_count=WHOLE, unscored_zips=WHOLE, population=WHOLE),
+    key=("county", "risk_band"),
 )
-YEARLY_UNEMPLOYMENT = _bucketed(
+YEARLY_UNEMPLOYMENT = Table(
     "yearly_unemployment",
-    ("county_name", "year"),
-    county_name=TEXT,
-    year=WHOLE,
-    months=WHOLE,
-    avg_unemployment_rate=REAL,
-    latest_month=WHOLE,
-    latest_rate=REAL,
+    columns(
+        county_name=TEXT,
+        year=WHOLE,
+        months=WHOLE,
+        avg_unemployment_rate=REAL,
+        latest_month=WHOLE,
+        latest_rate=REAL,
+    ),
+    key=("county_name", "year"),
 )
-PARTNER_STANDINGS = _bucketed(
-    "partner_standings",
-    ("partner_id",),
-    partner_id=WHOLE,
-    report_id=WHOLE,
-    partner_name=TEXT,
-    county=TEXT,
-    composite_efficiency_score=REAL,
-)
-PARTNER_LEADERS = _bucketed(
-    "partner_leaders",
-    ("county", "partner_position"),
-    county=TEXT,
-    partner_position=WHOLE,
-    partner_id=WHOLE,
-    partner_name=TEXT,
-    report_id=WHOLE,
-    composite_efficiency_score=REAL,
+
+_STANDING = {
+    "partner_id": WHOLE,
+    "partner_name": TEXT,
+    "report_id": WHOLE,
+    "composite_efficiency_score": REAL,
+}
+_LEADER = columns(partner_position=WHOLE, **_STANDING)
+PARTNER_STANDINGS = Table("partner_standings", columns(county=TEXT, **_STANDING), ("partner_id",))
+# One row per county, so that a county whose last partner has left is just another changed row.
+PARTNER_LEADERS = Table(
+    "partner_leaders", columns(county=TEXT, leaders=ArrayType(_LEADER)), key=("county",)
 )
 
 
 def read_result(store: Store, table: Table) -> DataFrame:
     """A result table as it stands; empty before the first batch."""
-    return store.read(table, missing_ok=True).drop("bucket")
+    settled, recent = (store.read(part, missing_ok=True) for part in (table, _recent(table)))
+    return _overlay(settled, recent, table)
 
 
 def apply_totals(batch: DataFrame, store: Store, table: Table) -> None:
     """Replace or add the rows of ``table`` that the batch brings."""
-    store.commit(_replacing(store, table, batch.select(*table.key), batch))
+    store.commit(*_upserting(store, table, batch, batch.count()))
 
 
 def apply_standings(batch: DataFrame, store: Store, leaders_table: Table) -> None:
@@ -82,19 +70,33 @@ def apply_standings(batch: DataFrame, store: Store, leaders_table: Table) -> Non
     earlier = read_result(store, PARTNER_STANDINGS)
     left_behind = earlier.join(batch, "partner_id", "left_semi")
     affected = left_behind.select("county").union(batch.select("county")).dropna().distinct()
-    with cached(affected):
-        current = earlier.join(batch, "partner_id", "left_anti").unionByName(batch)
-        leaders = county_leaders(current).join(affected, "county", "left_semi")
-        store.commit(
-            _replacing(store, PARTNER_STANDINGS, batch.select("partner_id"), batch),
-            _replacing(store, leaders_table, affected, leaders),
-        )
-
-
-def _replacing(store: Store, table: Table, outdated: DataFrame, fresh: DataFrame) -> Write:
-    """A write that drops the stored rows matching ``outdated`` and adds ``fresh``."""
-    bucket = F.pmod(F.xxhash64(table.key[0]), F.lit(BUCKETS))
-    stored, touched = store.read_touched(table, outdated.withColumn("bucket", bucket))
-    kept = stored.join(outdated, outdated.columns, "left_anti")
-    rows = kept.unionByName(fresh.withColumn("bucket", bucket))
-    return Write(table, rows.hint("rebalance", "bucket"), touched)
+    competing = _overlay(earlier, batch, PARTNER_STANDINGS).join(affected, "county", "left_semi")
+    in_order = F.sort_array(F.collect_list(F.struct(*_LEADER.names)))
+    leaders = county_leaders(competing).groupBy("county").agg(in_order.alias("leaders"))
+    batch_rows = batch.count()
+    store.commit(
+        *_upserting(store, PARTNER_STANDINGS, batch, batch_rows),
+        *_upserting(store, leaders_table, affected.join(leaders, "county", "left"), batch_rows),
+    )
+
+
+def _upserting(store: Store, table: Table, changes: DataFrame, batch_rows: int) -> list[Write]:
+    """The writes that replace or add these rows."""
+    if not store.has(table):
+        return [Write(table, changes)]
+    settled, recent = store.read(table), store.read(_recent(table), missing_ok=True)
+    gathered = _overlay(recent, changes, table)
+    # Batches like this one rewrite about size**2 / (2 * batch) rows while growing the overlay to
+    # its size. Folding pays off once that exceeds the one-time cost of rewriting the whole table.
+    if batch_rows == 0 or (recent.count() + batch_rows) ** 2 < 2 * batch_rows * settled.count():
+        return [Write(_recent(table), gathered)]
+    folded = _overlay(settled, gathered, table)
+    return [Write(table, folded), Write(_recent(table), recent.limit(0))]
+
+
+def _recent(table: Table) -> Table:
+    return replace(table, name=f"{table.name}_recent")
+
+
+def _overlay(older: DataFrame, newer: DataFrame, table: Table) -> DataFrame:
+    return older.join(newer, list(table.key), "left_anti").unionByName(newer)

@@ -50,10 +50,19 @@ def test_the_folder_of_a_store_serves_as_a_source(spark, built, awkward_dir, que
     assert_same_rows(query(spark, built.store.root), expected(query.__name__, awkward_dir))
 
 
-def test_a_loaded_view_is_cached_and_empty_without_a_store(spark, tmp_path):
-    view = views.load_view(spark, pages.dashboard_catalog(spark, str(tmp_path)), "v_zip_risk")
-    assert view.is_cached and view.isEmpty()
-    view.unpersist()
+def test_a_loaded_view_needs_its_files_no_more_and_is_empty_without_a_store(spark, built, tmp_path):
+    assert views.load_view(spark, built, "v_zip_risk").inputFiles() == []
+    not_built = pages.dashboard_catalog(spark, str(tmp_path))
+    assert views.load_view(spark, not_built, "v_zip_risk").isEmpty()
+
+
+def test_a_headline_mean_on_a_half_is_shown_rounded_up(spark, tmp_path):
+    rows = [{"county_name": str(n), "year": 2023, "insecurity_rate": 12.35} for n in range(7)]
+    for table in (schemas.CENSUS, schemas.INSECURITY):
+        deliver(tmp_path, table, rows)
+    deliver(tmp_path, schemas.PARTNERS, [])
+    headlines = tuples(pages.dashboard_headlines(spark, str(tmp_path)))
+    assert ("county", "avg_insecurity_rate", "12.4%") in headlines
 
 
 def test_looking_up_one_zip_gives_its_row_of_the_whole_page(spark, built):

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
@@ -56,16 +59,27 @@ def assert_promised_order(name: str, result: pa.Table) -> None:
     assert stable_order.to_pylist() == list(range(result.num_rows))
 
 
-@pytest.mark.parametrize("deliveries", ["sample_dir", "awkward_dir"])
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, request, name, deliveries):
-    folder = request.getfixturevalue(deliveries)
-    result = QUERIES[name](spark, folder).toArrow()
-    assert result.num_rows > 0
-    assert_same_rows(result, run_sql(equivalent_sql(name), folder))
-    assert_promised_order(name, result)
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def folder(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, folder, request) -> Iterator[dict[str, Future]]:
+    """The selected queries, run side by side because each one mostly waits on small jobs."""
+    cases = (item for item in request.session.items if item.module is request.module)
+    selected = dict.fromkeys(case.callspec.params["name"] for case in cases)
+
+    def run(name: str) -> pa.Table:
+        return QUERIES[name](spark, folder).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in selected}
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql_on_empty_tables(spark, empty_dir, name):
-    assert_same_rows(QUERIES[name](spark, empty_dir), run_sql(equivalent_sql(name), empty_dir))
+def test_query_matches_its_sql(results, folder, empty_dir, name):
+    result = results[name].result()
+    assert result.num_rows > 0 or folder == empty_dir
+    assert_same_rows(result, run_sql(equivalent_sql(name), folder))
+    assert_promised_order(name, result)

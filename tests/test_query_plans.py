@@ -18,8 +18,7 @@ QUERIES = {name: query for name, query in all_queries().items() if query.__modul
 
 
 @pytest.fixture(autouse=True)
-def nothing_is_small(spark, configure):
-    spark.catalog.clearCache()
+def nothing_is_small(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 

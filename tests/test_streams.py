@@ -11,6 +11,8 @@ from pantrylens.plans import model, streams
 from pantrylens.plans.equivalent_sql import equivalent_sql
 from pantrylens.sources import schemas
 from pantrylens.sources.files import Journal
+from pantrylens.sources.store import Store
+from pantrylens.streaming import results
 from tests.comparison import assert_same_rows, run_sql, tuples
 from tests.deliveries import at, awkward_tables, deliver
 from tests.failures import stopping
@@ -46,6 +48,18 @@ def test_a_failed_batch_is_neither_lost_nor_doubled(spark, awkward_dir, tmp_path
     assert_same_rows(resumed, run_sql(equivalent_sql(name), awkward_dir))
 
 
+def test_small_batches_leave_a_large_result_in_place_until_folding_pays(spark, frame, tmp_path):
+    table, store, expected = results.COUNTY_RISK_BANDS, Store(spark, str(tmp_path)), {}
+    rewrites = set()
+    for number, counties in enumerate([range(12), *([0, 9 + step] for step in range(8))]):
+        batch = {county: (str(county), "Low", number, 0, 0) for county in counties}
+        results.apply_totals(frame(batch.values(), table.schema), store, table)
+        expected |= batch
+        assert sorted(tuples(results.read_result(store, table))) == sorted(expected.values())
+        rewrites.add(frozenset(store.read(table).inputFiles()))
+    assert len(rewrites) == 2
+
+
 def test_a_runner_up_moves_up_when_leaders_move_or_close(spark, tmp_path):
     def arrive(*reports: tuple) -> list[tuple]:
         figures = {"annual_budget_usd": 1, "population_served": 0, "geographic_reach_score": 0.0}
