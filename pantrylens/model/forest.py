@@ -56,8 +56,9 @@ def train_risk_model(
             cacheNodeIds=budget.cache_node_ids,
             maxMemoryInMB=budget.histogram_mb,
         )
-        laid_out = rows.repartition(task_count(count, min_tasks), "zip_code")
-        return regressor.fit(_with_feature_vector(laid_out.sortWithinPartitions("zip_code")))
+        spread = rows.repartition(task_count(count, min_tasks), "zip_code")
+        # Rows with like labels take like paths through the trees, which suits the CPU's caches.
+        return regressor.fit(_with_feature_vector(spread.sortWithinPartitions(LABEL, "zip_code")))
 
 
 def predict(forest: Forest, zips: DataFrame) -> DataFrame:

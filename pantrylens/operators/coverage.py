@@ -18,7 +18,7 @@ from pantrylens.operators.selection import (
     join_in_year,
 )
 from pantrylens.operators.views import v_zip_risk
-from pantrylens.runtime import checkpoint
+from pantrylens.runtime import cached, checkpoint
 
 STRONG_TIERS = ("Platinum", "Gold")
 
@@ -101,26 +101,25 @@ def focus_region_totals(
 
 def underserved_counties(zips: DataFrame, partners: DataFrame) -> DataFrame:
     """Counties ranked by people in the riskiest quarter of ZIPs, with their strong partners."""
-    need = (
-        v_zip_risk(zips)
-        .where((F.col("risk_quartile") == 1) & F.col("county").isNotNull())
-        .groupBy("county")
-        .agg(
-            F.count("*").alias("critical_zips"),
-            F.zeroifnull(F.sum("total_pop")).alias("critical_population"),
-        )
-    )
     supply = partners.groupBy("county").agg(
         F.count("*").alias("partner_count"),
         F.count_if(F.col("efficiency_tier").isin(*STRONG_TIERS)).alias("strong_partners"),
     )
-    counties = (
-        need.join(supply, "county", "left")
-        .fillna(0, ["partner_count", "strong_partners"])
-        .withColumn("underserved", F.col("strong_partners") == 0)
-    )
-    # Ranking reads its input twice; the county rows are far cheaper to keep than to derive again.
-    return with_rank(checkpoint(counties), "need_rank", [Descending("critical_population")])
+    with cached(zips.select("zip_code", "county", "raw_risk_score", "total_pop")) as scored:
+        # Ranking reads its input twice; county rows are far cheaper to keep than to derive again.
+        counties = checkpoint(
+            v_zip_risk(scored)
+            .where((F.col("risk_quartile") == 1) & F.col("county").isNotNull())
+            .groupBy("county")
+            .agg(
+                F.count("*").alias("critical_zips"),
+                F.zeroifnull(F.sum("total_pop")).alias("critical_population"),
+            )
+            .join(supply, "county", "left")
+            .fillna(0, ["partner_count", "strong_partners"])
+            .withColumn("underserved", F.col("strong_partners") == 0)
+        )
+    return with_rank(counties, "need_rank", [Descending("critical_population")])
 
 
 def zip_rollup_vs_county(

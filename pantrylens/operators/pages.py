@@ -54,7 +54,8 @@ def county_dashboard_page(
     """Poverty against insecurity for every county, with the ``top`` worst marked by severity."""
     counties = poverty_vs_insecurity(census, insecurity, year)
     marks = top_counties(counties, top).select("county_name", "top_position", "severity")
-    return counties.join(marks, "county_name", "left")
+    # There are at most ``top`` marks, however many counties there are.
+    return counties.join(F.broadcast(marks), "county_name", "left")
 
 
 def partner_analytics_page(partners: DataFrame) -> DataFrame:
