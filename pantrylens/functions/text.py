@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from pantrylens.functions.exact import NOISE, as_column
 
 ZIP_DIGITS = 9
+# Every letter that has a case lies in the first two Unicode planes.
+_CASED_CODE_POINTS = range(0x20000)
 
 
 @dataclass(frozen=True)
@@ -50,4 +53,18 @@ def zip_text(number: Column | str, digits: int = ZIP_DIGITS) -> Column:
 
 def normal_county_name(name: Column | str) -> Column:
     """A county name without outer spaces, capitals or a final " county"."""
-    return F.regexp_replace(F.lower(F.trim(name)), r" county\z", "")
+    return F.regexp_replace(lower_case(F.trim(name)), r" county\z", "")
+
+
+def lower_case(value: Column | str) -> Column:
+    """Every capital letter of any script as its small letter, whatever the JVM's locale.
+
+    Spark's ``lower`` spends some ten seconds in each JVM on case tables before its first row.
+    """
+    return F.translate(value, *_capital_and_small_letters())
+
+
+@cache
+def _capital_and_small_letters() -> tuple[str, str]:
+    capitals = [letter for letter in map(chr, _CASED_CODE_POINTS) if letter != letter.lower()]
+    return "".join(capitals), "".join(letter.lower()[0] for letter in capitals)

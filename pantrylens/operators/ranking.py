@@ -163,12 +163,16 @@ class _Ranges:
     """Sampled pivots of an order. Range ``i`` holds the keys after pivot ``i - 1`` up to ``i``."""
 
     def __init__(self, keys: DataFrame, key: _SortKey) -> None:
-        self._keys, self._key = keys, key
         self.row_count = keys.count()
         self.partitions = max(
             min(shuffle_partitions(keys), 2 + self.row_count // _MIN_ROWS_PER_PARTITION),
             self.row_count // _MAX_ROWS_PER_PARTITION,
         )
+        if self.partitions < shuffle_partitions(keys):
+            # Adaptive execution does not merge the near-empty partitions of a cached table.
+            keys = keys.coalesce(self.partitions)
+        self._keys, self._key = keys, key
+
         wanted = min(_RANGES_PER_PARTITION * self.partitions, _MAX_RANGES) * _SAMPLES_PER_RANGE
         sample = (
             keys.sample(min(0.5, wanted / max(self.row_count, 1)), seed=0)

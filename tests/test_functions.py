@@ -171,3 +171,16 @@ def test_zip_numbers_are_padded_but_never_cut(frame):
     rows = frame([(501,), (0,), (12_345_678_901,), (None,)], "zip bigint")
     assert column(rows, text.zip_text("zip")) == ["000000501", "000000000", "12345678901", None]
     assert column(rows, text.zip_text("zip", digits=5))[0] == "00501"
+
+
+def test_normal_forms_of_county_names(frame):
+    expected = {
+        " ÎLE CAÑADA County ": "île cañada",
+        "Lake County COUNTY": "lake county",
+        "County": "county",
+        "\tИВА County\n": "\tива county\n",
+        "\U00010400 食": "\U00010428 食",
+        None: None,
+    }
+    rows = frame([(name,) for name in expected], "name string")
+    assert column(rows, text.normal_county_name("name")) == list(expected.values())
