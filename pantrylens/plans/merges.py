@@ -94,11 +94,11 @@ def merge_partner_reports(
     # A build since the last merge may have listed a closed partner again.
     closed = store.read(CLOSED_PARTNERS, missing_ok=True).join(active, "partner_id", "left_anti")
     reports = tables.delivered(schemas.PARTNER_REPORTS)
-    with cached(revisions.apply_partner_reports(active.unionByName(closed), reports)) as merged:
-        store.commit(
-            Write(REVISED_PARTNERS, merged.where(revisions.is_open())),
-            Write(CLOSED_PARTNERS, merged.where(~revisions.is_open())),
-        )
+    merged = checkpoint(revisions.apply_partner_reports(active.unionByName(closed), reports))
+    store.commit(
+        Write(REVISED_PARTNERS, merged.where(revisions.is_open())),
+        Write(CLOSED_PARTNERS, merged.where(~revisions.is_open())),
+    )
     return store.read(REVISED_PARTNERS).drop(
         "year_established", "volunteers", "meals_per_dollar", "reported_at", "is_closed"
     )
