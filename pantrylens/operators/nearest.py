@@ -58,7 +58,8 @@ def nearest_within(
         crowded = promising.where(F.col("points") > sparse_points)
         if crowded.isEmpty():
             break
-        points = checkpoint(points.join(crowded.select(*_CUBE).distinct(), _CUBE, "left_semi"))
+        cubes = crowded.select(*_CUBE).distinct()
+        points = checkpoint(join_lookup(points, cubes, _CUBE, spread_by="target", how="inner"))
         # Where all points of a cube tie, its smallest id is its answer, however many they are.
         all_tie = (_rounded_km("least") == _rounded_km("most")) | F.lit(side < _SMALLEST_SIDE_KM)
         smallest = points.groupBy(*_CUBE).agg(F.min(F.struct("target", "at")).alias("point"))

@@ -24,22 +24,13 @@ from pantrylens.operators.zips import zip_vs_county
 _LEADER_COLUMNS = ("first_partner_id", "second_partner_id", "third_partner_id")
 
 
-def zip_lookup_page(zips: DataFrame, partners: DataFrame, zip_code: str | None = None) -> DataFrame:
-    """Score, band, county comparison and best three partners of every ZIP, or of ``zip_code``."""
-    if zip_code is not None:
-        wanted = F.col("zip_code") == zip_code
-        found = zips.where(wanted).select("county").first()
-        same_county = F.col("county") == F.lit(found.county if found else None)
-        return zip_lookup_page(zips.where(wanted | same_county), partners.where(same_county)).where(
-            wanted
-        )
-
-    leaders = county_leaders(partners, len(_LEADER_COLUMNS)).groupBy("county").agg(
-        *(
-            F.max(F.when(F.col("partner_position") == position, F.col("partner_id"))).alias(name)
-            for position, name in enumerate(_LEADER_COLUMNS, start=1)
-        )
-    )
+def zip_lookup_page(zips: DataFrame, partners: DataFrame) -> DataFrame:
+    """Score, band, county comparison and best three partners of every ZIP, in text order."""
+    leader_ids = [
+        F.max(F.when(F.col("partner_position") == position, F.col("partner_id"))).alias(name)
+        for position, name in enumerate(_LEADER_COLUMNS, start=1)
+    ]
+    leaders = county_leaders(partners, len(leader_ids)).groupBy("county").agg(*leader_ids)
     scored = zips.select("zip_code", "county", "raw_risk_score")
     return (
         risk_band(zip_vs_county(scored, county_facts=leaders))
@@ -48,6 +39,15 @@ def zip_lookup_page(zips: DataFrame, partners: DataFrame, zip_code: str | None =
     )
 
 
+def zip_lookup_row(zips: DataFrame, partners: DataFrame, zip_code: str) -> DataFrame:
+    """One ZIP's row of the lookup page, computed from its county alone; none if it is unknown."""
+    wanted = F.col("zip_code") == zip_code
+    found = zips.where(wanted).select("county").first()
+    same_county = F.col("county") == F.lit(found.county if found else None)
+    page = zip_lookup_page(zips.where(wanted | same_county), partners.where(same_county))
+    return page.where(wanted)
+
+
 def county_dashboard_page(
     census: DataFrame, insecurity: DataFrame, year: int = REPORT_YEAR, top: int = 20
 ) -> DataFrame:

@@ -33,7 +33,9 @@ def zip_lookup_page(
 ) -> DataFrame:
     """Risk, county comparison and best three partners for every ZIP, or for one."""
     tables = _page_tables(spark, source, output_dir, [ZIPS, PARTNERS])
-    return pages.zip_lookup_page(tables.zips, tables.partners, zip_code)
+    if zip_code is None:
+        return pages.zip_lookup_page(tables.zips, tables.partners)
+    return pages.zip_lookup_row(tables.zips, tables.partners, zip_code)
 
 
 def county_dashboard_page(

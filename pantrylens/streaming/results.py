@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from pantrylens.operators.keyed import join_lookup
 from pantrylens.operators.partners import county_leaders
 from pantrylens.sources.schemas import REAL, TEXT, WHOLE, Table, columns
 from pantrylens.sources.store import Store, Write
@@ -70,7 +71,8 @@ def apply_standings(batch: DataFrame, store: Store, leaders_table: Table) -> Non
     earlier = read_result(store, PARTNER_STANDINGS)
     left_behind = earlier.join(batch, "partner_id", "left_semi")
     affected = left_behind.select("county").union(batch.select("county")).dropna().distinct()
-    competing = _overlay(earlier, batch, PARTNER_STANDINGS).join(affected, "county", "left_semi")
+    current = _overlay(earlier, batch, PARTNER_STANDINGS)
+    competing = join_lookup(current, affected, ["county"], spread_by="partner_id", how="inner")
     in_order = F.sort_array(F.collect_list(F.struct(*_LEADER.names)))
     leaders = county_leaders(competing).groupBy("county").agg(in_order.alias("leaders"))
     batch_rows = batch.count()

@@ -1,4 +1,4 @@
-"""Stopping a job at a chosen point, as a lost machine would."""
+"""Doing to a job what a lost machine would."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from contextlib import AbstractContextManager
 from itertools import count
 from unittest.mock import patch
 
+from pyspark.sql import SparkSession
+
 
 class Stopped(Exception):
     """The made-up failure that interrupts a job."""
@@ -25,3 +27,12 @@ def stopping(
         return result
 
     return patch.object(owner, name, interrupted)
+
+
+def lose_executor_data(spark: SparkSession) -> None:
+    """Forget every cached block and shuffle output, as the loss of all executors would."""
+    context = spark.sparkContext._jsc
+    for dataset in list(context.getPersistentRDDs().values()):
+        dataset.unpersist(True)
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())

@@ -6,13 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from pantrylens.model.forest import ForestSettings
-from pantrylens.plans import build, model, pages, partners, refresh, trends, views, zips
+from pantrylens.plans import build, counties, model, pages, partners, refresh, trends, views, zips
 from pantrylens.plans.equivalent_sql import equivalent_sql
 from pantrylens.sources import schemas
 from pantrylens.sources.store import Store
 from tests.comparison import assert_same_rows, run_sql, tuples
 from tests.deliveries import awkward_tables, deliver
-from tests.failures import Stopped, stopping
+from tests.failures import Stopped, lose_executor_data, stopping
 
 TINY = ForestSettings(trees=2, max_depth=2)
 
@@ -105,6 +105,16 @@ def test_the_report_pack_writes_what_each_query_returns(spark, awkward_dir, tmp_
         assert_same_rows(spark.read.parquet(f"{tmp_path}/reports/{report}"), rows)
 
 
+@pytest.mark.parametrize(
+    "query", [counties.underserved_counties, zips.risk_hotspot_regions, zips.nearest_served_zip]
+)
+def test_results_with_cut_lineage_outlive_their_executors(spark, awkward_dir, query):
+    result = query(spark, awkward_dir)
+    for _ in range(2):
+        lose_executor_data(spark)
+        assert_same_rows(result, expected(query.__name__, awkward_dir))
+
+
 def assert_refreshed(spark, summary, source: str, output: str) -> None:
     stored = {row["name"]: row["row_count"] for row in expected("save_tables", source).to_pylist()}
     counts = {"build_store": sum(stored.values()), "train_and_score_zips": stored["zip_areas"]}
