@@ -49,11 +49,15 @@ class Folder:
             stream.close()
 
     def publish_json(self, name: str, value: Any) -> None:
-        """Create a JSON file that readers see whole or not at all. It must not exist yet."""
+        """Publish ``value`` as a JSON file."""
+        self.publish(name, json.dumps(value, indent=1).encode())
+
+    def publish(self, name: str, content: bytes) -> None:
+        """Create a file that readers see whole or not at all. It must not exist yet."""
         draft = self._child(f".{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
-            stream.write(json.dumps(value, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._system.rename(draft, self._child(name)):
