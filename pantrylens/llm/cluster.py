@@ -14,13 +14,15 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 import pantrylens
-from pantrylens.runtime import output_folder
+from pantrylens.runtime import output_folder, shuffle_partitions
 from pantrylens.sources.files import Folder
 
 #: The session setting that bounds, in bytes, a working table that joins may broadcast.
 BROADCAST_LIMIT = "spark.pantrylens.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 * 2**20
 _FIELD_BYTES = 16
+_BUNDLE_ROWS = 20_000
+_BUNDLES_PER_PARTITION = 4
 
 _contexts_with_code: WeakSet[SparkContext] = WeakSet()
 
@@ -54,6 +56,15 @@ def store(rows: DataFrame, extra_bytes: Column | int = 0) -> Stored:
     return Stored(written, measured.get["count"], measured.get["size"] or 0)
 
 
+def bundle(table: Stored, *key: str) -> Column:
+    """A grouping key that gathers the many small groups of ``table`` into few of a bounded size.
+
+    Python is then called once per bundle rather than once per group.
+    """
+    spread = _BUNDLES_PER_PARTITION * shuffle_partitions(table.rows)
+    return F.pmod(F.xxhash64(*key), max(spread, table.count // _BUNDLE_ROWS))
+
+
 def publish(spark: SparkSession, content: bytes, suffix: str) -> str:
     """Write a uniquely named file into the shared folder and return its path."""
     folder, name = Folder(spark, output_folder(spark)), f"pantrylens-{uuid.uuid4().hex}{suffix}"

@@ -7,6 +7,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ROW_KEY = "struct<doc_id: long, text_hash: long>"
+
 _URL = "://([^/?#]*)([^?#]*)"
 
 
@@ -27,10 +29,7 @@ def digest(content: Column) -> Column:
 
 def row_key(documents: DataFrame) -> Column:
     """A join key that tells documents apart even where their ``doc_id`` is null or reused."""
-    return F.struct(
-        documents["doc_id"].cast("long").alias("doc_id"),
-        F.xxhash64(documents["text"].cast("string")).alias("text_hash"),
-    )
+    return F.struct(documents["doc_id"], F.xxhash64(documents["text"].cast("string"))).cast(ROW_KEY)
 
 
 def with_text(documents: DataFrame, text: Column) -> DataFrame:
