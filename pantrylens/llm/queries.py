@@ -11,9 +11,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pantrylens.llm.chat import format_chats
 from pantrylens.llm.decontamination import measure_contamination
+from pantrylens.llm.html_extraction import extract_main_text
 from pantrylens.llm.language import LanguageModel, identify_languages, train_language_model
+from pantrylens.llm.minhash import Similarity
+from pantrylens.llm.near_duplicates import group_near_duplicates
 from pantrylens.llm.packing import place_pieces
+from pantrylens.llm.repeats import remove_repeats
+from pantrylens.llm.search import quantize, top_inner_products
 from pantrylens.llm.secrets import KNOWN_PATTERNS, find_secrets
 from pantrylens.llm.tokenization import TextEncoder, cut_pieces
 from pantrylens.llm.url_filter import ALLOW, BLOCK, build_rule_index, judge_urls
@@ -38,6 +44,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def nearest_embeddings(spark: SparkSession, folder: str, k: int = 5, every: int = 50) -> DataFrame:
+    """For each embedding whose id is a multiple of ``every``, its ``k`` best among all others."""
+    embeddings = read_table(spark, folder, "embeddings")
+    vectors = embeddings.select("vec_id", quantize(F.col("embedding")).alias("vector"))
+    return top_inner_products(vectors.where(F.col("vec_id") % every == 0), vectors, k)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted language of every document, and whether it was held out from learning."""
     documents = read_table(spark, folder, "documents")
@@ -106,5 +119,36 @@ def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> Da
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, without its site's template, and its length in code points."""
+    extracted = extract_main_text(read_table(spark, folder, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def chat_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+    """The conversations that no longer one starts with, rendered with the spans to train on."""
+    return format_chats(read_table(spark, folder, "conversations"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how much lies in repeats of 200 bytes or more, and a digest of the rest."""
+    removed = F.aggregate(
+        "spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]
+    )
+    return remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies by four-word shingles, and whether it is the one kept."""
+    documents = read_table(spark, folder, "documents")
+    return group_near_duplicates(documents, Similarity(shingle_words=4))
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
