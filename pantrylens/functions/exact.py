@@ -50,20 +50,26 @@ class Arithmetic:
 FLOATING = Arithmetic("double", "double", float)
 # Twelve digits on each side of the point leave room for products within Spark's 38 digits.
 DECIMAL = Arithmetic("decimal(24,12)", "decimal(20,0)", Decimal)
-_DECIMAL_LIMIT = 1e12
+# A sum multiplies nothing, so it can use all 38.
+_SUM_TYPE, _SUM_LIMIT = "decimal(38,12)", 1e26
+# Several times the relative error of one floating-point operation.
+_RELATIVE_NOISE = 2.0**-50
 
 
 def round_exact(formula: Callable[[Arithmetic], Column], places: int) -> Column:
     """The formula's decimal value rounded to ``places``, as a double that is never -0.0.
 
-    Values too large for decimal arithmetic are rounded as doubles instead of failing.
+    Where an input is too large for decimal arithmetic, the double result is rounded as it is
+    written, again with halves away from zero.
     """
     unit = 10.0**places
-    scaled = formula(FLOATING) * unit
+    approximate = formula(FLOATING)
+    scaled = approximate * unit
     nearest = F.rint(scaled)
-    near_half = F.abs(scaled - nearest) > 0.499
-    settled = F.round(formula(DECIMAL), places).cast("double")
-    return F.coalesce(F.when(near_half, settled), nearest / unit + 0.0)
+    near_half = F.abs(scaled - nearest) + F.abs(scaled) * _RELATIVE_NOISE > 0.499
+    exact = F.round(formula(DECIMAL), places).cast("double")
+    settled = F.coalesce(exact, F.round(approximate, places))
+    return F.when(near_half, settled).otherwise(nearest / unit + 0.0)
 
 
 def round_difference(value: Column | str, minus: Column | str, places: int) -> Column:
@@ -84,10 +90,11 @@ def over(aggregate: Column, window: WindowSpec | None) -> Column:
 def decimal_sum(value: Column | str, window: WindowSpec | None = None) -> Column:
     """A sum without accumulated floating-point error, and so independent of row order.
 
-    It is added up in decimals and returned as the nearest double, ready for ``round_exact``.
+    It is added up in decimals and returned as the nearest double, ready for ``round_exact``. Only
+    a value or total of 1e26 or more, which no decimal of Spark's can hold, is summed in doubles.
     """
-    fits = over(F.max(F.abs(value)), window) < _DECIMAL_LIMIT
-    exact = over(F.try_sum(DECIMAL.real(value)), window).cast("double")
+    fits = over(F.max(F.abs(value)), window) < _SUM_LIMIT
+    exact = over(F.try_sum(as_column(value).try_cast(_SUM_TYPE)), window).cast("double")
     return F.coalesce(F.when(fits, exact), over(F.sum(value), window))
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,8 +10,6 @@ from pyspark.sql import functions as F
 from pantrylens.functions.exact import NOISE, as_column
 
 ZIP_DIGITS = 9
-# Every letter that has a case lies in the first two Unicode planes.
-_CASED_CODE_POINTS = range(0x20000)
 
 
 @dataclass(frozen=True)
@@ -27,16 +24,20 @@ class NumberFormat:
     def text(self, value: Column | str) -> Column:
         """``value`` in this format, with halves rounded away from zero."""
         value = as_column(value)
-        shown = (F.abs(value) if self.signed else value).try_cast(f"decimal(38,{self.places})")
-        digits = F.format_number(shown, self.places) if self.thousands else shown.cast("string")
+        shown = F.abs(value) if self.signed else value
+        exact = shown.try_cast(f"decimal(38,{self.places})")
+        digits = F.format_number(exact, self.places) if self.thousands else exact.cast("string")
+        pattern = f"%{',' if self.thousands else ''}.{self.places}f"
+        too_wide = F.when(shown.isNotNull(), F.format_string(pattern, shown.cast("double")))
         sign = sign_text(value) if self.signed else F.lit("")
-        return F.concat(sign, digits, F.lit(self.suffix))
+        return F.concat(sign, F.coalesce(digits, too_wide), F.lit(self.suffix))
 
 
 ONE_DECIMAL = NumberFormat(1)
 TWO_DECIMALS = NumberFormat(2)
 PERCENT = NumberFormat(1, "%")
 WHOLE_WITH_COMMAS = NumberFormat(0, thousands=True)
+YEARLY_MEALS = NumberFormat(0, " meals/yr", thousands=True)
 
 
 def sign_text(change: Column | str) -> Column:
@@ -53,18 +54,4 @@ def zip_text(number: Column | str, digits: int = ZIP_DIGITS) -> Column:
 
 def normal_county_name(name: Column | str) -> Column:
     """A county name without outer spaces, capitals or a final " county"."""
-    return F.regexp_replace(lower_case(F.trim(name)), r" county\z", "")
-
-
-def lower_case(value: Column | str) -> Column:
-    """Every capital letter of any script as its small letter, whatever the JVM's locale.
-
-    Spark's ``lower`` spends some ten seconds in each JVM on case tables before its first row.
-    """
-    return F.translate(value, *_capital_and_small_letters())
-
-
-@cache
-def _capital_and_small_letters() -> tuple[str, str]:
-    capitals = [letter for letter in map(chr, _CASED_CODE_POINTS) if letter != letter.lower()]
-    return "".join(capitals), "".join(letter.lower()[0] for letter in capitals)
+    return F.regexp_replace(F.lower(F.trim(name)), r" county\z", "")

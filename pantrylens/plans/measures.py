@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pantrylens.functions import labels, scores
-from pantrylens.functions.text import TWO_DECIMALS, NumberFormat
+from pantrylens.functions.text import TWO_DECIMALS, YEARLY_MEALS
 from pantrylens.operators import measures
 from pantrylens.operators.selection import join_county_years
 from pantrylens.plans.catalog import Catalog, Source
@@ -78,9 +78,6 @@ def meal_gap(
 
 def format_measures(spark: SparkSession, source: Source) -> DataFrame:
     """Every partner's meals and score as the texts that the ZIP lookup shows beside its name."""
-    formats = {
-        "annual_meals_delivered": NumberFormat(0, " meals/yr", thousands=True),
-        "composite_efficiency_score": TWO_DECIMALS,
-    }
+    formats = {"annual_meals_delivered": YEARLY_MEALS, "composite_efficiency_score": TWO_DECIMALS}
     partners = Catalog.of(spark, source).partners.select("partner_id", *formats)
     return measures.format_measures(partners, formats)

@@ -57,6 +57,8 @@ def configure(spark) -> Iterator[Callable[[dict], None]]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest of the sample deliveries."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 

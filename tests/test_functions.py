@@ -87,6 +87,25 @@ def test_extreme_values_neither_fail_nor_vanish(frame, configure, ansi):
     assert column(differences, exact.decimal_sum("a")) == [1e200]
 
 
+def test_halves_round_away_from_zero_on_both_sides_of_the_decimal_limit(frame):
+    values = [999999999999.125, 1000000000000.125, -1000000000000.125, 4000000000000.015]
+    rows = frame([(value, 0.0) for value in values], "a double, b double")
+    expected = [by_hand(written(value), 2) for value in values]
+    assert column(rows, exact.round_difference("a", "b", 2)) == expected
+
+
+@pytest.mark.parametrize("large", [9e11, 1e12, 1e25])
+def test_a_large_value_leaves_a_sum_exact(frame, large):
+    rows = frame([(0.1,), (large,), (0.2,), (-large,)], "a double")
+    assert column(rows, exact.decimal_sum("a")) == [0.3]
+
+
+def test_a_number_too_wide_for_a_decimal_still_has_a_text(frame):
+    rows = frame([(1e36,), (1e38,), (-1e38,), (None,)], "a double")
+    texts = column(rows, text.NumberFormat(1, "%", thousands=True).text("a"))
+    assert texts == [f"{10**36:,}.0%", f"{10**38:,}.0%", f"-{10**38:,}.0%", None]
+
+
 def test_a_mean_on_a_half_rounds_up_however_long_the_sum(frame):
     rows = frame([(0.1,), (0.11,)] * 20_000, "rate double")
     assert column(rows, exact.round_mean("rate", 2)) == [0.11]
