@@ -55,12 +55,22 @@ def store_tables(tables: Catalog, store: Store, chosen: Iterable[Table] = CORE_T
     return tables.with_store(store)
 
 
+def store_missing(tables: Catalog, output_dir: str | None, needed: Iterable[Table]) -> Catalog:
+    """A catalog of the job's store, to which the ``needed`` tables are added if it lacks them.
+
+    A table that is already stored stays as it is, with all that has been merged into it.
+    """
+    store = store_of(tables, output_dir)
+    missing = [table for table in needed if not store.has(table)]
+    return store_tables(tables, store, missing) if missing else tables.with_store(store)
+
+
 def stored_catalog(
     spark: SparkSession, source: Source, output_dir: str | None, needed: Iterable[Table]
 ) -> Catalog:
-    """``source`` if it already reads a store; else the ``needed`` tables are stored first."""
+    """``source`` if it reads a store; else the output folder's store, with what it lacked added."""
     tables = Catalog.of(spark, source)
-    return tables if tables.store else store_tables(tables, store_of(tables, output_dir), needed)
+    return tables if tables.store else store_missing(tables, output_dir, needed)
 
 
 def build_store(

@@ -1,8 +1,8 @@
 """Jobs that apply feeds of revisions to the store, so that every later query sees them.
 
 A target table that the store lacks is first stored from its delivery. The revised table and the
-quarantine of refused records change in one commit, and only the years that a feed touches are
-rewritten. Running a job again, also after a stop, leaves the same tables.
+quarantine of refused records change in one commit, and only the years or buckets of partners that a
+feed touches are rewritten. Running a job again, also after a stop, leaves the same tables.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pantrylens.operators import revisions
 from pantrylens.operators.views import with_yearly_change
-from pantrylens.plans.build import store_of, store_tables
+from pantrylens.plans.build import store_missing, store_of
 from pantrylens.plans.catalog import Catalog, Source
 from pantrylens.runtime import cached, checkpoint
 from pantrylens.sources import csv_lines, schemas
@@ -45,7 +45,7 @@ def load_insecurity_csv(
 ) -> DataFrame:
     """Store the good CSV lines as a typed table and quarantine the bad; return every status."""
     tables = Catalog.of(spark, source)
-    store = _open_store(tables, output_dir)
+    store = store_of(tables, output_dir)
     lines = checkpoint(csv_lines.parse_insecurity_lines(tables.delivered(schemas.INSECURITY_LINES)))
     good = lines.where(F.col("status") == csv_lines.OK)
     store.commit(Write(INSECURITY_DELIVERY, good), _quarantine_lines(store, lines))
@@ -57,7 +57,7 @@ def merge_insecurity_delivery(
 ) -> DataFrame:
     """Apply a CSV delivery of revised and new years; return the table with its yearly changes."""
     tables = Catalog.of(spark, source)
-    store = _open_store(tables, output_dir, holding=schemas.INSECURITY)
+    store = store_missing(tables, output_dir, [schemas.INSECURITY]).store
     lines = csv_lines.parse_insecurity_lines(tables.delivered(schemas.INSECURITY_LINES))
     with cached(lines):
         good = lines.where(F.col("status") == csv_lines.OK)
@@ -74,7 +74,7 @@ def merge_labor_releases(
 ) -> DataFrame:
     """Apply new and revised monthly unemployment figures; return the stored series."""
     tables = Catalog.of(spark, source)
-    store = _open_store(tables, output_dir, holding=schemas.LABOR)
+    store = store_missing(tables, output_dir, [schemas.LABOR]).store
     releases, valid = tables.delivered(schemas.LABOR_RELEASES), revisions.is_valid_release()
     current, years = store.read_touched(REVISED_LABOR, releases.where(valid))
     store.commit(
@@ -89,28 +89,22 @@ def merge_partner_reports(
 ) -> DataFrame:
     """Update, add or close partners by their latest reports; return the register, scored anew."""
     tables = Catalog.of(spark, source)
-    store = _open_store(tables, output_dir, holding=schemas.PARTNERS)
-    active = store.read(REVISED_PARTNERS)
-    # A build since the last merge may have listed a closed partner again.
-    closed = store.read(CLOSED_PARTNERS, missing_ok=True).join(active, "partner_id", "left_anti")
+    store = store_missing(tables, output_dir, [schemas.PARTNERS]).store
     reports = tables.delivered(schemas.PARTNER_REPORTS)
-    merged = checkpoint(revisions.apply_partner_reports(active.unionByName(closed), reports))
-    store.commit(
-        Write(REVISED_PARTNERS, merged.where(revisions.is_open())),
-        Write(CLOSED_PARTNERS, merged.where(~revisions.is_open())),
-    )
+    active, buckets = store.read_touched(REVISED_PARTNERS, reports)
+    closed, _ = store.read_touched(CLOSED_PARTNERS, reports)
+    # A build since the last merge may have listed a closed partner again.
+    register = active.unionByName(closed.join(active, "partner_id", "left_anti"))
+    with cached(revisions.apply_partner_reports(register, reports)) as merged:
+        store.commit(
+            Write(REVISED_PARTNERS, merged.where(revisions.is_open()), buckets),
+            Write(CLOSED_PARTNERS, merged.where(~revisions.is_open()), buckets),
+        )
     return store.read(REVISED_PARTNERS).drop(
         "year_established", "volunteers", "meals_per_dollar", "reported_at", "is_closed"
     )
 
 
-def _open_store(tables: Catalog, output_dir: str | None, holding: Table | None = None) -> Store:
-    store = store_of(tables, output_dir)
-    if holding is not None and not store.has(holding):
-        store_tables(tables, store, [holding])
-    return store
-
-
 def _quarantine(store: Store, table: Table, refused: DataFrame) -> Write:
     """A write that adds the refused records to those already set aside, each once."""
     earlier = store.read(table, missing_ok=True)

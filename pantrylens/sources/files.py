@@ -21,6 +21,11 @@ class Folder:
     def _child(self, name: str) -> Any:
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path in full, so that two spellings of it compare equal."""
+        return self._system.makeQualified(self._child("")).toString()
+
     def exists(self) -> bool:
         """Whether anything exists at the folder's own path."""
         return self.has("")

@@ -33,7 +33,8 @@ class Table:
     """A named table.
 
     Rows with the same ``key`` are copies of each other; ``unique`` tables are delivered without
-    any. ``partition_by`` names a whole-number column that splits the stored table into folders.
+    any. ``partition_by`` names the column that splits the stored table into folders: a year, or
+    with ``buckets`` any column, whose hash picks one of that many folders.
     """
 
     name: str
@@ -41,6 +42,7 @@ class Table:
     key: tuple[str, ...] = ()
     unique: bool = False
     partition_by: str | None = None
+    buckets: int | None = None
 
     def with_columns(self, **types: DataType) -> Table:
         """The same table with more columns at the end."""
@@ -146,6 +148,8 @@ PARTNERS = Table(
     ),
     key=("partner_id",),
     unique=True,
+    partition_by="partner_id",
+    buckets=16,
 )
 
 ZIP_DIRECTORY = Table(

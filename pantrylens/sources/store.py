@@ -17,18 +17,22 @@ from collections import deque
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantrylens.runtime import map_concurrently, summary_frame
 from pantrylens.sources.files import Folder, Journal
 from pantrylens.sources.readers import MissingTableError
-from pantrylens.sources.schemas import Table
+from pantrylens.sources.schemas import WHOLE, Table
+
+# Each of these years has a partition. All others share one, and keep their value in ``odd_year``.
+_PLAUSIBLE_YEARS = (1900, 2199)
+_ODD_YEARS = -1
 
 
 @dataclass(frozen=True)
 class Write:
-    """New contents for a whole table, or only for the listed values of its partition column."""
+    """New contents for a whole table, or only for the listed partitions."""
 
     table: Table
     rows: DataFrame
@@ -46,6 +50,7 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._manifests = Journal(spark, f"{self.root}/_manifests")
+        self._row_counts: dict[str, tuple[list[str], int]] = {}
         self._own_writes: set[tuple[str, str]] = set()
         self._writes_in_use: deque[set[tuple[str, str]]] = deque(maxlen=keep_versions)
 
@@ -71,18 +76,22 @@ class Store:
             raise MissingTableError(
                 f"The store at {self.root} has no table {table.name}. Run the build first."
             )
-        base = f"{self.root}/{table.name}"
-        paths = [f"{base}/{folder}" for folder in self._folders.get(table.name, ())]
-        if not paths:
-            return summary_frame(self.spark, [], table.schema)
-        reader = self.spark.read.schema(table.schema).option("basePath", base)
-        return reader.parquet(*paths).select(table.schema.names)
+        return self._read(table, self._folders.get(table.name, []))
 
     def read_touched(self, table: Table, changes: DataFrame) -> tuple[DataFrame, list[int]]:
         """The stored rows of the partitions that ``changes`` fall in, and those partitions."""
-        touched = [row[0] for row in changes.select(table.partition_by).distinct().collect()]
-        stored = self.read(table, missing_ok=True)
-        return stored.where(F.col(table.partition_by).isin(touched)), touched
+        touched = {row[0] for row in changes.select(_partition_of(table)).distinct().collect()}
+        folders = self._folders.get(table.name, [])
+        chosen = [folder for folder in folders if _partition_value(folder) in touched]
+        return self._read(table, chosen), sorted(touched)
+
+    def row_count(self, table: Table) -> int:
+        """The number of rows of a committed table, counted only once while it stays the same."""
+        folders, count = self._row_counts.get(table.name, (None, 0))
+        if folders != self._folders[table.name]:
+            count = self.read(table).count()
+            self._row_counts[table.name] = self._folders[table.name], count
+        return count
 
     def commit(self, *writes: Write) -> None:
         """Carry out the writes side by side, then make them all visible at once."""
@@ -108,6 +117,22 @@ class Store:
                 unused += [f"{base}/{part}" for part in parts if part not in current]
         return sorted(unused)
 
+    def _read(self, table: Table, folders: list[str]) -> DataFrame:
+        base = f"{self.root}/{table.name}"
+
+        def scan(stored: Table, chosen: list[str]) -> DataFrame:
+            if not chosen:
+                return summary_frame(self.spark, [], stored.schema)
+            reader = self.spark.read.schema(stored.schema).option("basePath", base)
+            return reader.parquet(*(f"{base}/{name}" for name in chosen)).select(stored.schema.names)
+
+        odd = [name for name in folders if name.endswith(f"={_ODD_YEARS}")]
+        rows = scan(table, [name for name in folders if name not in odd])
+        if not odd:
+            return rows
+        others = scan(table.with_columns(odd_year=WHOLE), odd).drop(table.partition_by)
+        return rows.unionByName(others.withColumnRenamed("odd_year", table.partition_by))
+
     def _remove_own_expired_writes(self) -> None:
         self._writes_in_use.append(
             {(name, part.split("/")[0]) for name, parts in self._folders.items() for part in parts}
@@ -119,11 +144,10 @@ class Store:
     def _write(self, write: Write, folder: str) -> list[str]:
         """Write one table's new files and return the folders that make up the table then."""
         table, base = write.table, f"{self.root}/{write.table.name}"
-        split_by = [table.partition_by] if table.partition_by else []
+        rows, split_by = _with_partition(write.rows.select(table.schema.names), table)
         # Files in key order compress better and let a lookup by key skip most of their pages.
         order = split_by + [name for name in table.key if name not in split_by]
-        rows = write.rows.select(table.schema.names).sortWithinPartitions(order)
-        rows.write.parquet(f"{base}/{folder}", partitionBy=split_by)
+        rows.sortWithinPartitions(order).write.parquet(f"{base}/{folder}", partitionBy=split_by)
         if not split_by:
             return [folder]
         fresh = self._partitions(base, folder)
@@ -140,5 +164,24 @@ class Store:
         return [f"{folder}/{name}" for name in sorted(names) if "=" in name]
 
 
+def _partition_of(table: Table) -> Column:
+    """A row's partition. There are few of them, whatever values the rows hold."""
+    value = F.col(table.partition_by).cast(table.schema[table.partition_by].dataType)
+    if table.buckets:
+        return F.pmod(F.xxhash64(value), table.buckets)
+    return F.when(value.between(*_PLAUSIBLE_YEARS), value).otherwise(_ODD_YEARS)
+
+
+def _with_partition(rows: DataFrame, table: Table) -> tuple[DataFrame, list[str]]:
+    """``rows`` as they are written, and the columns among them that name their folders."""
+    if table.partition_by is None:
+        return rows, []
+    partition = _partition_of(table)
+    if table.buckets:
+        return rows.withColumn("bucket", partition), ["bucket"]
+    kept = rows.withColumn("odd_year", F.when(partition == _ODD_YEARS, F.col(table.partition_by)))
+    return kept.withColumn(table.partition_by, partition), [table.partition_by]
+
+
 def _partition_value(folder: str) -> int:
     return int(folder.rpartition("=")[2])

@@ -92,3 +92,15 @@ def test_a_closed_partner_stays_closed_until_a_newer_report_and_keeps_its_type(s
     assert partners.partner_leaderboard(spark, stored).isEmpty()
     assert report(2, hour=4, is_closed=False) == []
     assert report(3, hour=5, is_closed=False) == [("shelter", 3)]
+
+
+def test_one_report_rewrites_one_bucket_of_the_register(spark, tmp_path):
+    deliver(tmp_path, schemas.PARTNERS, [{"partner_id": number} for number in range(200)])
+    report = {"report_id": 1, "partner_id": 7, "reported_at": at(1)}
+    deliver(tmp_path, schemas.PARTNER_REPORTS, [report])
+    stored = build.stored_catalog(spark, str(tmp_path), str(tmp_path), [schemas.PARTNERS])
+    before = set(stored.partners.inputFiles())
+    merged = merges.merge_partner_reports(spark, str(tmp_path), str(tmp_path))
+    assert merged.count() == 200
+    assert len({file.split("/")[-2] for file in before}) == schemas.PARTNERS.buckets
+    assert len({file.split("/")[-2] for file in before ^ set(merged.inputFiles())}) == 1

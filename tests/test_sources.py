@@ -147,6 +147,17 @@ def test_only_touched_partitions_are_rewritten(frame, store):
     assert [Path(folder).name for folder in store.superseded_folders()] == ["year=2023"]
 
 
+def test_implausible_years_share_one_partition_and_keep_their_values(frame, store):
+    years = [-(2**63), -1, 0, 1899, 1900, 2199, 2200, 2**63 - 1]
+    for chosen in (years[::2], years[1::2]):
+        changes = frame([("b", year, 0.0) for year in chosen], RATES.schema)
+        current, partitions = store.read_touched(RATES, changes)
+        assert len(partitions) == 2
+        store.commit(Write(RATES, current.union(changes), partitions))
+    assert sorted(year for _, year, _ in tuples(store.read(RATES))) == sorted([*years, 2022, 2023])
+    assert store.read(RATES).where("year = 1899").count() == 1
+
+
 def test_a_long_running_writer_expires_only_its_own_old_folders(spark, frame, store):
     writer = Store(spark, store.root, keep_versions=2)
     for note in "abcd":
