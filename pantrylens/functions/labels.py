@@ -39,6 +39,10 @@ class Scale:
             result = result.when(self.meets(value, threshold), label)
         return result.otherwise(self.otherwise)
 
+    def position(self, label: Column | str) -> Column:
+        """Where ``label`` stands among the labels, from 1; 0 if it is none of them."""
+        return F.array_position(F.lit(self.labels), as_column(label))
+
 
 # Three risk labellings share four words. Bands include their lower edge and bins their upper
 # edge, so a score of 30 is band Moderate but bin Low. Bins leave scores outside (0, 100] blank.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 from operator import and_
@@ -11,7 +12,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pantrylens.operators.ranking import part_number, tile_number
+from pantrylens.operators.ranking import part_number, with_tile
 
 # The indicators that the forest learns from, in the order of its feature vector.
 FEATURES = (
@@ -27,9 +28,27 @@ SEED = 42
 TEST_SHARE = 0.2
 
 
-def has_features() -> Column:
-    """Whether a ZIP has all six features. Nothing is imputed for those that do not."""
-    return reduce(and_, (F.col(name).isNotNull() for name in FEATURES))
+@dataclass(frozen=True)
+class Target:
+    """What a forest learns: ``label`` from ``features``, of examples that ``key`` tells apart."""
+
+    label: str
+    features: tuple[str, ...]
+    key: tuple[str, ...]
+    example: str
+
+
+ZIP_RISK = Target(LABEL, FEATURES, ("zip_code",), "ZIP with all six features")
+
+
+def has_features(target: Target = ZIP_RISK) -> Column:
+    """Whether a row has all features. Nothing is imputed for those that do not."""
+    return reduce(and_, (F.col(name).isNotNull() for name in target.features))
+
+
+def draw(name: str = "zip_code", seed: int = SEED) -> Column:
+    """A seeded number for each value of a column. The lowest ones are held out."""
+    return F.xxhash64(F.lit(seed), name)
 
 
 def training_set(zips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -48,14 +67,18 @@ def holdout_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = S
     They are the ZIPs whose codes have the lowest seeded hashes, so the split depends on neither
     row order nor partitioning. ``randomSplit`` offers neither that nor exact sizes.
     """
-    drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), "zip_code"))
-    share = Fraction(str(test_share))
-    part = part_number(
-        drawn.where(has_features()), ["_draw", "zip_code"], lambda n: [math.ceil(share * n)]
-    )
-    return drawn.withColumn("is_test", has_features() & (part == 1)).drop("_draw")
+    return hold_out(rows, "zip_code", has_features(), test_share, seed)
+
+
+def hold_out(
+    rows: DataFrame, name: str, eligible: Column, test_share: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
+    """Add ``is_test`` for that share, rounded up, of the ``eligible`` rows, which ``name`` keys."""
+    drawn, share = rows.withColumn("_draw", draw(name, seed)), Fraction(str(test_share))
+    part = part_number(drawn.where(eligible), ["_draw", name], lambda n: [math.ceil(share * n)])
+    return drawn.withColumn("is_test", eligible & (part == 1)).drop("_draw")
 
 
 def with_folds(examples: DataFrame, folds: int) -> DataFrame:
     """Add ``fold``, from 1: contiguous runs by county and ZIP, so a fold holds whole counties."""
-    return examples.withColumn("fold", tile_number(examples, ["county", "zip_code"], folds))
+    return with_tile(examples, "fold", ["county", "zip_code"], folds)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from pantrylens.functions import labels, scores
 from pantrylens.functions.exact import decimal_sum, round_difference, round_exact, round_mean
-from pantrylens.operators.ranking import Descending, tile_number, with_rank
+from pantrylens.functions.text import PERCENT
+from pantrylens.operators.ranking import Descending, with_rank, with_tile
 from pantrylens.operators.selection import REPORT_YEAR, in_year, join_in_year
 
 
@@ -66,7 +67,7 @@ def food_desert_tiers(
     """Counties in thirds by food desert score, cut before those without insecurity figures go."""
     deserts = in_year(food_access, year)
     worst_first = [Descending("food_desert_score"), "county_name"]
-    tiered = deserts.withColumn("desert_tier", tile_number(deserts, worst_first, 3))
+    tiered = with_tile(deserts, "desert_tier", worst_first, 3)
     return (
         join_in_year(year, tiered, insecurity)
         .select(
@@ -187,7 +188,7 @@ def poverty_vs_insecurity(
 
 
 def top_counties(profile: DataFrame, count: int = 20) -> DataFrame:
-    """The ``count`` counties with the highest insecurity rate, numbered and marked by severity."""
+    """The ``count`` counties with the highest insecurity rate, numbered, graded and labelled."""
     rate = F.col("latest_insecurity_rate")
     worst = profile.where(rate.isNotNull()).orderBy(rate.desc(), "county_name").limit(count)
     in_order = F.sort_array(F.collect_list(F.struct((-rate).alias("order"), "county_name", rate)))
@@ -199,5 +200,5 @@ def top_counties(profile: DataFrame, count: int = 20) -> DataFrame:
             "col.county_name",
             "col.latest_insecurity_rate",
         )
-        .withColumn("severity", labels.SEVERITY.label(rate))
+        .withColumns({"severity": labels.SEVERITY.label(rate), "bar_label": PERCENT.text(rate)})
     )

@@ -18,7 +18,6 @@ from pantrylens.operators.selection import (
     join_in_year,
 )
 from pantrylens.operators.views import v_zip_risk
-from pantrylens.runtime import cached, checkpoint
 
 STRONG_TIERS = ("Platinum", "Gold")
 
@@ -105,20 +104,18 @@ def underserved_counties(zips: DataFrame, partners: DataFrame) -> DataFrame:
         F.count("*").alias("partner_count"),
         F.count_if(F.col("efficiency_tier").isin(*STRONG_TIERS)).alias("strong_partners"),
     )
-    with cached(zips.select("zip_code", "county", "raw_risk_score", "total_pop")) as scored:
-        # Ranking reads its input twice; county rows are far cheaper to keep than to derive again.
-        counties = checkpoint(
-            v_zip_risk(scored)
-            .where((F.col("risk_quartile") == 1) & F.col("county").isNotNull())
-            .groupBy("county")
-            .agg(
-                F.count("*").alias("critical_zips"),
-                F.zeroifnull(F.sum("total_pop")).alias("critical_population"),
-            )
-            .join(supply, "county", "left")
-            .fillna(0, ["partner_count", "strong_partners"])
-            .withColumn("underserved", F.col("strong_partners") == 0)
+    counties = (
+        v_zip_risk(zips.select("zip_code", "county", "raw_risk_score", "total_pop"))
+        .where((F.col("risk_quartile") == 1) & F.col("county").isNotNull())
+        .groupBy("county")
+        .agg(
+            F.count("*").alias("critical_zips"),
+            F.zeroifnull(F.sum("total_pop")).alias("critical_population"),
         )
+        .join(supply, "county", "left")
+        .fillna(0, ["partner_count", "strong_partners"])
+        .withColumn("underserved", F.col("strong_partners") == 0)
+    )
     return with_rank(counties, "need_rank", [Descending("critical_population")])
 
 

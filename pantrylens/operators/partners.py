@@ -9,7 +9,7 @@ from pantrylens.functions import labels
 from pantrylens.functions.exact import round_ratio, units
 from pantrylens.functions.text import WHOLE_WITH_COMMAS
 from pantrylens.operators.keyed import top_per_key
-from pantrylens.operators.ranking import Descending, with_rank
+from pantrylens.operators.ranking import Descending, with_rank, with_row_number
 
 LEADERBOARD_COLUMNS = (
     "partner_id",
@@ -35,7 +35,8 @@ _SPENDING_COLUMNS = (
 def assign_partner_ids(roster: DataFrame) -> DataFrame:
     """Number the distinct roster rows from 1 without gaps, by listing time and then by text."""
     order = ["listed_at", "partner_name", "county", "org_type"]
-    return with_rank(roster.distinct(), "partner_id", order).select("partner_id", *roster.columns)
+    numbered = with_row_number(roster.distinct(), "partner_id", order)
+    return numbered.select("partner_id", *roster.columns)
 
 
 def county_partner_ranking(partners: DataFrame, county: str | None = None) -> DataFrame:
@@ -114,9 +115,9 @@ def partner_kpis(partners: DataFrame) -> DataFrame:
 
 
 def with_tier_order(partners: DataFrame) -> DataFrame:
-    """Add ``tier_order``, 0 for Platinum to 3 for Bronze, and drop partners of any other tier."""
-    tiers = F.posexplode(F.lit(labels.EFFICIENCY_TIERS.labels)).alias("tier_order", "tier")
-    return partners.select("*", tiers).where(F.col("tier") == F.col("efficiency_tier")).drop("tier")
+    """Add ``tier_order``, 1 for Platinum to 4 for Bronze, and drop partners of any other tier."""
+    order = labels.EFFICIENCY_TIERS.position("efficiency_tier")
+    return partners.withColumn("tier_order", order).where(F.col("tier_order") > 0)
 
 
 def partners_by_tier(partners: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ One aggregation over the narrow keys counts each range; the rows are then ranked
 range, and the count of the ranges before is added. Pivots and counts enter the plan as literals,
 so a task that is run again gives the same answer. The sample affects balance, never results.
 
-These functions read the sort keys of their input when they are called. Keys may be numbers, text,
+These functions read their input when they are called. One that takes a join or a shuffle is
+computed once, into a checkpoint; of any other only the keys are kept. Keys may be numbers, text,
 booleans or timestamps.
 """
 
@@ -24,7 +25,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pantrylens.runtime import cached, shuffle_partitions
+from pantrylens.runtime import checkpoint, counted_checkpoint, is_costly, shuffle_partitions
 
 # Several ranges to a partition, and several sampled keys to a range, even out the luck of the draw.
 _RANGES_PER_PARTITION = 4
@@ -45,23 +46,15 @@ class Descending:
 Order = Sequence[str | Descending]
 
 
-def with_rank(
-    rows: DataFrame,
-    name: str,
-    order: Order,
-    within: Sequence[str] = (),
-    keys_from: DataFrame | None = None,
-) -> DataFrame:
+def with_rank(rows: DataFrame, name: str, order: Order, within: Sequence[str] = ()) -> DataFrame:
     """Add each row's rank in ``order``, over all rows or ``within`` each group.
 
     Ties share a rank and leave gaps (1, 1, 3), so an order without ties numbers the rows from 1.
-    The one shuffle this takes also leaves the result sorted by group and rank. ``keys_from`` may
-    be a cheaper source of exactly the same sort keys.
+    The one shuffle this takes also leaves the result sorted by group and rank.
     """
     key = _SortKey(rows, [*within, *order])
-    with cached((rows if keys_from is None else keys_from).select(key.names)) as keys:
-        ranges = _Ranges(keys, key)
-        sizes = ranges.measure(len(within))
+    rows, ranges = _read_once(rows, key)
+    sizes = ranges.measure(len(within))
     starts = list(accumulate((size.rows for size in sizes), initial=0))
     carried = _carried_into_ranges(sizes, [pivot[: len(within)] for pivot in ranges.pivots])
 
@@ -91,6 +84,22 @@ def with_rank(
     )
 
 
+def with_row_number(rows: DataFrame, name: str, order: Order) -> DataFrame:
+    """Number the rows from 1 in a tie-free ``order``, whose keys may be texts of any length.
+
+    The sorted rows are checkpointed, and only the size of each partition enters the plan.
+    """
+    columns = _SortKey(rows, order).sort_columns
+    # The upper bits of this id are the partition, and the lower 33 count its rows.
+    ordered = rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
+    marked = checkpoint(ordered.withColumn(name, F.monotonically_increasing_id()))
+    partition = F.shiftright(name, 33).cast("int")
+    sizes = dict(marked.groupBy(partition).count().collect())
+    counts = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
+    firsts = list(accumulate(counts, initial=1))
+    return marked.withColumn(name, _lookup(firsts, partition) + F.col(name) % 2**33)
+
+
 def part_number(rows: DataFrame, order: Order, part_ends: Callable[[int], Sequence[int]]) -> Column:
     """An expression for the consecutive part, from 1, that a row of ``rows`` falls in.
 
@@ -99,12 +108,8 @@ def part_number(rows: DataFrame, order: Order, part_ends: Callable[[int], Sequen
     the result compares a row with them, so the table itself is neither sorted nor shuffled.
     """
     key = _SortKey(rows, order)
-    with cached(rows.select(key.names)) as keys:
-        ranges = _Ranges(keys, key)
-        ends = part_ends(ranges.row_count)
-        last_keys = ranges.keys_at([end for end in ends if end > 0])
-    passed = [key.follows(last_keys[end]) if end else F.lit(True) for end in ends]
-    return sum((flag.cast("long") for flag in passed), F.lit(1).cast("long"))
+    ranges = _Ranges(*counted_checkpoint(rows.select(key.names)), key)
+    return ranges.part_number(part_ends(ranges.row_count))
 
 
 def tile_ends(row_count: int, tiles: int) -> list[int]:
@@ -113,9 +118,10 @@ def tile_ends(row_count: int, tiles: int) -> list[int]:
     return [tile * size + min(tile, larger) for tile in range(1, tiles + 1)]
 
 
-def tile_number(rows: DataFrame, order: Order, tiles: int) -> Column:
-    """An expression equal to SQL's ``NTILE(tiles)`` over ``rows`` in a tie-free ``order``."""
-    return part_number(rows, order, lambda row_count: tile_ends(row_count, tiles)[:-1])
+def with_tile(rows: DataFrame, name: str, order: Order, tiles: int) -> DataFrame:
+    """Add SQL's ``NTILE(tiles)`` in a tie-free ``order``, without sorting or shuffling the rows."""
+    rows, ranges = _read_once(rows, _SortKey(rows, order))
+    return rows.withColumn(name, ranges.part_number(tile_ends(ranges.row_count, tiles)[:-1]))
 
 
 def with_range(rows: DataFrame, name: str, order: Order, keys_from: DataFrame) -> DataFrame:
@@ -124,7 +130,16 @@ def with_range(rows: DataFrame, name: str, order: Order, keys_from: DataFrame) -
     The pivots are drawn from ``keys_from``: the rows themselves or a cheaper source of their keys.
     """
     key = _SortKey(rows, order)
-    return _Ranges(keys_from.select(key.names), key).locate(rows).withColumnRenamed("_range", name)
+    keys = keys_from.select(key.names)
+    return _Ranges(keys, keys.count(), key).locate(rows).withColumnRenamed("_range", name)
+
+
+def _read_once(rows: DataFrame, key: _SortKey) -> tuple[DataFrame, _Ranges]:
+    """``rows`` in a form that is cheap to read again, and the ranges of their keys."""
+    if not is_costly(rows):
+        return rows, _Ranges(*counted_checkpoint(rows.select(key.names)), key)
+    stored, count = counted_checkpoint(rows)
+    return stored, _Ranges(stored.select(key.names), count, key)
 
 
 class _SortKey:
@@ -162,15 +177,12 @@ class _RangeSize(NamedTuple):
 class _Ranges:
     """Sampled pivots of an order. Range ``i`` holds the keys after pivot ``i - 1`` up to ``i``."""
 
-    def __init__(self, keys: DataFrame, key: _SortKey) -> None:
-        self.row_count = keys.count()
+    def __init__(self, keys: DataFrame, row_count: int, key: _SortKey) -> None:
+        self.row_count = row_count
         self.partitions = max(
             min(shuffle_partitions(keys), 2 + self.row_count // _MIN_ROWS_PER_PARTITION),
             self.row_count // _MAX_ROWS_PER_PARTITION,
         )
-        if self.partitions < shuffle_partitions(keys):
-            # Adaptive execution does not merge the near-empty partitions of a cached table.
-            keys = keys.coalesce(self.partitions)
         self._keys, self._key = keys, key
 
         wanted = min(_RANGES_PER_PARTITION * self.partitions, _MAX_RANGES) * _SAMPLES_PER_RANGE
@@ -216,7 +228,13 @@ class _Ranges:
         sizes = {number: _RangeSize(*counts) for number, *counts in counted.collect()}
         return [sizes.get(number, _RangeSize()) for number in range(len(self.pivots) + 1)]
 
-    def keys_at(self, positions: Sequence[int]) -> dict[int, list]:
+    def part_number(self, ends: Sequence[int]) -> Column:
+        """A row's part, from 1, given the last position of every part but the final one."""
+        last_keys = self._keys_at([end for end in ends if end > 0])
+        passed = [self._key.follows(last_keys[end]) if end else F.lit(True) for end in ends]
+        return sum((flag.cast("long") for flag in passed), F.lit(1).cast("long"))
+
+    def _keys_at(self, positions: Sequence[int]) -> dict[int, list]:
         """The key at each of these positions, from 1. Only the ranges holding them get sorted."""
         starts = list(accumulate((size.rows for size in self.measure()), initial=0))
         start = F.lit(None).cast("long")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pantrylens.functions.exact import round_difference
-from pantrylens.operators.ranking import Descending, tile_number, with_rank
+from pantrylens.operators.ranking import Descending, with_rank, with_tile
 from pantrylens.operators.selection import REPORT_YEAR, in_year, join_in_year
 from pantrylens.operators.series import monthly_series, yearly_series
 
@@ -43,7 +43,7 @@ def v_partner_efficiency(partners: DataFrame) -> DataFrame:
 
 def v_zip_risk(zips: DataFrame) -> DataFrame:
     """Each ZIP with its ``risk_quartile``: 1 is the riskiest, and ties go to the lower code."""
-    return zips.withColumn("risk_quartile", tile_number(zips, RISKIEST_FIRST, 4))
+    return with_tile(zips, "risk_quartile", RISKIEST_FIRST, 4)
 
 
 def v_county_profile(

@@ -11,7 +11,8 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import StorageLevel, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -47,6 +48,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A ``checkpoint`` and its number of rows, both from one pass."""
+    observation = Observation()
+    stored = checkpoint(rows.observe(observation, F.count("*").alias("rows")))
+    return stored, observation.get["rows"]
+
+
+def is_costly(rows: DataFrame) -> bool:
+    """Whether computing ``rows`` moves data between executors, as joins and aggregations do."""
+    return "Exchange " in rows._jdf.queryExecution().executedPlan().toString()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a ``with`` block, leaving a caller's own cache alone."""

@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pantrylens.operators.ranking import Descending, part_number, tile_ends, tile_number, with_rank
+from pantrylens.operators.ranking import (
+    Descending,
+    part_number,
+    tile_ends,
+    with_rank,
+    with_row_number,
+    with_tile,
+)
 from tests.comparison import assert_same_rows, largest_partition_share, tuples
 from tests.deliveries import ODD_TEXTS, at
 
@@ -58,11 +66,34 @@ def test_ranks_equal_a_plain_window_and_come_sorted(frame, count, order, within)
 def test_tiles_equal_a_plain_window(frame, count, tiles):
     rows, order = frame(odd_rows(count), SCHEMA), [Descending("score"), "place", "seen", "id"]
     assert_same_rows(
-        rows.withColumn("tile", tile_number(rows, order, tiles)),
+        with_tile(rows, "tile", order, tiles),
         rows.withColumn("tile", F.ntile(tiles).over(plain(order)).cast("long")),
     )
 
 
+@pytest.mark.parametrize("count", [0, 3, 3_000])
+def test_row_numbers_equal_a_plain_window_and_keep_keys_out_of_the_plan(frame, configure, count):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows, order = frame(odd_rows(count), SCHEMA), ["place", Descending("seen"), "id"]
+    numbered = with_row_number(rows, "number", order)
+    expected = rows.withColumn("number", F.row_number().over(plain(order)).cast("long"))
+    assert_same_rows(numbered, expected)
+    assert "cold" not in numbered._jdf.queryExecution().toString()
+
+
+@pytest.mark.parametrize("add", [with_rank, partial(with_tile, tiles=4)], ids=["rank", "tile"])
+def test_an_input_that_takes_a_shuffle_is_computed_once(spark, add):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(500).mapInArrow(counted, "id bigint").distinct()
+    assert len(add(rows, "place", ["id"]).collect()) == seen.value == 500
+
+
 def test_earlier_tiles_take_the_remainder():
     assert tile_ends(10, 4) == [3, 6, 8, 10]
     assert tile_ends(2, 4) == [1, 2, 2, 2]
