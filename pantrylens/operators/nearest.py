@@ -1,34 +1,39 @@
-"""Exact nearest-neighbour search on the globe that stays linear where points crowd.
+"""Exact nearest-neighbour search on the globe that stays near-linear where points crowd.
 
-Joining every point to all others in nearby grid cells is quadratic in a dense spot. Here the
-targets are first summed up per cube of space: their number, their bounding box and one of them.
-That one gives each origin a distance to beat, and a cube whose box cannot beat it is dropped
-unseen. Of the few cubes left, sparse ones are compared point by point. Crowded ones are split into
-smaller cubes, for as many steps as the densest spot needs.
+Joining every origin to all targets in nearby grid cells is quadratic in a dense spot. Here the
+origins of one cube of space share a list of candidate targets, and a candidate leaves the list if
+another one beats it from everywhere in the origins' bounding box. Once a cube has few origins or
+few candidates they are compared one by one. Until then it is split, and its parts thin out the list
+they inherit, for as many steps as the densest spot needs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pantrylens.functions.geo import cartesian_km, great_circle_km
 from pantrylens.operators.keyed import join_lookup
-from pantrylens.runtime import checkpoint
+from pantrylens.runtime import checkpoint, counted_checkpoint
 
-SPARSE_CUBE_POINTS = 128
+SPARSE_CUBE_POINTS = 16
 
 _AXES = ("x", "y", "z")
 _CUBE = [f"cube_{axis}" for axis in _AXES]
 # A cube splits into 2**_SPLIT_BITS parts along each axis.
 _SPLIT_BITS = 2
-# Distances are rounded to the metre, so a target this much farther away can still tie.
-_METRE_KM = 0.001
-# Points within a micrometre of each other count as one place.
+# Distances are rounded to the metre, so a target must be more than this farther away to not tie.
+_METRE_KM = 0.001001
+# Origins within a micrometre of each other are not split any further.
 _SMALLEST_SIDE_KM = 1e-9
+# A longer list of candidates is thinned out in portions, by separate tasks.
+_PORTION_CANDIDATES = 20_000
+# A candidate's rivals have the smallest ids among those at least this many places nearer.
+_RIVAL_LEADS = (1, 8, 64)
 
 
 def nearest_within(
@@ -39,36 +44,38 @@ def nearest_within(
     The inputs have a ``latitude``, a ``longitude`` and a sortable id named ``origin`` or
     ``target``. Great-circle distances are rounded to the metre, and ties go to the smallest id.
     """
-    points = targets.withColumns(cartesian_km()).select("target", F.struct(*_AXES).alias("at"))
-    # With cubes as wide as the whole search ball, a ball overlaps at most two along each axis.
+    # With cubes as wide as the whole ball that a target reaches, it overlaps two along each axis.
     radius = reach_km + _METRE_KM
     side = 2 * radius
-    searches = origins.withColumns(cartesian_km()).select("origin", *_AXES)
-    searches = searches.withColumn("limit", F.lit(radius))
+    candidates = targets.withColumns(cartesian_km()).select("target", F.struct(*_AXES).alias("at"))
     for axis, cube in zip(_AXES, _CUBE, strict=True):
-        first, last = (F.floor((F.col(axis) + offset) / side) for offset in (-radius, radius))
-        searches = searches.withColumn(cube, F.explode(F.sequence(first, last)))
+        first, last = (F.floor((F.col("at")[axis] + offset) / side) for offset in (-radius, radius))
+        candidates = candidates.withColumn(cube, F.explode(F.sequence(first, last)))
+    pool, pooled = counted_checkpoint(origins.withColumns(cartesian_km()).select("origin", *_AXES))
 
-    candidates = []
+    searches, compared = pool, []
     while True:
         side /= 2**_SPLIT_BITS
-        points = points.withColumns({f"cube_{a}": F.floor(F.col(f"at.{a}") / side) for a in _AXES})
-        promising = checkpoint(_promising_parts(searches, points))
-        candidates.append(_compared(promising.where(F.col("points") <= sparse_points), points))
-        crowded = promising.where(F.col("points") > sparse_points)
-        if crowded.isEmpty():
+        cube_of = {f"cube_{a}": F.floor(F.col(a) / side) for a in _AXES}
+        inherited = _inherited(candidates, searches.withColumns(cube_of), radius)
+        candidates = checkpoint(_unbeaten(inherited))
+        is_sparse = F.least("count", "origins") <= sparse_points
+        is_settled = is_sparse | F.lit(side < _SMALLEST_SIDE_KM)
+        cubes = candidates.groupBy(*_CUBE, "origins").count()
+        marked = join_lookup(pool.withColumns(cube_of), cubes, _CUBE, "origin", "inner")
+        compared.append(_compared(marked.where(is_settled), candidates.drop("origins")))
+        remaining = cubes.where(~is_settled).agg(F.sum("origins")).first()[0]
+        if not remaining:
             break
-        cubes = crowded.select(*_CUBE).distinct()
-        points = checkpoint(join_lookup(points, cubes, _CUBE, spread_by="target", how="inner"))
-        # Where all points of a cube tie, its smallest id is its answer, however many they are.
-        all_tie = (_rounded_km("least") == _rounded_km("most")) | F.lit(side < _SMALLEST_SIDE_KM)
-        smallest = points.groupBy(*_CUBE).agg(F.min(F.struct("target", "at")).alias("point"))
-        candidates.append(_compared(crowded.where(all_tie), smallest.select(*_CUBE, "point.*")))
-        searches = crowded.where(~all_tie).select(searches.columns)
+        searches = marked.where(~is_settled).select(pool.columns)
+        # Writing the open origins down only when they have halved keeps the total linear.
+        if 2 * remaining <= pooled:
+            searches = pool = checkpoint(searches)
+            pooled = remaining
 
     match = F.struct(_rounded_km("chord").alias("distance_km"), "target")
     return (
-        reduce(DataFrame.union, candidates)
+        reduce(DataFrame.union, compared)
         .groupBy("origin")
         .agg(F.min(match).alias("match"))
         .select("origin", "match.target", "match.distance_km")
@@ -76,47 +83,79 @@ def nearest_within(
     )
 
 
-def _promising_parts(searches: DataFrame, points: DataFrame) -> DataFrame:
-    """Replace each searched cube by those of its parts that may hold the origin's answer.
+def _inherited(candidates: DataFrame, searches: DataFrame, radius: float) -> DataFrame:
+    """Hand each cube's candidates down to those of its parts that hold origins within reach.
 
-    A part's points lie between ``least`` and ``most`` from the origin, and no answer lies beyond
-    ``limit``. All three are straight-line distances, which order like those over the surface.
+    A candidate lies between ``least`` and ``most`` from every origin of the part. Both are
+    straight-line distances, which order like those over the surface.
     """
     corners = [
-        pick(f"at.{axis}").alias(f"{name}_{axis}")
-        for name, pick in {"low": F.min, "high": F.max, "any": F.first}.items()
+        pick(axis).alias(f"{name}_{axis}")
+        for name, pick in {"low": F.min, "high": F.max}.items()
         for axis in _AXES
     ]
+    portions = F.ceil(F.count("*") / _PORTION_CANDIDATES).alias("portions")
     parts = (
-        points.groupBy(*_CUBE)
-        .agg(F.count("*").alias("points"), *corners)
+        searches.groupBy(*_CUBE)
+        .agg(F.count("*").alias("origins"), *corners)
         .withColumns({f"part_{a}": F.col(f"cube_{a}") for a in _AXES})
         .withColumns({cube: F.shiftright(cube, _SPLIT_BITS) for cube in _CUBE})
+        .join(candidates.groupBy(*_CUBE).agg(portions), _CUBE)
     )
-    outside = [(F.col(f"low_{a}") - F.col(a), F.col(a) - F.col(f"high_{a}")) for a in _AXES]
-    to_any = _length(F.col(f"any_{a}") - F.col(a) for a in _AXES)
+    at = F.col("at")
+    outside = [(F.col(f"low_{a}") - at[a], at[a] - F.col(f"high_{a}")) for a in _AXES]
     return (
-        join_lookup(searches, parts, _CUBE, spread_by="origin", how="inner")
-        .select(
-            "origin",
-            *_AXES,
-            *(F.col(f"part_{a}").alias(f"cube_{a}") for a in _AXES),
-            "points",
-            _length(F.greatest(*gaps, F.lit(0.0)) for gaps in outside).alias("least"),
-            _length(F.least(*gaps) for gaps in outside).alias("most"),
-            F.least("limit", to_any + _METRE_KM).alias("limit"),
-        )
-        .where(F.col("least") <= F.col("limit"))
-        .withColumn("limit", F.min("limit").over(Window.partitionBy("origin")))
-        .where(F.col("least") <= F.col("limit"))
+        join_lookup(candidates.select("target", "at", *_CUBE), parts, _CUBE, "target", "inner")
+        .withColumns({f"cube_{a}": F.col(f"part_{a}") for a in _AXES})
+        .withColumn("least", _length(F.greatest(*gaps, F.lit(0.0)) for gaps in outside))
+        .withColumn("most", _length(F.least(*gaps) for gaps in outside))
+        .where(F.col("least") <= radius)
     )
 
 
-def _compared(searches: DataFrame, points: DataFrame) -> DataFrame:
-    """The points of the searched cubes that lie within the origin's limit."""
-    chord = _length(F.col(f"at.{axis}") - F.col(axis) for axis in _AXES)
-    pairs = join_lookup(searches, points, _CUBE, spread_by="origin", how="inner")
-    return pairs.where(chord <= F.col("limit")).select("origin", "target", chord.alias("chord"))
+def _unbeaten(candidates: DataFrame) -> DataFrame:
+    """Keep the candidates that may be the answer for some origin of their cube.
+
+    Each is held against the one nearest to the centre of the box, against a few nearer ones with
+    small ids, and against the best answer that all origins of the box are sure of.
+    """
+    at, itself = F.col("at"), F.struct("target", "at")
+    from_centre = _length(F.col(f"low_{a}") + F.col(f"high_{a}") - 2 * at[a] for a in _AXES)
+    by_distance = Window.partitionBy(*_CUBE, "portion").orderBy("from_centre", "target")
+    rivals = {"nearest": F.first(itself).over(by_distance.rowsBetween(Window.unboundedPreceding, 0))}
+    for lead in _RIVAL_LEADS:
+        nearer = by_distance.rowsBetween(Window.unboundedPreceding, -lead)
+        rivals[f"rival_{lead}"] = F.min(itself).over(nearer)
+    at_best, at_worst = (F.struct(_rounded_km(d).alias("km"), "target") for d in ("least", "most"))
+    everyone = by_distance.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    portion = F.pmod(F.xxhash64("target"), F.col("portions"))
+    return (
+        candidates.withColumns({"portion": portion, "from_centre": from_centre})
+        .withColumns({**rivals, "assured": F.min(at_worst).over(everyone)})
+        .where((at_best <= F.col("assured")) & ~reduce(or_, map(_loses_to, rivals)))
+        .select(*_CUBE, "origins", "target", "at")
+    )
+
+
+def _loses_to(name: str) -> Column:
+    """Whether that rival is a better answer than the candidate from everywhere in the box.
+
+    The difference of their squared distances is linear in the origin, so it is least at a corner.
+    """
+    rival, lead = F.col(name), F.lit(0.0)
+    for axis in _AXES:
+        own, theirs = F.col("at")[axis], rival["at"][axis]
+        edges = (F.col(f"{edge}_{axis}") for edge in ("low", "high"))
+        lead += F.least(*((theirs - own) * ((edge - own) + (edge - theirs)) for edge in edges))
+    wins_ties = (lead >= 0) & (rival["target"] < F.col("target"))
+    return rival.isNotNull() & (wins_ties | (lead > 2 * F.col("most") * _METRE_KM))
+
+
+def _compared(searches: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each origin with each candidate of its cube, and the straight line between them."""
+    chord = _length(F.col("at")[axis] - F.col(axis) for axis in _AXES)
+    pairs = join_lookup(searches, candidates, _CUBE, spread_by="origin", how="inner")
+    return pairs.select("origin", "target", chord.alias("chord"))
 
 
 def _length(offsets: Iterable[Column]) -> Column:

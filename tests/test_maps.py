@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from pantrylens.operators.nearest import nearest_within
+from pantrylens.operators import nearest
 from pantrylens.operators.regions import label_regions
 from tests.comparison import tuples
 
@@ -79,17 +80,48 @@ LAYOUTS = {
     "pole": ([(89.97, 7.0 * n) for n in range(-25, 25)], [(90, n) for n in range(-180, 180)], 10),
     "two crowds": (around(30, -55, 0.001, 400), around(30.05, -55, 0.001, 1_500), 10),
     "one crowded spot": (around(30, -55, 0.1, 200), around(30, -55, 1e-7, 900), 10),
+    "ids falling with distance": (
+        around(30, -55, 0.0001, 300),
+        sorted(around(30.05, -55, 0.0001, 800), reverse=True),
+        10,
+    ),
+    "mingled and repeated": (around(30, -55, 2e-5, 20) * 20, around(30, -55, 2e-5, 400) * 2, 10),
     "whole globe": (around(0, 0, 89, 100), around(0, 180, 20, 60), 25_000),
 }
 
 
-@pytest.mark.parametrize("layout", LAYOUTS)
-def test_nearest_targets_equal_a_full_comparison(frame, layout):
-    origins, targets, reach_km = LAYOUTS[layout]
-
+def search(frame, origins: list, targets: list, *options) -> list[tuple]:
     def points(name, places):
         rows = [(number, *place) for number, place in enumerate(places)]
         return frame(rows[::-1], f"{name} bigint, latitude double, longitude double")
 
-    found = nearest_within(points("origin", origins), points("target", targets), reach_km, 8)
-    assert sorted(tuples(found)) == nearest_by_haversine(origins, targets, reach_km)
+    found = nearest.nearest_within(points("origin", origins), points("target", targets), *options)
+    return sorted(tuples(found))
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_nearest_targets_equal_a_full_comparison(frame, monkeypatch, layout):
+    monkeypatch.setattr(nearest, "_PORTION_CANDIDATES", 500)
+    assert search(frame, *LAYOUTS[layout], 8) == nearest_by_haversine(*LAYOUTS[layout])
+
+
+@pytest.mark.parametrize("count", [5_000, 20_000])
+def test_work_per_point_stays_level_as_two_crowds_grow(frame, monkeypatch, count):
+    def counting(name: str) -> None:
+        step = getattr(nearest, name)
+
+        def counted(*arguments):
+            rows = step(*arguments)
+            work[name] += rows.count()
+            return rows
+
+        monkeypatch.setattr(nearest, name, counted)
+
+    work = Counter()
+    for name in ("_inherited", "_compared", "checkpoint"):
+        counting(name)
+    origins, targets = around(30, -55, 0.001, count), around(30.05, -55, 0.001, count + 1)
+    found = search(frame, origins, targets, 10)
+    assert found[:300] == nearest_by_haversine(origins[:300], targets, 10)
+    assert work["_inherited"] + work["_compared"] <= 15 * count
+    assert work["checkpoint"] <= count
