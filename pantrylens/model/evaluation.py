@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from statistics import fmean, pstdev
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pantrylens.functions.accuracy import mean_absolute_error, r_squared
-from pantrylens.model.dataset import LABEL, with_folds
+from pantrylens.functions.labels import RISK_BINS
+from pantrylens.model.dataset import LABEL, ZIP_RISK, Target, with_folds
 from pantrylens.model.forest import (
     FOREST_SETTINGS,
     Forest,
     ForestSettings,
     importance_shares,
     predict,
+    rounded_prediction,
     train_risk_model,
 )
 from pantrylens.model.sizing import fit_budget
@@ -28,11 +30,11 @@ def fit_without_holdout(split: DataFrame, settings: ForestSettings = FOREST_SETT
     return train_risk_model(split.where(~F.col("is_test")), settings)
 
 
-def regression_metrics(predicted: DataFrame) -> DataFrame:
+def regression_metrics(predicted: DataFrame, label: str = LABEL) -> DataFrame:
     """One row: mean absolute error and R-squared of ``prediction`` against the label."""
     return predicted.agg(
-        F.round(mean_absolute_error(LABEL, "prediction"), 3).alias("test_mae"),
-        F.round(r_squared(LABEL, "prediction"), 4).alias("test_r2"),
+        F.round(mean_absolute_error(label, "prediction"), 3).alias("test_mae"),
+        F.round(r_squared(label, "prediction"), 4).alias("test_r2"),
         F.count("*").alias("test_samples"),
     )
 
@@ -111,18 +113,42 @@ def metrics_record(forest: Forest, split: DataFrame, validation: DataFrame) -> D
     )
 
 
+def holdout_record(forest: Forest, split: DataFrame, target: Target = ZIP_RISK) -> DataFrame:
+    """One row with a forest's holdout scores and importances."""
+    scores = regression_metrics(predict(forest, split.where("is_test"), target), target.label)
+    shares = importance_shares(forest, target)
+    importances = F.map_from_arrays(F.lit(list(shares)), F.lit(list(shares.values())))
+    return scores.withColumn("feature_importances", importances)
+
+
 def model_error_by_county(forest: Forest, split: DataFrame) -> DataFrame:
     """Each county's mean error and bias on its held-out ZIPs, null if it has none."""
+    bias = F.avg(F.col("prediction") - F.col(LABEL))
+    return _errors_by(F.col("county"), bias.alias("test_bias"), forest, split)
+
+
+def model_error_by_label(forest: Forest, split: DataFrame) -> DataFrame:
+    """Per true ``risk_label``, the mean error on held-out ZIPs and the share labelled rightly."""
+
+    def label(score: str) -> Column:
+        return F.ifnull(RISK_BINS.label(score), F.lit("Unlabelled"))
+
+    is_hit = F.when(F.col("is_test"), label("predicted_risk_score") == label(LABEL))
+    hit_rate = F.avg(is_hit.cast("double")).alias("hit_rate")
+    return _errors_by(label(LABEL).alias("risk_label"), hit_rate, forest, split)
+
+
+def _errors_by(group: Column, figure: Column, forest: Forest, split: DataFrame) -> DataFrame:
     tested = predict(forest, split.where("is_test"))
-    error = F.col("prediction") - F.col(LABEL)
     return (
-        tested.unionByName(split.where(~F.col("is_test")), allowMissingColumns=True)
-        .groupBy("county")
+        tested.withColumn("predicted_risk_score", rounded_prediction())
+        .unionByName(split.where(~F.col("is_test")), allowMissingColumns=True)
+        .groupBy(group)
         .agg(
             F.count("*").alias("zip_count"),
             F.avg(LABEL).alias("mean_label"),
             F.count_if("is_test").alias("test_rows"),
-            F.avg(F.abs(error)).alias("test_mae"),
-            F.avg(error).alias("test_bias"),
+            mean_absolute_error(LABEL, "prediction").alias("test_mae"),
+            figure,
         )
     )

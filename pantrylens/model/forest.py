@@ -1,4 +1,4 @@
-"""Fitting, applying and keeping the regression forest."""
+"""Fitting and applying the regression forest."""
 
 from __future__ import annotations
 
@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantrylens.functions.exact import round_exact
-from pantrylens.model.dataset import FEATURES, LABEL, SEED, has_features
+from pantrylens.model.dataset import SEED, ZIP_RISK, Target, has_features
 from pantrylens.model.sizing import fit_budget, task_count
 from pantrylens.operators.measures import predicted_risk_label
 from pantrylens.runtime import cached, summary_frame
-from pantrylens.sources.files import Folder
 
 Forest = RandomForestRegressionModel
 
@@ -33,21 +32,24 @@ FOREST_SETTINGS = ForestSettings()
 
 
 def train_risk_model(
-    examples: DataFrame, settings: ForestSettings = FOREST_SETTINGS, min_tasks: int = 8
+    examples: DataFrame,
+    settings: ForestSettings = FOREST_SETTINGS,
+    min_tasks: int = 8,
+    target: Target = ZIP_RISK,
 ) -> Forest:
     """Fit a forest to all of ``examples``, a training set or a part of one.
 
-    Spark draws each tree's sample per partition. The rows are therefore laid out by ZIP code in a
+    Spark draws each tree's sample per partition. The rows are therefore laid out by their key in a
     number of partitions that follows from their count, so the same rows give the same forest on
     any cluster. ``min_tasks`` is how far a modest training set is spread.
     """
-    with cached(examples.select("zip_code", *FEATURES, LABEL)) as rows:
+    with cached(examples.select(*target.key, *target.features, target.label)) as rows:
         count = rows.count()
         if count == 0:
-            raise ValueError("There is no ZIP with all six features to train on.")
+            raise ValueError(f"There is no {target.example} to train on.")
         budget = fit_budget(rows.sparkSession, count, settings.trees)
         regressor = RandomForestRegressor(
-            labelCol=LABEL,
+            labelCol=target.label,
             numTrees=settings.trees,
             maxDepth=settings.max_depth,
             minInstancesPerNode=settings.min_leaf_rows,
@@ -56,23 +58,28 @@ def train_risk_model(
             cacheNodeIds=budget.cache_node_ids,
             maxMemoryInMB=budget.histogram_mb,
         )
-        spread = rows.repartition(task_count(count, min_tasks), "zip_code")
+        spread = rows.repartition(task_count(count, min_tasks), *target.key)
         # Rows with like labels take like paths through the trees, which suits the CPU's caches.
-        return regressor.fit(_with_feature_vector(spread.sortWithinPartitions(LABEL, "zip_code")))
+        ordered = spread.sortWithinPartitions(target.label, *target.key)
+        return regressor.fit(_with_feature_vector(ordered, target))
 
 
-def predict(forest: Forest, zips: DataFrame) -> DataFrame:
+def predict(forest: Forest, rows: DataFrame, target: Target = ZIP_RISK) -> DataFrame:
     """Add the unrounded ``prediction``, null where a feature is. Works on streams too."""
-    predicted = forest.transform(_with_feature_vector(zips)).drop("features")
-    return predicted.withColumn("prediction", F.when(has_features(), F.col("prediction")))
+    predicted = forest.transform(_with_feature_vector(rows, target)).drop("features")
+    return predicted.withColumn("prediction", F.when(has_features(target), F.col("prediction")))
+
+
+def rounded_prediction() -> Column:
+    """The ``prediction`` to 2 decimals, as it is published and labelled."""
+    return round_exact(lambda n: n.real("prediction"), 2)
 
 
 def with_predicted_score(
     forest: Forest, zips: DataFrame, name: str = "predicted_risk_score"
 ) -> DataFrame:
     """Add the prediction to 2 decimals as ``name``."""
-    rounded = round_exact(lambda n: n.real("prediction"), 2)
-    return predict(forest, zips).withColumn(name, rounded).drop("prediction")
+    return predict(forest, zips).withColumn(name, rounded_prediction()).drop("prediction")
 
 
 def score_zips(forest: Forest, zips: DataFrame) -> DataFrame:
@@ -80,10 +87,10 @@ def score_zips(forest: Forest, zips: DataFrame) -> DataFrame:
     return predicted_risk_label(with_predicted_score(forest, zips))
 
 
-def importance_shares(forest: Forest) -> dict[str, float]:
+def importance_shares(forest: Forest, target: Target = ZIP_RISK) -> dict[str, float]:
     """Each feature's share of the variance that the forest's splits remove, to 4 decimals."""
-    shares = forest.featureImportances.toArray()
-    return {name: round(float(share), 4) for name, share in zip(FEATURES, shares, strict=True)}
+    shares = zip(target.features, forest.featureImportances.toArray(), strict=True)
+    return {name: round(float(share), 4) for name, share in shares}
 
 
 def feature_importances(spark: SparkSession, forest: Forest) -> DataFrame:
@@ -98,27 +105,8 @@ def tree_sizes(spark: SparkSession, forest: Forest) -> DataFrame:
     return summary_frame(spark, sizes, "tree bigint, depth bigint, nodes bigint")
 
 
-class ModelStore:
-    """Keeps one forest, in Spark ML's own format, in the subfolder ``risk_forest``."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._folder = Folder(spark, f"{folder}/risk_forest")
-
-    def save(self, forest: Forest) -> None:
-        """Save the forest in place of any earlier one."""
-        forest.write().overwrite().save(self._folder.path)
-
-    def has_model(self) -> bool:
-        """Whether a forest was saved to its end."""
-        return self._folder.has("data/_SUCCESS")
-
-    def load(self) -> Forest | None:
-        """The saved forest, or None if there is none."""
-        return Forest.load(self._folder.path) if self.has_model() else None
-
-
-def _with_feature_vector(rows: DataFrame) -> DataFrame:
+def _with_feature_vector(rows: DataFrame, target: Target) -> DataFrame:
     assembler = VectorAssembler(
-        inputCols=list(FEATURES), outputCol="features", handleInvalid="keep"
+        inputCols=list(target.features), outputCol="features", handleInvalid="keep"
     )
     return assembler.transform(rows)

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pantrylens.model import dataset, evaluation, forest
-from pantrylens.model.forest import FOREST_SETTINGS, Forest, ForestSettings, ModelStore
+from pantrylens.model import dataset, evaluation, forest, insecurity
+from pantrylens.model.forest import FOREST_SETTINGS, Forest, ForestSettings
+from pantrylens.model.saved import ModelStore, SavedForest
+from pantrylens.operators.selection import REPORT_YEAR, in_year
 from pantrylens.plans.build import extracts_dir, stored_catalog
 from pantrylens.plans.catalog import Catalog, Source
 from pantrylens.runtime import checkpoint, map_concurrently, output_folder
@@ -43,12 +46,12 @@ def fit_forest(
 
 def saved_forest(
     spark: SparkSession, source: Source, output_dir: str, settings: ForestSettings = FOREST_SETTINGS
-) -> Forest:
+) -> SavedForest:
     """The forest that an output folder holds. If it has none, one is fitted and saved first."""
     models = ModelStore(spark, model_dir(output_dir))
     if not models.has_model():
-        models.save(fit_forest(spark, source, settings)[0])
-    return models.load()
+        models.save(*fit_forest(spark, source, settings))
+    return SavedForest(models.load(), models.training_input())
 
 
 def train_risk_model(
@@ -58,8 +61,8 @@ def train_risk_model(
     settings: ForestSettings = FOREST_SETTINGS,
 ) -> DataFrame:
     """Fit the forest and save it, without evaluating it; return the size of each tree."""
-    fitted, _ = fit_forest(spark, source, settings)
-    ModelStore(spark, model_dir(output_folder(spark, output_dir))).save(fitted)
+    fitted, split = fit_forest(spark, source, settings)
+    ModelStore(spark, model_dir(output_folder(spark, output_dir))).save(fitted, split)
     return forest.tree_sizes(spark, fitted)
 
 
@@ -71,7 +74,8 @@ def score_zips(
 ) -> DataFrame:
     """Score and label every ZIP with the saved forest, fitting one only if there is none."""
     saved = saved_forest(spark, source, output_folder(spark, output_dir), settings)
-    return forest.score_zips(saved, Catalog.of(spark, source).zips)
+    saved.check(settings, training_set(spark, source))
+    return forest.score_zips(saved.forest, Catalog.of(spark, source).zips)
 
 
 def export_predictions(
@@ -86,26 +90,83 @@ def export_predictions(
 
 
 def regression_metrics(
-    spark: SparkSession, source: Source, settings: ForestSettings = FOREST_SETTINGS
+    spark: SparkSession,
+    source: Source,
+    settings: ForestSettings = FOREST_SETTINGS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The forest's mean absolute error and R-squared on the holdout."""
-    fitted, split = fit_forest(spark, source, settings)
+    fitted, split = _forest_to_evaluate(spark, source, settings, output_dir)
     return evaluation.regression_metrics(forest.predict(fitted, split.where("is_test")))
 
 
 def feature_importances(
-    spark: SparkSession, source: Source, settings: ForestSettings = FOREST_SETTINGS
+    spark: SparkSession,
+    source: Source,
+    settings: ForestSettings = FOREST_SETTINGS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Which indicators the forest's predictions rest on."""
-    fitted, _ = fit_forest(spark, source, settings)
+    fitted, _ = _forest_to_evaluate(spark, source, settings, output_dir)
     return forest.feature_importances(spark, fitted)
 
 
 def model_error_by_county(
-    spark: SparkSession, source: Source, settings: ForestSettings = FOREST_SETTINGS
+    spark: SparkSession,
+    source: Source,
+    settings: ForestSettings = FOREST_SETTINGS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """In which counties the forest errs most on held-out ZIPs."""
-    return evaluation.model_error_by_county(*fit_forest(spark, source, settings))
+    fitted, split = _forest_to_evaluate(spark, source, settings, output_dir)
+    return evaluation.model_error_by_county(fitted, split)
+
+
+def audit_saved_model(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    settings: ForestSettings = FOREST_SETTINGS,
+) -> DataFrame:
+    """How often the saved forest gives held-out ZIPs the right risk label, without refitting it.
+
+    Its scores and importances, any mismatch with these settings and ZIPs, and its errors by county
+    are written to ``model/audit``.
+    """
+    output_dir = output_folder(spark, output_dir)
+    saved = saved_forest(spark, source, output_dir, settings)
+    examples = checkpoint(training_set(spark, source))
+    mismatches = F.lit(saved.check(settings, examples)).cast("array<string>")
+    split, folder = saved.split(examples), f"{model_dir(output_dir)}/audit"
+    record = evaluation.holdout_record(saved.forest, split)
+    export_json(record.withColumn("mismatches", mismatches), folder, "metrics")
+    export_parquet(evaluation.model_error_by_county(saved.forest, split), folder, "by_county")
+    return evaluation.model_error_by_label(saved.forest, split)
+
+
+def estimate_zip_insecurity(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    settings: ForestSettings = FOREST_SETTINGS,
+    year: int = REPORT_YEAR,
+) -> DataFrame:
+    """Learn observed food insecurity from the counties, and estimate every ZIP's rate from it.
+
+    This second forest is saved beside the risk forest with its holdout scores, and the estimates
+    are exported as CSV.
+    """
+    tables, output_dir = Catalog.of(spark, source), output_folder(spark, output_dir)
+    target, folder = insecurity.COUNTY_INSECURITY, model_dir(output_dir)
+    split = insecurity.county_examples(tables.census, tables.food_access, tables.insecurity)
+    fitted = forest.train_risk_model(split.where(~F.col("is_test")), settings, target=target)
+    ModelStore(spark, folder, "insecurity_forest").save(fitted)
+    export_json(evaluation.holdout_record(fitted, split, target), folder, "insecurity_metrics")
+    estimates = insecurity.zip_estimates(fitted, tables.zips, in_year(tables.insecurity, year))
+    scored = estimates.withColumn("test_r2", insecurity.holdout_r2(fitted, split))
+    stored = export_parquet(scored, folder, "zip_insecurity")
+    export_csv(stored, extracts_dir(output_dir), "zip_insecurity")
+    return stored
 
 
 def cross_validate(
@@ -137,8 +198,8 @@ def score_with_saved_model(
 ) -> DataFrame:
     """Save a fitted forest, load it again, and score every ZIP with both to show they agree."""
     models = ModelStore(spark, model_dir(output_folder(spark, output_dir)))
-    fitted, _ = fit_forest(spark, source, settings)
-    models.save(fitted)
+    fitted, split = fit_forest(spark, source, settings)
+    models.save(fitted, split)
     zips = Catalog.of(spark, source).zips
     scored_once = forest.with_predicted_score(fitted, zips, "score_before_saving")
     return forest.score_zips(models.load(), scored_once).select(
@@ -161,11 +222,22 @@ def train_and_score_zips(
     zips = dataset.holdout_split(stored_catalog(spark, source, output_dir, [ZIPS]).zips)
     split = dataset.training_set(zips, keep=["is_test"])
     fitted, metrics = evaluation.fit_and_evaluate(split, settings)
-    ModelStore(spark, model_dir(output_dir)).save(fitted)
+    ModelStore(spark, model_dir(output_dir)).save(fitted, split)
     export_json(metrics, model_dir(output_dir), "metrics")
     return _publish_predictions(forest.score_zips(fitted, zips), output_dir)
 
 
+def _forest_to_evaluate(
+    spark: SparkSession, source: Source, settings: ForestSettings, output_dir: str | None
+) -> tuple[Forest, DataFrame]:
+    """The forest saved in ``output_dir``, or without a folder a new one, and its split."""
+    if output_dir is None:
+        return fit_forest(spark, source, settings)
+    saved, examples = saved_forest(spark, source, output_dir, settings), training_set(spark, source)
+    saved.check(settings, examples)
+    return saved.forest, saved.split(examples)
+
+
 def _publish_predictions(scored: DataFrame, output_dir: str) -> DataFrame:
     """Score once, into Parquet, and copy that into the two CSV exports."""
     stored = export_parquet(scored, model_dir(output_dir), "scored_zips")

@@ -10,14 +10,16 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from pantrylens.model import dataset, evaluation, forest
+from pantrylens.model import dataset, evaluation, forest, insecurity
 from pantrylens.model.dataset import FEATURES
-from pantrylens.model.forest import ForestSettings, ModelStore
+from pantrylens.model.forest import ForestSettings
+from pantrylens.model.saved import ModelMismatchWarning, ModelStore
 from pantrylens.plans import model
 from pantrylens.plans.catalog import Catalog
 from pantrylens.sources.readers import MissingTableError
 from pantrylens.sources.store import Store
 from tests.comparison import assert_same_rows, tuples
+from tests.failures import stopping
 
 SMALL = ForestSettings(trees=5)
 
@@ -142,7 +144,7 @@ def test_the_model_job_scores_every_zip_and_publishes_what_it_measured(
     holdout = model.regression_metrics(spark, awkward_dir, SMALL).first()
     assert holdout.asDict().items() < metrics.items()
 
-    exported = model.export_predictions(spark, awkward_dir, str(tmp_path)).toPandas()
+    exported = model.export_predictions(spark, awkward_dir, str(tmp_path), SMALL).toPandas()
     assert exported.predicted_risk_score.sum() == pytest.approx(scored.predicted_risk_score.sum())
     for folder in ("model", "extracts"):
         codes = []
@@ -176,6 +178,69 @@ def test_a_saved_forest_replaces_the_last_and_scores_alike(spark, awkward_dir, t
     assert scored.predicted_risk_score.dropna().between(labels.min(), labels.max()).all()
 
 
+@pytest.fixture(scope="module")
+def trained(spark, awkward_dir, tmp_path_factory) -> str:
+    output = str(tmp_path_factory.mktemp("trained"))
+    model.train_risk_model(spark, awkward_dir, output, SMALL)
+    return output
+
+
+@pytest.mark.filterwarnings("error::pantrylens.model.saved.ModelMismatchWarning")
+@pytest.mark.parametrize(
+    "query", [model.regression_metrics, model.feature_importances, model.model_error_by_county]
+)
+def test_a_saved_forest_is_evaluated_without_fitting(spark, awkward_dir, trained, query):
+    with stopping(evaluation, "train_risk_model"):
+        reused = query(spark, awkward_dir, SMALL, trained)
+    assert_same_rows(reused, query(spark, awkward_dir, SMALL))
+
+
+def test_other_settings_and_other_zips_are_reported(spark, awkward_dir, sample_dir, trained):
+    with pytest.warns(ModelMismatchWarning, match="trees=5.*not.*trees=7"):
+        model.score_zips(spark, awkward_dir, trained, ForestSettings(trees=7))
+    with pytest.warns(ModelMismatchWarning, match="these ZIP figures"):
+        model.audit_saved_model(spark, sample_dir, trained, SMALL)
+    assert len(spark.read.json(f"{trained}/model/audit/metrics").first().mismatches) == 1
+
+
+def test_the_audit_equals_a_direct_computation(spark, awkward_dir, trained):
+    saved = ModelStore(spark, model.model_dir(trained)).load()
+    rows = forest.predict(saved, model.holdout_split(spark, awkward_dir)).toPandas()
+    names = np.array(["Unlabelled", "Low", "Moderate", "High", "Critical", "Unlabelled"])
+    actual, guessed = (
+        names[np.searchsorted([0, 30, 50, 70, 100], scores)]
+        for scores in (rows.risk_score, rows.prediction.round(2))
+    )
+    audit = tuples(model.audit_saved_model(spark, awkward_dir, trained, SMALL))
+    assert {label for label, *_ in audit} == set(actual)
+    for label, *figures in audit:
+        own, tested = rows[actual == label], rows.is_test & (actual == label)
+        error = (rows.prediction - rows.risk_score)[tested].abs().mean()
+        measured = [error, (guessed[tested] == label).mean()] if tested.any() else [None, None]
+        assert figures == pytest.approx([len(own), own.risk_score.mean(), tested.sum(), *measured])
+
+
+def test_zip_estimates_average_to_their_countys_rate(spark, awkward_dir, tmp_path):
+    tables = Catalog(spark, awkward_dir)
+    split = insecurity.county_examples(tables.census, tables.food_access, tables.insecurity)
+    sides = set(tuples(split, "county_name", "is_test"))
+    assert len(sides) == len(dict(sides))
+    assert sum(dict(sides).values()) == math.ceil(len(sides) / 5)
+
+    estimates = model.estimate_zip_insecurity(spark, awkward_dir, str(tmp_path), SMALL)
+    rows = estimates.join(tables.zips.drop("county"), "zip_code").toPandas()
+    assert len(rows) == tables.zips.count()
+    assert (rows.model_rate.notna() == rows[list(FEATURES[:5])].notna().all(axis=1)).all()
+    weighted = rows[(rows.total_pop > 0) & rows.estimated_rate.notna()]
+    assert weighted.county.nunique() > 10
+    for _, own in weighted.groupby("county"):
+        mean = np.average(own.estimated_rate, weights=own.total_pop)
+        assert mean == pytest.approx(own.county_rate.iloc[0])
+    metrics = spark.read.json(f"{tmp_path}/model/insecurity_metrics").first()
+    assert metrics.test_r2 == pytest.approx(rows.test_r2[0], abs=1e-4)
+    assert not ModelStore(spark, model.model_dir(str(tmp_path))).has_model()
+
+
 def test_the_model_job_says_what_it_lacks(spark, empty_dir, tmp_path):
     with pytest.raises(MissingTableError, match="no table zip_areas"):
         model.train_and_score_zips(spark, Catalog(spark, store=Store(spark, str(tmp_path))))
