@@ -53,16 +53,16 @@ def join_lookup(
     key: Sequence[str],
     spread_by: str,
     how: str = "left",
-    keys_from: DataFrame | None = None,
+    fixed_salts: int | None = None,
 ) -> DataFrame:
     """Join many ``rows`` per key to a ``lookup`` with few, by an inner or left join.
 
     Keys that would overfill a partition are found when this is called, and salted: their rows are
     spread by the id ``spread_by`` over as many partitions as they fill, and only their lookup rows
     are repeated. Whether the lookup is small enough to broadcast is left to Spark's size check.
-    A stream cannot be probed for such keys, so it needs a batch of like rows as ``keys_from``.
+    A stream cannot be probed for such keys, so it has every key split ``fixed_salts`` ways.
     """
-    salts = _salts_per_key(rows if keys_from is None else keys_from, key, spread_by)
+    salts = F.lit(fixed_salts) if fixed_salts else _salts_per_key(rows, key, spread_by)
     spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     looked_up = [name for name in lookup.columns if name not in key]

@@ -81,8 +81,7 @@ def stream_unemployment_alerts(
     # Otherwise every micro-batch would aggregate the whole labor table again.
     baselines = checkpoint(transforms.unemployment_baselines(tables.labor))
     releases = tables.stream(LABOR_RELEASES, files_per_batch)
-    so_far = tables.delivered(LABOR_RELEASES)
-    alerts = transforms.unemployment_alerts(releases, baselines, so_far, threshold)
+    alerts = transforms.unemployment_alerts(releases, baselines, threshold)
     folder = streams_dir(output_folder(spark, output_dir))
     return runner.append_rows(alerts, folder, "unemployment_alerts", interval)
 
@@ -100,7 +99,8 @@ def stream_zip_predictions(
     If the output folder holds no forest yet, one is fitted and saved before the stream starts.
     """
     output_dir = output_folder(spark, output_dir)
-    forest = saved_forest(spark, source, output_dir, settings)
+    saved = saved_forest(spark, source, output_dir, settings)
+    saved.check(settings)
     zips = Catalog.of(spark, source).stream(ZIPS, files_per_batch)
-    predictions = transforms.zip_predictions(zips, forest)
+    predictions = transforms.zip_predictions(zips, saved.forest)
     return runner.append_rows(predictions, streams_dir(output_dir), "zip_predictions", interval)

@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType
 
 from pantrylens.operators.keyed import join_lookup
 from pantrylens.operators.partners import county_leaders
+from pantrylens.runtime import cached
 from pantrylens.sources.schemas import REAL, TEXT, WHOLE, Table, columns
 from pantrylens.sources.store import Store, Write
 
@@ -45,7 +46,20 @@ _STANDING = {
     "composite_efficiency_score": REAL,
 }
 _LEADER = columns(partner_position=WHOLE, **_STANDING)
-PARTNER_STANDINGS = Table("partner_standings", columns(county=TEXT, **_STANDING), ("partner_id",))
+# A batch has to look up both where its partners were and who else is there, so each way has a table.
+PARTNER_COUNTIES = Table(
+    "partner_counties",
+    columns(partner_id=WHOLE, county=TEXT),
+    key=("partner_id",),
+    partition_by="partner_id",
+    buckets=16,
+)
+PARTNER_STANDINGS = replace(
+    PARTNER_COUNTIES,
+    name="partner_standings",
+    schema=columns(county=TEXT, **_STANDING),
+    partition_by="county",
+)
 # One row per county, so that a county whose last partner has left is just another changed row.
 PARTNER_LEADERS = Table(
     "partner_leaders", columns(county=TEXT, leaders=ArrayType(_LEADER)), key=("county",)
@@ -66,38 +80,47 @@ def apply_totals(batch: DataFrame, store: Store, table: Table) -> None:
 def apply_standings(batch: DataFrame, store: Store, leaders_table: Table) -> None:
     """Store partners' new standings and rank again the counties that they entered or left.
 
-    All standings are kept, since any partner may become a leader when another moves or closes.
+    All standings are kept, since any partner may become a leader when another moves or closes. Only
+    the buckets of the batch's partners and of their counties are read.
     """
-    earlier = read_result(store, PARTNER_STANDINGS)
-    left_behind = earlier.join(batch, "partner_id", "left_semi")
-    affected = left_behind.select("county").union(batch.select("county")).dropna().distinct()
-    current = _overlay(earlier, batch, PARTNER_STANDINGS)
-    competing = join_lookup(current, affected, ["county"], spread_by="partner_id", how="inner")
-    in_order = F.sort_array(F.collect_list(F.struct(*_LEADER.names)))
-    leaders = county_leaders(competing).groupBy("county").agg(in_order.alias("leaders"))
-    batch_rows = batch.count()
-    store.commit(
-        *_upserting(store, PARTNER_STANDINGS, batch, batch_rows),
-        *_upserting(store, leaders_table, affected.join(leaders, "county", "left"), batch_rows),
-    )
+    moves, batch_rows = batch.select(PARTNER_COUNTIES.schema.names), batch.count()
+    left_behind = _read_around(store, PARTNER_COUNTIES, moves).join(moves, "partner_id", "left_semi")
+    with cached(left_behind.unionByName(moves).select("county").dropna().distinct()) as affected:
+        earlier = _read_around(store, PARTNER_STANDINGS, affected)
+        current = _overlay(earlier, batch, PARTNER_STANDINGS)
+        competing = join_lookup(current, affected, ["county"], spread_by="partner_id", how="inner")
+        in_order = F.sort_array(F.collect_list(F.struct(*_LEADER.names)))
+        leaders = county_leaders(competing).groupBy("county").agg(in_order.alias("leaders"))
+        store.commit(
+            *_upserting(store, PARTNER_COUNTIES, moves, batch_rows),
+            *_upserting(store, PARTNER_STANDINGS, batch, batch_rows),
+            *_upserting(store, leaders_table, affected.join(leaders, "county", "left"), batch_rows),
+        )
+
+
+def _read_around(store: Store, table: Table, wanted: DataFrame) -> DataFrame:
+    """Current rows of a bucketed table, among them all that share a bucket with a ``wanted`` one."""
+    settled, _ = store.read_touched(table, wanted)
+    return _overlay(settled, store.read(_recent(table), missing_ok=True), table)
 
 
 def _upserting(store: Store, table: Table, changes: DataFrame, batch_rows: int) -> list[Write]:
     """The writes that replace or add these rows."""
     if not store.has(table):
         return [Write(table, changes)]
-    settled, recent = store.read(table), store.read(_recent(table), missing_ok=True)
+    recent = store.read(_recent(table), missing_ok=True)
     gathered = _overlay(recent, changes, table)
     # Batches like this one rewrite about size**2 / (2 * batch) rows while growing the overlay to
     # its size. Folding pays off once that exceeds the one-time cost of rewriting the whole table.
-    if batch_rows == 0 or (recent.count() + batch_rows) ** 2 < 2 * batch_rows * settled.count():
+    overlay_rows = recent.count() + batch_rows
+    if batch_rows == 0 or overlay_rows**2 < 2 * batch_rows * store.row_count(table):
         return [Write(_recent(table), gathered)]
-    folded = _overlay(settled, gathered, table)
+    folded = _overlay(store.read(table), gathered, table)
     return [Write(table, folded), Write(_recent(table), recent.limit(0))]
 
 
 def _recent(table: Table) -> Table:
-    return replace(table, name=f"{table.name}_recent")
+    return replace(table, name=f"{table.name}_recent", partition_by=None, buckets=None)
 
 
 def _overlay(older: DataFrame, newer: DataFrame, table: Table) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from pantrylens.sources.exports import export_parquet
@@ -15,14 +17,24 @@ from pantrylens.streaming.results import apply_totals, read_result
 # A reader of a result table has this many further micro-batches before its files may be removed.
 KEPT_VERSIONS = 20
 
+# Streams keep state for every key they have seen, which outgrows the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_starting = Lock()
+
 
 def append_rows(
     stream: DataFrame, folder: str, name: str, interval: str | None = None
 ) -> DataFrame:
     """Append the stream's rows, exactly once each, to the Parquet table ``name``; return it."""
-    path = f"{folder}/{name}"
-    _run(stream.writeStream.format("parquet").option("path", path), folder, name, interval)
-    return stream.sparkSession.read.schema(stream.schema).parquet(path)
+    spark, path = stream.sparkSession, f"{folder}/{name}"
+    _run(spark, stream.writeStream.format("parquet").option("path", path), folder, name, interval)
+    return spark.read.schema(stream.schema).parquet(path)
 
 
 def keep_current(
@@ -47,16 +59,34 @@ def keep_current(
         changes = spark.read.schema(batch.schema).parquet(f"{root}/last_batch")
         apply_batch(changes, store, table)
 
-    _run(stream.writeStream.outputMode("update").foreachBatch(apply), folder, table.name, interval)
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply)
+    _run(spark, writer, folder, table.name, interval)
     return read_result(store, table)
 
 
-def _run(writer: DataStreamWriter, folder: str, name: str, interval: str | None) -> None:
+def _run(
+    spark: SparkSession, writer: DataStreamWriter, folder: str, name: str, interval: str | None
+) -> None:
     """Catch up with what has arrived and return, or with an ``interval`` run until stopped."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     progress = f"{folder}/_progress/{name}"
-    query = writer.option("checkpointLocation", progress).trigger(**trigger).start()
+    with _state_off_heap(spark):
+        query = writer.option("checkpointLocation", progress).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _state_off_heap(spark: SparkSession) -> Iterator[None]:
+    """Apply the state settings that the caller has left open. A stream copies them as it starts."""
+    with _starting:
+        left_open = _STATE_SETTINGS.keys() - spark.conf.getAll.keys()
+        try:
+            for name in left_open:
+                spark.conf.set(name, _STATE_SETTINGS[name])
+            yield
+        finally:
+            for name in left_open:
+                spark.conf.unset(name)

@@ -99,16 +99,17 @@ def unemployment_baselines(labor: DataFrame) -> DataFrame:
     )
 
 
+def with_baselines(releases: DataFrame, baselines: DataFrame, salts: int = 32) -> DataFrame:
+    """Join releases to their baselines. Any county may turn hot, so all are split ``salts`` ways."""
+    return join_lookup(releases, baselines, ["county_name", "year"], "release_id", "inner", salts)
+
+
 def unemployment_alerts(
-    releases: DataFrame,
-    baselines: DataFrame,
-    releases_so_far: DataFrame,
-    threshold: float = SPIKE_THRESHOLD,
+    releases: DataFrame, baselines: DataFrame, threshold: float = SPIKE_THRESHOLD
 ) -> DataFrame:
     """Each valid release, once, whose rate is more than ``threshold`` above its baseline.
 
-    The batch ``releases_so_far`` shows which counties to salt. Repeats are finally removed after
-    the filter, so that only alerts take up state.
+    Repeats are finally removed after the filter, so that only alerts take up state.
     """
 
     def baseline(n: Arithmetic) -> Column:
@@ -116,10 +117,9 @@ def unemployment_alerts(
 
     own = ["release_id", "county_name", "year", "month", "released_at", "unemployment_rate"]
     valid = thin_copies(releases.where(is_valid_release()).select(own), "release_id")
-    key = ["county_name", "year"]
     excess = round_exact(lambda n: n.real("unemployment_rate") - baseline(n), 6)
     return (
-        join_lookup(valid, baselines, key, "release_id", "inner", keys_from=releases_so_far)
+        with_baselines(valid, baselines)
         .select(*own, baseline(FLOATING).alias("baseline_rate"), excess.alias("excess"))
         .where(F.col("excess") > threshold)
         .dropDuplicates(["release_id"])

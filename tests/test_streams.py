@@ -12,8 +12,8 @@ from pantrylens.plans.equivalent_sql import equivalent_sql
 from pantrylens.sources import schemas
 from pantrylens.sources.files import Journal
 from pantrylens.sources.store import Store
-from pantrylens.streaming import results
-from tests.comparison import assert_same_rows, run_sql, tuples
+from pantrylens.streaming import results, transforms
+from tests.comparison import assert_same_rows, largest_partition_share, run_sql, tuples
 from tests.deliveries import at, awkward_tables, deliver
 from tests.failures import stopping
 
@@ -60,6 +60,58 @@ def test_small_batches_leave_a_large_result_in_place_until_folding_pays(spark, f
     assert len(rewrites) == 2
 
 
+@pytest.mark.parametrize("chosen", [None, "HDFSBackedStateStoreProvider"])
+def test_state_is_kept_off_the_heap_unless_the_caller_chose(spark, sample_dir, tmp_path, chosen):
+    plain, setting = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    if chosen:
+        plain.conf.set(setting, f"org.apache.spark.sql.execution.streaming.state.{chosen}")
+    streams.stream_county_risk_bands(plain, sample_dir, str(tmp_path))
+    recorded = (tmp_path / "streams/_progress/county_risk_bands/offsets/0").read_text()
+    assert (chosen or "RocksDBStateStoreProvider") in recorded
+    assert "HDFSBacked" in plain.conf.get(setting)
+
+
+def test_a_county_that_turns_hot_in_a_running_stream_is_spread(spark, frame, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    schema, shares = "release_id bigint, county_name string, year bigint", []
+    baselines = frame([("Shire", 2024, 1)], "county_name string, year bigint, baseline bigint")
+    joined = transforms.with_baselines(spark.readStream.schema(schema).parquet(str(tmp_path)), baselines)
+    query = joined.writeStream.foreachBatch(
+        lambda batch, _: shares.append(largest_partition_share(batch))
+    ).start()
+    try:
+        flood = frame([(number, "Shire", 2024) for number in range(5000)], schema)
+        flood.coalesce(1).write.parquet(str(tmp_path), mode="append")
+        while not shares:
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert max(shares) < 0.3
+
+
+def test_a_small_batch_of_reports_reads_few_buckets(spark, frame, tmp_path, monkeypatch):
+    def apply(rows: list[tuple]) -> None:
+        batch = frame(rows, results.PARTNER_STANDINGS.schema)
+        results.apply_standings(batch, store, results.PARTNER_LEADERS)
+
+    def watched(table, folders):
+        buckets.extend(folder for folder in folders if "bucket=" in folder)
+        return read(table, folders)
+
+    store, buckets = Store(spark, str(tmp_path)), []
+    apply([(str(number % 100), number, "name", 1, 0.5) for number in range(400)])
+    apply([("5", 5, "name", 2, 0.6)])
+    read = store._read
+    monkeypatch.setattr(store, "_read", watched)
+    apply([("2", 1, "name", 3, 0.9)])
+    assert len(buckets) <= 3
+    leaders = dict(tuples(results.read_result(store, results.PARTNER_LEADERS)))
+    assert [[row.partner_id for row in leaders[county]] for county in "12"] == [
+        [101, 201, 301],
+        [1, 2, 102],
+    ]
+
+
 def test_a_runner_up_moves_up_when_leaders_move_or_close(spark, tmp_path):
     def arrive(*reports: tuple) -> list[tuple]:
         figures = {"annual_budget_usd": 1, "population_served": 0, "geographic_reach_score": 0.0}
