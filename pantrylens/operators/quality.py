@@ -39,19 +39,24 @@ def source_quality_report(delivered: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, (_profile(name, rows) for name, rows in delivered.items()))
 
 
-def unmatched_county_names(census: DataFrame, others: Mapping[str, DataFrame]) -> DataFrame:
-    """County names of other tables that the census lacks, with the census name probably meant.
+def census_spellings(census: DataFrame) -> DataFrame:
+    """For each ``normal`` form of a county's name, the census's ``suggested_name``.
 
-    Of several census names with the same normal form, the one with the most years is suggested.
+    Of several with the same normal form, it is the one with the most years, and then the first.
     """
     known = census.groupBy("county_name").agg(F.count("*").alias("years"))
-    suggestions = top_per_key(
+    return top_per_key(
         known.withColumn("normal", normal_county_name("county_name")),
         ["normal"],
         [F.desc("years"), F.asc("county_name")],
         1,
         "choice",
     ).select("normal", F.col("county_name").alias("suggested_name"))
+
+
+def unmatched_county_names(census: DataFrame, others: Mapping[str, DataFrame]) -> DataFrame:
+    """County names of other tables that the census lacks, with the census name probably meant."""
+    known, suggestions = census.select("county_name").distinct(), census_spellings(census)
     names = reduce(DataFrame.union, (_county_names(name, rows) for name, rows in others.items()))
     return (
         names.groupBy("table_name", "county_name")
@@ -108,7 +113,7 @@ def _profile(table_name: str, rows: DataFrame) -> DataFrame:
         F.struct(
             F.lit(field.name).alias("column_name"),
             rows_where(F.col(field.name).isNull()).alias("null_count"),
-            rows_where(~_in_range(field)).alias("out_of_range"),
+            rows_where(~in_range(field)).alias("out_of_range"),
         )
         for field in rows.schema
     ]
@@ -132,7 +137,8 @@ def _profile(table_name: str, rows: DataFrame) -> DataFrame:
     )
 
 
-def _in_range(field: StructField) -> Column:
+def in_range(field: StructField) -> Column:
+    """Whether a column's value lies within its limits; null for a null that has limits."""
     value = F.col(field.name)
     if field.name == "zip_code":
         return value.rlike(rf"\A[0-9]{{{ZIP_DIGITS}}}\z")
@@ -143,8 +149,13 @@ def _in_range(field: StructField) -> Column:
     return value >= 0 if isinstance(field.dataType, NumericType) else F.lit(True)
 
 
+def county_column(rows: DataFrame) -> str:
+    """The name under which a table holds the county."""
+    return "county_name" if "county_name" in rows.columns else "county"
+
+
 def _county_names(table_name: str, rows: DataFrame) -> DataFrame:
-    name = F.col("county_name" if "county_name" in rows.columns else "county")
+    name = F.col(county_column(rows))
     return rows.where(name.isNotNull()).select(
         F.lit(table_name).alias("table_name"), name.alias("county_name")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from pantrylens.plans import (
     build,
+    cleaning,
     counties,
     measures,
     merges,
@@ -32,6 +33,7 @@ _MODULES = (
     partners,
     zips,
     quality,
+    cleaning,
     pages,
     model,
     merges,
