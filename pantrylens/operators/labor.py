@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pantrylens.functions.exact import mean_of, round_difference, round_exact, zero_if_noise
@@ -99,5 +99,31 @@ def unemployment_spike_episodes(labor: DataFrame, threshold: float = SPIKE_THRES
     )
 
 
+def deseasonalize_unemployment(labor: DataFrame) -> DataFrame:
+    """Each measured month's ``trend``, ``seasonal`` swing and ``adjusted_rate`` without that swing.
+
+    The trend is the centred mean of 13 calendar months, the outer two at half weight, and needs all
+    of them. A month's swing is its median distance from the trend, shifted so that a county's
+    twelve swings cancel out; a county that lacks one of them has none.
+    """
+    rate, series = F.col("unemployment_rate"), monthly_series()
+    county, same_month = Window.partitionBy("county_name"), Window.partitionBy("county_name", "month")
+    spanned = F.lead("number", 6).over(series) - F.lag("number", 6).over(series)
+    outer = F.lead(rate, 6).over(series) + F.lag(rate, 6).over(series)
+    trend = F.when(spanned == 12, (F.sum(rate).over(series.rowsBetween(-5, 5)) + outer / 2) / 12)
+    effect = F.median(rate - F.col("trend")).over(same_month)
+    once = F.when(F.col("year") == F.col("first_year"), F.col("effect"))
+    seasonal = F.when(F.count(once).over(county) == 12, F.col("effect") - F.avg(once).over(county))
+    return (
+        _measured_months(labor)
+        .select(*_SERIES_COLUMNS, month_number().alias("number"))
+        .withColumn("trend", zero_if_noise(trend))
+        .withColumns({"effect": effect, "first_year": F.min("year").over(same_month)})
+        .withColumn("seasonal", zero_if_noise(seasonal))
+        .withColumn("adjusted_rate", zero_if_noise(rate - F.col("seasonal")))
+        .drop("number", "effect", "first_year")
+    )
+
+
 def _measured_months(labor: DataFrame) -> DataFrame:
     return labor.where(F.col("month").between(1, 12) & F.col("unemployment_rate").isNotNull())

@@ -14,6 +14,7 @@ from pantrylens.operators.measures import format_measures, risk_band
 from pantrylens.operators.partners import (
     LEADERBOARD_COLUMNS,
     county_leaders,
+    county_supply,
     partner_kpis,
     with_tier_order,
 )
@@ -39,23 +40,22 @@ def zip_lookup_page(zips: DataFrame, partners: DataFrame) -> DataFrame:
     )
 
 
-def zip_lookup_row(zips: DataFrame, partners: DataFrame, zip_code: str) -> DataFrame:
-    """One ZIP's row of the lookup page, computed from its county alone; none if it is unknown."""
-    wanted = F.col("zip_code") == zip_code
-    found = zips.where(wanted).select("county").first()
-    same_county = F.col("county") == F.lit(found.county if found else None)
-    page = zip_lookup_page(zips.where(wanted | same_county), partners.where(same_county))
-    return page.where(wanted)
-
-
 def county_dashboard_page(
     census: DataFrame, insecurity: DataFrame, year: int = REPORT_YEAR, top: int = 20
 ) -> DataFrame:
     """Poverty against insecurity for every county, with the ``top`` worst marked by severity."""
-    counties = poverty_vs_insecurity(census, insecurity, year)
-    marks = top_counties(counties, top).select("county_name", "top_position", "severity")
-    # There are at most ``top`` marks, however many counties there are.
-    return counties.join(F.broadcast(marks), "county_name", "left")
+    return _mark_worst(poverty_vs_insecurity(census, insecurity, year), top, "severity")
+
+
+def county_status(profile: DataFrame, partners: DataFrame, top: int = 20) -> DataFrame:
+    """Each county's latest need and its partners, with the bars of the ``top`` worst."""
+    need = ["county_name", "latest_unemployment", "latest_insecurity_rate", "meal_gap_millions"]
+    supply = [F.zeroifnull(name).alias(name) for name in ("partner_count", "partner_meals")]
+    return (
+        _mark_worst(profile, top, "bar_label")
+        .join(county_supply(partners), "county_name", "left")
+        .select(*need, *supply, "top_position", "bar_label")
+    )
 
 
 def partner_analytics_page(partners: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def partner_analytics_page(partners: DataFrame) -> DataFrame:
     rows = with_tier_order(partners.select(*LEADERBOARD_COLUMNS))
     charted = with_rank(rows, "chart_position", ["tier_order", "partner_id"])
     best_first = [Descending("composite_efficiency_score"), "partner_id"]
-    return with_rank(charted, "leaderboard_position", best_first, keys_from=rows).select(
+    return with_rank(charted, "leaderboard_position", best_first).select(
         *LEADERBOARD_COLUMNS, "leaderboard_position", "chart_position"
     )
 
@@ -97,6 +97,12 @@ def dashboard_headlines(
     )
 
 
+def _mark_worst(counties: DataFrame, top: int, mark: str) -> DataFrame:
+    marks = top_counties(counties, top).select("county_name", "top_position", mark)
+    # There are at most ``top`` marks, however many counties there are.
+    return counties.join(F.broadcast(marks), "county_name", "left")
+
+
 def _headlines(page: str, kpis: DataFrame, formats: Mapping[str, NumberFormat]) -> DataFrame:
     # A mean carries floating-point noise, which must not decide how a half is shown.
     texts = kpis.withColumns({name: form.text(F.round(name, 9)) for name, form in formats.items()})

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
+from collections.abc import Callable
 from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pantrylens.functions import labels, scores
 from pantrylens.functions.exact import units, zero_if_noise
-from pantrylens.functions.text import ONE_DECIMAL, PERCENT, ZIP_DIGITS, NumberFormat, zip_text
+from pantrylens.functions.text import ZIP_DIGITS, zip_text
 from pantrylens.operators.keyed import join_lookup
 from pantrylens.operators.partners import county_leaders
 from pantrylens.operators.ranking import tile_ends
@@ -32,25 +34,54 @@ def zip_list(zips: DataFrame) -> DataFrame:
     return zips.select("zip_code").orderBy("zip_code")
 
 
-def zip_lookup(zips: DataFrame, zip_code: str) -> DataFrame:
-    """One ZIP with its quartile among all ZIPs; no row for an unknown code."""
-    return v_zip_risk(zips).where(F.col("zip_code") == zip_code)
+def zip_lookup(zips: DataFrame, zip_code: str | None = None) -> DataFrame:
+    """One ZIP, by default the first, with its quartile among all; no row for an unknown code.
+
+    The quartile follows from how many ZIPs rank ahead of this one, so nothing is sorted.
+    """
+    columns = zips.withColumn("risk_quartile", F.lit(None).cast("long")).schema
+    found = only_zip(zips, zip_code).orderBy("zip_code").first()
+    if found is None:
+        return summary_frame(zips.sparkSession, [], columns)
+    score, own = F.col("raw_risk_score"), F.lit(found.raw_risk_score)
+    is_riskier = F.coalesce(score > own, score.isNotNull())
+    is_ahead = is_riskier | (score.eqNullSafe(own) & (F.col("zip_code") < found.zip_code))
+    ahead, total = zips.agg(F.count_if(is_ahead), F.count("*")).first()
+    quartile = 1 + bisect_right(tile_ends(total, 4), ahead)
+    return summary_frame(zips.sparkSession, [(*found, quartile)], columns)
+
+
+def only_zip(rows: DataFrame, zip_code: str | None) -> DataFrame:
+    """The rows of one ZIP, compared as text, or all rows if none is named."""
+    return rows if zip_code is None else rows.where(F.col("zip_code") == zip_code)
+
+
+def for_zip(
+    query: Callable[..., DataFrame], zip_code: str | None, zips: DataFrame, *others: DataFrame
+) -> DataFrame:
+    """``query(zips, *others)`` for all ZIPs, or for one from the rows of its county alone."""
+    if zip_code is None:
+        return query(zips, *others)
+    found = only_zip(zips, zip_code).select("county").first()
+    county = found.county if found else None
+    same_county = F.col("county") == F.lit(county)
+    neighbours = only_zip(zips, zip_code) if county is None else zips.where(same_county)
+    return only_zip(query(neighbours, *(rows.where(same_county) for rows in others)), zip_code)
 
 
 def zip_risk_quartiles(zips: DataFrame) -> DataFrame:
     """All ZIPs from the riskiest down, in four equal groups labelled Critical to Low."""
+    shown = zips.select(
+        "zip_code",
+        "county",
+        "raw_risk_score",
+        "poverty_rate",
+        "unemployment_rate",
+        "food_desert_score",
+    )
     return (
-        v_zip_risk(zips)
-        .select(
-            "zip_code",
-            "county",
-            "raw_risk_score",
-            "poverty_rate",
-            "unemployment_rate",
-            "food_desert_score",
-            "risk_quartile",
-            labels.RISK_QUARTILES.label("risk_quartile").alias("risk_label"),
-        )
+        v_zip_risk(shown)
+        .withColumn("risk_label", labels.RISK_QUARTILES.label("risk_quartile"))
         .orderBy(F.desc("raw_risk_score"), "zip_code")
     )
 
@@ -144,20 +175,6 @@ def nearby_partners(zips: DataFrame, partners: DataFrame, count: int = 3) -> Dat
     )
 
 
-def zip_card_texts(zips: DataFrame) -> DataFrame:
-    """The texts of every ZIP's lookup card."""
-    return zip_vs_county(zips).select(
-        "zip_code",
-        NumberFormat(1, "/100").text("raw_risk_score").alias("score_text"),
-        ONE_DECIMAL.text("county_avg").alias("county_avg_text"),
-        NumberFormat(1, signed=True).text("delta").alias("delta_text"),
-        PERCENT.text("poverty_rate").alias("poverty_text"),
-        PERCENT.text("unemployment_rate").alias("unemployment_text"),
-        NumberFormat(1, "/10").text("food_desert_score").alias("desert_text"),
-        PERCENT.text("snap_participation_rate").alias("snap_text"),
-    )
-
-
 def risk_label_agreement(zips: DataFrame) -> DataFrame:
     """How many ZIPs get each combination of quartile label, lookup band and model bin.
 

@@ -50,6 +50,17 @@ class Catalog:
         store = Store(spark, source)
         return cls(spark, store=store) if store.version else cls(spark, str(source))
 
+    @classmethod
+    def or_empty(cls, spark: SparkSession, source: Source) -> Catalog:
+        """Like ``of``, but a folder without deliveries is a store whose missing tables are empty.
+
+        A dashboard may well start before the first build.
+        """
+        tables = cls.of(spark, source)
+        if tables is source or any(map(tables.is_delivered, schemas.CORE_TABLES)):
+            return tables
+        return cls(spark, store=Store(spark, source), missing_ok=True)
+
     def with_store(self, store: Store | None) -> Catalog:
         """The same deliveries with another store, or with none."""
         return Catalog(self.spark, self.source_dir, store, self.fmt)
@@ -127,7 +138,10 @@ class Catalog:
 
     def chosen_counties(self, names: Sequence[str] | None) -> Counties:
         """The counties that a caller named, or else the focus counties."""
-        return self.focus if names is None else names
+        if names is not None:
+            return names
+        awaits_build = self._missing_ok and self.store and not self.store.version
+        return [] if awaits_build else self.focus
 
     def _folder_for(self, table: Table) -> str:
         if self.source_dir is None:

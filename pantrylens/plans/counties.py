@@ -6,9 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pantrylens.functions.scores import RISK_WEIGHTS, RiskWeights
 from pantrylens.operators import counties as compare
-from pantrylens.operators import coverage, statistics
-from pantrylens.operators.selection import REPORT_YEAR
+from pantrylens.operators import coverage, scenarios, statistics
+from pantrylens.operators.selection import REPORT_YEAR, join_in_year
 from pantrylens.plans.catalog import Catalog, Source
 
 
@@ -60,10 +61,30 @@ def unemployment_insecurity_ratio(
     return compare.unemployment_insecurity_ratio(tables.census, tables.insecurity, year)
 
 
-def county_risk_index(spark: SparkSession, source: Source, year: int = REPORT_YEAR) -> DataFrame:
+def county_risk_index(
+    spark: SparkSession,
+    source: Source,
+    year: int = REPORT_YEAR,
+    weights: RiskWeights = RISK_WEIGHTS,
+) -> DataFrame:
     """Counties scored and ranked by poverty, unemployment, food deserts and SNAP uptake."""
     tables = Catalog.of(spark, source)
-    return compare.county_risk_index(tables.census, tables.food_access, tables.insecurity, year)
+    return compare.county_risk_index(
+        tables.census, tables.food_access, tables.insecurity, year, weights
+    )
+
+
+def risk_weight_sensitivity(
+    spark: SparkSession,
+    source: Source,
+    year: int = REPORT_YEAR,
+    weights: RiskWeights = RISK_WEIGHTS,
+    step: float = 0.05,
+) -> DataFrame:
+    """How far each county's risk rank moves when the weights shift by a step."""
+    tables = Catalog.of(spark, source)
+    counties = join_in_year(year, tables.census, tables.food_access, tables.insecurity)
+    return scenarios.risk_weight_sensitivity(counties, weights, step)
 
 
 def grocery_access_tiers(spark: SparkSession, source: Source, year: int = REPORT_YEAR) -> DataFrame:
@@ -84,7 +105,7 @@ def poverty_vs_insecurity(
     spark: SparkSession, source: Source, year: int = REPORT_YEAR
 ) -> DataFrame:
     """The points of the dashboard's scatter plot: poverty, insecurity and meal gap."""
-    tables = Catalog.of(spark, source)
+    tables = Catalog.or_empty(spark, source)
     return compare.poverty_vs_insecurity(tables.census, tables.insecurity, year)
 
 

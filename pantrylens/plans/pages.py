@@ -1,7 +1,7 @@
 """The four dashboard pages, which read the tables as the build stores them.
 
-Given a folder of deliveries rather than a store, a page first stores the tables that it needs.
-Given a folder that is neither, it is empty: a dashboard may well start before the first build.
+Given a folder of deliveries rather than a store, a page reads the store of its output folder, and
+first adds only the tables that this lacks. Given a folder that is neither, it is empty.
 """
 
 from __future__ import annotations
@@ -10,12 +10,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pantrylens.operators import pages
+from pantrylens.operators import cards, pages
 from pantrylens.operators.selection import REPORT_YEAR
+from pantrylens.operators.zips import for_zip, only_zip
 from pantrylens.plans.build import stored_catalog
 from pantrylens.plans.catalog import Catalog, Source
+from pantrylens.runtime import output_folder
 from pantrylens.sources.schemas import CENSUS, INSECURITY, PARTNERS, ZIPS, Table
-from pantrylens.sources.store import Store
+from pantrylens.sources.store import Store, Write
 
 
 def dashboard_catalog(
@@ -33,9 +35,27 @@ def zip_lookup_page(
 ) -> DataFrame:
     """Risk, county comparison and best three partners for every ZIP, or for one."""
     tables = _page_tables(spark, source, output_dir, [ZIPS, PARTNERS])
-    if zip_code is None:
-        return pages.zip_lookup_page(tables.zips, tables.partners)
-    return pages.zip_lookup_row(tables.zips, tables.partners, zip_code)
+    return for_zip(pages.zip_lookup_page, zip_code, tables.zips, tables.partners)
+
+
+def publish_zip_cards(
+    spark: SparkSession, source: Source, output_dir: str | None = None, zip_code: str | None = None
+) -> DataFrame:
+    """Store every ZIP's whole lookup card as one record; return all cards, or that of one ZIP.
+
+    The new cards replace the earlier ones at once. Each file holds one range of codes, so
+    ``fetch_zip_cards`` finds a single card without reading the others.
+    """
+    output_dir = output_folder(spark, output_dir)
+    tables = _page_tables(spark, source, output_dir, [ZIPS, PARTNERS])
+    made = cards.zip_cards(tables.zips, tables.partners).repartitionByRange("zip_code")
+    _card_store(spark, output_dir).commit(Write(cards.ZIP_CARDS, made))
+    return fetch_zip_cards(spark, output_dir, zip_code)
+
+
+def fetch_zip_cards(spark: SparkSession, output_dir: str, zip_code: str | None = None) -> DataFrame:
+    """The published card of one ZIP, or all of them. There are none until they are published."""
+    return only_zip(_card_store(spark, output_dir).read(cards.ZIP_CARDS, missing_ok=True), zip_code)
 
 
 def county_dashboard_page(
@@ -62,21 +82,20 @@ def trends_forecast_page(
 ) -> DataFrame:
     """The formatted two-year forecast and trajectory of each focus county."""
     tables = _page_tables(spark, source, output_dir, [INSECURITY])
-    if counties is None:
-        counties = tables.focus if tables.store.has(INSECURITY) else []
-    return pages.trends_forecast_page(tables.insecurity, counties)
+    return pages.trends_forecast_page(tables.insecurity, tables.chosen_counties(counties))
 
 
 def dashboard_headlines(spark: SparkSession, source: Source, year: int = REPORT_YEAR) -> DataFrame:
     """The headline figures of the county and partner pages, formatted for display."""
-    tables = Catalog.of(spark, source)
+    tables = Catalog.or_empty(spark, source)
     return pages.dashboard_headlines(tables.census, tables.insecurity, tables.partners, year)
 
 
+def _card_store(spark: SparkSession, output_dir: str) -> Store:
+    return Store(spark, f"{output_dir}/cards")
+
+
 def _page_tables(
     spark: SparkSession, source: Source, output_dir: str | None, needed: Sequence[Table]
 ) -> Catalog:
-    tables = Catalog.of(spark, source)
-    if isinstance(source, Catalog) or any(map(tables.is_delivered, needed)):
-        return stored_catalog(spark, tables, output_dir, needed)
-    return dashboard_catalog(spark, source)
+    return stored_catalog(spark, Catalog.or_empty(spark, source), output_dir, needed)

@@ -43,17 +43,17 @@ def volunteer_capacity(spark: SparkSession, source: Source) -> DataFrame:
 
 def partner_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """Partners, meals delivered and mean meals per dollar."""
-    return partners.partner_kpis(Catalog.of(spark, source).partners)
+    return partners.partner_kpis(Catalog.or_empty(spark, source).partners)
 
 
 def partners_by_tier(spark: SparkSession, source: Source) -> DataFrame:
     """The bars of the dashboard's tier chart, Platinum first."""
-    return partners.partners_by_tier(Catalog.of(spark, source).partners)
+    return partners.partners_by_tier(Catalog.or_empty(spark, source).partners)
 
 
 def partner_leaderboard(spark: SparkSession, source: Source) -> DataFrame:
     """All partners from the most efficient down."""
-    return partners.partner_leaderboard(Catalog.of(spark, source).partners)
+    return partners.partner_leaderboard(Catalog.or_empty(spark, source).partners)
 
 
 def partner_tier_history(spark: SparkSession, source: Source) -> DataFrame:

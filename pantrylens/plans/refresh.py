@@ -1,4 +1,4 @@
-"""Jobs made of other jobs: the analysts' report pack and the full refresh."""
+"""Jobs made of other jobs: the analysts' report pack, the full refresh and the update."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from pantrylens.model.forest import FOREST_SETTINGS, ForestSettings
-from pantrylens.plans import build, counties, model, pages, partners, trends, zips
+from pantrylens.operators.pages import county_status
+from pantrylens.plans import build, counties, merges, model, pages, partners, trends, views, zips
 from pantrylens.plans.catalog import Catalog, Source
 from pantrylens.runtime import map_concurrently, output_folder, summary_frame
 from pantrylens.sources.exports import export_parquet
@@ -95,7 +96,7 @@ def full_refresh(
         return model.train_and_score_zips(spark, tables, output_dir, settings).count()
 
     def run_page(page: Query) -> int:
-        return export_parquet(page(spark, tables), f"{output_dir}/pages", page.__name__).count()
+        return _write_page(tables, output_dir, page).count()
 
     stages = {"build_store": run_build, "train_and_score_zips": run_model}
     stages |= {page.__name__: partial(run_page, page) for page in DASHBOARD_PAGES}
@@ -114,3 +115,25 @@ def full_refresh(
         [(name, number, done[name]) for number, name in enumerate(stages, start=1)],
         "stage string, stage_number bigint, row_count bigint",
     )
+
+
+def refresh_from_feeds(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Apply the three feeds to the store, renew extracts and pages; return each county's status.
+
+    Only tables that the store lacks are built. Every step can be repeated to the same effect, so a
+    stopped update is simply run again.
+    """
+    output_dir = output_folder(spark, output_dir)
+    tables = build.store_missing(Catalog.of(spark, source), output_dir, CORE_TABLES)
+    merges.merge_labor_releases(spark, tables)
+    merges.merge_partner_reports(spark, tables)
+    merges.merge_insecurity_delivery(spark, tables)
+    build.export_extracts(spark, tables, output_dir)
+    map_concurrently(spark, partial(_write_page, tables, output_dir), DASHBOARD_PAGES)
+    return county_status(views.v_county_profile(spark, tables), tables.partners)
+
+
+def _write_page(tables: Catalog, output_dir: str, page: Query) -> DataFrame:
+    return export_parquet(page(tables.spark, tables), f"{output_dir}/pages", page.__name__)

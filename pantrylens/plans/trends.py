@@ -37,7 +37,7 @@ def focus_trends(
     spark: SparkSession, source: Source, counties: Sequence[str] | None = None
 ) -> DataFrame:
     """The trend lines of the focus counties."""
-    tables = Catalog.of(spark, source)
+    tables = Catalog.or_empty(spark, source)
     return trends.focus_trends(tables.insecurity, tables.chosen_counties(counties))
 
 
@@ -74,3 +74,8 @@ def unemployment_spike_episodes(
 ) -> DataFrame:
     """Each county's unemployment spikes as episodes with a start, a length and a peak."""
     return labor.unemployment_spike_episodes(Catalog.of(spark, source).labor, threshold)
+
+
+def deseasonalize_unemployment(spark: SparkSession, source: Source) -> DataFrame:
+    """Monthly unemployment split into trend and season, to tell a real rise from the usual swing."""
+    return labor.deseasonalize_unemployment(Catalog.of(spark, source).labor)

@@ -102,8 +102,11 @@ def register_views(spark: SparkSession, source: Source, year: int = REPORT_YEAR)
 def load_view(
     spark: SparkSession, source: Source, name: str = "v_county_profile", year: int = REPORT_YEAR
 ) -> DataFrame:
-    """A view by name, computed once so that it can be read again and again."""
-    return checkpoint(view_by_name(Catalog.of(spark, source), name, year))
+    """A view by name, computed once so that it can be read again and again.
+
+    Before the first build it is empty.
+    """
+    return checkpoint(view_by_name(Catalog.or_empty(spark, source), name, year))
 
 
 def sql_over_views(

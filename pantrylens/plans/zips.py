@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pantrylens.operators import maps, measures, zips
+from pantrylens.operators import cards, maps, measures, scenarios, zips
 from pantrylens.plans.catalog import Catalog, Source
-from pantrylens.sources.schemas import ZIP_DIRECTORY, ZIPS
+from pantrylens.sources.schemas import LABOR_RELEASES, ZIP_DIRECTORY, ZIPS
 
 # The county whose ZIPs are listed unless another is named.
 HOME_COUNTY = "Quillmarsh"
@@ -29,11 +31,7 @@ def zip_list(spark: SparkSession, source: Source) -> DataFrame:
 
 def zip_lookup(spark: SparkSession, source: Source, zip_code: str | None = None) -> DataFrame:
     """One ZIP with its risk quartile among all ZIPs; by default the first of the ZIP list."""
-    areas = Catalog.of(spark, source).zips
-    if zip_code is None:
-        first = zips.zip_list(areas).first()
-        zip_code = first.zip_code if first else ""
-    return zips.zip_lookup(areas, zip_code)
+    return zips.zip_lookup(Catalog.of(spark, source).zips, zip_code)
 
 
 def zip_risk_quartiles(spark: SparkSession, source: Source) -> DataFrame:
@@ -56,26 +54,40 @@ def county_zip_risk(spark: SparkSession, source: Source, county: str = HOME_COUN
     return zips.county_zip_risk(Catalog.of(spark, source).zips, county)
 
 
-def risk_factor_breakdown(spark: SparkSession, source: Source) -> DataFrame:
-    """Every ZIP's risk score split into the contributions of its four factors."""
+def risk_factor_breakdown(
+    spark: SparkSession, source: Source, zip_code: str | None = None
+) -> DataFrame:
+    """The risk score of every ZIP, or of one, split into the contributions of its four factors."""
     inputs = ("poverty_rate", "unemployment_rate", "food_desert_score", "snap_participation_rate")
-    return zips.risk_factor_breakdown(Catalog.of(spark, source).prepared(ZIPS, *inputs))
+    areas = Catalog.of(spark, source).prepared(ZIPS, *inputs)
+    return zips.risk_factor_breakdown(zips.only_zip(areas, zip_code))
 
 
-def zip_vs_county(spark: SparkSession, source: Source) -> DataFrame:
-    """Every ZIP's risk score against the mean of its county."""
-    return zips.zip_vs_county(Catalog.of(spark, source).prepared(ZIPS, "county", "raw_risk_score"))
+def zip_vs_county(spark: SparkSession, source: Source, zip_code: str | None = None) -> DataFrame:
+    """The risk score of every ZIP, or of one, against the mean of its county."""
+    areas = Catalog.of(spark, source).prepared(ZIPS, "county", "raw_risk_score")
+    return zips.for_zip(zips.zip_vs_county, zip_code, areas)
 
 
-def nearby_partners(spark: SparkSession, source: Source, count: int = 3) -> DataFrame:
-    """For every ZIP, the most efficient partners in its county."""
+def nearby_partners(
+    spark: SparkSession, source: Source, count: int = 3, zip_code: str | None = None
+) -> DataFrame:
+    """For every ZIP, or for one, the most efficient partners in its county."""
     tables = Catalog.of(spark, source)
-    return zips.nearby_partners(tables.zips, tables.partners, count)
+    nearby = partial(zips.nearby_partners, count=count)
+    return zips.for_zip(nearby, zip_code, tables.zips, tables.partners)
 
 
-def zip_card_texts(spark: SparkSession, source: Source) -> DataFrame:
-    """Every ZIP's figures as the texts of its lookup card."""
-    return zips.zip_card_texts(Catalog.of(spark, source).zips)
+def zip_card_texts(spark: SparkSession, source: Source, zip_code: str | None = None) -> DataFrame:
+    """The figures of every ZIP, or of one, as the texts of its lookup card."""
+    return zips.for_zip(cards.zip_card_texts, zip_code, Catalog.of(spark, source).zips)
+
+
+def zip_risk_early_warning(spark: SparkSession, source: Source) -> DataFrame:
+    """Which ZIPs their county's newest change in unemployment lifts into a higher risk band."""
+    tables = Catalog.of(spark, source)
+    releases = tables.delivered(LABOR_RELEASES)
+    return scenarios.zip_risk_early_warning(tables.zips, releases, tables.labor)
 
 
 def risk_label_agreement(spark: SparkSession, source: Source) -> DataFrame:

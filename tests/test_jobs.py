@@ -2,11 +2,24 @@
 
 from __future__ import annotations
 
+from itertools import chain, pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
 from pantrylens.model.forest import ForestSettings
-from pantrylens.plans import build, counties, model, pages, partners, refresh, trends, views, zips
+from pantrylens.plans import (
+    build,
+    counties,
+    merges,
+    model,
+    pages,
+    partners,
+    refresh,
+    trends,
+    views,
+    zips,
+)
 from pantrylens.plans.equivalent_sql import equivalent_sql
 from pantrylens.sources import schemas
 from pantrylens.sources.store import Store
@@ -52,8 +65,38 @@ def test_the_folder_of_a_store_serves_as_a_source(spark, built, awkward_dir, que
 
 def test_a_loaded_view_needs_its_files_no_more_and_is_empty_without_a_store(spark, built, tmp_path):
     assert views.load_view(spark, built, "v_zip_risk").inputFiles() == []
-    not_built = pages.dashboard_catalog(spark, str(tmp_path))
-    assert views.load_view(spark, not_built, "v_zip_risk").isEmpty()
+    not_built = views.load_view(spark, str(tmp_path / "not built"), "v_zip_risk")
+    assert not_built.isEmpty() and not_built.dtypes == views.v_zip_risk(spark, built).dtypes
+
+
+def test_headlines_and_trends_are_blank_until_the_store_is_built(spark, tmp_path):
+    nowhere = str(tmp_path / "not built")
+    assert tuples(counties.county_kpis(spark, nowhere)) == [(0, None, None, 0.0)]
+    assert tuples(partners.partner_kpis(spark, nowhere)) == [(0, 0, "0", None)]
+    assert ("partner", "total_partners", "0") in tuples(pages.dashboard_headlines(spark, nowhere))
+    assert trends.focus_trends(spark, nowhere).isEmpty()
+
+
+def test_pages_reports_and_model_show_merged_rows_and_leave_them_stored(
+    spark, sample_dir, tmp_path
+):
+    output = str(tmp_path)
+    build.save_tables(spark, sample_dir, output)
+    n_years = merges.merge_insecurity_delivery(spark, sample_dir, output).count()
+    n_partners = merges.merge_partner_reports(spark, sample_dir, output).count()
+    merges.merge_labor_releases(spark, sample_dir, output)
+    version = Store(spark, build.store_dir(output)).version
+
+    shown = {page.__name__: page(spark, sample_dir, output) for page in refresh.DASHBOARD_PAGES}
+    pack = refresh.analyst_report_pack(spark, sample_dir, output)
+    model.train_and_score_zips(spark, sample_dir, output, TINY)
+
+    assert Store(spark, build.store_dir(output)).version == version
+    counts = dict(tuples(pack, "report", "row_count"))
+    assert counts["insecurity_yoy"] == n_years != expected("insecurity_yoy", sample_dir).num_rows
+    assert counts["cost_per_person"] == shown["partner_analytics_page"].count() == n_partners
+    assert (2024,) in tuples(shown["trends_forecast_page"], "latest_year")
+    assert (2024,) in tuples(spark.read.parquet(f"{output}/reports/unemployment_changes"), "year")
 
 
 def test_a_headline_mean_on_a_half_is_shown_rounded_up(spark, tmp_path):
@@ -74,6 +117,44 @@ def test_looking_up_one_zip_gives_its_row_of_the_whole_page(spark, built):
     assert zips.zip_lookup(spark, built, "7").isEmpty()
 
 
+@pytest.mark.parametrize(
+    "query",
+    [zips.risk_factor_breakdown, zips.zip_vs_county, zips.nearby_partners, zips.zip_card_texts],
+)
+def test_each_part_of_one_card_equals_its_rows_of_the_whole(spark, built, query):
+    whole = query(spark, built)
+    without_county = built.zips.where("county IS NULL").first()
+    for code in (whole.dropna().first().zip_code, without_county.zip_code, "7"):
+        assert_same_rows(query(spark, built, zip_code=code), whole.where(F.col("zip_code") == code))
+
+
+def test_one_zips_quartile_is_right_on_both_sides_of_every_cut(spark, built):
+    ranked = views.v_zip_risk(spark, built).orderBy(F.desc("raw_risk_score"), "zip_code").collect()
+    cuts = [pair for pair in pairwise(ranked) if pair[0].risk_quartile != pair[1].risk_quartile]
+    for row in chain(*cuts, ranked[-1:]):
+        assert zips.zip_lookup(spark, built, row.zip_code).collect() == [row]
+
+
+def test_a_published_card_is_fetched_from_the_cards_alone(spark, built, sample_dir, tmp_path):
+    output = str(tmp_path)
+    assert pages.fetch_zip_cards(spark, output, "000000001").isEmpty()
+    replaced = pages.publish_zip_cards(spark, sample_dir, output).tail(1)[0]
+    card = pages.publish_zip_cards(spark, built, output).where("size(partners) = 3").first()
+    assert pages.fetch_zip_cards(spark, output, card.zip_code).collect() == [card]
+    assert pages.fetch_zip_cards(spark, output, replaced.zip_code).isEmpty()
+
+
+def test_a_stopped_update_is_finished_by_running_it_again(spark, awkward_dir, tmp_path):
+    output = str(tmp_path)
+    with stopping(merges, "merge_insecurity_delivery"), pytest.raises(Stopped):
+        refresh.refresh_from_feeds(spark, awkward_dir, output)
+    status = refresh.refresh_from_feeds(spark, awkward_dir, output)
+    assert_same_rows(status, expected("refresh_from_feeds", awkward_dir))
+    n_partners = expected("merge_partner_reports", awkward_dir).num_rows
+    assert spark.read.parquet(f"{output}/pages/partner_analytics_page").count() == n_partners
+    assert len(list((tmp_path / "extracts").iterdir())) == 5
+
+
 def test_queries_can_be_narrowed_to_chosen_counties(spark, built):
     everywhere = partners.county_partner_ranking(spark, built)
     narrowed = partners.county_partner_ranking(spark, built, county="Quillmarsh")

@@ -53,6 +53,20 @@ def test_filters_and_projections_reach_the_delivered_files(spark, sample_dir):
     assert plan.count("EqualTo(year,2023)") == 2 and "median_income" not in plan
 
 
+def test_one_card_reads_only_its_zip_and_its_county(spark, stored):
+    area = stored.zips.dropna().first()
+    for query in (zips.zip_vs_county, zips.nearby_partners, zips.zip_card_texts):
+        plan = plan_of(query(spark, stored, zip_code=area.zip_code), "formatted")
+        scans = re.findall("PushedFilters: .*", plan)
+        assert len(scans) == 2 and all(f"EqualTo(county,{area.county})" in scan for scan in scans)
+    plan = plan_of(zips.risk_factor_breakdown(spark, stored, area.zip_code), "formatted")
+    assert f"EqualTo(zip_code,{area.zip_code})" in plan
+
+
+def test_ordering_by_tier_multiplies_no_rows(spark, stored):
+    assert "Generate" not in plan_of(partners.partners_by_tier(spark, stored))
+
+
 def test_a_query_on_the_store_reads_only_its_year(spark, stored):
     plan = plan_of(counties.county_snapshot(spark, stored), "formatted")
     assert len(re.findall(r"PartitionFilters: .*= 2023", plan)) == 3
@@ -67,9 +81,13 @@ def test_quartiles_do_not_shuffle_the_zips(spark, stored):
 
 
 @pytest.mark.parametrize(
-    "query", [
-        trends.insecurity_rolling, trends.unemployment_spikes, partners.county_partner_ranking
-    ]
+    "query",
+    [
+        trends.insecurity_rolling,
+        trends.unemployment_spikes,
+        trends.deseasonalize_unemployment,
+        partners.county_partner_ranking,
+    ],
 )
 def test_one_shuffle_serves_both_window_and_order(spark, stored, query):
     assert shuffles(query(spark, stored)) == 1
