@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -43,7 +44,8 @@ def largest_partition_share(rows: DataFrame) -> float:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(field.type).split("[")[0]) for field in table.schema]
+    # Engines differ in the unit and zone of a timestamp, and in what they call a list's element.
+    return [(f.name, re.sub(r"\[.*|(?<=list<)\w+", "", str(f.type))) for f in table.schema]
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:

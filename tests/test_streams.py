@@ -72,7 +72,7 @@ def test_state_is_kept_off_the_heap_unless_the_caller_chose(spark, sample_dir, t
 
 
 def test_a_county_that_turns_hot_in_a_running_stream_is_spread(spark, frame, configure, tmp_path):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     schema, shares = "release_id bigint, county_name string, year bigint", []
     baselines = frame([("Shire", 2024, 1)], "county_name string, year bigint, baseline bigint")
     joined = transforms.with_baselines(spark.readStream.schema(schema).parquet(str(tmp_path)), baselines)
