@@ -51,8 +51,10 @@ def zip_estimates(forest: Forest, zips: DataFrame, observed: DataFrame) -> DataF
     Weighted by population, a county's estimates average to its ``county_rate``.
     """
     rate = F.col("model_rate")
-    predicted = predict(forest, zips, COUNTY_INSECURITY).withColumnRenamed("prediction", "model_rate")
-    rated = checkpoint(predicted.select("zip_code", "county", "total_pop", rate))
+    predicted = predict(forest, zips, COUNTY_INSECURITY)
+    rated = checkpoint(
+        predicted.select("zip_code", "county", "total_pop", F.col("prediction").alias("model_rate"))
+    )
     people = F.col("total_pop").cast("double")
     means = (
         rated.where((people > 0) & rate.isNotNull())

@@ -45,7 +45,7 @@ def zip_card_texts(zips: DataFrame) -> DataFrame:
 
 
 def zip_cards(zips: DataFrame, partners: DataFrame) -> DataFrame:
-    """Every ZIP's whole card: band, texts, the parts of its score and its county's best partners."""
+    """Every ZIP's whole card: band, texts, the parts of its score and its best partners."""
     entry = F.struct(
         "partner_id",
         "partner_name",

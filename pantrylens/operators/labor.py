@@ -107,7 +107,8 @@ def deseasonalize_unemployment(labor: DataFrame) -> DataFrame:
     twelve swings cancel out; a county that lacks one of them has none.
     """
     rate, series = F.col("unemployment_rate"), monthly_series()
-    county, same_month = Window.partitionBy("county_name"), Window.partitionBy("county_name", "month")
+    county = Window.partitionBy("county_name")
+    same_month = Window.partitionBy("county_name", "month")
     spanned = F.lead("number", 6).over(series) - F.lag("number", 6).over(series)
     outer = F.lead(rate, 6).over(series) + F.lag(rate, 6).over(series)
     trend = F.when(spanned == 12, (F.sum(rate).over(series.rowsBetween(-5, 5)) + outer / 2) / 12)

@@ -122,12 +122,12 @@ def _unbeaten(candidates: DataFrame) -> DataFrame:
     at, itself = F.col("at"), F.struct("target", "at")
     from_centre = _length(F.col(f"low_{a}") + F.col(f"high_{a}") - 2 * at[a] for a in _AXES)
     by_distance = Window.partitionBy(*_CUBE, "portion").orderBy("from_centre", "target")
-    rivals = {"nearest": F.first(itself).over(by_distance.rowsBetween(Window.unboundedPreceding, 0))}
+    everyone = by_distance.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rivals = {"nearest": F.first(itself).over(everyone)}
     for lead in _RIVAL_LEADS:
         nearer = by_distance.rowsBetween(Window.unboundedPreceding, -lead)
         rivals[f"rival_{lead}"] = F.min(itself).over(nearer)
     at_best, at_worst = (F.struct(_rounded_km(d).alias("km"), "target") for d in ("least", "most"))
-    everyone = by_distance.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     portion = F.pmod(F.xxhash64("target"), F.col("portions"))
     return (
         candidates.withColumns({"portion": portion, "from_centre": from_centre})

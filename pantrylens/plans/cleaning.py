@@ -45,7 +45,8 @@ def clean_sources(spark: SparkSession, source: Source, output_dir: str | None =
         cleaning = Cleaning(table, tables.delivered(table), spellings)
         export_parquet(cleaning.conflicts, f"{folder}/conflicts", table.name)
         export_parquet(cleaning.changes, f"{folder}/changes", table.name)
-        account = cleaning.account(export_parquet(cleaning.cleaned, folder, f"{table.name}.parquet"))
+        written = export_parquet(cleaning.cleaned, folder, f"{table.name}.parquet")
+        account = cleaning.account(written)
         return table.name, *(account[name] for name in _FIGURES)
 
     shape = columns(table_name=TEXT, **dict.fromkeys(_FIGURES, WHOLE))

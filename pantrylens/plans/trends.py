@@ -77,5 +77,5 @@ def unemployment_spike_episodes(
 
 
 def deseasonalize_unemployment(spark: SparkSession, source: Source) -> DataFrame:
-    """Monthly unemployment split into trend and season, to tell a real rise from the usual swing."""
+    """Monthly unemployment split into trend and season, to tell a real rise from a usual one."""
     return labor.deseasonalize_unemployment(Catalog.of(spark, source).labor)

@@ -124,7 +124,8 @@ class Store:
             if not chosen:
                 return summary_frame(self.spark, [], stored.schema)
             reader = self.spark.read.schema(stored.schema).option("basePath", base)
-            return reader.parquet(*(f"{base}/{name}" for name in chosen)).select(stored.schema.names)
+            paths = [f"{base}/{name}" for name in chosen]
+            return reader.parquet(*paths).select(stored.schema.names)
 
         odd = [name for name in folders if name.endswith(f"={_ODD_YEARS}")]
         rows = scan(table, [name for name in folders if name not in odd])

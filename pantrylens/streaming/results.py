@@ -46,7 +46,7 @@ _STANDING = {
     "composite_efficiency_score": REAL,
 }
 _LEADER = columns(partner_position=WHOLE, **_STANDING)
-# A batch has to look up both where its partners were and who else is there, so each way has a table.
+# A batch looks up both where its partners were and who else is there, so each way has a table.
 PARTNER_COUNTIES = Table(
     "partner_counties",
     columns(partner_id=WHOLE, county=TEXT),
@@ -84,7 +84,8 @@ def apply_standings(batch: DataFrame, store: Store, leaders_table: Table) -> Non
     the buckets of the batch's partners and of their counties are read.
     """
     moves, batch_rows = batch.select(PARTNER_COUNTIES.schema.names), batch.count()
-    left_behind = _read_around(store, PARTNER_COUNTIES, moves).join(moves, "partner_id", "left_semi")
+    located = _read_around(store, PARTNER_COUNTIES, moves)
+    left_behind = located.join(moves, "partner_id", "left_semi")
     with cached(left_behind.unionByName(moves).select("county").dropna().distinct()) as affected:
         earlier = _read_around(store, PARTNER_STANDINGS, affected)
         current = _overlay(earlier, batch, PARTNER_STANDINGS)
@@ -99,7 +100,7 @@ def apply_standings(batch: DataFrame, store: Store, leaders_table: Table) -> Non
 
 
 def _read_around(store: Store, table: Table, wanted: DataFrame) -> DataFrame:
-    """Current rows of a bucketed table, among them all that share a bucket with a ``wanted`` one."""
+    """Current rows of a table, among them all that share a bucket with a ``wanted`` one."""
     settled, _ = store.read_touched(table, wanted)
     return _overlay(settled, store.read(_recent(table), missing_ok=True), table)
 

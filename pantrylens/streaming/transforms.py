@@ -100,7 +100,7 @@ def unemployment_baselines(labor: DataFrame) -> DataFrame:
 
 
 def with_baselines(releases: DataFrame, baselines: DataFrame, salts: int = 32) -> DataFrame:
-    """Join releases to their baselines. Any county may turn hot, so all are split ``salts`` ways."""
+    """Join releases to baselines. Any county may turn hot, so all are split ``salts`` ways."""
     return join_lookup(releases, baselines, ["county_name", "year"], "release_id", "inner", salts)
 
 

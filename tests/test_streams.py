@@ -75,7 +75,8 @@ def test_a_county_that_turns_hot_in_a_running_stream_is_spread(spark, frame, con
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     schema, shares = "release_id bigint, county_name string, year bigint", []
     baselines = frame([("Shire", 2024, 1)], "county_name string, year bigint, baseline bigint")
-    joined = transforms.with_baselines(spark.readStream.schema(schema).parquet(str(tmp_path)), baselines)
+    releases = spark.readStream.schema(schema).parquet(str(tmp_path))
+    joined = transforms.with_baselines(releases, baselines)
     query = joined.writeStream.foreachBatch(
         lambda batch, _: shares.append(largest_partition_share(batch))
     ).start()

@@ -18,7 +18,8 @@ def given(tmp_path) -> Callable[..., None]:
     """Delivers rows of the named columns, with further columns that all of them share."""
 
     def add(table: schemas.Table, names: str, rows, **shared) -> None:
-        deliver(tmp_path, table, [dict(zip(names.split(), row, strict=True)) | shared for row in rows])
+        records = [dict(zip(names.split(), row, strict=True)) | shared for row in rows]
+        deliver(tmp_path, table, records)
 
     return add
 
@@ -148,7 +149,8 @@ def test_a_pure_season_is_removed_entirely(given, run):
 def test_the_newest_month_warns_of_a_higher_band(given, run):
     areas = [("1", "A", 116.0), ("2", "A", 100.0), ("3", None, 116.0)]
     given(schemas.ZIPS, "zip_code county unemployment_rate", areas, **NO_OTHER_RISK)
-    given(schemas.LABOR, "month unemployment_rate", [(2, 1.0), (3, 5.0)], county_name="A", year=2023)
+    a_year_before = [(2, 1.0), (3, 5.0)]
+    given(schemas.LABOR, "month unemployment_rate", a_year_before, county_name="A", year=2023)
     releases = [(1, 3, 9.0, at(1)), (2, 2, 50.0, at(2)), (3, 4, 101.0, at(3))]
     names = "release_id month unemployment_rate released_at"
     given(schemas.LABOR_RELEASES, names, releases, county_name="A", year=2024)
