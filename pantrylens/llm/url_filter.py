@@ -27,18 +27,25 @@ ALLOW, BLOCK = "allow", "block"
 
 @dataclass(frozen=True)
 class RuleIndex:
-    """The files of a digest array, and the shapes (host labels, path length) its rules have."""
+    """The files of a digest array, and the host labels and path lengths that its rules have."""
 
     files: tuple[str, ...]
-    shapes: tuple[tuple[int, int], ...]
+    label_counts: tuple[int, ...]
+    path_lengths: tuple[int, ...]
 
     def keys(self, host: Column, path: Column) -> Column:
         """Every string that a rule fitting this host and path could be, longer hosts first."""
-        keys = [
-            F.concat(F.substring_index(host, ".", -labels), F.substring(path, 1, length))
-            for labels, length in sorted(self.shapes, reverse=True)
-        ]
-        return F.array_distinct(F.array(*keys).cast("array<string>"))
+
+        def up_to(sizes: tuple[int, ...], limit: Column) -> Column:
+            descending = F.lit(sorted(sizes, reverse=True)).cast("array<int>")
+            return F.filter(descending, lambda size: size <= limit)
+
+        def with_paths(labels: Column) -> Column:
+            domain = F.call_function("substring_index", host, F.lit("."), -labels)
+            lengths = up_to(self.path_lengths, F.length(path))
+            return F.transform(lengths, lambda length: F.concat(domain, F.left(path, length)))
+
+        return F.flatten(F.transform(up_to(self.label_counts, _labels(host)), with_paths))
 
     def longest_match(self, keys: pa.ListArray, digests: pa.ListArray) -> pa.StructArray:
         """For each list of keys, the first of its longest rules and whether that one blocks."""
@@ -83,14 +90,14 @@ def build_rule_index(
         rules.where((host != "") & F.col("verdict").isin(ALLOW, BLOCK))
         .groupBy(
             F.concat(host, path).alias("rule"),
-            F.size(F.split(host, r"\.")).alias("labels"),
+            _labels(host).alias("labels"),
             F.length(path).alias("path_length"),
         )
         .agg(F.bool_or(F.col("verdict") == BLOCK).alias("blocks")),
         F.octet_length("rule"),
     )
     if distinct.size > max_bytes:
-        raise ValueError(f"The rules take {distinct.size} bytes, more than the {max_bytes} allowed.")
+        raise ValueError(f"The rules take {distinct.size} bytes; {max_bytes} are allowed.")
     segments = (
         distinct.rows.select(_digest(F.col("rule")).alias("digest"), "rule", "blocks")
         .repartitionByRange(distinct.size // file_bytes + 1, "digest")
@@ -102,8 +109,8 @@ def build_rule_index(
         published = publish(spark, bytes(segment.content), ".arrow")
         spark.sparkContext.addFile(published)
         files.append(published.rpartition("/")[2])
-    shapes = distinct.rows.select("labels", "path_length").distinct().collect()
-    return RuleIndex(tuple(files), tuple(map(tuple, shapes)))
+    sizes = distinct.rows.agg(F.collect_set("labels"), F.collect_set("path_length")).first()
+    return RuleIndex(tuple(files), *map(tuple, sizes))
 
 
 def judge_urls(pages: DataFrame, index: RuleIndex, default: str = ALLOW) -> DataFrame:
@@ -127,6 +134,10 @@ def judge_urls(pages: DataFrame, index: RuleIndex, default: str = ALLOW) -> Data
     return matched.withColumns({"rule": F.col("rule.rule"), "verdict": verdict})
 
 
+def _labels(host: Column) -> Column:
+    return F.size(F.split(host, r"\."))
+
+
 def _digest(key: Column) -> Column:
     return F.xxhash64(key)
 
