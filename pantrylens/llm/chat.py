@@ -67,8 +67,8 @@ def render_chats(
 
     Turn numbers below ``turns_per_part`` make part 0, so most conversations are one row, and the
     parts of a longer one add up to it in order. ``loss_spans`` cover the text and closing marker of
-    each trained turn, in code points with an exclusive ``end``. ``has_markers`` warns that a role or
-    text itself holds a marker of the template, and so could pass for a turn.
+    each trained turn, in code points with an exclusive ``end``. ``has_markers`` warns that a role
+    or text itself holds a marker of the template, and so could pass for a turn.
     """
     part = F.col("turns")
 

@@ -26,9 +26,9 @@ def site_templates(
 ) -> Stored:
     """Per ``host``, the hashes of its ``frequent`` subtrees and of the ``pervasive`` among them.
 
-    A subtree is frequent if it is on ``frequent_share`` of the host's distinct pages and on at least
-    ``min_pages``. To be pervasive it needs ``pervasive_share`` and twice as many pages. The shares
-    bound a host's list at a fixed multiple of an average page's elements, however large the host.
+    A subtree is frequent if it is on ``frequent_share`` of the host's distinct pages and on at
+    least ``min_pages``. To be pervasive it needs ``pervasive_share`` and twice as many pages. The
+    shares bound any host's list at a fixed multiple of the elements of its average page.
     """
 
     def describe(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,12 +72,12 @@ def site_templates(
 
 
 def extract_main_text(pages: DataFrame, templates: Stored | None = None) -> DataFrame:
-    """``page_id``, ``url`` and main ``text`` of every row, by default under the pages' own templates.
+    """``page_id``, ``url`` and main ``text`` of every row, by default under their own templates.
 
     Character references are decoded, white space in a block becomes one space, and blocks are
-    joined by line breaks. Null or empty ``html`` gives the empty text. A page whose ``url`` names no
-    host has no template, and loses only the furniture that its markup declares. Repeated rows and
-    null ids are answered like any other, and further columns are ignored.
+    joined by line breaks. Null or empty ``html`` gives the empty text. A page whose ``url`` names
+    no host has no template, and loses only the furniture that its markup declares. Repeated rows
+    and null ids are answered like any other, and further columns are ignored.
     """
 
     def extract(htmls: pa.Array, frequent: pa.Array, pervasive: pa.Array) -> pa.Array:

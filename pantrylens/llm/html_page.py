@@ -18,14 +18,16 @@ from pantrylens.llm.html_tree import BLOCKS, HEADINGS, parse, subtree_hashes
 # Tags and ARIA roles of elements that are never part of an article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select svg template".split())
 _FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
+    search""".split()
 )
 # Words in a class or id that point to furniture.
 _FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs
     comment comments consent cookie cookies copyright disqus foot footer gdpr login masthead menu
     modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply
-    share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
+    widget""".split()
 )
 # Elements that hold running text, as opposed to those that lay out a page.
 _PROSE = HEADINGS | {"p", "pre", "blockquote", "li", "dd", "dt", "figcaption", "caption"}
@@ -114,7 +116,7 @@ class Page:
         in_article = self._inherited([role is _Role.ARTICLE for role in self._roles])
         in_link = self._inherited([node.tag == "a" for node in nodes])
         links = self._totals([node.tag == "a" for node in nodes])
-        linked = self._totals([len(n.text.strip()) * a for n, a in zip(nodes, in_link, strict=True)])
+        linked = self._totals([len(node.text.strip()) * in_link[i] for i, node in enumerate(nodes)])
         for index, node in enumerate(nodes):
             if node.tag in _LINK_LISTS and not in_article[index] and links[index] > 1:
                 self._removed[index] |= 10 * linked[index] >= 9 * sizes[index]
@@ -203,4 +205,5 @@ def _read_role(tag: str, attributes: str) -> _Role:
         return _Role.SUSPECT
     if "article" in (tag, aria) or values.get("itemprop") == "articleBody":
         return _Role.ARTICLE
-    return _Role.HEADER if tag == "header" or words - {"site", "page"} == {"header"} else _Role.PLAIN
+    is_header = tag == "header" or words - {"site", "page"} == {"header"}
+    return _Role.HEADER if is_header else _Role.PLAIN

@@ -30,7 +30,7 @@ _OPAQUE = {
     tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE)
     for tag in "script style title textarea iframe noembed noframes noscript".split()
 }
-# Elements whose end tag may be left out: the open ones that each closes, and those that shield them.
+# Elements whose end tag may be left out: the open ones each closes, and those that shield them.
 _CLOSES = {
     "li": (("li",), ("ul", "ol", "menu")),
     "dd": (("dd", "dt"), ("dl",)),
@@ -121,7 +121,7 @@ class _OpenElements:
             self._by_tag[tag].append(index)
 
     def close(self, tag: str) -> None:
-        """A stray end tag of a block breaks the text, and that of an inline element ends no block."""
+        """A stray end tag of a block breaks the text, and an inline one ends no container."""
         if not self._by_tag[tag]:
             if tag in BLOCKS:
                 self._add("br", "", "")

@@ -142,8 +142,9 @@ def train_language_model(
         .distinct()
     )
     words = batches.map_texts(sample, _words, pa.list_(pa.string()))
-    word_counts = sample.select("lang", F.explode_outer(words).alias("word")).groupBy("lang", "word")
-    counts = store(_feature_counts(word_counts.agg(F.count("word").alias("uses")), longest_gram))
+    uses = sample.select("lang", F.explode_outer(words).alias("word"))
+    word_counts = uses.groupBy("lang", "word").agg(F.count("word").alias("uses"))
+    counts = store(_feature_counts(word_counts, longest_gram))
     kind = ["lang", "gram"]
     totals = counts.rows.groupBy(*kind).agg(F.sum("uses").alias("total"))
     share = max(1, max_features // (max(sizes.count, 1) * (longest_gram + 1)))
@@ -153,7 +154,7 @@ def train_language_model(
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang_pred``, ``score`` (0 to 1) and ``n_words`` of every row, by its text alone.
+    """``doc_id``, ``lang_pred``, ``score`` (0 to 1) and ``n_words`` of every row, from its text.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model has
     learned no language. Ties go to the first language in text order. Rows with null or repeated

@@ -128,6 +128,7 @@ class Sketches:
         flipped = np.bitwise_count(self._parity[left] ^ self._parity[right]).sum(1, dtype=np.int64)
         apart = np.maximum(flipped, np.abs(self._sizes[left] - self._sizes[right]))
         both = self._sizes[left] + self._sizes[right]
-        close = np.flatnonzero(100 * (both - apart) >= self._similarity.min_percent * (both + apart))
+        could_reach = 100 * (both - apart) >= self._similarity.min_percent * (both + apart)
+        close = np.flatnonzero(could_reach)
         close = close[np.lexsort((-collisions[close], left[close]))]
         return left[close], right[close]

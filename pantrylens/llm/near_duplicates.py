@@ -51,7 +51,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """Exactly one row of each group, that with the smallest id, with all its columns."""
     groups = _groups(documents, similarity).rows
     has_rivals = (F.col("n_shingles") > 0) & ((F.col("copies") > 1) | ~F.col("leads"))
-    contested = store(groups.where(has_rivals).select("digest", "leads", "component_id"), _DIGEST_BYTES)
+    verdicts = groups.where(has_rivals).select("digest", "leads", "component_id")
+    contested = store(verdicts, _DIGEST_BYTES)
     rows = documents.select(_text_digest(documents).alias("digest"), F.struct("*").alias("row"))
     unrivalled = rows.join(contested.lookup, "digest", "left_anti")
     first_copies = (
@@ -68,7 +69,7 @@ def _text_digest(documents: DataFrame) -> Column:
 
 
 def _groups(documents: DataFrame, similarity: Similarity) -> Stored:
-    """Per distinct text: its ``component_id``, its ``copies``, and whether it ``leads`` its group."""
+    """Per distinct text: its ``component_id``, ``copies``, and whether it ``leads`` its group."""
     sketch = map_texts(documents, similarity.sketch, SKETCH)
     texts = store(
         documents.select("doc_id", _text_digest(documents).alias("digest"), sketch.alias("sketch"))

@@ -116,7 +116,8 @@ class _Search:
         vectors, error = bucket.take(long_enough), reach[:, long_enough] * _SLACK
         products = queries.values.astype(float) @ vectors.values.astype(float).T
         most = np.floor(products + error).clip(_LONG.min, _LONG.max)
-        contends = (most > floors) | ((most == floors) & (vectors.ids <= self._last_ids[rows, None]))
+        wins_tie = vectors.ids <= self._last_ids[rows, None]
+        contends = (most > floors) | ((most == floors) & wins_tie)
         if len(long_enough) > self._k:
             least = (products - error).clip(_LONG.min, _LONG.max)
             least[queries.ids[:, None] == vectors.ids] = -np.inf

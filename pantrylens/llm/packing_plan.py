@@ -42,7 +42,7 @@ class _Stock:
         return Layout(pieces, times)
 
     def fill(self, gap: int) -> tuple[Counter[int], int]:
-        """Choose the longest pieces until up to three more close the gap; also return what is left."""
+        """Choose the longest pieces until up to three more close the gap; also return the rest."""
         pieces, free = Counter(), self.counts.copy()
         while (fitting := np.flatnonzero(free[: gap + 1])).size:
             longest = int(fitting[-1])

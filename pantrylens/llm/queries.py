@@ -145,7 +145,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group of near copies by four-word shingles, and whether it is the one kept."""
+    """Each document's group of near copies by four-word shingles, and whether it is kept."""
     documents = read_table(spark, folder, "documents")
     return group_near_duplicates(documents, Similarity(shingle_words=4))
 

@@ -84,8 +84,9 @@ def _vectors(rows: DataFrame) -> DataFrame:
 
 def _bands(vectors: DataFrame, shard_rows: int) -> list[Row]:
     """Each ``band`` with its ``size``, its ``longest`` vector and its number of ``shards``."""
-    bands = vectors.groupBy("band").agg(F.count("*").alias("size"), F.max("length").alias("longest"))
-    return bands.withColumn("shards", F.ceil(F.col("size") / shard_rows)).collect()
+    size, longest = F.count("*").alias("size"), F.max("length").alias("longest")
+    shards = F.ceil(F.count("*") / shard_rows).alias("shards")
+    return vectors.groupBy("band").agg(size, longest, shards).collect()
 
 
 def _with_floors(
@@ -113,7 +114,8 @@ def _pair_blocks(visits: DataFrame, shards: DataFrame, n_blocks: int, k: int) ->
     def search(queries: pa.Table, shard: pa.Table) -> pa.Table:
         if not (len(queries) and len(shard)):
             return pa.table({})
-        width = max(pc.max(pc.list_value_length(t["vector"])).as_py() or 1 for t in (queries, shard))
+        widths = (pc.max(pc.list_value_length(side["vector"])).as_py() for side in (queries, shard))
+        width = max(1, *widths)
         floors = queries["floor"].to_numpy()
         hits = search_shard(Vectors.of(queries, width), floors, Vectors.of(shard, width), k)
         return pa.table(

@@ -19,7 +19,8 @@ from tests.llm.corpus import DOCUMENTS, bag, prose, runs_python, with_clashing_c
 BENCHMARK = "item_id long, text string"
 QUESTION = prose(1, 20)
 WINDOW = " ".join(QUESTION.split()[:13])
-ITEMS = [(10, QUESTION), (9, WINDOW), (9, WINDOW), (3, "Two, Words"), (4, " ?"), (5, None), (None, "Éx")]
+ITEMS = [(10, QUESTION), (9, WINDOW), (9, WINDOW), (3, "Two, Words")]
+ITEMS += [(4, " ?"), (5, None), (None, "Éx")]
 ROWS = [
     (1, f"{prose(2, 250)} {QUESTION.replace(' ', ' -\n').replace('k', 'K')} {prose(3, 40)}"),
     (2, f"{prose(4, 247)} {WINDOW}"),

@@ -14,7 +14,8 @@ from pantrylens.llm.html_page import Page
 from tests.llm.corpus import bag, prose, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
-SOUP = "< > </ <p> </p> <div <b> </b> <li> <a <!-- --> <script> = ' \" & &#x <h1> <article> <form> x".split()
+SOUP = """< > </ <p> </p> <div <b> </b> <li> <a <!-- --> <script> = ' " & &#x <h1> <article>
+    <form> x""".split()
 
 
 def alone(html):
@@ -33,7 +34,8 @@ def alone(html):
         ("<div>d</div><article><header><h1>t</h1></header><p>a</p></article>", "t\na"),
         ("<article><p>a</article><div id=comments><article><p>a long comment</article></div>", "a"),
         ("<form><div class='has-sidebar'><h1>t</h1><h2 id=ads>ads</h2></div></form>", "t\nads"),
-        ("<div><a>one</a> <a>two</a></div><div><h1>t</h1><p>the story</div><div>aside</div>", "t\nthe story"),
+        ("<div><a>one</a> <a>two</a></div><p>the story", "the story"),
+        ("<div><h1>t</h1><p>the story</div><div>aside</div>", "t\nthe story"),
         ("<div class=ad>buy</div><article></article>", ""),
         ("&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),
     ],

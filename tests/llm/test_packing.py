@@ -43,7 +43,7 @@ def test_a_plan_places_every_piece_and_never_loses_to_best_fit(histogram):
 
 
 @pytest.mark.parametrize(
-    ("lengths", "capacity"), [([5, 4, 3, 3, 3, 2], 10), ([8, 7, 5, 4, 4, 4, 4, 4], 20)]
+    ("lengths", "capacity"), [([5, 4, 3, 3, 3, 2], 10), ([9, 9, 8, 6, 6, 6, 6, 4], 27)]
 )
 def test_pairs_and_triples_close_gaps_that_best_fit_leaves(lengths, capacity):
     assert n_sequences(best_fit(Counter(lengths), capacity)) == 3
@@ -62,6 +62,7 @@ def test_encoding_word_by_word_gives_the_tokenizers_own_ids(monkeypatch):
     encoder = TextEncoder.from_file(tokenizer_file(), 1, wordwise=True)
     for size in [0, *range(1, 30)]:
         texts = ["".join(chance.choices(FRAGMENTS, k=size)) for _ in range(40)]
+        texts += ["a \x01 b\x01"] * (size == 9)
         expected = [[*plain.encode(text, add_special_tokens=False).ids, 1] for text in texts]
         ids, counts = encoder.encode(pa.array(texts))
         assert [part.tolist() for part in np.split(ids, counts.cumsum()[:-1])] == expected
@@ -79,7 +80,8 @@ def test_sequences_hold_every_token_once(frame, name, wordwise):
     for sequence in assemble_sequences(place_pieces(pieces, 64)).collect():
         ids = np.frombuffer(sequence.ids, ID_TYPE).tolist()
         assert len(ids) == sequence.length <= 64
-        found.update((p.doc_id, p.piece, *ids[p.offset : p.offset + p.length]) for p in sequence.pieces)
+        for offset, doc_id, piece, length in sequence.pieces:
+            found[doc_id, piece, *ids[offset : offset + length]] += 1
     plain, expected = Tokenizer.from_file(tokenizer_file(name)), Counter()
     for doc_id, text in rows:
         ids = [*plain.encode(text or "", add_special_tokens=False).ids, 1]

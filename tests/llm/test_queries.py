@@ -13,7 +13,7 @@ import pytest
 
 import corpus_pipeline
 from pantrylens.llm import equivalent_sql, queries
-from tests.llm.corpus import bag, edited, prose
+from tests.llm.corpus import DOCUMENTS, bag, edited, prose
 
 TABLES = ("documents", "embeddings", "pages", "benchmark", "conversations")
 
@@ -44,7 +44,8 @@ def test_a_query_returns_what_its_sql_does(spark, sample_dir, name):
 def test_held_out_documents_get_their_language(spark, sample_dir):
     folder = os.path.join(os.path.dirname(sample_dir), "sf0.01")
     guesses = queries.document_languages(spark, folder).where("held_out")
-    pairs = bag(guesses.join(queries.read_table(spark, folder, "documents"), "doc_id"), "lang", "lang_pred")
+    documents = queries.read_table(spark, folder, "documents")
+    pairs = bag(guesses.join(documents, "doc_id"), "lang", "lang_pred")
     assert pairs.total() > 200
     assert sum(n for (lang, guess), n in pairs.items() if lang == guess) >= 0.97 * pairs.total()
 
@@ -81,7 +82,8 @@ def test_empty_tables_give_no_rows(spark, empty_corpus, query):
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, frame, tmp_path):
     question = prose(1, 30)
-    frame([(1, question)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    benchmark = frame([(1, question)], "item_id long, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
     texts = [
         prose(2, 300),
         "12345 !!!",
@@ -93,7 +95,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, frame, tmp_path):
         prose(5, 3000),
     ]
     rows = [(n, text, "xx", None, len(text or "")) for n, text in enumerate(texts)]
-    docs = frame([*rows, rows[0]], "doc_id long, text string, lang string, source string, n_chars long")
+    docs = frame([*rows, rows[0]], f"{DOCUMENTS}, lang string, source string, n_chars long")
     columns, kept = docs.dtypes, {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns

@@ -40,7 +40,7 @@ def test_sliding_counts_give_the_entropy_of_each_window(candidate):
         ("to\N{KELVIN SIGN}en=made.up-value", []),
         ("xAKIAMADEUPMADEUP00 AKIAMADEUPMADEUP0", [("access", "AKIAMADEUPMADEUP00")]),
         ("g00000000ffffffffg 00000000fffffff", [("hex", "00000000ffffffff")]),
-        ("secret=00000000ffffffff", [("assign", "secret=00000000ffffffff"), ("hex", "00000000ffffffff")]),
+        ("secret=" + "0f" * 8, [("assign", "secret=" + "0f" * 8), ("hex", "0f" * 8)]),
         (f"Bearer {OPAQUE}.", [("entropy_base64", OPAQUE)]),
         (f"{'z' * 90}{OPAQUE}{'z' * 90}", [("entropy_base64", f"{'z' * 90}{OPAQUE}{'z' * 90}")]),
         ("9F3A71C0E5B82D64A1F7093CBE", [("entropy_hex", "9F3A71C0E5B82D64A1F7093CBE")]),
