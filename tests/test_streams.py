@@ -133,11 +133,11 @@ def test_a_runner_up_moves_up_when_leaders_move_or_close(spark, tmp_path):
 
 def test_streamed_predictions_equal_the_saved_forests_batch_scores(spark, awkward_dir, tmp_path):
     source, output = str(tmp_path / "in"), str(tmp_path / "out")
-    rows = awkward_tables()[schemas.ZIPS]
-    expected = model.score_zips(spark, awkward_dir, output, ForestSettings(trees=3))
+    rows, small = awkward_tables()[schemas.ZIPS], ForestSettings(trees=3)
+    expected = model.score_zips(spark, awkward_dir, output, small)
     with stopping(evaluation, "train_risk_model"):
         for piece in (0, 1, 0):
             deliver(source, schemas.ZIPS, rows[piece::2])
-            streamed = streams.stream_zip_predictions(spark, source, output)
+            streamed = streams.stream_zip_predictions(spark, source, output, settings=small)
     columns = ["zip_code", "county", "raw_risk_score", "predicted_risk_score", "risk_label"]
     assert_same_rows(streamed, expected.select(columns))
