@@ -56,13 +56,13 @@ def store(rows: DataFrame, extra_bytes: Column | int = 0) -> Stored:
     return Stored(written, measured.get["count"], measured.get["size"] or 0)
 
 
-def bundle(table: Stored, *key: str) -> Column:
-    """A grouping key that gathers the many small groups of ``table`` into few of a bounded size.
+def bundled(rows: DataFrame, count: int, *key: str) -> DataFrame:
+    """Add a ``bundle`` that gathers the many small groups of ``count`` rows into few bounded ones.
 
     Python is then called once per bundle rather than once per group.
     """
-    spread = _BUNDLES_PER_PARTITION * shuffle_partitions(table.rows)
-    return F.pmod(F.xxhash64(*key), max(spread, table.count // _BUNDLE_ROWS))
+    spread = _BUNDLES_PER_PARTITION * shuffle_partitions(rows)
+    return rows.withColumn("bundle", F.pmod(F.xxhash64(*key), max(spread, count // _BUNDLE_ROWS)))
 
 
 def publish(spark: SparkSession, content: bytes, suffix: str) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pantrylens.llm import batches
-from pantrylens.llm.cluster import Stored, bundle, store
+from pantrylens.llm.cluster import Stored, bundled, store
 from pantrylens.llm.minhash import Similarity, Sketches
 
 # A long list is cut into blocks of about this many texts, and one task pairs two blocks.
@@ -79,7 +79,7 @@ def merge_lists(
     proposed = store(
         texts.select("node", "n_shingles", "marks", "parity")
         .join(tiles.lookup, "node")
-        .withColumn("bundle", bundle(tiles, "list", "left", "right"))
+        .transform(bundled, tiles.count, "list", "left", "right")
         .groupBy("bundle")
         .applyInArrow(propose, "list long, a long, b long, has_more boolean")
     ).rows

@@ -11,19 +11,22 @@ its own, whether its id is null or repeated, so repeated rows remove each other.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pantrylens.llm.cluster import Stored, bundle, ship_code, store
-from pantrylens.llm.columns import digest, row_key
+from pantrylens.llm.cluster import Stored, bundled, ship_code, store
+from pantrylens.llm.columns import ROW_KEY, row_key
 from pantrylens.llm.suffix_arrays import SuffixSampling
 from pantrylens.llm.suffix_index import SEGMENT_BYTES, SuffixIndex, segments
 
-# More suffixes with one head than this are not brought together in a task.
+# A larger group is compared in parts, and then cut into runs of windows that are this much shorter.
 _LARGEST_GROUP = 2000
+_NARROWING = 6
+_COMPARED = f"key {ROW_KEY}, start long, end long, group long, windows int, lead int, context binary"
 _KEY_BYTES = 24
 
 
@@ -74,67 +77,50 @@ def cut_repeats(documents: DataFrame, index: SuffixIndex) -> DataFrame:
 
 def _repeated_spans(texts: DataFrame, index: SuffixIndex) -> Stored:
     """The ``key`` and the maximal ``spans`` of each document that holds a repeat."""
-    sizes = index.matches.groupBy("group").count()
-    crowded = store(sizes.where(F.col("count") > _LARGEST_GROUP).select("group"))
-    ordinary = store(index.matches.join(crowded.lookup, "group", "left_anti"))
-    found = _spans_by_sorting(texts, ordinary, index.sampling)
-    if crowded.count:
-        in_crowds = store(index.matches.join(crowded.lookup, "group", "left_semi"))
-        found = found.unionByName(_spans_by_counting(texts, in_crowds, index.sampling.window))
-    spans = F.sort_array(F.collect_set(F.struct("start", "end")))
+    groups, width, found = index.matches, index.sampling.window, []
+    suffixes = _with_context(texts, index.matches, index.sampling.window)
+    while True:
+        width = max(1, width // _NARROWING)
+        salts = F.ceil(F.count("*") / _LARGEST_GROUP).alias("salts")
+        crowded = store(groups.groupBy("group").agg(salts).where(F.col("salts") > 1))
+        compared = _compare(suffixes, crowded, groups.count(), index.sampling, width)
+        found.append(compared.where(F.col("end").isNotNull()).select("key", "start", "end"))
+        if not crowded.count:
+            break
+        groups = suffixes = compared.where(F.col("end").isNull()).drop("end")
+    spans = F.collect_set(F.struct("start", "end")).alias("spans")
     merged = (
-        found.groupBy("key", _segment_offset())
-        .agg(spans.alias("spans"))
-        .select("key", F.inline(_joined_up(F.col("spans"))))
+        reduce(DataFrame.unionByName, found)
+        .groupBy("key", _segment_offset())
+        .agg(spans)
+        .transform(_joined_up)
+        .select("key", F.inline("spans"))
         .groupBy("key")
-        .agg(spans.alias("spans"))
-        .withColumn("spans", _joined_up(F.col("spans")))
+        .agg(spans)
+        .transform(_joined_up)
     )
     return store(merged, _KEY_BYTES + 32 * F.size("spans"))
 
 
-def _spans_by_sorting(texts: DataFrame, matches: Stored, sampling: SuffixSampling) -> DataFrame:
-    """Bring the suffixes of each head together and sort them to their full depth."""
+def _compare(
+    suffixes: DataFrame, crowded: Stored, count: int, sampling: SuffixSampling, width: int
+) -> DataFrame:
+    """Sort the suffixes of each group to their full depth, salting the groups that are crowded."""
 
-    def compare(suffixes: pa.Table) -> pa.Table:
-        return sampling.repeated_spans(suffixes)
+    def compare(rows: pa.Table) -> pa.Table:
+        return sampling.compare(rows, width)
 
-    ship_code(texts.sparkSession)
-    schema = matches.rows.select("key", "start", F.col("start").alias("end")).schema
-    contexts = _with_context(texts, matches.rows, sampling.window)
-    bundled = contexts.withColumn("group", bundle(matches, "group"))
-    return bundled.groupBy("group").applyInArrow(compare, schema)
-
-
-def _spans_by_counting(texts: DataFrame, matches: Stored, window: int) -> DataFrame:
-    """The same spans for crowded heads, from sums that each task starts on its own.
-
-    Equal contexts collapse, then equal windows. What remains single is unique, and the rest repeats.
-    """
-    place = ["key", "start", "windows"]
-    shift, shifts = F.col("shift"), F.sequence(F.lit(0), F.col("windows") - 1)
-    unique = (
-        _with_context(texts, matches.rows, window)
-        .groupBy("context")
-        .agg(F.count("*").alias("copies"), *(F.first(name).alias(name) for name in place))
-        .withColumn("shift", F.explode(shifts))
-        .groupBy(digest(F.substring("context", shift + 1, window)))
-        .agg(F.sum("copies").alias("copies"), F.first(F.struct(*place, shift)).alias("only"))
-        .where(F.col("copies") == 1)
-        .select("only.*")
-    )
-    return (
-        matches.rows.select(*place)
-        .unionByName(unique, allowMissingColumns=True)
-        .groupBy(*place)
-        .agg(F.array_except(shifts, F.collect_set(shift)).alias("repeated"))
-        .where(F.size("repeated") > 0)
-        .select(
-            "key",
-            (F.col("start") + F.array_min("repeated")).alias("start"),
-            (F.col("start") + F.array_max("repeated") + window).alias("end"),
-        )
-    )
+    ship_code(suffixes.sparkSession)
+    # The partition tells apart the suffixes of repeated rows, which agree in everything else.
+    salt = F.pmod(F.xxhash64("key", "start", F.spark_partition_id()), F.col("salts"))
+    return store(
+        suffixes.join(crowded.lookup, "group", "left")
+        .withColumns({"salt": salt, "crowded": F.col("salts").isNotNull()})
+        .transform(bundled, count, "group", "salt")
+        .drop("group", "salt", "salts")
+        .groupBy("bundle")
+        .applyInArrow(compare, _COMPARED)
+    ).rows
 
 
 def _with_context(texts: DataFrame, matches: DataFrame, window: int) -> DataFrame:
@@ -159,14 +145,21 @@ def _segment_offset() -> Column:
     return (F.col("start") - F.col("start") % SEGMENT_BYTES).alias("offset")
 
 
-def _joined_up(spans: Column) -> Column:
-    """Merge the spans that overlap or touch, in an array whose starts and ends both ascend."""
+def _joined_up(rows: DataFrame) -> DataFrame:
+    """Each ``key`` with its ``spans`` in order, merged where they overlap or touch.
+
+    With starts and ends sorted apart, a gap lies wherever an end precedes the next start.
+    """
+    starts, ends = F.col("starts"), F.col("ends")
 
-    def apart(earlier: Column, later: Column) -> Column:
-        return F.coalesce(earlier["end"] < later["start"], F.lit(True))
+    def has_gap_before(index: Column) -> Column:
+        return F.coalesce(F.get(ends, index - 1) < F.get(starts, index), F.lit(True))
 
-    return F.zip_with(
-        F.filter(spans, lambda span, index: apart(F.get(spans, index - 1), span)),
-        F.filter(spans, lambda span, index: apart(span, F.get(spans, index + 1))),
-        lambda first, last: F.struct(first["start"].alias("start"), last["end"].alias("end")),
+    edges = F.struct(F.sort_array("spans.start").alias("starts"), F.sort_array("spans.end").alias("ends"))
+    merged = F.zip_with(
+        F.filter(starts, lambda _, index: has_gap_before(index)),
+        F.filter(ends, lambda _, index: has_gap_before(index + 1)),
+        lambda start, end: F.struct(start.alias("start"), end.alias("end")),
     )
+    # Exploding pins the edges down; Spark might otherwise sort them anew for each element.
+    return rows.select("key", F.inline(F.array(edges))).select("key", merged.alias("spans"))

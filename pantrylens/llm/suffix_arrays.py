@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 
 from pantrylens.llm import batches
@@ -53,32 +54,34 @@ class SuffixSampling:
                 portion = content[edges[part.start] : edges[part.stop]]
                 yield self._anchors(rows[part], portion, sizes[part])
 
-    def repeated_spans(self, suffixes: pa.Table) -> pa.Table:
-        """For each suffix, the ``start`` and ``end`` of those of its windows that another one shares.
+    def compare(self, suffixes: pa.Table, width: int) -> pa.Table:
+        """The spans that repeat among ``suffixes``, followed by what is left to compare elsewhere.
 
-        ``suffixes`` have their ``context``, and include all that share a head with any of them.
-        They are sorted forwards and backwards from the anchor. Two windows with the same lead are
-        equal just if they lie in the same run of long enough common prefixes in both orders.
+        The suffixes are sorted forwards and backwards from their anchors. Two windows with the same
+        lead are equal just if they lie in the same run of long enough common prefixes in both
+        orders. A span has only a ``key``, a ``start`` and an ``end``.
+
+        A suffix is ``crowded`` if its group is spread over several calls. Then one copy of each of
+        its windows goes on, in runs of ``width`` leads. The windows of such a run share more bytes
+        than the head, and these name a new and smaller ``group``.
         """
-        before, leads = self._longest_lead, suffixes["lead"].to_numpy()
-        content, sizes = batches.from_binary(suffixes["context"])
-        padded = np.pad(content, (before, self.window))
-        around = sliding_window_view(padded, before + self.window)[batches.bounds(sizes)[:-1] + leads]
-        forwards = _SortedRows(around[:, before:])
-        backwards = _SortedRows(around[:, before::-1])
-        shortest_lead = leads - suffixes["windows"].to_numpy() + 1
-        first, last = np.full(len(leads), -1), np.full(len(leads), -1)
-        for lead in range(before + 1):
-            rows = np.flatnonzero((shortest_lead <= lead) & (lead <= leads))
-            classes = forwards.classes(rows, self.window - lead) * len(leads)
-            classes += backwards.classes(rows, lead + 1)
-            rows = rows[pd.Index(classes).duplicated(keep=False)]
-            first[rows] = leads[rows] - lead
+        aligned = _AlignedSuffixes(suffixes, self._longest_lead, self.window)
+        first, last = np.full(len(suffixes), -1), np.full(len(suffixes), -1)
+        needed = np.zeros((self._longest_lead // width + 1, len(suffixes)), bool)
+        for lead in range(self._longest_lead + 1):
+            rows, classes = aligned.windows_at(lead)
+            needed[lead // width, rows[~classes.duplicated()]] = True
+            rows = rows[classes.duplicated(keep=False)]
+            first[rows] = aligned.leads[rows] - lead
             last[rows] = np.maximum(last[rows], first[rows])
         # All windows of one anchor overlap, so its repeated ones cover a single span.
-        starts = suffixes["start"].to_numpy()
-        spans = {"key": suffixes["key"], "start": starts + first, "end": starts + last + self.window}
-        return pa.table(spans).filter(first >= 0)
+        starts, ends = aligned.starts + first, aligned.starts + last + self.window
+        spans = pa.table({"key": suffixes["key"], "start": starts, "end": ends}).filter(first >= 0)
+        open_runs = [
+            aligned.narrowed(np.flatnonzero(rows), run * width, (run + 1) * width - 1)
+            for run, rows in enumerate(needed & np.asarray(suffixes["crowded"]))
+        ]
+        return pa.concat_tables([spans, *open_runs], promote_options="default").combine_chunks()
 
     def _anchors(self, rows: pa.RecordBatch, content: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
         edges = batches.bounds(sizes)
@@ -116,6 +119,45 @@ class SuffixSampling:
         return least.astype(np.uint32)
 
 
+class _AlignedSuffixes:
+    """The contexts of suffixes as rows of a matrix, with all their anchors in one column."""
+
+    def __init__(self, suffixes: pa.Table, longest_lead: int, window: int) -> None:
+        self._keys, self._anchor, self._window = suffixes["key"], longest_lead, window
+        self.starts, self.leads = suffixes["start"].to_numpy(), suffixes["lead"].to_numpy()
+        self._shortest_leads = self.leads - suffixes["windows"].to_numpy() + 1
+        content, sizes = batches.from_binary(suffixes["context"])
+        stretches = sliding_window_view(np.pad(content, (longest_lead, window)), longest_lead + window)
+        self._bytes = stretches[batches.bounds(sizes)[:-1] + self.leads]
+        self._forwards = _SortedRows(self._bytes[:, longest_lead:])
+        self._backwards = _SortedRows(self._bytes[:, longest_lead::-1])
+
+    def windows_at(self, lead: int) -> tuple[np.ndarray, pd.Index]:
+        """The rows that have a window with this lead, and numbers that are equal as those are."""
+        rows = np.flatnonzero((self._shortest_leads <= lead) & (lead <= self.leads))
+        ahead = self._forwards.classes(rows, self._window - lead)
+        return rows, pd.Index(ahead * len(self.leads) + self._backwards.classes(rows, lead + 1))
+
+    def narrowed(self, rows: np.ndarray, low: int, high: int) -> pa.Table:
+        """These suffixes with only their windows of leads ``low`` to ``high``, grouped anew."""
+        high = min(high, self._anchor)
+        longest, shortest = np.minimum(self.leads[rows], high), np.maximum(self._shortest_leads[rows], low)
+        around, reach = self._bytes[rows], np.arange(self._bytes.shape[1]) - self._anchor
+        in_context = (reach >= -longest[:, None]) & (reach < self._window - shortest[:, None])
+        in_all_windows = around[:, self._anchor - low : self._anchor + self._window - high]
+        groups = (xxhash.xxh3_64_intdigest(shared, low) for shared in in_all_windows)
+        return pa.table(
+            {
+                "group": np.fromiter(groups, np.uint64).view(np.int64),
+                "key": self._keys.take(rows),
+                "start": self.starts[rows] + self.leads[rows] - longest,
+                "windows": longest - shortest + 1,
+                "lead": longest,
+                "context": batches.to_binary(around[in_context], in_context.sum(axis=1)),
+            }
+        )
+
+
 class _SortedRows:
     """The rows of a byte matrix in lexicographic order, with the common prefixes of neighbours."""
 
