@@ -5,6 +5,8 @@ from __future__ import annotations
 import io
 import uuid
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import Path
 from weakref import WeakSet
@@ -23,6 +25,7 @@ _DEFAULT_BROADCAST_BYTES = 32 * 2**20
 _FIELD_BYTES = 16
 _BUNDLE_ROWS = 20_000
 _BUNDLES_PER_PARTITION = 4
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _contexts_with_code: WeakSet[SparkContext] = WeakSet()
 
@@ -51,11 +54,23 @@ def store(rows: DataFrame, extra_bytes: Column | int = 0) -> Stored:
     path, measured = output_folder(spark), Observation()
     row_bytes = F.lit(extra_bytes).cast("long") + _FIELD_BYTES * len(rows.columns)
     observed = rows.observe(measured, F.count("*").alias("count"), F.sum(row_bytes).alias("size"))
-    observed.write.parquet(path, compression="zstd")
+    with releasing_shuffles(spark):
+        observed.write.parquet(path, compression="zstd")
     written = spark.read.schema(rows.schema).parquet(path)
     return Stored(written, measured.get["count"], measured.get["size"] or 0)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each write's shuffle files as it ends, not at some later garbage collection."""
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+
+
 def bundled(rows: DataFrame, count: int, *key: str) -> DataFrame:
     """Add a ``bundle`` that gathers the many small groups of ``count`` rows into few bounded ones.
 

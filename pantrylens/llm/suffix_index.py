@@ -4,7 +4,7 @@ Each new batch gets a suffix array of its own, which is merge-scanned against ev
 for suffixes with the same head. Two levels that hold equally many batches merge into one, so there
 are at most about ``log2(batches)`` levels, and a suffix is rewritten at most that often (Bentley
 and Saxe, 1980). A level is a Parquet table that is bucketed and sorted by the suffixes' heads.
-Scans are therefore merge joins, bucket against bucket, and only the new batch is shuffled.
+Scans and merges are therefore merge joins, bucket against bucket; only a new batch is shuffled.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pantrylens.llm.cluster import ship_code
+from pantrylens.llm.cluster import releasing_shuffles, ship_code
 from pantrylens.llm.columns import ROW_KEY, row_key
 from pantrylens.llm.suffix_arrays import SuffixSampling
 from pantrylens.runtime import output_folder, shuffle_partitions
@@ -107,27 +107,26 @@ class SuffixIndex:
         levels = list(self._state["levels"])
         while len(levels) > 1 and levels[-1]["batches"] == levels[-2]["batches"]:
             newer, older = levels.pop(), levels.pop()
-            both = self._read_level(older).unionByName(self._read_level(newer))
-            levels.append(self._write_level(both.where("leads"), 2 * older["batches"]))
+            merged = _merge(self._read_level(older), self._read_level(newer))
+            levels.append(self._write_level(merged, 2 * older["batches"]))
         return levels
 
     def _suffixes(self, documents: DataFrame) -> DataFrame:
+        """The sampled suffixes of a batch, in which one of each head ``leads`` the others."""
         ship_code(self._spark)
         # Twins are numbered in row order, so a task that is run again must see the same order.
         ordered = segments(documents, self.sampling.window).sortWithinPartitions("key", "offset")
         sampled = ordered.mapInArrow(self.sampling.anchors, _SUFFIX_SCHEMA)
-        return sampled.repartition(self._state["buckets"], *_ORDER)
-
-    def _write_level(self, suffixes: DataFrame, batches: int) -> dict:
-        """Sort ``suffixes`` into a level, in which one suffix of each head ``leads`` the others."""
         same_head = Window.partitionBy(*_ORDER).orderBy("twin")
         follows, precedes = (step("twin").over(same_head).isNotNull() for step in (F.lag, F.lead))
-        array = suffixes.withColumns(
-            {"matched": F.col("matched") | follows | precedes, "leads": (F.col("twin") == 0) & ~follows}
-        )
+        matched, leads = F.col("matched") | follows | precedes, (F.col("twin") == 0) & ~follows
+        bucketed = sampled.repartition(self._state["buckets"], *_ORDER)
+        return bucketed.withColumns({"matched": matched, "leads": leads})
+
+    def _write_level(self, array: DataFrame, batches: int) -> dict:
         name = f"level-{uuid.uuid4().hex}"
         writer = array.write.bucketBy(self._state["buckets"], *_ORDER).sortBy(*_ORDER)
-        with self._table_name() as table:
+        with self._table_name() as table, releasing_shuffles(self._spark):
             writer.saveAsTable(table, "parquet", path=f"{self._folder}/{name}", compression="zstd")
         return {"name": name, "batches": batches}
 
@@ -154,10 +153,23 @@ class SuffixIndex:
 
 def _merge_scan(array: DataFrame, level: DataFrame) -> DataFrame:
     """For each head that both arrays hold, those of its two suffixes that had no match so far."""
+    met = _side_by_side(array, level, "inner").select("head", F.inline(F.array("left", "right")))
+    return met.where(~F.col("matched")).drop("matched")
+
+
+def _merge(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """One suffix for each head of two levels. The others have been recorded as matches."""
+    either, in_both = F.coalesce("left", "right"), F.isnotnull("left") & F.isnotnull("right")
+    return _side_by_side(older, newer, "full").select(
+        *_ORDER,
+        (in_both | either["matched"]).alias("matched"),
+        *(either[name].alias(name) for name in _PLACE),
+        F.lit(True).alias("leads"),
+    )
+
 
+def _side_by_side(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     def leading(suffixes: DataFrame, name: str) -> DataFrame:
-        unmatched = F.when(~F.col("matched"), F.struct(*_PLACE))
-        return suffixes.where("leads").select(*_ORDER, unmatched.alias(name))
+        return suffixes.where("leads").select(*_ORDER, F.struct("matched", *_PLACE).alias(name))
 
-    met = leading(array, "new").join(leading(level, "old").hint("merge"), list(_ORDER))
-    return met.select("head", F.inline(F.array_compact(F.array("new", "old"))))
+    return leading(left, "left").join(leading(right, "right").hint("merge"), list(_ORDER), how)

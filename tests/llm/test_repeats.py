@@ -69,7 +69,7 @@ def test_odd_rows_and_repeats_on_the_edge(spark, frame):
 
 
 @pytest.mark.parametrize(("size", "largest_group"), [(14, 2000), (45, 3)])
-def test_dense_repeats_by_sorting_and_by_counting(frame, configure, monkeypatch, size, largest_group):
+def test_dense_repeats_with_groups_whole_or_split(frame, configure, monkeypatch, size, largest_group):
     monkeypatch.setattr(repeats, "_LARGEST_GROUP", largest_group)
     configure({BROADCAST_LIMIT: 0})
     chance = random.Random(size)
@@ -92,8 +92,9 @@ def test_levels_merge_geometrically_and_survive_an_interruption(spark, frame, tm
     assert sizes == [[1], [1, 1], [2, 1], [2, 1, 1], [4, 1]]
     assert outcome(cut_repeats(frame(rows, DOCUMENTS), index)) == brute_force(rows, 50)
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
-    scan = suffix_index._merge_scan(*map(index._read_level, index._state["levels"]))
-    plan = scan._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    for step in (suffix_index._merge_scan, suffix_index._merge):
+        rows = step(*map(index._read_level, index._state["levels"]))
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
     with pytest.raises(ValueError, match="50 bytes"):
         SuffixIndex(spark, str(tmp_path))
