@@ -32,6 +32,7 @@ _METRE_KM = 0.001001
 _SMALLEST_SIDE_KM = 1e-9
 # A longer list of candidates is thinned out in portions, by separate tasks.
 _PORTION_CANDIDATES = 20_000
+_YARDSTICKS = 64
 # A candidate's rivals have the smallest ids among those at least this many places nearer.
 _RIVAL_LEADS = (1, 8, 64)
 
@@ -59,7 +60,8 @@ def nearest_within(
         cube_of = {f"cube_{a}": F.floor(F.col(a) / side) for a in _AXES}
         inherited = _inherited(candidates, searches.withColumns(cube_of), radius)
         candidates = checkpoint(_unbeaten(inherited))
-        is_sparse = F.least("count", "origins") <= sparse_points
+        # A split hands each candidate to every part, so it pays only if parts have many origins.
+        is_sparse = F.least("count", F.col("origins") / 4**_SPLIT_BITS) <= sparse_points
         is_settled = is_sparse | F.lit(side < _SMALLEST_SIDE_KM)
         cubes = candidates.groupBy(*_CUBE, "origins").count()
         marked = join_lookup(pool.withColumns(cube_of), cubes, _CUBE, "origin", "inner")
@@ -84,7 +86,7 @@ def nearest_within(
 
 
 def _inherited(candidates: DataFrame, searches: DataFrame, radius: float) -> DataFrame:
-    """Hand each cube's candidates down to those of its parts that hold origins within reach.
+    """Hand each cube's candidates down to those of its parts whose origins they may serve.
 
     A candidate lies between ``least`` and ``most`` from every origin of the part. Both are
     straight-line distances, which order like those over the surface.
@@ -94,22 +96,31 @@ def _inherited(candidates: DataFrame, searches: DataFrame, radius: float) -> Dat
         for name, pick in {"low": F.min, "high": F.max}.items()
         for axis in _AXES
     ]
-    portions = F.ceil(F.count("*") / _PORTION_CANDIDATES).alias("portions")
+    # Any candidate sets a distance to beat, so a few of them rule out most others at little cost.
+    lists = (
+        candidates.groupBy(*_CUBE, F.pmod(F.hash("at"), _YARDSTICKS))
+        .agg(F.count("*").alias("count"), *(F.first(f"at.{axis}").alias(axis) for axis in _AXES))
+        .groupBy(*_CUBE)
+        .agg(
+            F.ceil(F.sum("count") / _PORTION_CANDIDATES).alias("portions"),
+            F.collect_list(F.struct(*_AXES)).alias("yardsticks"),
+        )
+    )
+    to_beat = F.array_min(F.transform("yardsticks", _most)) + _METRE_KM
     parts = (
         searches.groupBy(*_CUBE)
         .agg(F.count("*").alias("origins"), *corners)
         .withColumns({f"part_{a}": F.col(f"cube_{a}") for a in _AXES})
         .withColumns({cube: F.shiftright(cube, _SPLIT_BITS) for cube in _CUBE})
-        .join(candidates.groupBy(*_CUBE).agg(portions), _CUBE)
+        .join(lists, _CUBE)
+        .withColumn("limit", F.least(to_beat, F.lit(radius)))
+        .drop("yardsticks")
     )
-    at = F.col("at")
-    outside = [(F.col(f"low_{a}") - at[a], at[a] - F.col(f"high_{a}")) for a in _AXES]
     return (
         join_lookup(candidates.select("target", "at", *_CUBE), parts, _CUBE, "target", "inner")
         .withColumns({f"cube_{a}": F.col(f"part_{a}") for a in _AXES})
-        .withColumn("least", _length(F.greatest(*gaps, F.lit(0.0)) for gaps in outside))
-        .withColumn("most", _length(F.least(*gaps) for gaps in outside))
-        .where(F.col("least") <= radius)
+        .withColumns({"least": _least(F.col("at")), "most": _most(F.col("at"))})
+        .where(F.col("least") <= F.col("limit"))
     )
 
 
@@ -158,6 +169,18 @@ def _compared(searches: DataFrame, candidates: DataFrame) -> DataFrame:
     return pairs.select("origin", "target", chord.alias("chord"))
 
 
+def _least(point: Column) -> Column:
+    return _length(F.greatest(*gaps, F.lit(0.0)) for gaps in _outside_box(point))
+
+
+def _most(point: Column) -> Column:
+    return _length(F.least(*gaps) for gaps in _outside_box(point))
+
+
+def _outside_box(point: Column) -> list[tuple[Column, Column]]:
+    return [(F.col(f"low_{a}") - point[a], point[a] - F.col(f"high_{a}")) for a in _AXES]
+
+
 def _length(offsets: Iterable[Column]) -> Column:
     return F.sqrt(sum(offset * offset for offset in offsets))
 

@@ -102,7 +102,7 @@ def search(frame, origins: list, targets: list, *options) -> list[tuple]:
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_nearest_targets_equal_a_full_comparison(frame, monkeypatch, layout):
     monkeypatch.setattr(nearest, "_PORTION_CANDIDATES", 500)
-    assert search(frame, *LAYOUTS[layout], 8) == nearest_by_haversine(*LAYOUTS[layout])
+    assert search(frame, *LAYOUTS[layout], 1) == nearest_by_haversine(*LAYOUTS[layout])
 
 
 @pytest.mark.parametrize("count", [5_000, 20_000])
