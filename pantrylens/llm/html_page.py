@@ -31,7 +31,7 @@ _FURNITURE_WORDS = frozenset(
 )
 # Elements that hold running text, as opposed to those that lay out a page.
 _PROSE = HEADINGS | {"p", "pre", "blockquote", "li", "dd", "dt", "figcaption", "caption"}
-_LINK_LISTS = frozenset({"div", "section", "ul", "ol", "table", "center"})
+_LINK_LISTS = frozenset({"div", "section", "ul", "ol", "table", "td", "center"})
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -111,7 +111,7 @@ class Page:
             self._removed[index] = hashes[index] in (pervasive if is_running else frequent)
 
     def _remove_link_lists(self) -> None:
-        """Remove the containers outside a declared article that hold almost nothing but links."""
+        """Remove the containers outside a declared article that hold little but links."""
         nodes, sizes = self._nodes, self._sizes()
         in_article = self._inherited([role is _Role.ARTICLE for role in self._roles])
         in_link = self._inherited([node.tag == "a" for node in nodes])
@@ -119,7 +119,7 @@ class Page:
         linked = self._totals([len(node.text.strip()) * in_link[i] for i, node in enumerate(nodes)])
         for index, node in enumerate(nodes):
             if node.tag in _LINK_LISTS and not in_article[index] and links[index] > 1:
-                self._removed[index] |= 10 * linked[index] >= 9 * sizes[index]
+                self._removed[index] |= 4 * linked[index] >= 3 * sizes[index]
 
     def _articles(self) -> list[int]:
         """The roots of the main text: the declared articles, else the headline's surroundings."""
@@ -132,8 +132,10 @@ class Page:
             return titled
         root = next((index for index in filled if self._roles[index] is _Role.MAIN), 0)
         headline = next((i for i in self._walk(root) if nodes[i].tag == "h1" and sizes[i]), None)
+        if 5 * sum(sizes[index] for index in articles) > sizes[root]:
+            return articles if headline is None else sorted([headline, *articles])
         if headline is None:
-            return articles if 5 * sum(sizes[i] for i in articles) > sizes[root] else [root]
+            return [root]
         around, rest = headline, sizes[root] - sizes[headline]
         while around != root and 5 * (sizes[around] - sizes[headline]) < 2 * rest:
             around = nodes[around].parent

@@ -36,6 +36,8 @@ def alone(html):
         ("<form><div class='has-sidebar'><h1>t</h1><h2 id=ads>ads</h2></div></form>", "t\nads"),
         ("<div><a>one</a> <a>two</a></div><p>the story", "the story"),
         ("<div><h1>t</h1><p>the story</div><div>aside</div>", "t\nthe story"),
+        ("<table><td><a>Home</a> | <a>About</a><td>the story</table>", "the story"),
+        ("<h1>t</h1><article>the story</article><div>a reader writes</div>", "t\nthe story"),
         ("<div class=ad>buy</div><article></article>", ""),
         ("&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),
     ],
