@@ -41,7 +41,8 @@ def format_chats(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
     """``render_chats`` for just the ``maximal_conversations``."""
-    kept = store(maximal_conversations(turns, turns_per_part).select("conv_id"))
+    id_bytes = F.octet_length(F.col("conv_id").cast("string"))
+    kept = store(maximal_conversations(turns, turns_per_part).select("conv_id"), id_bytes)
     rows = turns.select("conv_id", "turn", "role", "text")
     return render_chats(rows.join(kept.lookup, "conv_id", "left_semi"), template, turns_per_part)
 
