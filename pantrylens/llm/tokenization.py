@@ -20,6 +20,8 @@ ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED_WORD = 32
+_WORDS_PER_CALL = 512
+_DIVIDER = "\x01"
 _PIECE = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])
 
 
@@ -68,12 +70,25 @@ class TextEncoder:
         ids = [encoding.ids for encoding in encodings]
         return np.fromiter(chain.from_iterable(ids), ID_TYPE), np.fromiter(map(len, ids), np.int64)
 
+    def _encode_as_one(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_encode_each`` at half the cost, by closing each word with a divider.
+
+        If the divider is not a single id, or a word has that id too, they are encoded one by one.
+        """
+        ids, sizes = self._encode_each([_DIVIDER, f" {_DIVIDER} ".join([*words, ""])])
+        divides = ids == ids[0]
+        if sizes[0] != 1 or divides.sum() != len(words) + 1:
+            return self._encode_each(words)
+        return ids[~divides], np.diff(np.flatnonzero(divides)) - 1
+
     def _encode_words(self, words: np.ndarray) -> np.ndarray:
         remembered = self._remembered
-        encoded = np.array(list(map(remembered.get, words)), object)
+        encoded = np.fromiter(map(remembered.get, words), object, len(words))
         unknown = np.flatnonzero(np.equal(encoded, None))
-        fresh = batches.to_binary(*self._encode_each(words[unknown].tolist()))
-        encoded[unknown] = fresh.to_numpy(zero_copy_only=False)
+        for start in range(0, len(unknown), _WORDS_PER_CALL):
+            chosen = unknown[start : start + _WORDS_PER_CALL]
+            fresh = batches.to_binary(*self._encode_as_one(words[chosen].tolist()))
+            encoded[chosen] = fresh.to_numpy(zero_copy_only=False)
         # Frequent words were met early, so the latest entries are the ones that make room.
         while remembered and len(remembered) + len(unknown) > _REMEMBERED_WORDS:
             remembered.popitem()
