@@ -1,8 +1,8 @@
 """Packing pieces of documents into as few fixed-size training sequences as possible.
 
-Only the histogram of lengths, which has at most ``capacity`` rows, leaves the executors. The plan
-made from it says where the n-th piece of each length goes, and Spark numbers and places the
-pieces. So the whole corpus is packed as one problem, whatever its partitioning.
+Only a bounded number of counts leaves the executors. The plan made from the histogram of lengths
+says where the n-th piece of each length goes, and Spark numbers and places the pieces.
+So the whole corpus is packed as one problem, whatever its partitioning.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from pantrylens.llm.packing_plan import Layout, plan_layouts
 from pantrylens.runtime import summary_frame
 
 # Pieces are numbered in about this many groups, of which each length gets its share by its count.
-# Together with the capacity, this bounds every table that is broadcast here.
+# Together with the capacity, this bounds every table that is collected or broadcast here.
 _GROUPS = 2**15
 _SLOTS = "length long, low long, high long, first_sequence long, uses long, first_offset long"
 
@@ -87,13 +88,12 @@ def _slots(layouts: list[Layout]) -> Iterator[tuple[int, ...]]:
 
 
 def _slots_per_group(grouped: DataFrame, slots: DataFrame) -> DataFrame:
-    """For each group, how many pieces of its length come ``before`` it, and the slots it reaches."""
-    through = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
+    """For each group, how many pieces of its length come ``before`` it, and the slots it meets."""
+    sizes = grouped.groupBy("length", "salt").count().toArrow().to_pandas().sort_values("salt")
+    sizes["before"] = sizes.groupby("length")["count"].cumsum() - sizes["count"]
     before = F.col("before")
     return (
-        grouped.groupBy("length", "salt")
-        .count()
-        .withColumn("before", through - F.col("count"))
+        grouped.sparkSession.createDataFrame(pa.Table.from_pandas(sizes, preserve_index=False))
         .join(F.broadcast(slots), "length")
         .where((F.col("low") < before + F.col("count")) & (before < F.col("high")))
         .drop("count")
