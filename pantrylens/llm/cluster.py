@@ -62,7 +62,7 @@ def store(rows: DataFrame, extra_bytes: Column | int = 0) -> Stored:
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each write's shuffle files as it ends, not at some later garbage collection."""
+    """Have Spark drop each write's shuffle files as it ends, not at a later garbage collection."""
     earlier = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

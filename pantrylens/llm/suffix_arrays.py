@@ -83,7 +83,9 @@ class SuffixSampling:
         ]
         return pa.concat_tables([spans, *open_runs], promote_options="default").combine_chunks()
 
-    def _anchors(self, rows: pa.RecordBatch, content: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+    def _anchors(
+        self, rows: pa.RecordBatch, content: np.ndarray, sizes: np.ndarray
+    ) -> pa.RecordBatch:
         edges = batches.bounds(sizes)
         starts = batches.ranges(edges[:-1], sizes - self.window + 1)
         chosen = self._least_suffixes(content)[starts]
@@ -127,7 +129,8 @@ class _AlignedSuffixes:
         self.starts, self.leads = suffixes["start"].to_numpy(), suffixes["lead"].to_numpy()
         self._shortest_leads = self.leads - suffixes["windows"].to_numpy() + 1
         content, sizes = batches.from_binary(suffixes["context"])
-        stretches = sliding_window_view(np.pad(content, (longest_lead, window)), longest_lead + window)
+        padded = np.pad(content, (longest_lead, window))
+        stretches = sliding_window_view(padded, longest_lead + window)
         self._bytes = stretches[batches.bounds(sizes)[:-1] + self.leads]
         self._forwards = _SortedRows(self._bytes[:, longest_lead:])
         self._backwards = _SortedRows(self._bytes[:, longest_lead::-1])
@@ -141,7 +144,8 @@ class _AlignedSuffixes:
     def narrowed(self, rows: np.ndarray, low: int, high: int) -> pa.Table:
         """These suffixes with only their windows of leads ``low`` to ``high``, grouped anew."""
         high = min(high, self._anchor)
-        longest, shortest = np.minimum(self.leads[rows], high), np.maximum(self._shortest_leads[rows], low)
+        longest = np.minimum(self.leads[rows], high)
+        shortest = np.maximum(self._shortest_leads[rows], low)
         around, reach = self._bytes[rows], np.arange(self._bytes.shape[1]) - self._anchor
         in_context = (reach >= -longest[:, None]) & (reach < self._window - shortest[:, None])
         in_all_windows = around[:, self._anchor - low : self._anchor + self._window - high]

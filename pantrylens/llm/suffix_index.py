@@ -70,7 +70,7 @@ class SuffixIndex:
             "matches": [],
         }
         if self._state["min_bytes"] != min_bytes:
-            raise ValueError(f"The index was built for repeats of {self._state['min_bytes']} bytes.")
+            raise ValueError(f"The index is for repeats of {self._state['min_bytes']} bytes.")
         self.sampling = SuffixSampling(min_bytes)
 
     @property
@@ -80,7 +80,7 @@ class SuffixIndex:
 
     @property
     def matches(self) -> DataFrame:
-        """Every suffix that shares its head with another, at least once, with its head's ``group``."""
+        """Every suffix that shares its head with another, at least once, with its ``group``."""
         paths = [f"{self._folder}/{name}" for name in self._state["matches"]]
         return self._spark.read.schema(f"group long, {_PLACE_SCHEMA}").parquet(*paths)
 
@@ -99,7 +99,8 @@ class SuffixIndex:
         matches.select(F.xxhash64("head").alias("group"), *_PLACE).write.parquet(
             f"{self._folder}/{name}", compression="zstd"
         )
-        state = {**self._state, "levels": [*levels, new], "matches": [*self._state["matches"], name]}
+        recorded = [*self._state["matches"], name]
+        state = {**self._state, "levels": [*levels, new], "matches": recorded}
         self._journal.append(state)
         self._state = state
 

@@ -119,4 +119,5 @@ def cut_pieces(documents: DataFrame, encoder: TextEncoder, capacity: int) -> Dat
         return pa.ListArray.from_arrays(batches.bounds(n_pieces), pieces)
 
     pieces = F.posexplode_outer(batches.map_texts(documents, cut, pa.list_(_PIECE)))
-    return documents.select("doc_id", pieces.alias("piece", "cut")).select("doc_id", "piece", "cut.*")
+    numbered = documents.select("doc_id", pieces.alias("piece", "cut"))
+    return numbered.select("doc_id", "piece", "cut.*")
