@@ -33,11 +33,12 @@ def prefix_postings(texts: DataFrame, similarity: Similarity) -> Stored:
         .select("node", F.posexplode("signature").alias("coordinate", "value"))
         .select("node", F.xxhash64("coordinate", "value").alias("list"))
     )
-    shared = store(postings.groupBy("list").count().where(F.col("count") > 1))
+    # There are several shared values for every text, so they are joined by a shuffle at any size.
+    shared = store(postings.groupBy("list").count().where(F.col("count") > 1)).rows.hint("merge")
     # A text's unshared values take up the start of its prefix, and need no posting.
     prefix_length = F.size("lists") - similarity.min_collisions + 1
     prefixes = store(
-        postings.join(shared.lookup, "list")
+        postings.join(shared, "list")
         .groupBy("node")
         .agg(
             F.sort_array(F.collect_list(F.struct("count", "list"))).alias("lists"),
@@ -135,7 +136,7 @@ def _tiles(members: DataFrame, reach: int) -> DataFrame:
 
 
 def _propose(rows: pa.Table, similarity: Similarity, quota: int) -> pa.Table:
-    """The likeliest pairs of whole tiles. A tile of adjacent blocks also pairs its left with itself."""
+    """The likeliest pairs of whole tiles. That of adjacent blocks also pairs within its left."""
     order = ["list", "left", "right", "block", "root", "node"]
     rows = rows.sort_by([(name, "ascending") for name in order])
     lists, lefts, rights, blocks, roots, nodes = (rows[name].to_numpy() for name in order)
@@ -151,7 +152,8 @@ def _propose(rows: pa.Table, similarity: Similarity, quota: int) -> pa.Table:
         a, b = sketches.plausible(a[apart], b[apart])
         place = batches.places_in_runs(a)
         a, b, has_more = a[place <= quota], b[place <= quota], place[place <= quota] == quota
-        proposals.append(pa.table({"list": lists[a], "a": nodes[a], "b": nodes[b], "has_more": has_more}))
+        found = {"list": lists[a], "a": nodes[a], "b": nodes[b], "has_more": has_more}
+        proposals.append(pa.table(found))
     return pa.concat_tables(proposals)
 
 
