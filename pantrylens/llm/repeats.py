@@ -26,7 +26,9 @@ from pantrylens.llm.suffix_index import SEGMENT_BYTES, SuffixIndex, segments
 # A larger group is compared in parts, and then cut into runs of windows that are this much shorter.
 _LARGEST_GROUP = 2000
 _NARROWING = 6
-_COMPARED = f"key {ROW_KEY}, start long, end long, group long, windows int, lead int, context binary"
+_COMPARED = (
+    f"key {ROW_KEY}, start long, end long, group long, windows int, lead int, context binary"
+)
 _KEY_BYTES = 24
 
 
@@ -155,7 +157,9 @@ def _joined_up(rows: DataFrame) -> DataFrame:
     def has_gap_before(index: Column) -> Column:
         return F.coalesce(F.get(ends, index - 1) < F.get(starts, index), F.lit(True))
 
-    edges = F.struct(F.sort_array("spans.start").alias("starts"), F.sort_array("spans.end").alias("ends"))
+    edges = F.struct(
+        F.sort_array("spans.start").alias("starts"), F.sort_array("spans.end").alias("ends")
+    )
     merged = F.zip_with(
         F.filter(starts, lambda _, index: has_gap_before(index)),
         F.filter(ends, lambda _, index: has_gap_before(index + 1)),
