@@ -8,6 +8,7 @@ import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 from pathlib import Path
 from weakref import WeakSet
 
@@ -41,8 +42,25 @@ class Stored:
     @property
     def lookup(self) -> DataFrame:
         """The rows as one side of a join: broadcast within the limit, and shuffled beyond it."""
-        limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_BYTES))
-        return F.broadcast(self.rows) if self.size <= int(limit) else self.rows.hint("merge")
+        return F.broadcast(self.rows) if self.size <= self._limit else self.rows.hint("merge")
+
+    def screen(self, rows: DataFrame, *key: str) -> DataFrame:
+        """Spare an inner join with ``lookup`` the shuffle of most ``rows`` that have no partner.
+
+        The keys go out as a Bloom filter, so no row with a partner is lost. The filter never
+        outgrows the broadcast limit; the more keys it holds, the more other rows it lets through.
+        """
+        if self.size <= self._limit:
+            return rows
+        hashed = F.xxhash64(*(F.col(name).cast(self.rows.schema[name].dataType) for name in key))
+        word, bits = _bloom_place(hashed, words=max(1, self._limit // (2 * _FIELD_BYTES)))
+        words = store(self.rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+        is_set = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+        return rows.join(F.broadcast(words.rows), is_set, "left_semi")
+
+    @property
+    def _limit(self) -> int:
+        return int(self.rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_BYTES)))
 
 
 def store(rows: DataFrame, extra_bytes: Column | int = 0) -> Stored:
@@ -98,3 +116,10 @@ def ship_code(spark: SparkSession) -> None:
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
     spark.sparkContext.addPyFile(publish(spark, content.getvalue(), ".zip"))
     _contexts_with_code.add(spark.sparkContext)
+
+
+def _bloom_place(hashed: Column, words: int) -> tuple[Column, Column]:
+    """Which of ``words`` 64-bit words stands for a hash, and a mask of up to three bits in it."""
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return F.pmod(F.shiftright(hashed, 18), words), reduce(lambda a, b: a.bitwiseOR(b), bits)

@@ -137,7 +137,8 @@ def _with_context(texts: DataFrame, matches: DataFrame, window: int) -> DataFram
     inside = (F.col("start") - F.col("offset") + 1).cast("int")
     context = F.substring("content", inside, F.col("windows") + window - 1)
     return (
-        texts.join(wanted.lookup, ["key", "offset"])
+        wanted.screen(texts, "key", "offset")
+        .join(wanted.lookup, ["key", "offset"])
         .select("key", "offset", "content", F.inline("suffixes"))
         .select("key", *suffix, context.alias("context"))
     )
