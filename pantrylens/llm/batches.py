@@ -49,12 +49,17 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def split_tokens(texts: pa.Array) -> Tokens:
-    """Cut texts at ASCII white space, so that work on a token is done once for all its uses."""
+def split_tokens(texts: pa.Array, fold: Callable[[pa.Array], pa.Array] | None = None) -> Tokens:
+    """Cut texts at ASCII white space, so that work on a token is done once for all its uses.
+
+    ``fold`` respells the distinct tokens, and those that it makes equal become one.
+    """
     pieces = pc.ascii_split_whitespace(texts)
     tokens = pieces.flatten()
     filled = pc.binary_length(tokens).to_numpy() > 0
     encoded = tokens.filter(filled).dictionary_encode()
+    if fold:
+        encoded = fold(encoded.dictionary).dictionary_encode().take(encoded.indices)
     counts = run_sums(filled.astype(np.int64), pieces.value_lengths().to_numpy())
     vocabulary = encoded.dictionary.to_numpy(zero_copy_only=False)
     return Tokens(vocabulary, encoded.indices.to_numpy(), counts)

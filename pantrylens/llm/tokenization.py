@@ -6,9 +6,11 @@ from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,6 +24,7 @@ _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED_WORD = 32
 _WORDS_PER_CALL = 512
 _DIVIDER = "\x01"
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
 _PIECE = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])
 
 
@@ -30,7 +33,8 @@ class TextEncoder:
     """A ``tokenizers`` definition, and the id that closes each document.
 
     Set ``wordwise`` for a tokenizer that drops white space and never looks across it. Each distinct
-    word is then encoded once rather than at every use, which gives the same ids far sooner.
+    word is then encoded once rather than at every use, which gives the same ids far sooner. If the
+    tokenizer also ignores case or cuts off punctuation, "Word," and "word" count as the same word.
     """
 
     definition: str
@@ -53,10 +57,41 @@ class TextEncoder:
     def _remembered(self) -> dict[str, bytes]:
         return {}
 
+    @cached_property
+    def _added_tokens(self) -> list[str]:
+        return [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+
+    @cached_property
+    def _ignores_case(self) -> bool:
+        normalizer = self._tokenizer.normalizer
+        if normalizer is None or any(map(str.isalpha, self._added_tokens)):
+            return False
+        return normalizer.normalize_str(ascii_uppercase) == ascii_lowercase
+
+    @cached_property
+    def _is_cut_off(self) -> np.ndarray:
+        """Per byte, whether it is punctuation that the tokenizer parts from a letter before it."""
+        cutter, is_cut_off = self._tokenizer.pre_tokenizer, np.zeros(256, bool)
+        if cutter is not None:
+            for mark in set(punctuation).difference(*self._added_tokens):
+                parts = [part for part, _ in cutter.pre_tokenize_str(f"a{mark}a a {mark}")]
+                is_cut_off[ord(mark)] = parts == ["a", mark, "a", "a", mark]
+        return is_cut_off
+
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        """Per id, whether its token carries the vocabulary's suffix for the end of a word."""
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix:
+            ends_word[list(vocabulary.values())] = [token.endswith(suffix) for token in vocabulary]
+        return ends_word
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each closed by ``end_id``, and their count per text."""
         if self.wordwise:
-            words = batches.split_tokens(texts)
+            words = batches.split_tokens(self._spaced(texts), self._folded)
             spelled = pa.array(self._encode_words(words.vocabulary), pa.large_binary())
             content, sizes = batches.from_binary(spelled.take(words.codes))
             ids = content.view(ID_TYPE)
@@ -65,30 +100,66 @@ class TextEncoder:
             ids, counts = self._encode_each(texts.to_pylist())
         return np.insert(ids, np.cumsum(counts), self.end_id), counts + 1
 
+    def _spaced(self, texts: pa.Array) -> pa.Array:
+        """``texts`` with a space wherever the tokenizer would cut punctuation off a letter."""
+        content, sizes = batches.from_binary(texts)
+        marks = np.flatnonzero(self._is_cut_off[content[1:]]) + 1
+        cuts, edges = marks[_IS_LETTER[content[marks - 1]]], batches.bounds(sizes)
+        spaced = np.insert(content, cuts, ord(" "))
+        added = np.diff(np.searchsorted(cuts, edges))
+        return batches.to_binary(spaced, sizes + added).view(pa.string())
+
+    def _folded(self, words: pa.Array) -> pa.Array:
+        """Only words of letters are lower-cased: case matters in special tokens and by accents."""
+        if not self._ignores_case:
+            return words
+        return pc.if_else(pc.utf8_is_alpha(words), pc.ascii_lower(words), words)
+
+    def _encode_text(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
+
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = [encoding.ids for encoding in encodings]
         return np.fromiter(chain.from_iterable(ids), ID_TYPE), np.fromiter(map(len, ids), np.int64)
 
-    def _encode_as_one(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_divided(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Like ``_encode_each`` at half the cost, by closing each word with a divider.
 
         If the divider is not a single id, or a word has that id too, they are encoded one by one.
         """
-        ids, sizes = self._encode_each([_DIVIDER, f" {_DIVIDER} ".join([*words, ""])])
-        divides = ids == ids[0]
-        if sizes[0] != 1 or divides.sum() != len(words) + 1:
+        divider = self._encode_text(_DIVIDER)
+        ids = self._encode_text(f" {_DIVIDER} ".join([*words, ""]))
+        divides = np.isin(ids, divider)
+        if len(divider) != 1 or divides.sum() != len(words):
             return self._encode_each(words)
-        return ids[~divides], np.diff(np.flatnonzero(divides)) - 1
+        return ids[~divides], np.diff(np.flatnonzero(divides), prepend=-1) - 1
+
+    def _encode_letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Words of letters need no divider, as long as their ids show exactly one end for each."""
+        ids = self._encode_text(" ".join(words))
+        ends = np.flatnonzero(self._ends_word[ids])
+        if len(ends) != len(words):
+            return self._encode_divided(words)
+        return ids, np.diff(ends, prepend=-1)
+
+    def _encode_unknown(self, words: np.ndarray) -> np.ndarray:
+        encoded = np.empty(len(words), object)
+        is_plain = np.fromiter(map(str.isalpha, words), bool, len(words)) & self._ends_word.any()
+        for among, encode in ((is_plain, self._encode_letters), (~is_plain, self._encode_divided)):
+            places = np.flatnonzero(among)
+            for start in range(0, len(places), _WORDS_PER_CALL):
+                chosen = places[start : start + _WORDS_PER_CALL]
+                fresh = batches.to_binary(*encode(words[chosen].tolist()))
+                encoded[chosen] = fresh.to_numpy(zero_copy_only=False)
+        return encoded
 
     def _encode_words(self, words: np.ndarray) -> np.ndarray:
         remembered = self._remembered
         encoded = np.fromiter(map(remembered.get, words), object, len(words))
         unknown = np.flatnonzero(np.equal(encoded, None))
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            chosen = unknown[start : start + _WORDS_PER_CALL]
-            fresh = batches.to_binary(*self._encode_as_one(words[chosen].tolist()))
-            encoded[chosen] = fresh.to_numpy(zero_copy_only=False)
+        encoded[unknown] = self._encode_unknown(words[unknown])
         # Frequent words were met early, so the latest entries are the ones that make room.
         while remembered and len(remembered) + len(unknown) > _REMEMBERED_WORDS:
             remembered.popitem()

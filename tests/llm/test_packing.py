@@ -5,13 +5,14 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from pantrylens.llm import tokenization
 from pantrylens.llm.packing import assemble_sequences, place_pieces
@@ -68,6 +69,29 @@ def test_encoding_word_by_word_gives_the_tokenizers_own_ids(monkeypatch):
         assert [part.tolist() for part in np.split(ids, counts.cumsum()[:-1])] == expected
 
 
+@pytest.mark.parametrize(
+    "parts",
+    [{}, {"normalizer": normalizers.NFC()}, {"pre_tokenizer": pre_tokenizers.WhitespaceSplit()}],
+    ids=["as given", "keeps case", "keeps punctuation on"],
+)
+def test_case_and_punctuation_are_set_aside_only_where_the_tokenizer_does(parts):
+    plain = Tokenizer.from_file(tokenizer_file())
+    for name, part in parts.items():
+        setattr(plain, name, part)
+    texts = [f"Word{mark} WORD{mark}s{mark}{mark} é{mark}a 9{mark}" for mark in punctuation]
+    texts += ["a", ".b", "", ",", "IT'S we'Re", "J\u030c j\u030c", "a=\u0338", "Été,"]
+    texts += ["a<|endoftext|>.", "<|ENDOFTEXT|>", "<|Endoftext|>"]
+    expected = [[*plain.encode(text, add_special_tokens=False).ids, 1] for text in texts]
+    ids, counts = TextEncoder(plain.to_str(), 1, wordwise=True).encode(pa.array(["x", *texts])[1:])
+    assert [part.tolist() for part in np.split(ids, counts.cumsum()[:-1])] == expected
+
+
+def test_the_spellings_of_a_word_are_encoded_once():
+    encoder = TextEncoder.from_file(tokenizer_file(), 1, wordwise=True)
+    encoder.encode(pa.array(["Word, word. WORD", "word,"]))
+    assert set(encoder._remembered) == {"word", ",", "."}
+
+
 @pytest.mark.parametrize(
     ("name", "wordwise"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
 )
