@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from pantrylens.functions.exact import round_exact
 from pantrylens.model.dataset import SEED, ZIP_RISK, Target, has_features
-from pantrylens.model.sizing import fit_budget, task_count
+from pantrylens.model.growing import grow_trees
+from pantrylens.model.ml_format import as_ml_model
+from pantrylens.model.sizing import block_task_count, fit_budget, grows_in_blocks, task_count
 from pantrylens.operators.measures import predicted_risk_label
 from pantrylens.runtime import cached, summary_frame
 
@@ -41,7 +43,8 @@ def train_risk_model(
 
     Spark draws each tree's sample per partition. The rows are therefore laid out by their key in a
     number of partitions that follows from their count, so the same rows give the same forest on
-    any cluster. ``min_tasks`` is how far a modest training set is spread.
+    any cluster. ``min_tasks`` is how far a modest training set is spread. A large one is fitted by
+    the same method in ``grow_trees``, which needs far less time and memory per row.
     """
     with cached(examples.select(*target.key, *target.features, target.label)) as rows:
         count = rows.count()
@@ -58,6 +61,9 @@ def train_risk_model(
             cacheNodeIds=budget.cache_node_ids,
             maxMemoryInMB=budget.histogram_mb,
         )
+        if grows_in_blocks(count, settings.max_depth):
+            grown = grow_trees(rows, target, block_task_count(count), **asdict(settings))
+            return as_ml_model(rows.sparkSession, grown, regressor)
         spread = rows.repartition(task_count(count, min_tasks), *target.key)
         # Rows with like labels take like paths through the trees, which suits the CPU's caches.
         ordered = spread.sortWithinPartitions(target.label, *target.key)

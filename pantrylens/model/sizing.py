@@ -21,6 +21,22 @@ _CACHED_BYTES_PER_ROW_AND_TREE = 16
 _BASE_MB_PER_TREE = 2
 _HEAP_SHARE_FOR_CACHE = 0.5
 _HEAP_SHARE_FOR_HISTOGRAMS = 0.2
+# In blocks, a task sends sums for every possible node, which pays with many rows and few levels.
+_MIN_ROWS_PER_BLOCK_TASK = 50_000
+_MAX_ROWS_PER_BLOCK_TASK = 1_000_000
+_MIN_BLOCK_TASKS = 12
+MAX_DEPTH_IN_BLOCKS = 10
+
+
+def grows_in_blocks(rows: int, max_depth: int) -> bool:
+    """Whether a fit is one for ``grow_trees`` rather than for Spark ML's regressor."""
+    return rows > _MIN_ROWS_PER_BLOCK_TASK and max_depth <= MAX_DEPTH_IN_BLOCKS
+
+
+def block_task_count(rows: int) -> int:
+    """Partitions for ``grow_trees``. Like ``task_count``, it follows from the rows alone."""
+    worthwhile = min(_MIN_BLOCK_TASKS, math.ceil(rows / _MIN_ROWS_PER_BLOCK_TASK))
+    return max(worthwhile, math.ceil(rows / _MAX_ROWS_PER_BLOCK_TASK))
 
 
 def task_count(rows: int, min_tasks: int) -> int:

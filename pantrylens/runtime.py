@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pantrylens.sources.files import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -42,6 +44,16 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return chosen or f"{shared_folder(spark)}/pantrylens-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder under the shared folder, which lasts for the length of a ``with`` block."""
+    shared, name = Folder(spark, shared_folder(spark)), f"pantrylens-{uuid.uuid4().hex}"
+    try:
+        yield f"{shared.path}/{name}"
+    finally:
+        shared.remove(name)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
