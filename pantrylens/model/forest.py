@@ -13,7 +13,14 @@ from pantrylens.functions.exact import round_exact
 from pantrylens.model.dataset import SEED, ZIP_RISK, Target, has_features
 from pantrylens.model.growing import grow_trees
 from pantrylens.model.ml_format import as_ml_model
-from pantrylens.model.sizing import block_task_count, fit_budget, grows_in_blocks, task_count
+from pantrylens.model.scoring import batch_prediction
+from pantrylens.model.sizing import (
+    MAX_DEPTH_IN_BLOCKS,
+    block_task_count,
+    fit_budget,
+    grows_in_blocks,
+    task_count,
+)
 from pantrylens.operators.measures import predicted_risk_label
 from pantrylens.runtime import cached, summary_frame
 
@@ -72,7 +79,10 @@ def train_risk_model(
 
 def predict(forest: Forest, rows: DataFrame, target: Target = ZIP_RISK) -> DataFrame:
     """Add the unrounded ``prediction``, null where a feature is. Works on streams too."""
-    predicted = forest.transform(_with_feature_vector(rows, target)).drop("features")
+    if forest.getMaxDepth() <= MAX_DEPTH_IN_BLOCKS:
+        predicted = rows.withColumn("prediction", batch_prediction(forest, target.features))
+    else:
+        predicted = forest.transform(_with_feature_vector(rows, target)).drop("features")
     return predicted.withColumn("prediction", F.when(has_features(target), F.col("prediction")))
 
 

@@ -9,7 +9,7 @@ from pyspark.ml.regression import RandomForestRegressor
 
 from pantrylens.model import forest, growing, histograms, sizing
 from pantrylens.model.dataset import FEATURES, LABEL, ZIP_RISK, Target
-from pantrylens.model.forest import ForestSettings
+from pantrylens.model.forest import Forest, ForestSettings
 from pantrylens.model.saved import ModelStore, SavedForest
 from tests.comparison import tuples
 from tests.failures import stopping
@@ -76,3 +76,13 @@ def test_bins_are_even_and_keep_rare_values_apart(spark):
     unlabelled = made_up_examples(spark, 9, 9).drop(LABEL)
     with pytest.raises(ValueError, match="finite"):
         growing._cuts(unlabelled.selectExpr("*", f"double(null) AS {LABEL}"), ZIP_RISK)
+
+
+def test_batch_predictions_equal_spark_mls_to_the_last_bit(spark):
+    examples = made_up_examples(spark, 1_003, 20)
+    fitted = forest.train_risk_model(examples, ForestSettings(trees=7, max_depth=9))
+    on_the_cuts = examples.selectExpr(*(f"{name} + 0.5D AS {name}" for name in FEATURES))
+    rows = examples.select(*FEATURES).union(on_the_cuts).coalesce(2)
+    with stopping(Forest, "transform"):
+        predicted = forest.predict(fitted, rows)
+    assert predictions(predicted) == predictions(fitted.transform(with_vector(rows)))
