@@ -45,21 +45,21 @@ def nearest_within(
     The inputs have a ``latitude``, a ``longitude`` and a sortable id named ``origin`` or
     ``target``. Great-circle distances are rounded to the metre, and ties go to the smallest id.
     """
-    # With cubes as wide as the whole ball that a target reaches, it overlaps two along each axis.
+    # With cubes as wide as the whole ball that an origin reaches, it overlaps two along each axis.
     radius = reach_km + _METRE_KM
     side = 2 * radius
-    candidates = targets.withColumns(cartesian_km()).select("target", F.struct(*_AXES).alias("at"))
-    for axis, cube in zip(_AXES, _CUBE, strict=True):
-        first, last = (F.floor((F.col("at")[axis] + offset) / side) for offset in (-radius, radius))
-        candidates = candidates.withColumn(cube, F.explode(F.sequence(first, last)))
+    placed = targets.withColumns(cartesian_km()).withColumns(_cube_of(side))
+    candidates = placed.select("target", F.struct(*_AXES).alias("at"), *_CUBE)
+    sources = _cubes_in_reach(side, radius)
     pool, pooled = counted_checkpoint(origins.withColumns(cartesian_km()).select("origin", *_AXES))
 
     searches, compared = pool, []
     while True:
         side /= 2**_SPLIT_BITS
-        cube_of = {f"cube_{a}": F.floor(F.col(a) / side) for a in _AXES}
-        inherited = _inherited(candidates, searches.withColumns(cube_of), radius)
+        cube_of = _cube_of(side)
+        inherited = _inherited(candidates, searches.withColumns(cube_of), sources, radius)
         candidates = checkpoint(_unbeaten(inherited))
+        sources = {cube: F.shiftright(cube, _SPLIT_BITS) for cube in _CUBE}
         # A split hands each candidate to every part, so it pays only if parts have many origins.
         is_sparse = F.least("count", F.col("origins") / 4**_SPLIT_BITS) <= sparse_points
         is_settled = is_sparse | F.lit(side < _SMALLEST_SIDE_KM)
@@ -85,11 +85,25 @@ def nearest_within(
     )
 
 
-def _inherited(candidates: DataFrame, searches: DataFrame, radius: float) -> DataFrame:
-    """Hand each cube's candidates down to those of its parts whose origins they may serve.
+def _cube_of(side: float) -> dict[str, Column]:
+    return {f"cube_{a}": F.floor(F.col(a) / side) for a in _AXES}
 
-    A candidate lies between ``least`` and ``most`` from every origin of the part. Both are
-    straight-line distances, which order like those over the surface.
+
+def _cubes_in_reach(side: float, radius: float) -> dict[str, Column]:
+    """Along each axis, a row for every cube that comes within ``radius`` of the box."""
+    ends = {a: (F.col(f"low_{a}") - radius, F.col(f"high_{a}") + radius) for a in _AXES}
+    return {
+        f"cube_{a}": F.explode(F.sequence(F.floor(low / side), F.floor(high / side)))
+        for a, (low, high) in ends.items()
+    }
+
+
+def _inherited(
+    candidates: DataFrame, searches: DataFrame, sources: dict[str, Column], radius: float
+) -> DataFrame:
+    """Hand each part those candidates of its ``sources`` cubes that may serve its origins.
+
+    The parts' boxes travel to the candidates, so a candidate is copied only where it is of use.
     """
     corners = [
         pick(axis).alias(f"{name}_{axis}")
@@ -101,26 +115,27 @@ def _inherited(candidates: DataFrame, searches: DataFrame, radius: float) -> Dat
         candidates.groupBy(*_CUBE, F.pmod(F.hash("at"), _YARDSTICKS))
         .agg(F.count("*").alias("count"), *(F.first(f"at.{axis}").alias(axis) for axis in _AXES))
         .groupBy(*_CUBE)
-        .agg(
-            F.ceil(F.sum("count") / _PORTION_CANDIDATES).alias("portions"),
-            F.collect_list(F.struct(*_AXES)).alias("yardsticks"),
-        )
+        .agg(F.sum("count").alias("count"), F.collect_list(F.struct(*_AXES)).alias("yardsticks"))
     )
     to_beat = F.array_min(F.transform("yardsticks", _most)) + _METRE_KM
     parts = (
         searches.groupBy(*_CUBE)
         .agg(F.count("*").alias("origins"), *corners)
         .withColumns({f"part_{a}": F.col(f"cube_{a}") for a in _AXES})
-        .withColumns({cube: F.shiftright(cube, _SPLIT_BITS) for cube in _CUBE})
-        .join(lists, _CUBE)
-        .withColumn("limit", F.least(to_beat, F.lit(radius)))
-        .drop("yardsticks")
+    )
+    for cube, source in sources.items():
+        parts = parts.withColumn(cube, source)
+    of_part = Window.partitionBy(*(f"part_{a}" for a in _AXES))
+    parts = (
+        parts.join(lists, _CUBE)
+        .withColumn("limit", F.min(F.least(to_beat, F.lit(radius))).over(of_part))
+        .withColumn("portions", F.ceil(F.sum("count").over(of_part) / _PORTION_CANDIDATES))
+        .drop("yardsticks", "count")
     )
     return (
         join_lookup(candidates.select("target", "at", *_CUBE), parts, _CUBE, "target", "inner")
         .withColumns({f"cube_{a}": F.col(f"part_{a}") for a in _AXES})
-        .withColumns({"least": _least(F.col("at")), "most": _most(F.col("at"))})
-        .where(F.col("least") <= F.col("limit"))
+        .where(_least(F.col("at")) <= F.col("limit"))
     )
 
 
@@ -129,6 +144,10 @@ def _unbeaten(candidates: DataFrame) -> DataFrame:
 
     Each is held against the one nearest to the centre of the box, against a few nearer ones with
     small ids, and against the best answer that all origins of the box are sure of.
+
+    A candidate lies between ``least`` and ``most`` from every origin of the box. Both are
+    straight-line distances, which order like those over the surface. They are worked out after the
+    shuffle, since they hardly compress.
     """
     at, itself = F.col("at"), F.struct("target", "at")
     from_centre = _length(F.col(f"low_{a}") + F.col(f"high_{a}") - 2 * at[a] for a in _AXES)
@@ -141,7 +160,9 @@ def _unbeaten(candidates: DataFrame) -> DataFrame:
     at_best, at_worst = (F.struct(_rounded_km(d).alias("km"), "target") for d in ("least", "most"))
     portion = F.pmod(F.xxhash64("target"), F.col("portions"))
     return (
-        candidates.withColumns({"portion": portion, "from_centre": from_centre})
+        candidates.withColumn("portion", portion)
+        .repartition(*_CUBE, "portion")
+        .withColumns({"least": _least(at), "most": _most(at), "from_centre": from_centre})
         .withColumns({**rivals, "assured": F.min(at_worst).over(everyone)})
         .where((at_best <= F.col("assured")) & ~reduce(or_, map(_loses_to, rivals)))
         .select(*_CUBE, "origins", "target", "at")

@@ -125,3 +125,15 @@ def test_work_per_point_stays_level_as_two_crowds_grow(frame, monkeypatch, count
     assert found[:300] == nearest_by_haversine(origins[:300], targets, 10)
     assert work["_inherited"] + work["_compared"] <= 15 * count
     assert work["checkpoint"] <= count
+
+
+def test_targets_are_not_multiplied_before_they_meet_an_origin(frame, monkeypatch):
+    def inherited(candidates, *arguments):
+        offered.append(candidates.count())
+        return step(candidates, *arguments)
+
+    step, offered = nearest._inherited, []
+    monkeypatch.setattr(nearest, "_inherited", inherited)
+    origins, targets = around(30, -55, 2, 200), around(30, -55, 3, 2_000)
+    assert search(frame, origins, targets, 10) == nearest_by_haversine(origins, targets, 10)
+    assert sum(offered) <= len(targets)
