@@ -19,7 +19,7 @@ from pantrylens.model.forest import (
     rounded_prediction,
     train_risk_model,
 )
-from pantrylens.model.sizing import fit_budget
+from pantrylens.model.sizing import fit_budget, fits_at_once
 from pantrylens.runtime import map_concurrently, summary_frame
 
 FOLDS = 5
@@ -62,7 +62,7 @@ def cross_validate(
             r2 = tested.agg(r_squared(LABEL, "prediction")).first()[0]
         return fold, rows, total - rows, mean_label, r2
 
-    at_once = fit_budget(spark, total - total // folds, settings.trees).fits_at_once
+    at_once = fits_at_once(spark, total - total // folds, settings.trees, settings.max_depth)
     results = map_concurrently(spark, evaluate, range(1, folds + 1), at_once)
     scores = [r2 for *_, r2 in results if r2 is not None]
     overall = (round(fmean(scores), 4), round(pstdev(scores), 4)) if scores else (None, None)

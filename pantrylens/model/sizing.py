@@ -26,6 +26,8 @@ _MIN_ROWS_PER_BLOCK_TASK = 50_000
 _MAX_ROWS_PER_BLOCK_TASK = 1_000_000
 _MIN_BLOCK_TASKS = 12
 MAX_DEPTH_IN_BLOCKS = 10
+# Enough for the others to use the cores while one fit ends a level or assembles its model.
+_BLOCK_FITS_AT_ONCE = 3
 
 
 def grows_in_blocks(rows: int, max_depth: int) -> bool:
@@ -67,3 +69,10 @@ def fit_budget(spark: SparkSession, rows: int, trees: int) -> FitBudget:
         cache_node_ids=needed_mb <= room_mb,
         fits_at_once=max(int(room_mb / needed_mb), 1),
     )
+
+
+def fits_at_once(spark: SparkSession, rows: int, trees: int, max_depth: int) -> int:
+    """How many such fits to run side by side. In blocks, a fit caches nothing per tree."""
+    if grows_in_blocks(rows, max_depth):
+        return _BLOCK_FITS_AT_ONCE
+    return fit_budget(spark, rows, trees).fits_at_once

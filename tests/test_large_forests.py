@@ -86,3 +86,8 @@ def test_batch_predictions_equal_spark_mls_to_the_last_bit(spark):
     with stopping(Forest, "transform"):
         predicted = forest.predict(fitted, rows)
     assert predictions(predicted) == predictions(fitted.transform(with_vector(rows)))
+
+
+def test_large_folds_are_fitted_side_by_side(spark):
+    assert sizing.fits_at_once(spark, 20_000_000, trees=200, max_depth=8) > 1
+    assert sizing.fits_at_once(spark, 20_000_000, trees=200, max_depth=20) == 1
