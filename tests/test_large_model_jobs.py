@@ -15,6 +15,7 @@ from tests.failures import Stopped
 SCORED = "count(predicted_risk_score) > 0 AND corr(predicted_risk_score, raw_risk_score) > 0.5"
 EXPECTED = {
     "cross_validate": "count(r2) = 5",
+    "full_refresh": "count_if(row_count > 0) = 6",
 }
 
 
