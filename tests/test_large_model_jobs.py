@@ -16,6 +16,7 @@ SCORED = "count(predicted_risk_score) > 0 AND corr(predicted_risk_score, raw_ris
 EXPECTED = {
     "cross_validate": "count(r2) = 5",
     "full_refresh": "count_if(row_count > 0) = 6",
+    "metrics_report": "every(n_estimators = 2) AND count(test_r2 + cv_r2_mean) = 1",
 }
 
 
