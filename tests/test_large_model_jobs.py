@@ -17,6 +17,7 @@ EXPECTED = {
     "cross_validate": "count(r2) = 5",
     "full_refresh": "count_if(row_count > 0) = 6",
     "metrics_report": "every(n_estimators = 2) AND count(test_r2 + cv_r2_mean) = 1",
+    "train_and_score_zips": SCORED,
 }
 
 
