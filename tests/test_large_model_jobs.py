@@ -18,6 +18,7 @@ EXPECTED = {
     "full_refresh": "count_if(row_count > 0) = 6",
     "metrics_report": "every(n_estimators = 2) AND count(test_r2 + cv_r2_mean) = 1",
     "train_and_score_zips": SCORED,
+    "regression_metrics": "count(test_mae + test_r2) = 1",
 }
 
 
