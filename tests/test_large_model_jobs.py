@@ -19,6 +19,7 @@ EXPECTED = {
     "metrics_report": "every(n_estimators = 2) AND count(test_r2 + cv_r2_mean) = 1",
     "train_and_score_zips": SCORED,
     "regression_metrics": "count(test_mae + test_r2) = 1",
+    "train_risk_model": "count_if(depth = 2) = 2",
 }
 
 
