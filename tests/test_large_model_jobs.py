@@ -21,6 +21,7 @@ EXPECTED = {
     "regression_metrics": "count(test_mae + test_r2) = 1",
     "train_risk_model": "count_if(depth = 2) = 2",
     "audit_saved_model": "sum(test_rows) = ceil(sum(zip_count) / 5) AND max(hit_rate) > 0",
+    "model_error_by_county": "every(isnull(test_mae) = (test_rows = 0))",
 }
 
 
