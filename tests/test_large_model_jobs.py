@@ -23,6 +23,7 @@ EXPECTED = {
     "audit_saved_model": "sum(test_rows) = ceil(sum(zip_count) / 5) AND max(hit_rate) > 0",
     "model_error_by_county": "every(isnull(test_mae) = (test_rows = 0))",
     "score_with_saved_model": f"{SCORED} AND every(score_before_saving <=> predicted_risk_score)",
+    "stream_zip_predictions": f"{SCORED} AND count(DISTINCT zip_code) = count(*)",
 }
 
 
