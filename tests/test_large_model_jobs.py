@@ -24,6 +24,7 @@ EXPECTED = {
     "model_error_by_county": "every(isnull(test_mae) = (test_rows = 0))",
     "score_with_saved_model": f"{SCORED} AND every(score_before_saving <=> predicted_risk_score)",
     "stream_zip_predictions": f"{SCORED} AND count(DISTINCT zip_code) = count(*)",
+    "feature_importances": "count(*) = 6 AND abs(sum(importance) - 1) < 0.001",
 }
 
 
