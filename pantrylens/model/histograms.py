@@ -30,6 +30,8 @@ _COPIES = np.searchsorted(
     (np.arange(2**16) + 0.5) / 2**16,
 ).astype(np.uint8)
 _LEAST_DRAW_IN_SAMPLE = int(np.searchsorted(_COPIES, 1))
+# Rows with like labels reach few of a level's nodes. At these widths the others are left behind.
+_THINNED_WIDTHS = (16, 64)
 
 
 class Sample(NamedTuple):
@@ -81,10 +83,15 @@ def reached_nodes(
     nodes = np.zeros(count, np.min_scalar_type(2 ** len(levels) - 1))
     members = np.empty((2 ** len(levels), moved_by_split.shape[1]), np.uint8)
     members[0] = 255
+    followed = np.zeros(1, np.intp)
     for splits in levels:
         width = len(splits)
-        staying, moving = members[:width], members[width : 2 * width]
-        moved_by_split.take(splits, axis=0, out=moving, mode="clip")
+        if width in _THINNED_WIDTHS:
+            filled = np.flatnonzero(members[: len(followed)].max(axis=1, initial=0))
+            members[: len(filled)], followed = members[filled], followed[filled]
+        staying, moving = members[: len(followed)], members[len(followed) : 2 * len(followed)]
+        moved_by_split.take(splits[followed], axis=0, out=moving, mode="clip")
+        followed = np.concatenate([followed, followed + width])
         moving &= staying
         staying ^= moving
         nodes += np.unpackbits(np.bitwise_or.reduce(moving), count=count) * nodes.dtype.type(width)

@@ -91,3 +91,20 @@ def test_batch_predictions_equal_spark_mls_to_the_last_bit(spark):
 def test_large_folds_are_fitted_side_by_side(spark):
     assert sizing.fits_at_once(spark, 20_000_000, trees=200, max_depth=8) > 1
     assert sizing.fits_at_once(spark, 20_000_000, trees=200, max_depth=20) == 1
+
+
+def test_only_the_nodes_that_rows_reach_are_followed():
+    class Counting(np.ndarray):
+        def take(self, splits, **options):
+            applied.append(len(splits))
+            return super().take(splits, **options)
+
+    chance, applied = np.random.default_rng(1), []
+    moves = np.repeat(chance.random((40, 3)) < 0.5, 8, axis=1)
+    levels = [chance.integers(40, size=2**depth) for depth in range(9)]
+    expected = np.zeros(24, int)
+    for splits in levels:
+        expected += len(splits) * moves[splits[expected], np.arange(24)]
+    reached = histograms.reached_nodes(np.packbits(moves, axis=1).view(Counting), levels, 24)
+    assert list(reached) == list(expected)
+    assert sum(applied) < 50
