@@ -19,7 +19,7 @@ from pantrylens.model.forest import (
     rounded_prediction,
     train_risk_model,
 )
-from pantrylens.model.sizing import fit_budget, fits_at_once
+from pantrylens.model.sizing import fit_budget, fits_at_once, grows_in_blocks
 from pantrylens.runtime import map_concurrently, summary_frame
 
 FOLDS = 5
@@ -78,8 +78,9 @@ def fit_and_evaluate(
     split: DataFrame, settings: ForestSettings = FOREST_SETTINGS
 ) -> tuple[Forest, DataFrame]:
     """The forest fitted without the holdout, and its ``metrics_record``."""
-    spark = split.sparkSession
-    has_room = fit_budget(spark, split.count(), settings.trees).fits_at_once > FOLDS
+    spark, total = split.sparkSession, split.count()
+    in_blocks = grows_in_blocks(total * (FOLDS - 1) // FOLDS, settings.max_depth)
+    has_room = in_blocks or fit_budget(spark, total, settings.trees).fits_at_once > FOLDS
     forest, validation = map_concurrently(
         spark,
         lambda step: step(split, settings),

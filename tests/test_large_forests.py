@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
 import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 
-from pantrylens.model import forest, growing, histograms, sizing
+from pantrylens.model import evaluation, forest, growing, histograms, sizing
 from pantrylens.model.dataset import FEATURES, LABEL, ZIP_RISK, Target
 from pantrylens.model.forest import Forest, ForestSettings
 from pantrylens.model.saved import ModelStore, SavedForest
@@ -108,3 +110,12 @@ def test_only_the_nodes_that_rows_reach_are_followed():
     reached = histograms.reached_nodes(np.packbits(moves, axis=1).view(Counting), levels, 24)
     assert list(reached) == list(expected)
     assert sum(applied) < 50
+
+
+def test_a_large_holdout_fit_does_not_hold_up_the_folds(spark, monkeypatch):
+    both_running = Barrier(2, timeout=10)
+    monkeypatch.setattr(sizing, "heap_per_core_mb", lambda _: 1)
+    for step in ("fit_without_holdout", "cross_validate"):
+        monkeypatch.setattr(evaluation, step, lambda *_: both_running.wait())
+    monkeypatch.setattr(evaluation, "metrics_record", lambda *results: results[-1])
+    assert sorted(evaluation.fit_and_evaluate(spark.range(100_000))) == [0, 1]
