@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.feature import VectorAssembler
@@ -22,7 +23,7 @@ from pantrylens.model.sizing import (
     task_count,
 )
 from pantrylens.operators.measures import predicted_risk_label
-from pantrylens.runtime import cached, summary_frame
+from pantrylens.runtime import cached, is_costly, summary_frame
 
 Forest = RandomForestRegressionModel
 
@@ -52,8 +53,11 @@ def train_risk_model(
     number of partitions that follows from their count, so the same rows give the same forest on
     any cluster. ``min_tasks`` is how far a modest training set is spread. A large one is fitted by
     the same method in ``grow_trees``, which needs far less time and memory per row.
+
+    Stored rows are read up to three times, which takes less time than caching a copy of them.
     """
-    with cached(examples.select(*target.key, *target.features, target.label)) as rows:
+    needed = examples.select(*target.key, *target.features, target.label)
+    with cached(needed) if is_costly(examples) else nullcontext(needed) as rows:
         count = rows.count()
         if count == 0:
             raise ValueError(f"There is no {target.example} to train on.")

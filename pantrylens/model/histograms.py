@@ -53,7 +53,11 @@ class Block:
         self._moved_by_split = np.stack([~above, above], axis=2).reshape(-1, above.shape[2])
         pairs = columns[::2].astype(np.uint16) * BINS
         pairs[: len(columns) // 2] += columns[1::2]
-        self._bin_pairs = pairs
+        # A row's label and bins lie side by side in whole words, so that one copy fetches them.
+        self._pair_count = len(pairs)
+        self._records = np.zeros((len(self._labels), 1 + math.ceil(len(pairs) / 4)), np.uint64)
+        own_labels, own_pairs = self._fields(self._records)
+        own_labels[:], own_pairs[:] = self._labels, pairs
 
     def sample(self, seed: int, tree: int, levels: Sequence[np.ndarray], whole: bool) -> Sample:
         """The tree's ``whole`` sample below these levels, or only what the last of them moved.
@@ -69,12 +73,14 @@ class Block:
             is_wanted &= nodes >= len(levels[-1])
         rows = np.flatnonzero(is_wanted)
         return Sample(
-            nodes.take(rows).astype(np.intp),
-            _COPIES.take(draws.take(rows)).astype(float),
-            self._labels.take(rows),
-            self._bin_pairs.take(rows, axis=1),
+            nodes.take(rows, mode="wrap"),
+            _COPIES.take(draws.take(rows, mode="wrap"), mode="wrap").astype(float),
+            *self._fields(self._records.take(rows, axis=0, mode="wrap")),
         )
 
+    def _fields(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return records.view(float)[:, -1], records.view(np.uint16).T[: self._pair_count]
+
 
 def reached_nodes(
     moved_by_split: np.ndarray, levels: Sequence[np.ndarray], count: int
@@ -104,10 +110,10 @@ def bin_sums(samples: Iterable[Sample], width: int, features: int) -> np.ndarray
     # One complex addition counts a row and adds up its label, for two features at once.
     sums = np.zeros((math.ceil(features / 2), width - first, BINS, BINS), complex)
     for nodes, copies, labels, bin_pairs in samples:
-        starts, amounts = (nodes - first) * BINS**2, np.empty(len(nodes), complex)
-        amounts.real, amounts.imag = copies, copies * labels
+        starts, amounts = (nodes - first).astype(np.uint32) * BINS**2, copies.astype(complex)
+        np.multiply(copies, labels, out=amounts.imag)
         for pair_sums, bins in zip(sums, bin_pairs, strict=True):
-            np.add.at(pair_sums.reshape(-1), starts + bins, amounts)
+            np.add.at(pair_sums.reshape(-1), (starts + bins).astype(np.intp), amounts)
     by_feature = [pair_sums.sum(axis=other) for pair_sums in sums for other in (2, 1)]
     return np.stack(by_feature[:features], axis=1).view(float)
 

@@ -7,10 +7,11 @@ from unittest.mock import patch
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
 
-from pantrylens.model import sizing
+from pantrylens.model import forest, sizing
 from pantrylens.model.forest import Forest, ForestSettings
+from pantrylens.plans import model
 from pantrylens.plans.registry import all_queries
-from tests.failures import Stopped
+from tests.failures import Stopped, stopping
 
 SCORED = "count(predicted_risk_score) > 0 AND corr(predicted_risk_score, raw_risk_score) > 0.5"
 EXPECTED = {
@@ -28,6 +29,14 @@ EXPECTED = {
 }
 
 
+@pytest.fixture
+def in_blocks(monkeypatch) -> ForestSettings:
+    """The settings of a tiny forest, which is grown in blocks even on a small table."""
+    monkeypatch.setattr(sizing, "_MIN_ROWS_PER_BLOCK_TASK", 10)
+    monkeypatch.setattr(sizing, "_MIN_BLOCK_TASKS", 2)
+    return ForestSettings(2, max_depth=2)
+
+
 @pytest.mark.parametrize("name", EXPECTED)
 def test_the_job_works_in_blocks(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(sizing, "_MIN_ROWS_PER_BLOCK_TASK", 10)
@@ -38,3 +47,9 @@ def test_the_job_works_in_blocks(spark, awkward_dir, monkeypatch, name):
     ):
         rows = all_queries()[name](spark, awkward_dir, settings=ForestSettings(2, max_depth=2))
     assert rows.selectExpr(EXPECTED[name]).first()[0]
+
+
+def test_the_six_fits_cache_no_copies_of_the_stored_zips(spark, awkward_dir, in_blocks):
+    with stopping(forest, "cached"):
+        rows = model.train_and_score_zips(spark, awkward_dir, settings=in_blocks)
+    assert rows.selectExpr(SCORED).first()[0]
