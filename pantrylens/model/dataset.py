@@ -9,10 +9,11 @@ from fractions import Fraction
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pantrylens.operators.ranking import part_number, with_tile
+from pantrylens.operators.ranking import with_tile
+from pantrylens.runtime import checkpoint, is_costly
 
 # The indicators that the forest learns from, in the order of its feature vector.
 FEATURES = (
@@ -27,6 +28,9 @@ LABEL = "risk_score"
 SEED = 42
 TEST_SHARE = 0.2
 
+# Draws are spread evenly, so their leading bits cut them into ranges of about equal size.
+_RANGE_BITS = 14
+
 
 @dataclass(frozen=True)
 class Target:
@@ -74,11 +78,30 @@ def hold_out(
     rows: DataFrame, name: str, eligible: Column, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Add ``is_test`` for that share, rounded up, of the ``eligible`` rows, which ``name`` keys."""
-    drawn, share = rows.withColumn("_draw", draw(name, seed)), Fraction(str(test_share))
-    part = part_number(drawn.where(eligible), ["_draw", name], lambda n: [math.ceil(share * n)])
-    return drawn.withColumn("is_test", eligible & (part == 1)).drop("_draw")
+    keys = rows.where(eligible).select(name)
+    keys = checkpoint(keys) if is_costly(keys) else keys
+    ticket = F.struct(draw(name, seed).alias("draw"), F.col(name).alias("key"))
+    is_drawn = _is_among_lowest(keys, ticket, Fraction(str(test_share)))
+    return rows.withColumn("is_test", eligible & is_drawn)
 
 
 def with_folds(examples: DataFrame, folds: int) -> DataFrame:
     """Add ``fold``, from 1: contiguous runs by county and ZIP, so a fold holds whole counties."""
     return with_tile(examples, "fold", ["county", "zip_code"], folds)
+
+
+def _is_among_lowest(keys: DataFrame, ticket: Column, share: Fraction) -> Column:
+    """Whether a ticket is in the lowest ``share``. Only the range where that ends is sorted."""
+    in_range = F.shiftright(ticket["draw"], 64 - _RANGE_BITS)
+    sizes = sorted(keys.groupBy(in_range).count().collect())
+    wanted = math.ceil(share * sum(size for _, size in sizes))
+    if wanted <= 0:
+        return F.lit(False)
+    for number, size in sizes:
+        if wanted <= size:
+            place = F.row_number().over(Window.partitionBy(in_range).orderBy(ticket))
+            ranked = keys.where(in_range == number).select(ticket, place.alias("place"))
+            last, _ = ranked.where(F.col("place") == wanted).first()
+            return ticket <= F.struct(F.lit(last.draw).alias("draw"), F.lit(last.key).alias("key"))
+        wanted -= size
+    raise ValueError("The share to hold out cannot exceed 1.")

@@ -57,6 +57,16 @@ def test_the_holdout_follows_the_seed_alone_and_favours_nothing(spark):
     assert all(900 < count < 1_100 for count in [*by_county.values(), *by_code_range.values()])
 
 
+@pytest.mark.parametrize(("name", "tenths"), [("zip_code", 2), ("number", 7), ("county", 10)])
+def test_the_lowest_draws_are_held_out_without_a_copy_of_the_keys(spark, name, tenths):
+    rows = made_up_examples(spark, 40_001).selectExpr("*", "bigint(zip_code) AS number")
+    with stopping(type(rows), "checkpoint"):
+        split = dataset.hold_out(rows, name, dataset.has_features(), tenths / 10)
+    drawn = sorted(tuples(split.select(dataset.draw(name), "is_test")))
+    wanted = math.ceil(40_001 * tenths / 10)
+    assert [is_test for _, is_test in drawn] == [True] * wanted + [False] * (40_001 - wanted)
+
+
 def test_the_split_query_keeps_the_training_set_whole(spark, awkward_dir):
     split = model.holdout_split(spark, awkward_dir)
     assert_same_rows(split.drop("is_test"), model.training_set(spark, awkward_dir))
