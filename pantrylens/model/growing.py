@@ -57,12 +57,12 @@ def grow_trees(
         for width in (2**depth for depth in range(max_depth)):
             add_up = partial(bin_sums, width=width, features=len(cuts))
             choose = partial(best_splits, width=width, min_leaf_rows=min_leaf_rows)
-            sums = _task_sums(blocks, add_up, levels, trees, seed, whole=not levels)
+            sums = _task_sums(blocks, Block.sample, add_up, levels, trees, seed)
             _totals(sums, trees, totals, choose).write.parquet(f"{folder}/{width}")
             totals = spark.read.schema(_TOTALS).parquet(f"{folder}/{width}")
             levels.append(_by_tree(totals, "splits", np.int16))
         add_up = partial(node_sums, width=2**max_depth)
-        leaves = _totals(_task_sums(blocks, add_up, levels, trees, seed, whole=True), trees)
+        leaves = _totals(_task_sums(blocks, Block.all_rows, add_up, levels, trees, seed), trees)
         return GrownTrees(cuts, levels, _by_tree(leaves, "sums", float).reshape(trees, 3, -1))
 
 
@@ -121,19 +121,19 @@ def _blocks(rows: DataFrame, target: Target, cuts: list[np.ndarray], tasks: int)
 
 def _task_sums(
     blocks: DataFrame,
+    pick: Callable,
     add_up: Callable,
     levels: list[np.ndarray],
     trees: int,
     seed: int,
-    whole: bool,
 ) -> DataFrame:
-    """One row per task and tree, with what ``add_up`` makes of the samples below ``levels``."""
+    """One row per task and tree, with what ``add_up`` makes of each block's ``pick``."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = [Block(**record) for batch in batches for record in batch.to_pylist()]
         for tree in range(trees if own else 0):
             splits = [level[tree] for level in levels]
-            sums = add_up(block.sample(seed, tree, splits, whole) for block in own).tobytes()
+            sums = add_up(pick(block, seed, tree, splits) for block in own).tobytes()
             yield pa.record_batch([[tree], [own[0].number], [sums]], ["tree", "task", "sums"])
 
     return blocks.mapInArrow(add, "tree bigint, task bigint, sums binary")

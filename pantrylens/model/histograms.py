@@ -59,17 +59,11 @@ class Block:
         own_labels, own_pairs = self._fields(self._records)
         own_labels[:], own_pairs[:] = self._labels, pairs
 
-    def sample(self, seed: int, tree: int, levels: Sequence[np.ndarray], whole: bool) -> Sample:
-        """The tree's ``whole`` sample below these levels, or only what the last of them moved.
-
-        The draws are the same on every level.
-        """
-        count = len(self._labels)
-        nodes = reached_nodes(self._moved_by_split, levels, count)
-        bits = np.random.PCG64([seed % 2**64, tree, self.number])
-        draws = bits.random_raw(math.ceil(count / 4)).view(np.uint16)[:count]
+    def sample(self, seed: int, tree: int, levels: Sequence[np.ndarray]) -> Sample:
+        """What the last of these levels moved of the tree's sample; without levels, all of it."""
+        nodes, draws = self._nodes_and_draws(seed, tree, levels)
         is_wanted = draws >= _LEAST_DRAW_IN_SAMPLE
-        if not whole:
+        if levels:
             is_wanted &= nodes >= len(levels[-1])
         rows = np.flatnonzero(is_wanted)
         return Sample(
@@ -78,6 +72,21 @@ class Block:
             *self._fields(self._records.take(rows, axis=0, mode="wrap")),
         )
 
+    def all_rows(self, seed: int, tree: int, levels: Sequence[np.ndarray]) -> Sample:
+        """Every row where it lies in the block. Those that the tree did not draw have 0 copies."""
+        nodes, draws = self._nodes_and_draws(seed, tree, levels)
+        copies = _COPIES.take(draws, mode="wrap").astype(float)
+        return Sample(nodes, copies, self._labels, self._fields(self._records)[1])
+
+    def _nodes_and_draws(
+        self, seed: int, tree: int, levels: Sequence[np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's node below these levels, and its draw, which is the same on every level."""
+        count = len(self._labels)
+        bits = np.random.PCG64([seed % 2**64, tree, self.number])
+        draws = bits.random_raw(math.ceil(count / 4)).view(np.uint16)[:count]
+        return reached_nodes(self._moved_by_split, levels, count), draws
+
     def _fields(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return records.view(float)[:, -1], records.view(np.uint16).T[: self._pair_count]
 
@@ -121,10 +130,11 @@ def bin_sums(samples: Iterable[Sample], width: int, features: int) -> np.ndarray
 def node_sums(samples: Iterable[Sample], width: int) -> np.ndarray:
     """Count, label sum and sum of squared labels, each by node."""
     sums = np.zeros((3, width))
-    for nodes, amounts, labels, _ in samples:
-        for power_sums in sums:
-            power_sums += np.bincount(nodes, amounts, width)
-            amounts = amounts * labels
+    for nodes, copies, labels, _ in samples:
+        places, amounts, own = nodes.astype(np.intp), copies * labels, np.zeros_like(sums)
+        for power_sums, powers in zip(own, (copies, amounts, amounts * labels), strict=True):
+            np.add.at(power_sums, places, powers)
+        sums += own
     return sums
 
 

@@ -119,3 +119,17 @@ def test_a_large_holdout_fit_does_not_hold_up_the_folds(spark, monkeypatch):
         monkeypatch.setattr(evaluation, step, lambda *_: both_running.wait())
     monkeypatch.setattr(evaluation, "metrics_record", lambda *results: results[-1])
     assert sorted(evaluation.fit_and_evaluate(spark.range(100_000))) == [0, 1]
+
+
+def test_leaves_are_added_up_without_copying_their_rows():
+    chance = np.random.default_rng(2)
+    labels = chance.random(1_001).tobytes()
+    block = histograms.Block(3, chance.integers(32, size=6_006, dtype=np.uint8).tobytes(), labels)
+    levels = [np.array([21]), np.array([80, 151])]
+    everything, moved = block.all_rows(42, 7, levels), block.sample(42, 7, levels)
+    assert np.shares_memory(everything.labels, np.frombuffer(labels))
+    sums = histograms.node_sums([everything], 4)
+    assert sums[0].sum() == block.sample(42, 7, []).copies.sum()
+    for power in range(3):
+        expected = np.bincount(moved.nodes, moved.copies * moved.labels**power)
+        assert sums[power, 2:] == pytest.approx(expected[2:], rel=1e-12)
