@@ -20,7 +20,7 @@ from pantrylens.model.forest import (
     train_risk_model,
 )
 from pantrylens.model.sizing import fit_budget, fits_at_once, grows_in_blocks
-from pantrylens.runtime import map_concurrently, summary_frame
+from pantrylens.runtime import checkpoint, map_concurrently, summary_frame
 
 FOLDS = 5
 
@@ -116,31 +116,52 @@ def metrics_record(forest: Forest, split: DataFrame, validation: DataFrame) -> D
 
 def holdout_record(forest: Forest, split: DataFrame, target: Target = ZIP_RISK) -> DataFrame:
     """One row with a forest's holdout scores and importances."""
-    scores = regression_metrics(predict(forest, split.where("is_test"), target), target.label)
-    shares = importance_shares(forest, target)
-    importances = F.map_from_arrays(F.lit(list(shares)), F.lit(list(shares.values())))
-    return scores.withColumn("feature_importances", importances)
+    return _scores_and_importances(forest, predict(forest, split.where("is_test"), target), target)
 
 
 def model_error_by_county(forest: Forest, split: DataFrame) -> DataFrame:
     """Each county's mean error and bias on its held-out ZIPs, null if it has none."""
-    bias = F.avg(F.col("prediction") - F.col(LABEL))
-    return _errors_by(F.col("county"), bias.alias("test_bias"), forest, split)
+    return _errors_by_county(_tested(forest, split), split)
 
 
 def model_error_by_label(forest: Forest, split: DataFrame) -> DataFrame:
     """Per true ``risk_label``, the mean error on held-out ZIPs and the share labelled rightly."""
+    return _errors_by_label(_tested(forest, split), split)
+
+
+def audit(forest: Forest, split: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The ``holdout_record`` and the errors by county and by label, from a single scoring."""
+    tested = checkpoint(_tested(forest, split))
+    record = _scores_and_importances(forest, tested, ZIP_RISK)
+    return record, _errors_by_county(tested, split), _errors_by_label(tested, split)
+
+
+def _tested(forest: Forest, split: DataFrame) -> DataFrame:
+    return predict(forest, split.where("is_test")).drop(*ZIP_RISK.key, *ZIP_RISK.features)
+
+
+def _scores_and_importances(forest: Forest, tested: DataFrame, target: Target) -> DataFrame:
+    scores = regression_metrics(tested, target.label)
+    shares = importance_shares(forest, target)
+    importances = F.map_from_arrays(F.lit(list(shares)), F.lit(list(shares.values())))
+    return scores.withColumn("feature_importances", importances)
+
+
+def _errors_by_county(tested: DataFrame, split: DataFrame) -> DataFrame:
+    bias = F.avg(F.col("prediction") - F.col(LABEL))
+    return _errors_by(F.col("county"), bias.alias("test_bias"), tested, split)
+
 
+def _errors_by_label(tested: DataFrame, split: DataFrame) -> DataFrame:
     def label(score: str) -> Column:
         return F.ifnull(RISK_BINS.label(score), F.lit("Unlabelled"))
 
     is_hit = F.when(F.col("is_test"), label("predicted_risk_score") == label(LABEL))
     hit_rate = F.avg(is_hit.cast("double")).alias("hit_rate")
-    return _errors_by(label(LABEL).alias("risk_label"), hit_rate, forest, split)
+    return _errors_by(label(LABEL).alias("risk_label"), hit_rate, tested, split)
 
 
-def _errors_by(group: Column, figure: Column, forest: Forest, split: DataFrame) -> DataFrame:
-    tested = predict(forest, split.where("is_test"))
+def _errors_by(group: Column, figure: Column, tested: DataFrame, split: DataFrame) -> DataFrame:
     return (
         tested.withColumn("predicted_risk_score", rounded_prediction())
         .unionByName(split.where(~F.col("is_test")), allowMissingColumns=True)

@@ -37,20 +37,30 @@ def holdout_split(
 
 
 def fit_forest(
-    spark: SparkSession, source: Source, settings: ForestSettings = FOREST_SETTINGS
+    spark: SparkSession,
+    source: Source,
+    settings: ForestSettings = FOREST_SETTINGS,
+    examples: DataFrame | None = None,
 ) -> tuple[Forest, DataFrame]:
-    """A forest fitted without the holdout, and the split training set that it came from."""
-    split = _stored_split(spark, source)
+    """A forest fitted without the holdout, and the split training set that it came from.
+
+    A caller that has already stored the training set of ``source`` passes it as ``examples``.
+    """
+    split = _stored_split(spark, source) if examples is None else dataset.holdout_split(examples)
     return evaluation.fit_without_holdout(split, settings), split
 
 
 def saved_forest(
-    spark: SparkSession, source: Source, output_dir: str, settings: ForestSettings = FOREST_SETTINGS
+    spark: SparkSession,
+    source: Source,
+    output_dir: str,
+    settings: ForestSettings = FOREST_SETTINGS,
+    examples: DataFrame | None = None,
 ) -> SavedForest:
-    """The forest that an output folder holds. If it has none, one is fitted and saved first."""
+    """The forest that an output folder holds. If it has none, ``fit_forest`` gives one to save."""
     models = ModelStore(spark, model_dir(output_dir))
     if not models.has_model():
-        models.save(*fit_forest(spark, source, settings))
+        models.save(*fit_forest(spark, source, settings, examples))
     return SavedForest(models.load(), models.training_input())
 
 
@@ -134,14 +144,14 @@ def audit_saved_model(
     are written to ``model/audit``.
     """
     output_dir = output_folder(spark, output_dir)
-    saved = saved_forest(spark, source, output_dir, settings)
     examples = checkpoint(training_set(spark, source))
+    saved = saved_forest(spark, source, output_dir, settings, examples)
     mismatches = F.lit(saved.check(settings, examples)).cast("array<string>")
     split, folder = saved.split(examples), f"{model_dir(output_dir)}/audit"
-    record = evaluation.holdout_record(saved.forest, split)
+    record, by_county, by_label = evaluation.audit(saved.forest, split)
     export_json(record.withColumn("mismatches", mismatches), folder, "metrics")
-    export_parquet(evaluation.model_error_by_county(saved.forest, split), folder, "by_county")
-    return evaluation.model_error_by_label(saved.forest, split)
+    export_parquet(by_county, folder, "by_county")
+    return by_label
 
 
 def estimate_zip_insecurity(

@@ -7,10 +7,11 @@ from unittest.mock import patch
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
 
-from pantrylens.model import forest, sizing
+from pantrylens.model import evaluation, forest, sizing
 from pantrylens.model.forest import Forest, ForestSettings
 from pantrylens.plans import model
 from pantrylens.plans.registry import all_queries
+from pantrylens.sources import readers
 from tests.failures import Stopped, stopping
 
 SCORED = "count(predicted_risk_score) > 0 AND corr(predicted_risk_score, raw_risk_score) > 0.5"
@@ -53,3 +54,14 @@ def test_the_six_fits_cache_no_copies_of_the_stored_zips(spark, awkward_dir, in_
     with stopping(forest, "cached"):
         rows = model.train_and_score_zips(spark, awkward_dir, settings=in_blocks)
     assert rows.selectExpr(SCORED).first()[0]
+
+
+def watching(owner: object, name: str):
+    return patch.object(owner, name, wraps=getattr(owner, name))
+
+
+def test_the_audit_reads_and_scores_the_zips_once(spark, awkward_dir, in_blocks):
+    with watching(readers, "load_table") as reads, watching(evaluation, "predict") as scorings:
+        rows = model.audit_saved_model(spark, awkward_dir, settings=in_blocks)
+    assert (reads.call_count, scorings.call_count) == (1, 1)
+    assert rows.selectExpr(EXPECTED["audit_saved_model"]).first()[0]
