@@ -6,7 +6,8 @@ The values are those of Spark ML's ``transform``, which walks every tree for eac
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from pantrylens.model.histograms import reached_nodes
 
 _NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+# A tree takes some sixty array operations, whose overhead outweighs the work on one Arrow batch.
+_BATCHES_AT_ONCE = 3
 
 
 def batch_prediction(forest: RandomForestRegressionModel, features: Sequence[str]) -> Column:
@@ -26,14 +29,15 @@ def batch_prediction(forest: RandomForestRegressionModel, features: Sequence[str
     trees = [_tree(text, forest.getMaxDepth(), rules) for text in texts]
 
     @F.arrow_udf("double")
-    def mean_leaf(*columns: pa.Array) -> pa.Array:
-        values = [column.to_numpy(zero_copy_only=False) for column in columns]
-        total = np.zeros(len(values[0]))
-        above = [~(values[feature] <= threshold) for feature, threshold in rules]
-        moved_by_split = np.packbits([np.zeros(len(total), bool), *above], axis=1)
-        for levels, leaves in trees:
-            total += leaves.take(reached_nodes(moved_by_split, levels, len(total)))
-        return pa.array(total / len(trees))
+    def mean_leaf(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for group in batched(batches, _BATCHES_AT_ONCE):
+            values = [pa.chunked_array(parts).to_numpy() for parts in zip(*group, strict=True)]
+            total = np.zeros(len(values[0]))
+            above = [~(values[feature] <= threshold) for feature, threshold in rules]
+            moved_by_split = np.packbits([np.zeros(len(total), bool), *above], axis=1)
+            for levels, leaves in trees:
+                total += leaves.take(reached_nodes(moved_by_split, levels, len(total)), mode="wrap")
+            yield pa.array(total / len(trees))
 
     return mean_leaf(*(F.col(name).cast("double") for name in features))
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 
-from pantrylens.model import evaluation, forest, growing, histograms, sizing
+from pantrylens.model import evaluation, forest, growing, histograms, scoring, sizing
 from pantrylens.model.dataset import FEATURES, LABEL, ZIP_RISK, Target
 from pantrylens.model.forest import Forest, ForestSettings
 from pantrylens.model.saved import ModelStore, SavedForest
@@ -133,3 +133,17 @@ def test_leaves_are_added_up_without_copying_their_rows():
     for power in range(3):
         expected = np.bincount(moved.nodes, moved.copies * moved.labels**power)
         assert sums[power, 2:] == pytest.approx(expected[2:], rel=1e-12)
+
+
+def test_several_arrow_batches_pass_through_a_tree_together(spark, configure, monkeypatch):
+    def several_batches_only(moved_by_split, levels, count):
+        if count <= 100:
+            raise ValueError("A single batch.")
+        return route(moved_by_split, levels, count)
+
+    route, examples = scoring.reached_nodes, made_up_examples(spark, 1_150, 20).coalesce(1)
+    fitted = forest.train_risk_model(examples, ForestSettings(trees=3))
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
+    monkeypatch.setattr(scoring, "reached_nodes", several_batches_only)
+    expected = predictions(fitted.transform(with_vector(examples)))
+    assert predictions(forest.predict(fitted, examples)) == expected
