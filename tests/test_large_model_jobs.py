@@ -7,11 +7,12 @@ from unittest.mock import patch
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
 
-from pantrylens.model import evaluation, forest, sizing
+from pantrylens.model import evaluation, forest, scoring, sizing
 from pantrylens.model.forest import Forest, ForestSettings
-from pantrylens.plans import model
+from pantrylens.plans import model, streams
 from pantrylens.plans.registry import all_queries
 from pantrylens.sources import readers
+from tests.comparison import assert_same_rows
 from tests.failures import Stopped, stopping
 
 SCORED = "count(predicted_risk_score) > 0 AND corr(predicted_risk_score, raw_risk_score) > 0.5"
@@ -65,3 +66,20 @@ def test_the_audit_reads_and_scores_the_zips_once(spark, awkward_dir, in_blocks)
         rows = model.audit_saved_model(spark, awkward_dir, settings=in_blocks)
     assert (reads.call_count, scorings.call_count) == (1, 1)
     assert rows.selectExpr(EXPECTED["audit_saved_model"]).first()[0]
+
+
+def test_a_stream_scores_its_arrow_batches_together(
+    spark, awkward_dir, tmp_path, configure, in_blocks
+):
+    def all_at_once(moved_by_split, levels, count):
+        if count != zip_count:
+            raise ValueError("Only a part of the ZIPs.")
+        return route(moved_by_split, levels, count)
+
+    expected = model.score_zips(spark, awkward_dir, str(tmp_path), in_blocks)
+    route, zip_count = scoring.reached_nodes, expected.count()
+    configure({"spark.sql.shuffle.partitions": 1})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": zip_count // 3 + 1})
+    with patch.object(scoring, "reached_nodes", all_at_once):
+        rows = streams.stream_zip_predictions(spark, awkward_dir, str(tmp_path), settings=in_blocks)
+    assert_same_rows(rows, expected.select(rows.columns))
