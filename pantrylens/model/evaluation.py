@@ -57,7 +57,8 @@ def cross_validate(
         rows, mean_label = sizes.get(fold, (0, None))
         r2 = None
         if 0 < rows < total:
-            forest = train_risk_model(folded.where(F.col("fold") != fold), settings, min_tasks=3)
+            others = folded.where(F.col("fold") != fold)
+            forest = train_risk_model(others, settings, min_tasks=3, shares_cores=True)
             tested = predict(forest, folded.where(F.col("fold") == fold))
             r2 = tested.agg(r_squared(LABEL, "prediction")).first()[0]
         return fold, rows, total - rows, mean_label, r2

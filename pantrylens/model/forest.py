@@ -21,6 +21,7 @@ from pantrylens.model.sizing import (
     fit_budget,
     grows_in_blocks,
     task_count,
+    tree_group_count,
 )
 from pantrylens.operators.measures import predicted_risk_label
 from pantrylens.runtime import cached, is_costly, summary_frame
@@ -46,6 +47,7 @@ def train_risk_model(
     settings: ForestSettings = FOREST_SETTINGS,
     min_tasks: int = 8,
     target: Target = ZIP_RISK,
+    shares_cores: bool = False,
 ) -> Forest:
     """Fit a forest to all of ``examples``, a training set or a part of one.
 
@@ -55,6 +57,7 @@ def train_risk_model(
     the same method in ``grow_trees``, which needs far less time and memory per row.
 
     Stored rows are read up to three times, which takes less time than caching a copy of them.
+    A fit that ``shares_cores`` with others starts no extra tasks to keep the cores busy.
     """
     needed = examples.select(*target.key, *target.features, target.label)
     with cached(needed) if is_costly(examples) else nullcontext(needed) as rows:
@@ -73,7 +76,9 @@ def train_risk_model(
             maxMemoryInMB=budget.histogram_mb,
         )
         if grows_in_blocks(count, settings.max_depth):
-            grown = grow_trees(rows, target, block_task_count(count), **asdict(settings))
+            cores = 1 if shares_cores else rows.sparkSession.sparkContext.defaultParallelism
+            tasks, groups = block_task_count(count), tree_group_count(count, settings.trees, cores)
+            grown = grow_trees(rows, target, tasks, **asdict(settings), tree_groups=groups)
             return as_ml_model(rows.sparkSession, grown, regressor)
         spread = rows.repartition(task_count(count, min_tasks), *target.key)
         # Rows with like labels take like paths through the trees, which suits the CPU's caches.

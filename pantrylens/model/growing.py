@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -29,6 +29,7 @@ from pantrylens.runtime import cached, scratch_folder
 _BLOCK_ROWS = 32_768
 # Cuts are sought between values that differ by about a thousandth or more.
 _STEPS_PER_DOUBLING = 1024
+_TASK_SUMS = "tree bigint, task bigint, sums binary"
 _TOTALS = "tree bigint, sums binary, splits binary"
 
 
@@ -49,20 +50,22 @@ def grow_trees(
     max_depth: int,
     min_leaf_rows: int,
     seed: int,
+    tree_groups: int = 1,
 ) -> GrownTrees:
     """Grow the trees on all ``rows``. The same rows, ``tasks`` and seed give the same trees."""
     spark, cuts = rows.sparkSession, _cuts(rows, target)
+    groups = [range(first, trees, tree_groups) for first in range(tree_groups)]
     levels, totals = [], None
     with cached(_blocks(rows, target, cuts, tasks)) as blocks, scratch_folder(spark) as folder:
         for width in (2**depth for depth in range(max_depth)):
             add_up = partial(bin_sums, width=width, features=len(cuts))
             choose = partial(best_splits, width=width, min_leaf_rows=min_leaf_rows)
-            sums = _task_sums(blocks, Block.sample, add_up, levels, trees, seed)
+            sums = _task_sums(blocks, Block.sample, add_up, levels, groups, seed)
             _totals(sums, trees, totals, choose).write.parquet(f"{folder}/{width}")
             totals = spark.read.schema(_TOTALS).parquet(f"{folder}/{width}")
             levels.append(_by_tree(totals, "splits", np.int16))
         add_up = partial(node_sums, width=2**max_depth)
-        leaves = _totals(_task_sums(blocks, Block.all_rows, add_up, levels, trees, seed), trees)
+        leaves = _totals(_task_sums(blocks, Block.all_rows, add_up, levels, groups, seed), trees)
         return GrownTrees(cuts, levels, _by_tree(leaves, "sums", float).reshape(trees, 3, -1))
 
 
@@ -124,19 +127,20 @@ def _task_sums(
     pick: Callable,
     add_up: Callable,
     levels: list[np.ndarray],
-    trees: int,
+    groups: list[range],
     seed: int,
 ) -> DataFrame:
     """One row per task and tree, with what ``add_up`` makes of each block's ``pick``."""
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(trees: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = [Block(**record) for batch in batches for record in batch.to_pylist()]
-        for tree in range(trees if own else 0):
+        for tree in trees if own else ():
             splits = [level[tree] for level in levels]
             sums = add_up(pick(block, seed, tree, splits) for block in own).tobytes()
             yield pa.record_batch([[tree], [own[0].number], [sums]], ["tree", "task", "sums"])
 
-    return blocks.mapInArrow(add, "tree bigint, task bigint, sums binary")
+    parts = (blocks.mapInArrow(partial(add, trees), _TASK_SUMS) for trees in groups)
+    return reduce(DataFrame.union, parts)
 
 
 def _totals(

@@ -28,6 +28,9 @@ _MIN_BLOCK_TASKS = 12
 MAX_DEPTH_IN_BLOCKS = 10
 # Enough for the others to use the cores while one fit ends a level or assembles its model.
 _BLOCK_FITS_AT_ONCE = 3
+# Starting a task takes about as long as visiting this many rows, and reading a row as 10 visits.
+_VISITS_PER_TASK_START = 15_000_000
+_VISITS_PER_READ = 10
 
 
 def grows_in_blocks(rows: int, max_depth: int) -> bool:
@@ -41,6 +44,21 @@ def block_task_count(rows: int) -> int:
     return max(worthwhile, math.ceil(rows / _MAX_ROWS_PER_BLOCK_TASK))
 
 
+def tree_group_count(rows: int, trees: int, cores: int) -> int:
+    """Among how many tasks to share each partition's trees, so that a level ends soonest.
+
+    A tree's sums are the same in any group, so this number may depend on the cluster.
+    """
+    tasks = block_task_count(rows)
+
+    def duration(groups: int) -> float:
+        waves = math.ceil(tasks * groups / cores)
+        visits = rows / tasks * (_VISITS_PER_READ + math.ceil(trees / groups))
+        return waves * (_VISITS_PER_TASK_START + visits)
+
+    return min(range(1, trees + 1), key=duration)
+
+
 def task_count(rows: int, min_tasks: int) -> int:
     """Partitions for a training set: ``min_tasks`` if that is worthwhile, more if it is large.
 

@@ -147,3 +147,13 @@ def test_several_arrow_batches_pass_through_a_tree_together(spark, configure, mo
     monkeypatch.setattr(scoring, "reached_nodes", several_batches_only)
     expected = predictions(fitted.transform(with_vector(examples)))
     assert predictions(forest.predict(fitted, examples)) == expected
+
+
+def test_idle_cores_take_over_trees_without_changing_them(spark, monkeypatch):
+    def grown(groups: int) -> list[bytes]:
+        examples = made_up_examples(spark, 2_000, 50)
+        trees = growing.grow_trees(examples, ZIP_RISK, 2, 5, 2, 2, 42, tree_groups=groups)
+        return [numbers.tobytes() for numbers in (*trees.levels, trees.leaf_sums)]
+
+    assert [sizing.tree_group_count(16_000_000, 200, cores) for cores in (8, 12, 64)] == [1, 3, 4]
+    assert grown(3) == grown(1)
