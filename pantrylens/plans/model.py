@@ -208,9 +208,9 @@ def score_with_saved_model(
 ) -> DataFrame:
     """Save a fitted forest, load it again, and score every ZIP with both to show they agree."""
     models = ModelStore(spark, model_dir(output_folder(spark, output_dir)))
-    fitted, split = fit_forest(spark, source, settings)
+    zips = checkpoint(Catalog.of(spark, source).zips.drop("latitude", "longitude"))
+    fitted, split = fit_forest(spark, source, settings, dataset.training_set(zips))
     models.save(fitted, split)
-    zips = Catalog.of(spark, source).zips
     scored_once = forest.with_predicted_score(fitted, zips, "score_before_saving")
     return forest.score_zips(models.load(), scored_once).select(
         "zip_code", "raw_risk_score", "score_before_saving", "predicted_risk_score", "risk_label"

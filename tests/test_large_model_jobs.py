@@ -83,3 +83,10 @@ def test_a_stream_scores_its_arrow_batches_together(
     with patch.object(scoring, "reached_nodes", all_at_once):
         rows = streams.stream_zip_predictions(spark, awkward_dir, str(tmp_path), settings=in_blocks)
     assert_same_rows(rows, expected.select(rows.columns))
+
+
+def test_fitting_and_scoring_share_one_reading_of_the_zips(spark, awkward_dir, in_blocks):
+    with watching(readers, "load_table") as reads:
+        rows = model.score_with_saved_model(spark, awkward_dir, settings=in_blocks)
+    assert reads.call_count == 1
+    assert rows.selectExpr(EXPECTED["score_with_saved_model"]).first()[0]
