@@ -81,7 +81,9 @@ def nearest_served_zip(
     marked = checkpoint(join_lookup(placed, served_counties, ["county"], spread_by="zip_code"))
     unserved = marked.where(F.col("served").isNull())
     origins = unserved.withColumnRenamed("zip_code", "origin")
-    targets = marked.where("served").withColumn("target", F.struct("zip_code", "county"))
+    # With ids that may be null, both passes over the targets read the same columns and shuffle.
+    target = F.when(F.col("served"), F.struct("zip_code", "county"))
+    targets = marked.where("served").withColumn("target", target)
     nearest = nearest_within(origins, targets, reach_km).select(
         F.col("origin").alias("zip_code"),
         F.col("target.zip_code").alias("nearest_zip"),

@@ -16,6 +16,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pantrylens.functions.exact import as_column
 from pantrylens.functions.geo import cartesian_km, great_circle_km
 from pantrylens.operators.keyed import join_lookup
 from pantrylens.runtime import checkpoint, counted_checkpoint
@@ -32,7 +33,6 @@ _METRE_KM = 0.001001
 _SMALLEST_SIDE_KM = 1e-9
 # A longer list of candidates is thinned out in portions, by separate tasks.
 _PORTION_CANDIDATES = 20_000
-_YARDSTICKS = 64
 # A candidate's rivals have the smallest ids among those at least this many places nearer.
 _RIVAL_LEADS = (1, 8, 64)
 
@@ -53,19 +53,21 @@ def nearest_within(
     sources = _cubes_in_reach(side, radius)
     pool, pooled = counted_checkpoint(origins.withColumns(cartesian_km()).select("origin", *_AXES))
 
+    listed = F.collect_list(F.struct("target", "at")).alias("listed")
     searches, compared = pool, []
     while True:
         side /= 2**_SPLIT_BITS
         cube_of = _cube_of(side)
         inherited = _inherited(candidates, searches.withColumns(cube_of), sources, radius)
-        candidates = checkpoint(_unbeaten(inherited))
-        sources = {cube: F.shiftright(cube, _SPLIT_BITS) for cube in _CUBE}
+        lists = checkpoint(_unbeaten(inherited).groupBy(*_CUBE, "portion", "origins").agg(listed))
+        candidates = lists.select(*_CUBE, F.inline("listed"))
+        sources = {f"cube_{a}": F.shiftright(f"part_{a}", _SPLIT_BITS) for a in _AXES}
         # A split hands each candidate to every part, so it pays only if parts have many origins.
         is_sparse = F.least("count", F.col("origins") / 4**_SPLIT_BITS) <= sparse_points
         is_settled = is_sparse | F.lit(side < _SMALLEST_SIDE_KM)
-        cubes = candidates.groupBy(*_CUBE, "origins").count()
+        cubes = lists.groupBy(*_CUBE, "origins").agg(F.sum(F.size("listed")).alias("count"))
         marked = join_lookup(pool.withColumns(cube_of), cubes, _CUBE, "origin", "inner")
-        compared.append(_compared(marked.where(is_settled), candidates.drop("origins")))
+        compared.append(_compared(marked.where(is_settled), lists.select(*_CUBE, "listed")))
         remaining = cubes.where(~is_settled).agg(F.sum("origins")).first()[0]
         if not remaining:
             break
@@ -75,11 +77,10 @@ def nearest_within(
             searches = pool = checkpoint(searches)
             pooled = remaining
 
-    match = F.struct(_rounded_km("chord").alias("distance_km"), "target")
     return (
         reduce(DataFrame.union, compared)
         .groupBy("origin")
-        .agg(F.min(match).alias("match"))
+        .agg(F.min("match").alias("match"))
         .select("origin", "match.target", "match.distance_km")
         .where(F.col("distance_km") <= reach_km)
     )
@@ -110,32 +111,30 @@ def _inherited(
         for name, pick in {"low": F.min, "high": F.max}.items()
         for axis in _AXES
     ]
-    # Any candidate sets a distance to beat, so a few of them rule out most others at little cost.
-    lists = (
-        candidates.groupBy(*_CUBE, F.pmod(F.hash("at"), _YARDSTICKS))
-        .agg(F.count("*").alias("count"), *(F.first(f"at.{axis}").alias(axis) for axis in _AXES))
-        .groupBy(*_CUBE)
-        .agg(F.sum("count").alias("count"), F.collect_list(F.struct(*_AXES)).alias("yardsticks"))
+    parts = searches.groupBy(*(F.col(f"cube_{a}").alias(f"part_{a}") for a in _AXES)).agg(
+        F.count("*").alias("origins"), *corners
     )
-    to_beat = F.array_min(F.transform("yardsticks", _most)) + _METRE_KM
-    parts = (
-        searches.groupBy(*_CUBE)
-        .agg(F.count("*").alias("origins"), *corners)
-        .withColumns({f"part_{a}": F.col(f"cube_{a}") for a in _AXES})
-    )
-    for cube, source in sources.items():
-        parts = parts.withColumn(cube, source)
-    of_part = Window.partitionBy(*(f"part_{a}" for a in _AXES))
-    parts = (
-        parts.join(lists, _CUBE)
-        .withColumn("limit", F.min(F.least(to_beat, F.lit(radius))).over(of_part))
-        .withColumn("portions", F.ceil(F.sum("count").over(of_part) / _PORTION_CANDIDATES))
-        .drop("yardsticks", "count")
+
+    def offered_to(boxes: DataFrame) -> DataFrame:
+        for cube, source in sources.items():
+            boxes = boxes.withColumn(cube, source)
+        offers = candidates.select("target", "at", *_CUBE)
+        return join_lookup(offers, boxes, _CUBE, "target", "inner")
+
+    # Any candidate sets a distance to beat, and the least of these rules out most others.
+    at = F.col("at")
+    limited = (
+        offered_to(parts)
+        .groupBy(parts.columns)
+        .agg(
+            F.least(F.min(_most(at)) + _METRE_KM, F.lit(radius)).alias("limit"),
+            F.ceil(F.count("target") / _PORTION_CANDIDATES).alias("portions"),
+        )
     )
     return (
-        join_lookup(candidates.select("target", "at", *_CUBE), parts, _CUBE, "target", "inner")
+        offered_to(limited)
         .withColumns({f"cube_{a}": F.col(f"part_{a}") for a in _AXES})
-        .where(_least(F.col("at")) <= F.col("limit"))
+        .where(_least(at) <= F.col("limit"))
     )
 
 
@@ -165,7 +164,7 @@ def _unbeaten(candidates: DataFrame) -> DataFrame:
         .withColumns({"least": _least(at), "most": _most(at), "from_centre": from_centre})
         .withColumns({**rivals, "assured": F.min(at_worst).over(everyone)})
         .where((at_best <= F.col("assured")) & ~reduce(or_, map(_loses_to, rivals)))
-        .select(*_CUBE, "origins", "target", "at")
+        .select(*_CUBE, "portion", "origins", "target", "at")
     )
 
 
@@ -183,11 +182,19 @@ def _loses_to(name: str) -> Column:
     return rival.isNotNull() & (wins_ties | (lead > 2 * F.col("most") * _METRE_KM))
 
 
-def _compared(searches: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Each origin with each candidate of its cube, and the straight line between them."""
-    chord = _length(F.col("at")[axis] - F.col(axis) for axis in _AXES)
-    pairs = join_lookup(searches, candidates, _CUBE, spread_by="origin", how="inner")
-    return pairs.select("origin", "target", chord.alias("chord"))
+def _compared(searches: DataFrame, lists: DataFrame) -> DataFrame:
+    """Each origin's best ``match`` in each portion of its cube's candidates.
+
+    A portion is searched as one list, since a row for every pair would have to be sorted on disk.
+    """
+
+    def match(candidate: Column) -> Column:
+        chord = _length(candidate["at"][axis] - F.col(axis) for axis in _AXES)
+        target = candidate["target"].alias("target")
+        return F.struct(_rounded_km(chord).alias("distance_km"), target)
+
+    offered = join_lookup(searches, lists, _CUBE, spread_by="origin", how="inner")
+    return offered.select("origin", F.array_min(F.transform("listed", match)).alias("match"))
 
 
 def _least(point: Column) -> Column:
@@ -206,5 +213,5 @@ def _length(offsets: Iterable[Column]) -> Column:
     return F.sqrt(sum(offset * offset for offset in offsets))
 
 
-def _rounded_km(chord: str) -> Column:
-    return F.rint(great_circle_km(F.col(chord)) * 1000) / 1000
+def _rounded_km(chord: Column | str) -> Column:
+    return F.rint(great_circle_km(as_column(chord)) * 1000) / 1000

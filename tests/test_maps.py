@@ -137,3 +137,19 @@ def test_targets_are_not_multiplied_before_they_meet_an_origin(frame, monkeypatc
     origins, targets = around(30, -55, 2, 200), around(30, -55, 3, 2_000)
     assert search(frame, origins, targets, 10) == nearest_by_haversine(origins, targets, 10)
     assert sum(offered) <= len(targets)
+
+
+def test_an_origins_candidates_are_few_and_yield_one_row(frame, monkeypatch):
+    def compared(searches, lists):
+        rows, candidates = step(searches, lists), lists.selectExpr("*", "inline(listed)")
+        pairs = searches.join(candidates, nearest._CUBE)
+        work.update(rows=rows.count(), pairs=pairs.count(), candidates=candidates.count())
+        return rows
+
+    step, work, count = nearest._compared, Counter(), 20_000
+    monkeypatch.setattr(nearest, "_compared", compared)
+    origins, targets = around(30, -55, 0.001, count), around(30.05, -55, 0.001, count + 1)
+    found = [match for match in search(frame, origins, targets, 10) if match[0] < 300]
+    assert found == nearest_by_haversine(origins[:300], targets, 10)
+    assert work["rows"] <= count and work["rows"] < work["pairs"] <= 15 * count
+    assert work["candidates"] <= count
