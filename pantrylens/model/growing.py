@@ -5,6 +5,7 @@ node takes the best of 31 cuts on each feature. Spark ML caches numbers per row
 them one by one. Here a row is cached as a byte per feature and its label, its draws are repeated
 from the seed, and tasks add up whole blocks of rows. They do so for the smaller side of each split;
 the other side is the difference to its parent. Only the splits and the leaves' sums are collected.
+Where the trees largely agree, a task adds up its rows for many trees at once (``row_groups``).
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -24,9 +25,12 @@ from pyspark.sql import functions as F
 
 from pantrylens.model.dataset import Target
 from pantrylens.model.histograms import BINS, Block, best_splits, bin_sums, node_sums, with_siblings
+from pantrylens.model.row_groups import GroupedRows, shared_forks
 from pantrylens.runtime import cached, scratch_folder
 
 _BLOCK_ROWS = 32_768
+# Trees that are added up together take a byte of memory each for every row of the task.
+_TREES_AT_ONCE = 200
 # Cuts are sought between values that differ by about a thousandth or more.
 _STEPS_PER_DOUBLING = 1024
 _TASK_SUMS = "tree bigint, task bigint, sums binary"
@@ -60,12 +64,17 @@ def grow_trees(
         for width in (2**depth for depth in range(max_depth)):
             add_up = partial(bin_sums, width=width, features=len(cuts))
             choose = partial(best_splits, width=width, min_leaf_rows=min_leaf_rows)
-            sums = _task_sums(blocks, Block.sample, add_up, levels, groups, seed)
+            sums = _task_sums(
+                blocks, Block.sample, add_up, GroupedRows.bin_sums, levels, groups, seed
+            )
             _totals(sums, trees, totals, choose).write.parquet(f"{folder}/{width}")
             totals = spark.read.schema(_TOTALS).parquet(f"{folder}/{width}")
             levels.append(_by_tree(totals, "splits", np.int16))
         add_up = partial(node_sums, width=2**max_depth)
-        leaves = _totals(_task_sums(blocks, Block.all_rows, add_up, levels, groups, seed), trees)
+        sums = _task_sums(
+            blocks, Block.all_rows, add_up, GroupedRows.node_sums, levels, groups, seed
+        )
+        leaves = _totals(sums, trees)
         return GrownTrees(cuts, levels, _by_tree(leaves, "sums", float).reshape(trees, 3, -1))
 
 
@@ -126,18 +135,32 @@ def _task_sums(
     blocks: DataFrame,
     pick: Callable,
     add_up: Callable,
+    add_up_together: Callable,
     levels: list[np.ndarray],
     groups: list[range],
     seed: int,
 ) -> DataFrame:
-    """One row per task and tree, with what ``add_up`` makes of each block's ``pick``."""
+    """One row per task and tree, with what ``add_up`` makes of each block's ``pick``.
+
+    ``add_up_together`` gives the same sums from ``GroupedRows``, and is used where that is faster.
+    """
+    forks, tree_count, at_once = shared_forks(levels), sum(map(len, groups)), _TREES_AT_ONCE
+
+    def sums_by_tree(own: list[Block], trees: range) -> Iterator[np.ndarray]:
+        grouped = None if forks is None else GroupedRows(own, seed, levels, forks)
+        if grouped and grouped.saves_time(tree_count):
+            for some in batched(trees, at_once):
+                yield from add_up_together(grouped, some)
+        else:
+            for tree in trees:
+                splits = [level[tree] for level in levels]
+                yield add_up(pick(block, seed, tree, splits) for block in own)
 
     def add(trees: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = [Block(**record) for batch in batches for record in batch.to_pylist()]
-        for tree in trees if own else ():
-            splits = [level[tree] for level in levels]
-            sums = add_up(pick(block, seed, tree, splits) for block in own).tobytes()
-            yield pa.record_batch([[tree], [own[0].number], [sums]], ["tree", "task", "sums"])
+        for tree, sums in zip(trees, sums_by_tree(own, trees), strict=True) if own else ():
+            record = [[tree], [own[0].number], [sums.tobytes()]]
+            yield pa.record_batch(record, ["tree", "task", "sums"])
 
     parts = (blocks.mapInArrow(partial(add, trees), _TASK_SUMS) for trees in groups)
     return reduce(DataFrame.union, parts)

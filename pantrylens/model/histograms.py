@@ -47,17 +47,17 @@ class Block:
     """Binned rows, few enough for the CPU's cache. ``number`` seeds their bootstrap draws."""
 
     def __init__(self, number: int, bins: bytes, labels: bytes) -> None:
-        self.number, self._labels = number, np.frombuffer(labels)
-        columns = np.frombuffer(bins, np.uint8).reshape(-1, len(self._labels))
+        self.number, self.labels = number, np.frombuffer(labels)
+        self.columns = columns = np.frombuffer(bins, np.uint8).reshape(-1, len(self.labels))
         above = np.packbits(columns[:, None] > np.arange(BINS, dtype=np.uint8)[:, None], axis=2)
-        self._moved_by_split = np.stack([~above, above], axis=2).reshape(-1, above.shape[2])
+        self.moved_by_split = np.stack([~above, above], axis=2).reshape(-1, above.shape[2])
         pairs = columns[::2].astype(np.uint16) * BINS
         pairs[: len(columns) // 2] += columns[1::2]
         # A row's label and bins lie side by side in whole words, so that one copy fetches them.
         self._pair_count = len(pairs)
-        self._records = np.zeros((len(self._labels), 1 + math.ceil(len(pairs) / 4)), np.uint64)
+        self._records = np.zeros((len(self.labels), 1 + math.ceil(len(pairs) / 4)), np.uint64)
         own_labels, own_pairs = self._fields(self._records)
-        own_labels[:], own_pairs[:] = self._labels, pairs
+        own_labels[:], own_pairs[:] = self.labels, pairs
 
     def sample(self, seed: int, tree: int, levels: Sequence[np.ndarray]) -> Sample:
         """What the last of these levels moved of the tree's sample; without levels, all of it."""
@@ -76,16 +76,22 @@ class Block:
         """Every row where it lies in the block. Those that the tree did not draw have 0 copies."""
         nodes, draws = self._nodes_and_draws(seed, tree, levels)
         copies = _COPIES.take(draws, mode="wrap").astype(float)
-        return Sample(nodes, copies, self._labels, self._fields(self._records)[1])
+        return Sample(nodes, copies, self.labels, self._fields(self._records)[1])
+
+    def copies(self, seed: int, tree: int, rows: np.ndarray) -> np.ndarray:
+        """How often the tree drew each of these rows."""
+        return _COPIES.take(self._draws(seed, tree).take(rows, mode="wrap"), mode="wrap")
 
     def _nodes_and_draws(
         self, seed: int, tree: int, levels: Sequence[np.ndarray]
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each row's node below these levels, and its draw, which is the same on every level."""
-        count = len(self._labels)
+        return reached_nodes(self.moved_by_split, levels, len(self.labels)), self._draws(seed, tree)
+
+    def _draws(self, seed: int, tree: int) -> np.ndarray:
+        count = len(self.labels)
         bits = np.random.PCG64([seed % 2**64, tree, self.number])
-        draws = bits.random_raw(math.ceil(count / 4)).view(np.uint16)[:count]
-        return reached_nodes(self._moved_by_split, levels, count), draws
+        return bits.random_raw(math.ceil(count / 4)).view(np.uint16)[:count]
 
     def _fields(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return records.view(float)[:, -1], records.view(np.uint16).T[: self._pair_count]

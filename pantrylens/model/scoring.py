@@ -1,6 +1,7 @@
 """A forest's prediction, worked out for a batch of rows at a time.
 
 The values are those of Spark ML's ``transform``, which walks every tree for each single row.
+Where the trees largely agree, they are walked once for each group of rows that they treat alike.
 """
 
 from __future__ import annotations
@@ -16,10 +17,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pantrylens.model.histograms import reached_nodes
+from pantrylens.model.row_groups import group_rows, shared_forks
 
 _NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 # A tree takes some sixty array operations, whose overhead outweighs the work on one Arrow batch.
-_BATCHES_AT_ONCE = 3
+_BATCHES_AT_ONCE = 12
+# More rows than this would not pass through a tree within the CPU's cache.
+_PART_ROWS = 30_000
 
 
 def batch_prediction(forest: RandomForestRegressionModel, features: Sequence[str]) -> Column:
@@ -27,17 +31,32 @@ def batch_prediction(forest: RandomForestRegressionModel, features: Sequence[str
     rules: dict[tuple[int, float], int] = {}
     texts = forest.toDebugString.split("  Tree ")[1:]
     trees = [_tree(text, forest.getMaxDepth(), rules) for text in texts]
+    by_level = zip(*(levels for levels, _ in trees), strict=True)
+    forks = shared_forks([np.stack(splits) for splits in by_level])
+
+    def parts(values: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+        for part in np.split(values, range(_PART_ROWS, values.shape[1], _PART_ROWS), axis=1):
+            above = [~(part[feature] <= threshold) for feature, threshold in rules]
+            yield np.packbits([np.zeros(part.shape[1], bool), *above], axis=1), part.shape[1]
+
+    def means(values: np.ndarray) -> np.ndarray:
+        totals = []
+        for moved_by_split, count in parts(values):
+            totals.append(np.zeros(count))
+            for levels, leaves in trees:
+                totals[-1] += leaves.take(reached_nodes(moved_by_split, levels, count), mode="wrap")
+        return np.concatenate(totals) / len(trees)
 
     @F.arrow_udf("double")
     def mean_leaf(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for group in batched(batches, _BATCHES_AT_ONCE):
-            values = [pa.chunked_array(parts).to_numpy() for parts in zip(*group, strict=True)]
-            total = np.zeros(len(values[0]))
-            above = [~(values[feature] <= threshold) for feature, threshold in rules]
-            moved_by_split = np.packbits([np.zeros(len(total), bool), *above], axis=1)
-            for levels, leaves in trees:
-                total += leaves.take(reached_nodes(moved_by_split, levels, len(total)), mode="wrap")
-            yield pa.array(total / len(trees))
+        for several in batched(batches, _BATCHES_AT_ONCE):
+            columns = zip(*several, strict=True)
+            values = np.array([pa.chunked_array(column).to_numpy() for column in columns])
+            if forks is None:
+                yield pa.array(means(values))
+            else:
+                groups, chosen = group_rows(parts(values), forks)
+                yield pa.array(means(values.take(chosen, axis=1))[groups])
 
     return mean_leaf(*(F.col(name).cast("double") for name in features))
 
