@@ -1,6 +1,9 @@
 """Exact nearest-neighbour search on the globe that stays near-linear where points crowd.
 
-Joining every origin to all targets in nearby grid cells is quadratic in a dense spot. Here the
+Space is cut into large tiles. A target travels to its own tile and an origin to those within its
+reach, so that one shuffle of the points settles every tile that is not crowded.
+
+Comparing every origin with all targets nearby is quadratic in a dense spot. In crowded tiles the
 origins of one cube of space share a list of candidate targets, and a candidate leaves the list if
 another one beats it from everywhere in the origins' bounding box. Once a cube has few origins or
 few candidates they are compared one by one. Until then it is split, and its parts thin out the list
@@ -13,22 +16,28 @@ from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pantrylens.functions.exact import as_column
 from pantrylens.functions.geo import cartesian_km, great_circle_km
 from pantrylens.operators.keyed import join_lookup
+from pantrylens.operators.tile_search import AXES, METRE_KM, best_in_tile
 from pantrylens.runtime import checkpoint, counted_checkpoint
 
 SPARSE_CUBE_POINTS = 16
 
-_AXES = ("x", "y", "z")
-_CUBE = [f"cube_{axis}" for axis in _AXES]
+# In tiles this many reaches wide, most origins need only their own tile.
+_TILE_REACHES = 16
+# The globe has some 30,000 tiles of this side, so a list of them is small whatever the input.
+_SMALLEST_TILE_KM = 160.0
+_TILES_PER_AXIS = 128
+# A tile with more points is too much for one task.
+_TILE_POINTS = 500_000
+_CUBE = [f"cube_{axis}" for axis in AXES]
 # A cube splits into 2**_SPLIT_BITS parts along each axis.
 _SPLIT_BITS = 2
-# Distances are rounded to the metre, so a target must be more than this farther away to not tie.
-_METRE_KM = 0.001001
 # Origins within a micrometre of each other are not split any further.
 _SMALLEST_SIDE_KM = 1e-9
 # A longer list of candidates is thinned out in portions, by separate tasks.
@@ -45,13 +54,86 @@ def nearest_within(
     The inputs have a ``latitude``, a ``longitude`` and a sortable id named ``origin`` or
     ``target``. Great-circle distances are rounded to the metre, and ties go to the smallest id.
     """
+    radius = reach_km + METRE_KM
+    side = max(_TILE_REACHES * radius, _SMALLEST_TILE_KM)
+    origins = _in_tiles(origins, "origin", _cubes_in_reach(side, radius, corners=("", "")))
+    targets = _in_tiles(targets, "target", _cube_of(side))
+    points, crowded = _tile_loads(origins, targets, radius, sparse_points)
+    is_crowded = F.col("tile").isin(crowded)
+    tasks = max(origins.sparkSession.sparkContext.defaultParallelism, points // _TILE_POINTS)
+    matches = _tile_matches(origins.where(~is_crowded), targets.where(~is_crowded), radius, tasks)
+    if crowded:
+        left_open = origins.where(is_crowded).drop("tile").distinct()
+        in_crowds = _crowd_matches(left_open, targets.where(is_crowded), radius, sparse_points)
+        matches = matches.union(in_crowds)
+    return (
+        matches.groupBy("origin")
+        .agg(F.min("match").alias("match"))
+        .select("origin", "match.target", "match.distance_km")
+        .where(F.col("distance_km") <= reach_km)
+    )
+
+
+def _in_tiles(points: DataFrame, name: str, tiles: dict[str, Column]) -> DataFrame:
+    """The points' id ``name`` and position, with a row and a ``tile`` number for each tile."""
+    position = ["latitude", "longitude"]
+    points = points.dropna(subset=position).withColumns(cartesian_km())
+    for axis, place in tiles.items():
+        points = points.withColumn(axis, place)
+    number = reduce(lambda so_far, axis: so_far * _TILES_PER_AXIS + F.col(axis), tiles, F.lit(0))
+    return points.select(number.alias("tile"), name, *position)
+
+
+def _tile_loads(
+    origins: DataFrame, targets: DataFrame, radius: float, sparse_points: int
+) -> tuple[int, list[int]]:
+    """The number of points in all tiles, and the tiles that are crowded.
+
+    Every other tile has a bounded number of points, and of origins within reach of any one target.
+    """
+    spots = origins.withColumns(cartesian_km()).withColumns(_cube_of(2 * radius / 2**_SPLIT_BITS))
+    densest = F.max(F.when(F.col("cube_x").isNotNull(), F.col("count")).otherwise(0))
+    loads = (
+        spots.select("tile", *_CUBE)
+        .unionByName(targets.select("tile"), allowMissingColumns=True)
+        .groupBy("tile", *_CUBE)
+        .count()
+        .groupBy("tile")
+        .agg(F.sum("count"), densest > 8**_SPLIT_BITS * sparse_points)
+        .collect()
+    )
+    crowded = [tile for tile, points, is_dense in loads if is_dense or points > _TILE_POINTS]
+    return sum(points for _, points, _ in loads), crowded
+
+
+def _tile_matches(origins: DataFrame, targets: DataFrame, radius: float, tasks: int) -> DataFrame:
+    """Each origin's best ``match`` in each of its tiles."""
+
+    def by_tile(points: DataFrame, name: str) -> GroupedData:
+        # Two coordinates travel rather than three.
+        placed = points.repartition(tasks, "tile").withColumns(cartesian_km())
+        return placed.select("tile", name, *AXES).groupBy("tile")
+
+    found = StructType([origins.schema["origin"]]).add("distance_km", "double")
+    found.add(targets.schema["target"])
+    return (
+        by_tile(origins, "origin")
+        .cogroup(by_tile(targets, "target"))
+        .applyInArrow(lambda own, offered: best_in_tile(own, offered, radius), found)
+        .select("origin", F.struct("distance_km", "target").alias("match"))
+    )
+
+
+def _crowd_matches(
+    origins: DataFrame, targets: DataFrame, radius: float, sparse_points: int
+) -> DataFrame:
+    """A few rows of ``match`` for each origin, among them its best, however the points crowd."""
     # With cubes as wide as the whole ball that an origin reaches, it overlaps two along each axis.
-    radius = reach_km + _METRE_KM
     side = 2 * radius
     placed = targets.withColumns(cartesian_km()).withColumns(_cube_of(side))
-    candidates = placed.select("target", F.struct(*_AXES).alias("at"), *_CUBE)
+    candidates = placed.select("target", F.struct(*AXES).alias("at"), *_CUBE)
     sources = _cubes_in_reach(side, radius)
-    pool, pooled = counted_checkpoint(origins.withColumns(cartesian_km()).select("origin", *_AXES))
+    pool, pooled = counted_checkpoint(origins.withColumns(cartesian_km()).select("origin", *AXES))
 
     listed = F.collect_list(F.struct("target", "at")).alias("listed")
     searches, compared = pool, []
@@ -61,7 +143,7 @@ def nearest_within(
         inherited = _inherited(candidates, searches.withColumns(cube_of), sources, radius)
         lists = checkpoint(_unbeaten(inherited).groupBy(*_CUBE, "portion", "origins").agg(listed))
         candidates = lists.select(*_CUBE, F.inline("listed"))
-        sources = {f"cube_{a}": F.shiftright(f"part_{a}", _SPLIT_BITS) for a in _AXES}
+        sources = {f"cube_{a}": F.shiftright(f"part_{a}", _SPLIT_BITS) for a in AXES}
         # A split hands each candidate to every part, so it pays only if parts have many origins.
         is_sparse = F.least("count", F.col("origins") / 4**_SPLIT_BITS) <= sparse_points
         is_settled = is_sparse | F.lit(side < _SMALLEST_SIDE_KM)
@@ -77,22 +159,21 @@ def nearest_within(
             searches = pool = checkpoint(searches)
             pooled = remaining
 
-    return (
-        reduce(DataFrame.union, compared)
-        .groupBy("origin")
-        .agg(F.min("match").alias("match"))
-        .select("origin", "match.target", "match.distance_km")
-        .where(F.col("distance_km") <= reach_km)
-    )
+    return reduce(DataFrame.union, compared)
 
 
 def _cube_of(side: float) -> dict[str, Column]:
-    return {f"cube_{a}": F.floor(F.col(a) / side) for a in _AXES}
+    return {f"cube_{a}": F.floor(F.col(a) / side) for a in AXES}
+
 
+def _cubes_in_reach(
+    side: float, radius: float, corners: tuple[str, str] = ("low_", "high_")
+) -> dict[str, Column]:
+    """Along each axis, a row for every cube that comes within ``radius`` of the box.
 
-def _cubes_in_reach(side: float, radius: float) -> dict[str, Column]:
-    """Along each axis, a row for every cube that comes within ``radius`` of the box."""
-    ends = {a: (F.col(f"low_{a}") - radius, F.col(f"high_{a}") + radius) for a in _AXES}
+    ``corners`` are the prefixes of the box's columns. Without any, the box is a single point.
+    """
+    ends = {a: (F.col(corners[0] + a) - radius, F.col(corners[1] + a) + radius) for a in AXES}
     return {
         f"cube_{a}": F.explode(F.sequence(F.floor(low / side), F.floor(high / side)))
         for a, (low, high) in ends.items()
@@ -109,9 +190,9 @@ def _inherited(
     corners = [
         pick(axis).alias(f"{name}_{axis}")
         for name, pick in {"low": F.min, "high": F.max}.items()
-        for axis in _AXES
+        for axis in AXES
     ]
-    parts = searches.groupBy(*(F.col(f"cube_{a}").alias(f"part_{a}") for a in _AXES)).agg(
+    parts = searches.groupBy(*(F.col(f"cube_{a}").alias(f"part_{a}") for a in AXES)).agg(
         F.count("*").alias("origins"), *corners
     )
 
@@ -127,13 +208,13 @@ def _inherited(
         offered_to(parts)
         .groupBy(parts.columns)
         .agg(
-            F.least(F.min(_most(at)) + _METRE_KM, F.lit(radius)).alias("limit"),
+            F.least(F.min(_most(at)) + METRE_KM, F.lit(radius)).alias("limit"),
             F.ceil(F.count("target") / _PORTION_CANDIDATES).alias("portions"),
         )
     )
     return (
         offered_to(limited)
-        .withColumns({f"cube_{a}": F.col(f"part_{a}") for a in _AXES})
+        .withColumns({f"cube_{a}": F.col(f"part_{a}") for a in AXES})
         .where(_least(at) <= F.col("limit"))
     )
 
@@ -149,7 +230,7 @@ def _unbeaten(candidates: DataFrame) -> DataFrame:
     shuffle, since they hardly compress.
     """
     at, itself = F.col("at"), F.struct("target", "at")
-    from_centre = _length(F.col(f"low_{a}") + F.col(f"high_{a}") - 2 * at[a] for a in _AXES)
+    from_centre = _length(F.col(f"low_{a}") + F.col(f"high_{a}") - 2 * at[a] for a in AXES)
     by_distance = Window.partitionBy(*_CUBE, "portion").orderBy("from_centre", "target")
     everyone = by_distance.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rivals = {"nearest": F.first(itself).over(everyone)}
@@ -174,12 +255,12 @@ def _loses_to(name: str) -> Column:
     The difference of their squared distances is linear in the origin, so it is least at a corner.
     """
     rival, lead = F.col(name), F.lit(0.0)
-    for axis in _AXES:
+    for axis in AXES:
         own, theirs = F.col("at")[axis], rival["at"][axis]
         edges = (F.col(f"{edge}_{axis}") for edge in ("low", "high"))
         lead += F.least(*((theirs - own) * ((edge - own) + (edge - theirs)) for edge in edges))
     wins_ties = (lead >= 0) & (rival["target"] < F.col("target"))
-    return rival.isNotNull() & (wins_ties | (lead > 2 * F.col("most") * _METRE_KM))
+    return rival.isNotNull() & (wins_ties | (lead > 2 * F.col("most") * METRE_KM))
 
 
 def _compared(searches: DataFrame, lists: DataFrame) -> DataFrame:
@@ -189,7 +270,7 @@ def _compared(searches: DataFrame, lists: DataFrame) -> DataFrame:
     """
 
     def match(candidate: Column) -> Column:
-        chord = _length(candidate["at"][axis] - F.col(axis) for axis in _AXES)
+        chord = _length(candidate["at"][axis] - F.col(axis) for axis in AXES)
         target = candidate["target"].alias("target")
         return F.struct(_rounded_km(chord).alias("distance_km"), target)
 
@@ -206,7 +287,7 @@ def _most(point: Column) -> Column:
 
 
 def _outside_box(point: Column) -> list[tuple[Column, Column]]:
-    return [(F.col(f"low_{a}") - point[a], point[a] - F.col(f"high_{a}")) for a in _AXES]
+    return [(F.col(f"low_{a}") - point[a], point[a] - F.col(f"high_{a}")) for a in AXES]
 
 
 def _length(offsets: Iterable[Column]) -> Column:

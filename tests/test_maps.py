@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from pantrylens.operators import nearest
+from pantrylens.operators import nearest, tile_search
 from pantrylens.operators.regions import label_regions
 from tests.comparison import tuples
+from tests.failures import stopping
 
 EXTENT = 20
 SPAN = range(-EXTENT, EXTENT + 1)
@@ -153,3 +155,49 @@ def test_an_origins_candidates_are_few_and_yield_one_row(frame, monkeypatch):
     assert found == nearest_by_haversine(origins[:300], targets, 10)
     assert work["rows"] <= count and work["rows"] < work["pairs"] <= 15 * count
     assert work["candidates"] <= count
+
+
+def test_without_crowds_the_points_are_shuffled_once_and_nothing_is_stored(frame, monkeypatch):
+    def tile_matches(own, offered, *options):
+        rows = step(own, offered, *options)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        moved.update(origins=own.count(), targets=offered.count(), shuffles=plan.count("Exchange "))
+        return rows
+
+    origins, targets = around(30, -55, 2, 2_000), around(30, -55, 2, 20_000)
+    with stopping(nearest, "checkpoint"), stopping(nearest, "counted_checkpoint"):
+        assert search(frame, origins, targets, 10) == nearest_by_haversine(origins, targets, 10)
+    step, moved = nearest._tile_matches, {}
+    monkeypatch.setattr(nearest, "_tile_matches", tile_matches)
+    search(frame, origins, targets, 10)
+    assert (moved["targets"], moved["shuffles"]) == (len(targets), 2)
+    assert moved["origins"] < 2 * len(origins)
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_tiles_alone_equal_a_full_comparison(frame, monkeypatch, layout):
+    monkeypatch.setattr(tile_search, "_PAIRS_AT_ONCE", 50)
+    with stopping(nearest, "_crowd_matches"):
+        assert search(frame, *LAYOUTS[layout]) == nearest_by_haversine(*LAYOUTS[layout])
+
+
+@pytest.mark.parametrize(
+    "layout", ["thinly spread", "date line", "pole", "one crowded spot", "whole globe"]
+)
+def test_overfull_tiles_are_split_without_losing_a_match(frame, monkeypatch, layout):
+    monkeypatch.setattr(nearest, "_TILE_POINTS", 110)
+    with patch.object(nearest, "_inherited", wraps=nearest._inherited) as splits:
+        assert search(frame, *LAYOUTS[layout], 1) == nearest_by_haversine(*LAYOUTS[layout])
+    assert 0 < splits.call_args_list[0].args[0].count() <= len(LAYOUTS[layout][1])
+
+
+def test_in_a_tile_ties_go_to_the_smallest_compound_id(frame):
+    position = "latitude double, longitude double"
+    ids = [("b", "A"), ("é", "A"), ("a", "B"), ("a", None), ("ab", "A")]
+    origins = frame([("o", 30.0, 5.0), ("unplaced", None, 5.0)], f"origin string, {position}")
+    targets = frame(
+        [(own, 30.01 + number * 1e-9, 5.0) for number, own in enumerate(ids)],
+        f"target struct<code: string, name: string>, {position}",
+    )
+    found = nearest.nearest_within(origins, targets, 10)
+    assert tuples(found.select("origin", "target.*", "distance_km")) == [("o", "a", None, 1.112)]
